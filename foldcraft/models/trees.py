@@ -1,0 +1,173 @@
+"""Random forests and boosted trees on MLlib, with the number of boosting rounds chosen by cross-validation."""
+
+from __future__ import annotations
+
+import re
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
+from typing import ClassVar
+
+import numpy as np
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+
+from foldcraft.models.base import Learner, Model
+from foldcraft.models.examples import FEATURES, FOLD, ID, TARGET, Examples, LeftOut, for_mllib
+from foldcraft.models.patience import Patience
+from foldcraft.operators.splits import assign_folds
+from foldcraft.runtime import run_together
+from foldcraft.sources import files
+
+# MLlib grows no deeper than this; larger settings are lowered to it.
+MLLIB_MAX_DEPTH = 30
+
+# MLlib cannot resume boosting. Folds are boosted this far first, and again four times as far while they improve.
+FIRST_HORIZON = 64
+
+
+@dataclass(frozen=True)
+class RoundChoice:
+    """The validation log loss by fold and boosting round, and the round count that early stopping chose."""
+
+    fold_losses: list[list[float]]
+    n_rounds: int
+    mean_loss: float
+
+
+@dataclass(frozen=True)
+class TreesModel(Model):
+    """A fitted MLlib tree ensemble. For boosted trees, ``choice`` tells how their number was found."""
+
+    fitted: GBTClassificationModel | RandomForestClassificationModel
+    choice: RoundChoice | None = None
+
+    def score(self, df: DataFrame, output: str = "p") -> DataFrame:
+        model = self.fitted
+        columns = {
+            model.featuresCol: "_vector",
+            model.probabilityCol: "_probabilities",
+            model.rawPredictionCol: "",
+            model.predictionCol: "",
+        }
+        scored = model.transform(df.withColumn("_vector", array_to_vector(FEATURES)), columns)
+        return scored.withColumn(output, vector_to_array("_probabilities")[1]).drop("_vector", "_probabilities")
+
+    def describe(self, feature_names: Sequence[str]) -> str:
+        """The trees as indented text. Each split is one line ``If (<feature> <= <threshold>)``."""
+        trees = self.fitted.toDebugString.split("\n", 1)[1]
+        return re.sub(r"feature (\d+)", lambda match: feature_names[int(match[1])], trees)
+
+    def split_counts(self, feature_names: Sequence[str]) -> Counter:
+        """How many nodes split on each feature that is used at all."""
+        return Counter(feature_names[int(number)] for number in re.findall(r"If \(feature (\d+)", self.fitted.toDebugString))
+
+    def save_state(self, spark: SparkSession, folder: str) -> dict:
+        self.fitted.write().overwrite().save(files.join(folder, "trees"))
+        return {"round_choice": asdict(self.choice)} if self.choice else {}
+
+
+@dataclass(frozen=True)
+class RandomForest(Learner):
+    """Trees on bootstrap samples that split by entropy among ``n_candidates`` random features."""
+
+    kind: ClassVar[str] = "forest"
+
+    n_trees: int = 3000
+    max_depth: int = 80
+    n_candidates: int = 50
+    min_leaf_rows: int = 2
+    seed: int = 1
+
+    def fit_without(self, examples: Examples, left_out: LeftOut) -> TreesModel:
+        estimator = RandomForestClassifier(
+            numTrees=self.n_trees,
+            maxDepth=min(self.max_depth, MLLIB_MAX_DEPTH),
+            featureSubsetStrategy=str(min(self.n_candidates, examples.width)),
+            minInstancesPerNode=self.min_leaf_rows,
+            impurity="entropy",
+            seed=self.seed,
+        )
+        rows = for_mllib(examples.without(left_out), examples.class_weights(left_out, balanced=False))
+        return TreesModel(estimator.fit(rows))
+
+    def restore(self, spark: SparkSession, folder: str, state: dict, parts: Mapping[str, Model]) -> TreesModel:
+        return TreesModel(RandomForestClassificationModel.load(files.join(folder, "trees")))
+
+
+@dataclass(frozen=True)
+class BoostedTrees(Learner):
+    """Trees boosted on log loss.
+
+    ``n_folds`` stratified folds choose the number of boosting rounds: the one with the lowest mean validation loss
+    before ``patience`` rounds in a row fail to lower it. The model is then fitted on all rows with that number.
+    Without ``patience``, ``max_rounds`` are fitted straight away.
+
+    ``min_leaf_weight`` is the least total row weight of a leaf, and ``split_penalty`` the least drop in the variance
+    of the residuals for which a node is split. Rows are sampled per tree and columns per node.
+    """
+
+    kind: ClassVar[str] = "boosted"
+
+    max_rounds: int = 2000
+    rate: float = 0.01
+    max_depth: int = 9
+    min_leaf_weight: float = 10.0
+    split_penalty: float = 0.0
+    row_share: float = 0.96
+    column_share: float = 0.45
+    balanced: bool = False
+    n_folds: int = 3
+    patience: int | None = 10
+    seed: int = 1
+
+    def fit_without(self, examples: Examples, left_out: LeftOut) -> TreesModel:
+        choice = self.choose_rounds(examples, left_out) if self.patience else None
+        rows = for_mllib(examples.without(left_out), examples.class_weights(left_out, self.balanced))
+        n_rounds = choice.n_rounds if choice else self.max_rounds
+        return TreesModel(self._estimator(n_rounds, examples.size(left_out)).fit(rows), choice)
+
+    def choose_rounds(self, examples: Examples, left_out: LeftOut = None) -> RoundChoice:
+        """Cross-validate the number of boosting rounds on the examples outside one fold."""
+        rows = assign_folds(examples.without(left_out), ID, self.n_folds, stratify=TARGET, seed=self.seed)
+        weights = examples.class_weights(left_out, self.balanced)
+        fitting_weight = examples.size(left_out) * (1 - 1 / self.n_folds)
+
+        def loss_curve(fold: int, n_rounds: int) -> list[float]:
+            model = self._estimator(n_rounds, fitting_weight).fit(for_mllib(rows.where(rows[FOLD] != fold), weights))
+            # MLlib's loss is twice the log loss.
+            return [loss / 2 for loss in model.evaluateEachIteration(for_mllib(rows.where(rows[FOLD] == fold), weights))]
+
+        horizon = min(FIRST_HORIZON, self.max_rounds)
+        while True:
+            curves = run_together(examples.spark, [partial(loss_curve, fold, horizon) for fold in range(self.n_folds)])
+            patience = Patience(self.patience or self.max_rounds)
+            for loss in np.mean(curves, axis=0).tolist():
+                patience.see(loss)
+            if patience.stopped or horizon == self.max_rounds:
+                return RoundChoice([curve[: patience.n_seen] for curve in curves], patience.best_step, patience.best_loss)
+            horizon = min(4 * horizon, self.max_rounds)
+
+    def restore(self, spark: SparkSession, folder: str, state: dict, parts: Mapping[str, Model]) -> TreesModel:
+        choice = RoundChoice(**state["round_choice"]) if "round_choice" in state else None
+        return TreesModel(GBTClassificationModel.load(files.join(folder, "trees")), choice)
+
+    def _estimator(self, n_rounds: int, total_weight: float) -> GBTClassifier:
+        return GBTClassifier(
+            maxIter=n_rounds,
+            stepSize=self.rate,
+            maxDepth=min(self.max_depth, MLLIB_MAX_DEPTH),
+            minWeightFractionPerNode=min(self.min_leaf_weight / total_weight, 0.499),
+            minInfoGain=self.split_penalty,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=repr(float(self.column_share)),
+            weightCol="weight",
+            seed=self.seed,
+        )
