@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from foldcraft.functions import sql_text
 from foldcraft.operators.frames import text_columns
@@ -26,7 +27,10 @@ _FIELD_BYTES = 8
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of numbers and texts with at most one row per key, and whether it is small enough to broadcast."""
+    """A table with at most one row per key, and whether it is small enough to broadcast.
+
+    Its columns hold numbers or text, and its keys whole numbers or text.
+    """
 
     table: DataFrame
     keys: tuple[str, ...]
@@ -65,7 +69,10 @@ def _left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def _with_key_hash(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.withColumn("_key_hash", F.xxhash64(*map(sql_text.quoted, keys)))
+    """Whole numbers are widened first, because equal values of different widths hash differently."""
+    whole = {field.name for field in df.schema if isinstance(field.dataType, IntegralType)}
+    values = [f"bigint({sql_text.quoted(key)})" if key in whole else sql_text.quoted(key) for key in keys]
+    return df.withColumn("_key_hash", F.xxhash64(*map(F.expr, values)))
 
 
 def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
