@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 def one_hot(position: Column, length: int, off: int = 0) -> Column:
     """``length`` integers that are 1 at the 0-based ``position`` and ``off`` elsewhere; null for a null position."""
-    before = F.array_repeat(F.lit(off), position)
-    after = F.array_repeat(F.lit(off), length - 1 - position)
-    return F.concat(before, F.array(F.lit(1)), after)
+    margin = F.array_repeat(F.lit(off), length - 1)
+    return F.slice(F.concat(margin, F.array(F.lit(1)), margin), length - position, length)
 
 
 def arg_max(values: Column) -> Column:
@@ -37,10 +36,14 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return values.reshape(len(vectors), len(vectors[0]))
 
 
+def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """An Arrow column of arrays of the given lengths, which hold ``values`` one after the other."""
+    return pa.ListArray.from_arrays(np.append(0, lengths).cumsum(dtype=np.int32), pa.array(values))
+
+
 def as_vectors(matrix: np.ndarray) -> pa.Array:
     """An Arrow column with one array for each row of a matrix."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()))
+    return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
 def map_vectors(vectors: Column, function: Callable[[np.ndarray], np.ndarray], returns: str) -> Column:

@@ -26,6 +26,11 @@ def number(value: float) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
+def text(value: str) -> str:
+    """A string literal. It is spelled in hexadecimal, out of reach of escapes and variable substitution."""
+    return f"string(X'{value.encode().hex()}')"
+
+
 def present(name: str) -> str:
     """A number column as a double, with NaN turned into null."""
     return f"nanvl(double({quoted(name)}), NULL)"
@@ -40,7 +45,7 @@ def is_missing(field: StructField) -> str:
     """True where a value is null or NaN, or is an array of floats that holds either."""
     name, kind = quoted(field.name), field.dataType
     if isinstance(kind, _FLOATING):
-        return f"({name} IS NULL OR isnan({name}))"
+        return f"({present(field.name)} IS NULL)"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, _FLOATING):
         # array_contains gives null, not false, when the array is null or holds a null.
         return f"coalesce(array_contains({name}, {kind.elementType.simpleString()}('NaN')), true)"
@@ -69,3 +74,8 @@ def array_of(terms: Iterable[str]) -> Column:
 def column_array(names: Iterable[str]) -> Column:
     """An array column of the named columns, in the given order."""
     return array_of(map(quoted, names))
+
+
+def double_array(names: Iterable[str]) -> Column:
+    """The named number columns as one array of doubles, in the given order."""
+    return array_of(f"double({quoted(name)})" for name in names).cast("array<double>")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foldcraft.functions import sql_text
+
 # \z, unlike $, does not let a trailing line break through.
 _PAIRING_ID = r"\A_*+([0-9]{1,4})_++([0-9]{1,18})_++([0-9]{1,18})_*+\z"
 _RANK_CODE = r"\A *+[A-Za-z]([0-9]{2})[A-Za-z]? *+\z"
@@ -36,9 +38,9 @@ def tournament_rank(rank_code: Column) -> Column:
 
 
 def position_among(value: Column, options: Sequence[str]) -> Column:
-    """The 0-based position of ``value`` in a short list of texts; null if it is not there."""
-    position = F.array_position(F.lit(list(options)).cast("array<string>"), value)
-    return (F.nullif(position, F.lit(0)) - 1).cast("int")
+    """The 0-based position of ``value`` in a short list of distinct texts; null if it is not there."""
+    entries = ", ".join(f"{sql_text.text(option)}, {position}" for position, option in enumerate(options))
+    return F.expr(f"map({entries})").cast("map<string, int>")[value]
 
 
 def join_path(first: Column, *rest: Column) -> Column:

@@ -54,6 +54,11 @@ class Learner(ABC):
         """Fit several learners of this class. Those that can share passes over the data override this."""
         return run_together(examples.spark, [partial(learner.fit_without, examples, fold) for learner, fold in fits])
 
+    def cross_fit(self, examples: Examples) -> dict[LeftOut, Model]:
+        """What a stack needs of a member: a model without each fold and, under ``None``, one on all examples."""
+        left_outs = [None, *examples.folds]
+        return dict(zip(left_outs, self.fit_batch(examples, [(self, fold) for fold in left_outs]), strict=True))
+
     @abstractmethod
     def restore(self, spark: SparkSession, folder: str, state: dict, parts: Mapping[str, Model]) -> Model:
         """Rebuild a model from what :meth:`Model.save_state` left, and from its loaded parts."""
@@ -91,8 +96,16 @@ def score_all(models: Mapping[str, Model], df: DataFrame) -> DataFrame:
     return df
 
 
+def score_own_folds(examples: Examples, models: Mapping[str, Mapping[LeftOut, Model]]) -> DataFrame:
+    """The examples with one probability column per name, from that name's model for the row's fold."""
+    scored = [
+        score_all({name: by_fold[fold] for name, by_fold in models.items()}, examples.within(fold))
+        for fold in examples.folds
+    ]
+    return reduce(DataFrame.unionByName, scored)
+
+
 def score_out_of_fold(examples: Examples, learners: Mapping[str, Learner]) -> DataFrame:
     """The examples with one column per learner: the probability from a model that was fitted without their fold."""
-    fitted = iter(fit_all(examples, [(learner, fold) for fold in examples.folds for learner in learners.values()]))
-    scored = [score_all({name: next(fitted) for name in learners}, examples.within(fold)) for fold in examples.folds]
-    return reduce(DataFrame.unionByName, scored)
+    fitted = iter(fit_all(examples, [(learner, fold) for learner in learners.values() for fold in examples.folds]))
+    return score_own_folds(examples, {name: {fold: next(fitted) for fold in examples.folds} for name in learners})

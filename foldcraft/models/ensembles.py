@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcraft.functions.sql_text import column_array
-from foldcraft.models.base import Learner, Model, fit_all, score_all, score_out_of_fold
+from foldcraft.models.base import Learner, Model, fit_all, score_all, score_own_folds
 from foldcraft.models.examples import FEATURES, ID, TARGET, Examples, LeftOut
 from foldcraft.operators.blending import score_column, weighted_mean
 from foldcraft.operators.splits import assign_folds
@@ -118,16 +119,19 @@ class Stack(Learner):
         if not self.members or COMBINER in self.members:
             raise ValueError(f"A stack needs members, and none may be named '{COMBINER}'.")
 
-    def fit_without(self, examples: Examples, left_out: LeftOut) -> StackModel:
-        rows = examples.without(left_out)
+    def fit(self, df: DataFrame) -> StackModel:
         if self.in_sample:
-            members = _fit_members(self.members, examples, left_out)
-            return StackModel(members, self._fit_combiner(score_all(_by_score_column(members), rows)))
-        members, combiner = run_together(
-            examples.spark,
-            [lambda: _fit_members(self.members, examples, left_out), lambda: self._fit_combiner_out_of_fold(rows)],
-        )
-        return StackModel(members, combiner)
+            with Examples(df) as examples:
+                members = _fit_members(self.members, examples, None)
+                return StackModel(members, self._fit_combiner(score_all(_by_score_column(members), examples.rows)))
+        with Examples(assign_folds(df, ID, self.n_folds, stratify=TARGET, seed=self.seed)) as examples:
+            cross_fits = [partial(learner.cross_fit, examples) for learner in self.members.values()]
+            models = dict(zip(self.members, run_together(examples.spark, cross_fits), strict=True))
+            combiner = self._fit_combiner(score_own_folds(examples, _by_score_column(models)))
+        return StackModel({name: by_fold[None] for name, by_fold in models.items()}, combiner)
+
+    def fit_without(self, examples: Examples, left_out: LeftOut) -> StackModel:
+        return self.fit(examples.without(left_out))
 
     def restore(self, spark: SparkSession, folder: str, state: dict, parts: Mapping[str, Model]) -> StackModel:
         return StackModel({name: parts[name] for name in self.members}, parts[COMBINER])
@@ -145,10 +149,6 @@ class Stack(Learner):
     def from_parameters(cls, parameters: dict, parts: Mapping[str, Learner]) -> Stack:
         return cls({name: part for name, part in parts.items() if name != COMBINER}, parts[COMBINER], **parameters)
 
-    def _fit_combiner_out_of_fold(self, rows: DataFrame) -> Model:
-        with Examples(assign_folds(rows, ID, self.n_folds, stratify=TARGET, seed=self.seed)) as folded:
-            return self._fit_combiner(score_out_of_fold(folded, _by_score_column(self.members)))
-
     def _fit_combiner(self, scored: DataFrame) -> Model:
         probabilities = column_array(_by_score_column(self.members)).alias(FEATURES)
         return self.combiner.fit(checkpointed(scored.select(ID, TARGET, probabilities)))

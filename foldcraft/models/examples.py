@@ -25,35 +25,19 @@ LeftOut = int | None
 _MAX_FOLDS_TIMES_CLASSES = 100_000
 
 
-class Examples:
-    """Rows with ``id``, ``target``, ``features`` and, optionally, ``fold``, in a layout that makes fits repeatable.
-
-    Use as a context manager to release the cache.
-    """
-
-    def __init__(self, df: DataFrame):
-        self.spark = df.sparkSession
-        # MLlib cuts the lineage of long boosting runs with checkpoints, if the session has a folder for them.
-        shared_folder(self.spark)
-        df = df.select(ID, TARGET, FOLD if FOLD in df.columns else F.lit(0).alias(FOLD), FEATURES)
-        shape = df.groupBy(FOLD, TARGET, F.size(FEATURES).alias("width")).count()
-        groups = collect_bounded(shape, _MAX_FOLDS_TIMES_CLASSES, "combinations of fold and class")
+class Folded:
+    """Rows with a ``target`` and a ``fold``, and how many there are of each class in each fold."""
+
+    def __init__(self, rows: DataFrame):
+        self.spark = rows.sparkSession
+        self.rows = rows
+        counts = rows.groupBy(FOLD, TARGET).count()
+        groups = collect_bounded(counts, _MAX_FOLDS_TIMES_CLASSES, "combinations of fold and class")
         if not groups:
             raise NoRowsError("There are no labelled rows to fit on.")
-        if any(row.target is None or row.fold is None or row.width != groups[0].width for row in groups):
-            raise ValueError("Every example needs a target, a fold and the same number of features.")
-        self.width: int = groups[0].width
+        if any(row.target is None or row.fold is None for row in groups):
+            raise ValueError("Every example needs a target and a fold.")
         self._sizes = {(row.fold, row.target): row["count"] for row in groups}
-        self._caches = ExitStack()
-        self.rows = self._caches.enter_context(cached(in_stable_shards(df, ID, self.size(), self.width)))
-        packed = F.concat(F.array(TARGET, FOLD).cast("array<double>"), FEATURES)
-        self._blocks = self._caches.enter_context(RowBlocks(self.rows, packed, self.width + 2))
-
-    def __enter__(self) -> Examples:
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._caches.close()
 
     @property
     def folds(self) -> list[int]:
@@ -91,6 +75,30 @@ class Examples:
         """The rows outside a fold."""
         return self.rows if left_out is None else self.rows.where(F.col(FOLD) != left_out)
 
+
+class Examples(Folded):
+    """Rows with ``id``, ``target``, ``features`` and, optionally, ``fold``, in a layout that makes fits repeatable.
+
+    Use as a context manager to release the cache.
+    """
+
+    def __init__(self, df: DataFrame):
+        df = df.select(ID, TARGET, FOLD if FOLD in df.columns else F.lit(0).alias(FOLD), FEATURES)
+        super().__init__(df)
+        # MLlib cuts the lineage of long boosting runs with checkpoints, if the session has a folder for them.
+        shared_folder(self.spark)
+        self.width: int = df.select(F.size(FEATURES)).first()[0]
+        self._caches = ExitStack()
+        self.rows = self._caches.enter_context(cached(in_stable_shards(df, ID, self.size(), self.width)))
+        packed = F.concat(F.array(TARGET, FOLD).cast("array<double>"), FEATURES)
+        self._blocks = self._caches.enter_context(RowBlocks(self.rows, packed, self.width + 2))
+
+    def __enter__(self) -> Examples:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._caches.close()
+
     def summarise(
         self, summarise: Callable[[np.ndarray, np.ndarray, np.ndarray], S], merge: Callable[[S, S], S] = add_each
     ) -> S:

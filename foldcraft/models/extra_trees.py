@@ -7,7 +7,7 @@ thresholds. Rows stay where they are; only these per-node figures travel.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
@@ -24,7 +24,9 @@ from foldcraft.sources import files
 
 # A forest is one array of nodes, roots first. A row goes to the node ``left`` if its feature is at most the
 # threshold, else to the node after that. A leaf points at itself with an infinite threshold.
-NODE = np.dtype([("tree", "i4"), ("feature", "i4"), ("threshold", "f8"), ("left", "i4"), ("rows", "i8"), ("ones", "i8")])
+NODE = np.dtype(
+    [("tree", "i4"), ("feature", "i4"), ("threshold", "f8"), ("left", "i8"), ("rows", "i8"), ("ones", "i8")]
+)
 
 # Every task needs the whole forest, which is about 1 GB at this size.
 MAX_NODES = 30_000_000
@@ -67,7 +69,8 @@ class ExtraTrees(Learner):
         level_start = 0
         for _ in range(self.max_depth):
             level = nodes[level_start:]
-            can_split = (level["rows"] >= 2 * self.min_leaf_rows) & (level["ones"] > 0) & (level["ones"] < level["rows"])
+            is_mixed = (level["ones"] > 0) & (level["ones"] < level["rows"])
+            can_split = is_mixed & (level["rows"] >= 2 * self.min_leaf_rows)
             open_nodes, level_start = level_start + np.flatnonzero(can_split), len(nodes)
             for start in range(0, len(open_nodes), nodes_per_pass):
                 nodes = self._split(examples, left_out, nodes, open_nodes[start : start + nodes_per_pass], random)
@@ -88,7 +91,7 @@ class ExtraTrees(Learner):
         self, examples: Examples, left_out: LeftOut, nodes: np.ndarray, parents: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
         """Split each of the open nodes ``parents`` at its best candidate, and return the grown forest."""
-        candidates = np.argsort(random.random((len(parents), examples.width)), axis=1)[:, : self.n_candidates]
+        candidates = np.argsort(random.random((len(parents), examples.width)), axis=1)[:, : self.n_candidates].copy()
         by_node = partial(_values_by_node, nodes, parents, candidates, left_out)
         lowest, highest = examples.summarise(partial(_ranges, by_node, candidates.shape), _merge_ranges)
         thresholds = lowest + random.random(candidates.shape) * (highest - lowest)
@@ -124,9 +127,9 @@ def _total_entropy(rows: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 def _descend(nodes: np.ndarray, tree: int, features: np.ndarray) -> np.ndarray:
     """The leaf of one tree that each row reaches."""
-    at, rows = np.full(len(features), tree), np.arange(len(features))
+    at, row_starts = np.full(len(features), tree), np.arange(len(features)) * features.shape[1]
     while True:
-        below = nodes["left"][at] + (features[rows, nodes["feature"][at]] > nodes["threshold"][at])
+        below = nodes["left"][at] + (features.take(row_starts + nodes["feature"][at]) > nodes["threshold"][at])
         if np.array_equal(below, at):
             return at
         at = below
@@ -145,27 +148,29 @@ def _values_by_node(
     features: np.ndarray,
     targets: np.ndarray,
     folds: np.ndarray,
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per tree, a block's rows in open nodes, sorted by node.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per tree, a block's rows in open nodes, as their ascending slots and their values of their node's candidates.
 
-    Yields the nodes' positions in ``parents``, where each node's rows start, the rows' values of their node's
-    candidates, and whether they are ones.
+    A row's slot is twice its node's position in ``parents``, plus its target.
     """
     fitting = outside(folds, left_out)
     features, is_one = np.ascontiguousarray(features[fitting]), targets[fitting] == 1
     for tree in np.unique(nodes["tree"][parents]):
         leaves = _descend(nodes, tree, features)
-        position = np.minimum(np.searchsorted(parents, leaves), len(parents) - 1)
-        rows = np.flatnonzero(parents[position] == leaves)
-        if len(rows):
-            rows = rows[np.argsort(position[rows])]
-            reached, starts = np.unique(position[rows], return_index=True)
-            yield reached, starts, features.take(candidates[position[rows]] + rows[:, None] * features.shape[1]), is_one[rows]
+        rows = np.argsort(2 * leaves + is_one)
+        position = np.minimum(np.searchsorted(parents, leaves[rows]), len(parents) - 1)
+        is_open = parents[position] == leaves[rows]
+        if is_open.any():
+            rows, position = rows[is_open], position[is_open]
+            cells = candidates.take(position, axis=0)
+            cells += rows[:, None] * features.shape[1]
+            yield 2 * position + is_one[rows], features.take(cells)
 
 
-def _ranges(by_node, shape: tuple[int, int], *block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _ranges(by_node: Callable, shape: tuple[int, int], *block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lowest, highest = np.full(shape, np.inf), np.full(shape, -np.inf)
-    for reached, starts, values, _ in by_node(*block):
+    for slots, values in by_node(*block):
+        reached, starts = np.unique(slots // 2, return_index=True)
         lowest[reached], highest[reached] = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
     return lowest, highest
 
@@ -174,10 +179,10 @@ def _merge_ranges(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray]:
     return np.minimum(left[0], right[0]), np.maximum(left[1], right[1])
 
 
-def _counts_up_to(by_node, thresholds: np.ndarray, *block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    rows, ones = np.zeros(thresholds.shape, np.int64), np.zeros(thresholds.shape, np.int64)
-    for reached, starts, values, is_one in by_node(*block):
-        goes_left = values <= thresholds[reached].repeat(np.diff(starts, append=len(values)), axis=0)
-        rows[reached] = np.add.reduceat(goes_left, starts, dtype=np.int32)
-        ones[reached] = np.add.reduceat(goes_left & is_one[:, None], starts, dtype=np.int32)
-    return rows, ones
+def _counts_up_to(by_node: Callable, thresholds: np.ndarray, *block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows, and the ones among them, at or below each open node's thresholds."""
+    counts = np.zeros((2 * len(thresholds), thresholds.shape[1]), np.int64)
+    for slots, values in by_node(*block):
+        reached, starts = np.unique(slots, return_index=True)
+        counts[reached] = np.add.reduceat(values <= thresholds.take(slots // 2, axis=0), starts, dtype=np.int32)
+    return counts[0::2] + counts[1::2], counts[1::2]

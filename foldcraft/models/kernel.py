@@ -21,7 +21,7 @@ from foldcraft.functions.measures import sigmoid
 from foldcraft.models.base import Learner, Model
 from foldcraft.models.examples import FEATURES, ID, Examples, LeftOut, for_mllib
 from foldcraft.models.logistic import Logistic
-from foldcraft.operators.frames import melt
+from foldcraft.operators.profile import column_moments, merge_moments, summaries_of
 from foldcraft.runtime import cached
 
 KERNELS = ("radial", "linear", "cubic", "sigmoid")
@@ -115,7 +115,7 @@ class SupportVectors(Learner):
 
     def fit_without(self, examples: Examples, left_out: LeftOut) -> SupportVectorModel:
         rows = examples.without(left_out)
-        kernel_map = self._kernel_map(*self._scales(rows, examples.width), self._landmarks(rows))
+        kernel_map = self._kernel_map(*self._scales(examples, left_out), self._landmarks(rows))
         whitening = kernel_map.whitening()
         estimator = LinearSVC(
             regParam=1 / (self.cost * examples.size(left_out)),
@@ -136,13 +136,15 @@ class SupportVectors(Learner):
     def _kernel_map(self, means: np.ndarray, deviations: np.ndarray, landmarks: np.ndarray) -> KernelMap:
         return KernelMap(self.kernel, self.gamma or 1 / len(means), self.missing_marker, means, deviations, landmarks)
 
-    def _scales(self, rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-        known = melt(rows, F.col(FEATURES)).where(~F.col("value").eqNullSafe(self.missing_marker))
-        figures = known.groupBy("position").agg(F.avg("value"), F.stddev_pop("value"))
-        means, deviations = np.zeros(width), np.ones(width)
-        for position, mean, deviation in figures.collect():
-            means[position], deviations[position] = mean, deviation or 1.0
-        return means, deviations
+    def _scales(self, examples: Examples, left_out: LeftOut) -> tuple[np.ndarray, np.ndarray]:
+        marker = self.missing_marker
+
+        def known_moments(features: np.ndarray, targets: np.ndarray, folds: np.ndarray) -> tuple:
+            return column_moments(np.where((features == marker) | (folds == left_out)[:, None], np.nan, features))
+
+        summaries = summaries_of(examples.summarise(known_moments, merge_moments))
+        means = [summary.mean or 0.0 for summary in summaries]
+        return np.array(means), np.array([summary.deviation if summary.varies else 1.0 for summary in summaries])
 
     def _landmarks(self, rows: DataFrame) -> np.ndarray:
         n_landmarks = 0 if self.kernel == "linear" else self.n_landmarks

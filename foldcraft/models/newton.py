@@ -46,7 +46,7 @@ def _minimise_quadratic(hessian: np.ndarray, gradient: np.ndarray, start: np.nda
     """The exact minimum of a quadratic around ``start`` plus ``l1 @ |x|``, by an active-set method.
 
     With the signs of the non-zero entries fixed the problem is a linear system. An entry that would change sign is
-    parked at zero, and a parked entry is released when the quadratic pulls on it harder than its penalty.
+    parked at zero, and parked entries are released when the quadratic pulls on them harder than their penalty.
     """
     scale = np.sqrt(np.diag(hessian))
     scale[scale == 0] = 1
@@ -61,15 +61,14 @@ def _minimise_quadratic(hessian: np.ndarray, gradient: np.ndarray, start: np.nda
         crossing = np.flatnonzero((l1 > 0) & ((x + step) * sign < 0))
         if len(crossing):
             reach = -x[crossing] / step[crossing]
-            parked = crossing[np.argmin(reach)]
+            parked = crossing[reach == reach.min()]
             x += reach.min() * step
             x[parked], sign[parked], free[parked] = 0, 0, False
             continue
         x += step
         pull = -gradient - curvature @ (x - origin)
-        excess = np.where(free, 0, np.abs(pull) - l1 * (1 + 1e-7))
-        released = np.argmax(excess)
-        if excess[released] <= 0:
+        released = ~free & (np.abs(pull) > l1 * (1 + 1e-7))
+        if not released.any():
             break
         sign[released], free[released] = np.sign(pull[released]), True
     return x / scale

@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcraft.models.base import Learner, Model
-from foldcraft.models.examples import FEATURES, FOLD, ID, TARGET, Examples, LeftOut, for_mllib
+from foldcraft.models.examples import FEATURES, ID, TARGET, Examples, Folded, LeftOut, for_mllib
 from foldcraft.models.patience import Patience
 from foldcraft.operators.splits import assign_folds
 from foldcraft.runtime import run_together
@@ -67,7 +67,8 @@ class TreesModel(Model):
 
     def split_counts(self, feature_names: Sequence[str]) -> Counter:
         """How many nodes split on each feature that is used at all."""
-        return Counter(feature_names[int(number)] for number in re.findall(r"If \(feature (\d+)", self.fitted.toDebugString))
+        numbers = re.findall(r"If \(feature (\d+)", self.fitted.toDebugString)
+        return Counter(feature_names[int(number)] for number in numbers)
 
     def save_state(self, spark: SparkSession, folder: str) -> dict:
         self.fitted.write().overwrite().save(files.join(folder, "trees"))
@@ -129,45 +130,62 @@ class BoostedTrees(Learner):
     seed: int = 1
 
     def fit_without(self, examples: Examples, left_out: LeftOut) -> TreesModel:
-        choice = self.choose_rounds(examples, left_out) if self.patience else None
-        rows = for_mllib(examples.without(left_out), examples.class_weights(left_out, self.balanced))
-        n_rounds = choice.n_rounds if choice else self.max_rounds
-        return TreesModel(self._estimator(n_rounds, examples.size(left_out)).fit(rows), choice)
-
-    def choose_rounds(self, examples: Examples, left_out: LeftOut = None) -> RoundChoice:
-        """Cross-validate the number of boosting rounds on the examples outside one fold."""
-        rows = assign_folds(examples.without(left_out), ID, self.n_folds, stratify=TARGET, seed=self.seed)
-        weights = examples.class_weights(left_out, self.balanced)
-        fitting_weight = examples.size(left_out) * (1 - 1 / self.n_folds)
-
-        def loss_curve(fold: int, n_rounds: int) -> list[float]:
-            model = self._estimator(n_rounds, fitting_weight).fit(for_mllib(rows.where(rows[FOLD] != fold), weights))
+        if not self.patience:
+            return TreesModel(self._boost(examples, left_out, self.max_rounds))
+        dealt = assign_folds(examples.without(left_out), ID, self.n_folds, stratify=TARGET, seed=self.seed)
+        choice, _ = self.choose_rounds(Folded(dealt))
+        return TreesModel(self._boost(examples, left_out, choice.n_rounds), choice)
+
+    def cross_fit(self, examples: Examples) -> dict[LeftOut, Model]:
+        """The examples' own folds choose the number of boosting rounds, which saves nesting two cross-validations."""
+        if not self.patience:
+            return super().cross_fit(examples)
+        choice, boosted = self.choose_rounds(examples)
+
+        def of_chosen_length(left_out: LeftOut) -> TreesModel:
+            is_ready = left_out in boosted and boosted[left_out].getNumTrees == choice.n_rounds
+            return TreesModel(boosted[left_out] if is_ready else self._boost(examples, left_out, choice.n_rounds), choice)
+
+        left_outs = [None, *examples.folds]
+        models = run_together(examples.spark, [partial(of_chosen_length, left_out) for left_out in left_outs])
+        return dict(zip(left_outs, models, strict=True))
+
+    def choose_rounds(self, folded: Folded) -> tuple[RoundChoice, dict[int, GBTClassificationModel]]:
+        """Cross-validate the number of boosting rounds. Also gives the trees that were boosted without each fold."""
+
+        def validate(fold: int, n_rounds: int) -> tuple[GBTClassificationModel, list[float]]:
+            model = self._boost(folded, fold, n_rounds)
+            left_out_rows = for_mllib(folded.within(fold), folded.class_weights(fold, self.balanced))
             # MLlib's loss is twice the log loss.
-            return [loss / 2 for loss in model.evaluateEachIteration(for_mllib(rows.where(rows[FOLD] == fold), weights))]
+            return model, [loss / 2 for loss in model.evaluateEachIteration(left_out_rows)]
 
         horizon = min(FIRST_HORIZON, self.max_rounds)
         while True:
-            curves = run_together(examples.spark, [partial(loss_curve, fold, horizon) for fold in range(self.n_folds)])
+            outcomes = run_together(folded.spark, [partial(validate, fold, horizon) for fold in folded.folds])
+            models, curves = zip(*outcomes, strict=True)
             patience = Patience(self.patience or self.max_rounds)
             for loss in np.mean(curves, axis=0).tolist():
                 patience.see(loss)
             if patience.stopped or horizon == self.max_rounds:
-                return RoundChoice([curve[: patience.n_seen] for curve in curves], patience.best_step, patience.best_loss)
+                break
             horizon = min(4 * horizon, self.max_rounds)
+        choice = RoundChoice([curve[: patience.n_seen] for curve in curves], patience.best_step, patience.best_loss)
+        return choice, dict(zip(folded.folds, models, strict=True))
 
     def restore(self, spark: SparkSession, folder: str, state: dict, parts: Mapping[str, Model]) -> TreesModel:
         choice = RoundChoice(**state["round_choice"]) if "round_choice" in state else None
         return TreesModel(GBTClassificationModel.load(files.join(folder, "trees")), choice)
 
-    def _estimator(self, n_rounds: int, total_weight: float) -> GBTClassifier:
-        return GBTClassifier(
+    def _boost(self, folded: Folded, left_out: LeftOut, n_rounds: int) -> GBTClassificationModel:
+        estimator = GBTClassifier(
             maxIter=n_rounds,
             stepSize=self.rate,
             maxDepth=min(self.max_depth, MLLIB_MAX_DEPTH),
-            minWeightFractionPerNode=min(self.min_leaf_weight / total_weight, 0.499),
+            minWeightFractionPerNode=min(self.min_leaf_weight / folded.size(left_out), 0.499),
             minInfoGain=self.split_penalty,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=repr(float(self.column_share)),
             weightCol="weight",
             seed=self.seed,
         )
+        return estimator.fit(for_mllib(folded.without(left_out), folded.class_weights(left_out, self.balanced)))

@@ -1,7 +1,8 @@
 """Passes over a tall numeric table in which tasks use NumPy and only a fixed-size summary comes back.
 
 Least squares, Newton steps and tree statistics are all of this shape: each block of rows gives a few arrays whose
-size depends on the columns and the model, never on the rows, and these are merged in a tree.
+size depends on the columns and the model, never on the rows, and these are merged in a tree. A summary is made of
+plain tuples, numbers and arrays, since executors need not have this package installed.
 """
 
 from __future__ import annotations
@@ -9,11 +10,12 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +38,12 @@ def in_stable_shards(df: DataFrame, key: str, n_rows: int, width: int) -> DataFr
     """Lay rows out in a way that depends only on their keys and their number.
 
     Seeded row sampling and the order of addition follow the layout, so this makes fits repeatable across file
-    layouts, cluster sizes and retried tasks. Small tables get few shards, since each of many passes pays for every
-    task; large ones get about 128 MB per shard.
+    layouts, cluster sizes and retried tasks. Each of many passes pays for every task, so a small table gets twice
+    the shards only for four times the rows; a large one gets about 128 MB per shard.
     """
-    shards = max(math.ceil(math.sqrt(n_rows / 1000)), math.ceil(n_rows * width / CELLS_PER_SHARD), 1)
-    return df.repartition(shards, key).sortWithinPartitions(key)
+    for_parallelism = 2 ** math.ceil(math.log(max(n_rows / ROWS_PER_BLOCK, 1), 4))
+    for_memory = math.ceil(n_rows * width / CELLS_PER_SHARD)
+    return df.repartition(max(for_parallelism, for_memory), key).sortWithinPartitions(key)
 
 
 def add_each(left: tuple, right: tuple) -> tuple:
@@ -51,8 +54,11 @@ def add_each(left: tuple, right: tuple) -> tuple:
 def summarise_vectors(
     df: DataFrame, vector: Column, summarise: Callable[[np.ndarray], S], merge: Callable[[S, S], S]
 ) -> S:
-    """One pass over a column of equally long arrays: ``summarise`` each batch as a matrix, then ``merge``."""
-    return _summarise(df.select(vector), lambda batch: [as_matrix(batch.column(0))], summarise, merge)
+    """One pass over a column of equally long arrays: ``summarise`` each batch as a matrix, then ``merge``.
+
+    A null entry arrives as NaN.
+    """
+    return _summarise(df.select(vector.alias("vector")), lambda batch: [as_matrix(batch.column(0))], summarise, merge)
 
 
 class RowBlocks:
@@ -64,7 +70,7 @@ class RowBlocks:
 
     def __init__(self, df: DataFrame, vector: Column, width: int):
         self._width = width
-        self._blocks = df.select(vector).mapInArrow(_pack, "block binary").persist()
+        self._blocks = df.select(vector.alias("vector")).mapInArrow(partial(_pack, width), "block binary").persist()
 
     def __enter__(self) -> RowBlocks:
         return self
@@ -83,8 +89,10 @@ class RowBlocks:
         return _summarise(self._blocks, unpack, summarise, merge)
 
 
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        if batch.column(0).value_lengths().unique().to_pylist() != [width]:
+            raise ValueError("Every row needs the same number of features.")
         matrix = as_matrix(batch.column(0)).astype(np.float64, copy=False)
         if not np.isfinite(matrix).all():
             raise ValueError("Features and labels must be finite numbers; fill missing values first.")
@@ -104,7 +112,8 @@ def _summarise(
     def summarise_partition(batches):
         summaries = (summarise(matrix) for batch in batches for matrix in matrices_of(batch))
         for first in summaries:
-            yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, first))]})
+            merged = pickle.dumps(reduce(merge, summaries, first))
+            yield pa.record_batch({"part": [TaskContext.get().partitionId()], "summary": [merged]})
 
     def merge_parts(parts):
         return reduce(merge, (pickle.loads(part["summary"]) for part in sorted(parts, key=lambda part: part["part"])))
@@ -112,7 +121,7 @@ def _summarise(
     def merge_group(key, parts):
         return pa.table({"part": [key[0].as_py()], "summary": [pickle.dumps(merge_parts(parts.to_pylist()))]})
 
-    parts = df.mapInArrow(summarise_partition, "summary binary").selectExpr("spark_partition_id() AS part", "summary")
+    parts = df.mapInArrow(summarise_partition, schema)
     n_parts = df.rdd.getNumPartitions()
     while n_parts > FAN_IN:
         n_parts = math.ceil(n_parts / FAN_IN)

@@ -36,8 +36,7 @@ class Pick(NamedTuple):
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> Correlations:
     """Correlate complete number columns in one pass, leaving out the constant ones."""
-    vector = sql_text.array_of(f"double({sql_text.quoted(name)})" for name in columns)
-    n, means, scatter, lowest, highest = summarise_vectors(df, vector, _moments, _merge_moments)
+    n, means, scatter, lowest, highest = summarise_vectors(df, sql_text.double_array(columns), _moments, _merge_moments)
     varying = np.flatnonzero(lowest < highest)
     norms = np.sqrt(np.diag(scatter)[varying])
     matrix = scatter[np.ix_(varying, varying)] / np.outer(norms, norms)

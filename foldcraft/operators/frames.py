@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from foldcraft.functions import sql_text
-from foldcraft.runtime import small_frame
 
 log = logging.getLogger(__name__)
 
@@ -67,9 +66,9 @@ def feature_names(df: DataFrame, not_features: Collection[str]) -> list[str]:
 
 def assemble(df: DataFrame, names: Sequence[str], output: str = "features") -> DataFrame:
     """Replace the named columns by one array of doubles, in the given order."""
-    others = [sql_text.quoted(name) for name in df.columns if name not in set(names)]
-    vector = sql_text.array_of(f"double({sql_text.quoted(name)})" for name in names)
-    return df.select(*others, (vector if names else vector.cast("array<double>")).alias(output))
+    gathered = set(names)
+    others = [sql_text.quoted(name) for name in df.columns if name not in gathered]
+    return df.select(*others, sql_text.double_array(names).alias(output))
 
 
 def melt(df: DataFrame, values: Column, *keep: str | Column) -> DataFrame:
@@ -79,15 +78,14 @@ def melt(df: DataFrame, values: Column, *keep: str | Column) -> DataFrame:
 
 def name_at(names: Sequence[str]) -> Column:
     """The column name that belongs to the ``position`` of a melted row."""
-    return F.lit(list(names)).cast("array<string>")[F.col("position")]
+    return sql_text.array_of(map(sql_text.text, names)).cast("array<string>")[F.col("position")]
 
 
-def summarise_columns(cells: DataFrame, names: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate melted cells to one row per ``column_name``. A column without cells gets nulls.
+def aggregate_columns(df: DataFrame, aggregates: Mapping[str, str], output: str) -> DataFrame:
+    """One row per ``column_name`` with the result of its aggregate, which is given as SQL text.
 
-    The long form compiles to one small loop however wide the table is, and each task sends one partial result per
-    column to the shuffle.
+    All aggregates share one scan, and only their results are melted, never the cells.
     """
-    columns = small_frame(cells.sparkSession, enumerate(names), "position int, column_name string")
-    one_row_per_column = cells.groupBy("position").agg(*aggregates)
-    return columns.join(F.broadcast(one_row_per_column), "position", "left").drop("position")
+    results = df.select(sql_text.array_of(aggregates.values()).alias("results"))
+    by_position = melt(results, F.col("results"))
+    return by_position.select(name_at(list(aggregates)).alias("column_name"), F.col("value").alias(output))

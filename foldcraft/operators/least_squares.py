@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from foldcraft.functions import sql_text
 from foldcraft.functions.measures import PROBABILITY_FLOOR, ROUNDING_NOISE
@@ -17,8 +17,11 @@ from foldcraft.operators.blocks import RowBlocks, in_stable_shards, summarise_ve
 # The score of a group that has only its first member. It is so high that such groups are served first.
 STARTING_SCORE = 1e15
 
-# How many columns are placed per pass over the data. The arithmetic per pass doubles with each one.
-LOOK_AHEAD = 4
+# How many possible groups one pass over the data scores. At this number the arithmetic costs about as much as the read.
+CANDIDATES_PER_PASS = 512
+
+# This many floored probabilities can be multiplied without underflow, and then share one logarithm.
+_FACTORS_PER_LOG = 16
 
 # Directions this much weaker than the strongest are exact dependencies between columns.
 _RANK_TOLERANCE = 1e-11
@@ -46,7 +49,7 @@ class LinearGroup:
 
 def fit_least_squares(df: DataFrame, columns: Sequence[str], label: str) -> dict[str, float]:
     """Coefficients by column, from one pass. If several solutions fit equally well, the shortest is taken."""
-    factor = summarise_vectors(df, _vector(columns, label), _triangle, _merge_triangles)
+    factor = summarise_vectors(df, sql_text.double_array([*columns, label]), _triangle, _merge_triangles)
     return dict(zip(columns, _solve(factor, tuple(range(len(columns)))).tolist(), strict=True))
 
 
@@ -64,38 +67,34 @@ def grow_linear_groups(
     whose score it lowers most (ties: the first), or is dropped if it lowers none. A score is the log loss of the
     group's fitted values.
 
-    One QR pass serves all fits. Losses need the rows, but a pass scores every way in which the next ``LOOK_AHEAD``
-    columns could extend each group, so the choices are those of the column-by-column rule at a fraction of its passes.
+    One QR pass serves all fits. Losses need the rows, but a pass scores every way in which the next few columns
+    could extend each group, so the choices are those of the column-by-column rule at a fraction of its passes.
     """
     width = len(columns) + 1
-    rows = df.select(row_key, _vector(columns, label).alias("vector"))
+    rows = df.select(row_key, sql_text.double_array([*columns, label]).alias("vector"))
     rows = in_stable_shards(rows, row_key, df.count(), width)
     with RowBlocks(rows, rows["vector"], width) as blocks:
         factor = blocks.summarise(_triangle, _merge_triangles)
         groups = [(first,) for first in range(min(n_groups, len(columns)))]
         scores = np.full(len(groups), STARTING_SCORE)
-        losses = _mean_losses(blocks, factor, groups)
-        for start in range(len(groups), len(columns), LOOK_AHEAD):
-            upcoming = range(start, min(start + LOOK_AHEAD, len(columns)))
-            candidates = _extensions(groups, upcoming, max_size)
-            if not candidates:
-                break
+        losses, waiting = {}, range(len(groups), len(columns))
+        while waiting and any(len(group) < max_size for group in groups):
+            upcoming, candidates = _look_ahead(groups, waiting, max_size)
             losses |= _mean_losses(blocks, factor, candidates)
             for column in upcoming:
                 offers = np.array([losses.get((*group, column), np.inf) for group in groups])
                 taker = np.argmax(scores - offers)
                 if scores[taker] - offers[taker] > ROUNDING_NOISE:
                     groups[taker], scores[taker] = (*groups[taker], column), offers[taker]
+            waiting = waiting[len(upcoming) :]
+        if never_joined := [group for group in groups if group not in losses]:
+            losses |= _mean_losses(blocks, factor, never_joined)
     return [
         LinearGroup([columns[member] for member in group], _solve(factor, group).tolist(), losses[group])
         for group in groups
     ]
 
 
-def _vector(columns: Sequence[str], label: str) -> Column:
-    return sql_text.array_of(f"double({sql_text.quoted(name)})" for name in [*columns, label])
-
-
 def _triangle(matrix: np.ndarray) -> np.ndarray:
     """The R of a QR decomposition: a square stand-in for the rows in any least-squares problem.
 
@@ -113,6 +112,17 @@ def _solve(factor: np.ndarray, members: Members) -> np.ndarray:
     return np.linalg.lstsq(factor[:, members], factor[:, -1], rcond=_RANK_TOLERANCE)[0]
 
 
+def _look_ahead(groups: Sequence[Members], waiting: range, max_size: int) -> tuple[range, list[Members]]:
+    """As many of the waiting columns as one pass can place, and the groups that it has to score for them."""
+    if lone := [group for group in groups if len(group) == 1]:
+        # Their starting score outbids all other groups, so each takes one of the next columns.
+        groups, waiting, max_size = lone, waiting[: len(lone)], 2
+    n = 1
+    while n < len(waiting) and len(_extensions(groups, waiting[: n + 1], max_size)) <= CANDIDATES_PER_PASS:
+        n += 1
+    return waiting[:n], _extensions(groups, waiting[:n], max_size)
+
+
 def _extensions(groups: Sequence[Members], upcoming: Sequence[int], max_size: int) -> list[Members]:
     """Every group that could arise while the upcoming columns are placed."""
     return [
@@ -135,8 +145,14 @@ def _mean_losses(blocks: RowBlocks, factor: np.ndarray, groups: Sequence[Members
         label = block[:, -1:]
         p_true = (block[:, used] * (2 * label - 1)) @ coefficients
         p_true += 1 - label
-        np.clip(p_true, PROBABILITY_FLOOR, 1, out=p_true)
-        return 0.0 - np.log(p_true, out=p_true).sum(axis=0), len(block)
+        return 0.0 - _sum_of_logs(np.clip(p_true, PROBABILITY_FLOOR, 1, out=p_true)), len(block)
 
     sums, n_rows = blocks.summarise(summed_losses)
     return dict(zip(groups, (sums / n_rows).tolist(), strict=True))
+
+
+def _sum_of_logs(probabilities: np.ndarray) -> np.ndarray:
+    """The sum of each column's logarithms."""
+    n_products, n_spare = divmod(len(probabilities), _FACTORS_PER_LOG)
+    products = probabilities[n_spare:].reshape(_FACTORS_PER_LOG, n_products, probabilities.shape[1]).prod(axis=0)
+    return np.log(products).sum(axis=0) + np.log(probabilities[:n_spare]).sum(axis=0)

@@ -8,20 +8,20 @@ one is joined by shuffle with the busiest keys salted.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, MapType, StringType, StructField
 
 from foldcraft.functions import sql_text
-from foldcraft.operators.frames import text_columns
 from foldcraft.runtime import checkpointed, shuffle_partitions
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 100_000
 
 _ROW_OVERHEAD_BYTES = 32
+_MAP_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 8
 
 
@@ -29,26 +29,30 @@ _FIELD_BYTES = 8
 class Lookup:
     """A table with at most one row per key, and whether it is small enough to broadcast.
 
-    Its columns hold numbers or text, and its keys whole numbers or text.
+    Its columns hold numbers, text or maps of numbers, and its keys whole numbers or text.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
     is_small: bool
+    outputs: Mapping[str, Column] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
         """Compute ``table`` once and weigh it."""
         table = checkpointed(table)
-        text_bytes = [f"coalesce(octet_length({sql_text.quoted(name)}), 0)" for name in text_columns(table)]
-        fixed_bytes = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)
-        size = table.selectExpr(f"sum({fixed_bytes}L + {sql_text.chain('+', text_bytes, '0')})").first()[0]
+        row_bytes = sql_text.chain("+", [f"{_ROW_OVERHEAD_BYTES}L", *map(_bytes_of, table.schema)], "0")
+        size = table.selectExpr(f"sum({row_bytes})").first()[0]
         return cls(table, tuple(keys), (size or 0) <= BROADCAST_BYTES)
 
     def renamed(self, names: Mapping[str, str]) -> Lookup:
         """The same rows under other column names, for joining one table to several columns."""
         keys = tuple(names.get(key, key) for key in self.keys)
-        return Lookup(self.table.withColumnsRenamed(dict(names)), keys, self.is_small)
+        return replace(self, table=self.table.withColumnsRenamed(dict(names)), keys=keys)
+
+    def giving(self, outputs: Mapping[str, Column]) -> Lookup:
+        """Attach these expressions in place of the table's own columns, which then do not burden later joins."""
+        return replace(self, outputs=outputs)
 
 
 def attach(rows: DataFrame, lookups: Sequence[Lookup], row_key: str) -> DataFrame:
@@ -59,9 +63,21 @@ def attach(rows: DataFrame, lookups: Sequence[Lookup], row_key: str) -> DataFram
             joined = _left_join(joined, F.broadcast(lookup.table), lookup.keys)
         else:
             joined = _salted_join(joined, lookup, _busy_keys(rows, lookup.keys), row_key)
+        if lookup.outputs:
+            joined = joined.withColumns(dict(lookup.outputs)).drop(*set(lookup.table.columns) - set(lookup.keys))
     return joined
 
 
+def _bytes_of(column: StructField) -> str:
+    """SQL text for the size of one value."""
+    name = sql_text.quoted(column.name)
+    if isinstance(column.dataType, StringType):
+        return f"({_FIELD_BYTES} + coalesce(octet_length({name}), 0))"
+    if isinstance(column.dataType, MapType):
+        return f"({_MAP_OVERHEAD_BYTES} + {2 * _FIELD_BYTES} * greatest(size({name}), 0))"
+    return str(_FIELD_BYTES)
+
+
 def _left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     theirs = {key: f"_other_{position}" for position, key in enumerate(keys)}
     matches = [F.col(sql_text.quoted(key)).eqNullSafe(F.col(other)) for key, other in theirs.items()]
@@ -70,7 +86,7 @@ def _left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 def _with_key_hash(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Whole numbers are widened first, because equal values of different widths hash differently."""
-    whole = {field.name for field in df.schema if isinstance(field.dataType, IntegralType)}
+    whole = {column.name for column in df.schema if isinstance(column.dataType, IntegralType)}
     values = [f"bigint({sql_text.quoted(key)})" if key in whole else sql_text.quoted(key) for key in keys]
     return df.withColumn("_key_hash", F.xxhash64(*map(F.expr, values)))
 

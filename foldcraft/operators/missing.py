@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foldcraft.functions import sql_text
-from foldcraft.operators.frames import melt, summarise_columns, with_expressions
+from foldcraft.operators.frames import aggregate_columns, with_expressions
 
 
 class MissingValuesError(ValueError):
@@ -19,26 +18,33 @@ class MissingValuesError(ValueError):
         self.columns = list(columns)
 
 
-def missing_counts(df: DataFrame) -> DataFrame:
-    """``column_name`` and ``n_missing`` for every column, from one scan."""
-    gaps = melt(df, sql_text.array_of(map(sql_text.is_missing, df.schema))).where("value")
-    return summarise_columns(gaps, df.columns, F.count("*").alias("n_missing")).fillna(0)
+def missing_counts(df: DataFrame, ignore: Collection[str] = ()) -> DataFrame:
+    """``column_name`` and ``n_missing`` for every column that is not ignored, from one scan."""
+    counts = {name: f"count(if({gap}, 1, NULL))" for name, gap in _gap_tests(df, ignore).items()}
+    return aggregate_columns(df, counts, "n_missing")
 
 
 def columns_with_missing(df: DataFrame, ignore: Collection[str] = ()) -> list[str]:
     """The columns that have a missing value, in table order."""
-    fields = [field for field in df.schema if field.name not in ignore]
-    if not fields:
-        return []
-    gaps = melt(df, sql_text.array_of(map(sql_text.is_missing, fields))).where("value")
-    positions = sorted(row.position for row in gaps.select("position").distinct().collect())
-    return [fields[position].name for position in positions]
+    counts = dict(missing_counts(df, ignore).collect())
+    return [name for name in df.columns if counts.get(name)]
 
 
 def require_complete(df: DataFrame, ignore: Collection[str] = ()) -> None:
     """Raise :class:`MissingValuesError`, naming every column with a missing value that is not ignored."""
-    if columns := columns_with_missing(df, ignore):
-        raise MissingValuesError(columns)
+    any_gap = sql_text.chain("OR", list(_gap_tests(df, ignore).values()), "false")
+    if df.selectExpr(f"bool_or({any_gap})").first()[0]:
+        raise MissingValuesError(columns_with_missing(df, ignore))
+
+
+def refusing_missing(df: DataFrame, column: str) -> DataFrame:
+    """Make whatever reads ``column`` fail at its first missing value, which thus never gets written.
+
+    Unlike :func:`require_complete` this takes no pass of its own, which suits a column that is costly to compute.
+    """
+    refusal = f"raise_error({sql_text.text(str(MissingValuesError([column])))})"
+    guarded = f"if({sql_text.is_missing(df.schema[column])}, {refusal}, {sql_text.quoted(column)})"
+    return with_expressions(df, {column: guarded})
 
 
 def fill_numbers(df: DataFrame, columns: Sequence[str], fill: float) -> DataFrame:
@@ -49,3 +55,7 @@ def fill_numbers(df: DataFrame, columns: Sequence[str], fill: float) -> DataFram
 def fill_texts(df: DataFrame, columns: Sequence[str], fill: str) -> DataFrame:
     """Put ``fill`` in place of null text."""
     return df.fillna(fill, [sql_text.quoted(name) for name in columns])
+
+
+def _gap_tests(df: DataFrame, ignore: Collection[str]) -> dict[str, str]:
+    return {field.name: sql_text.is_missing(field) for field in df.schema if field.name not in ignore}

@@ -1,6 +1,7 @@
 """Checking, scaling, turning and resizing grey pictures.
 
 A picture is a row with ``height``, ``width`` and ``pixels``, its brightness values row by row from the top left.
+Arithmetic on pixels is done on Arrow batches, because Spark interprets the lambdas of its array functions.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, IntegralType, StructType
 
-from foldcraft.functions.arrays import as_matrix, as_vectors, has_no_null, map_vectors
+from foldcraft.functions.arrays import as_lists, as_matrix, as_vectors, has_no_null, map_vectors
 
 MAX_BRIGHTNESS = 255
 
@@ -35,31 +36,36 @@ def readable(files: DataFrame) -> DataFrame:
     return files.where(file_status() == "ok")
 
 
-def with_unit_pixels(pictures: DataFrame, output: str, element_type: str = "float") -> DataFrame:
-    """Replace 8-bit ``pixels`` by values from 0 to 1. Pixels that are not stored as integers are refused."""
+def with_unit_pixels(pictures: DataFrame, output: str) -> DataFrame:
+    """Replace readable pictures' ``pixels`` by floats from 0 to 1. Pixels not stored as integers are refused."""
     stored = pictures.schema["pixels"].dataType
     if not (isinstance(stored, ArrayType) and isinstance(stored.elementType, IntegralType)):
         raise TypeError(f"Pixels must be arrays of whole numbers, not {stored.simpleString()}.")
-    scaled = F.transform("pixels", lambda pixel: (pixel / MAX_BRIGHTNESS).cast(element_type))
-    return pictures.select(*(name for name in pictures.columns if name != "pixels"), scaled.alias(output))
+
+    def scale(pixels):
+        values, lengths = _flat(pixels)
+        return as_lists(np.divide(values, MAX_BRIGHTNESS, dtype=np.float32), lengths)
+
+    others = [name for name in pictures.columns if name != "pixels"]
+    return pictures.select(*others, F.arrow_udf(scale, "array<float>")("pixels").alias(output))
 
 
 def with_centred_pixels(pictures: DataFrame) -> DataFrame:
-    """Add ``image_mean`` and ``global_mean`` on the scale from 0 to 1, and the pixels less either mean.
+    """Add readable pictures' ``image_mean`` and ``global_mean`` on the scale from 0 to 1, and the pixels less either.
 
     The global mean is over all pixels, so larger pictures weigh more. Both come from exact integer sums.
     """
-    brightness = F.aggregate("pixels", F.lit(0).cast("bigint"), lambda total, pixel: total + pixel)
+    brightness = F.arrow_udf(lambda pixels: pa.array(_sums(*_flat(pixels))), "bigint")("pixels")
     global_mean = pictures.agg(F.sum(brightness) / F.sum(F.size("pixels")) / MAX_BRIGHTNESS).first()[0]
-    means = {
-        "image_mean": brightness / F.size("pixels") / MAX_BRIGHTNESS,
-        "global_mean": F.lit(global_mean).cast("double"),
-    }
+    added = StructType.fromDDL("image_mean double, global_mean double, by_global array<double>, by_image array<double>")
 
-    def less(mean: str) -> Column:
-        return F.transform("pixels", lambda pixel: pixel / MAX_BRIGHTNESS - F.col(mean))
+    def centre(pixels):
+        values, lengths = _flat(pixels)
+        scaled, means = values / MAX_BRIGHTNESS, _sums(values, lengths) / lengths / MAX_BRIGHTNESS
+        centred = [as_lists(scaled - mean, lengths) for mean in (global_mean, means.repeat(lengths))]
+        return pa.StructArray.from_arrays([means, np.full_like(means, global_mean), *centred], added.names)
 
-    return pictures.withColumns(means).withColumns({"by_global": less("global_mean"), "by_image": less("image_mean")})
+    return pictures.withColumn("_added", F.arrow_udf(centre, added)("pixels")).select(*pictures.columns, "_added.*")
 
 
 def random_angle(key: Column, max_degrees: float, seed: int = 1) -> Column:
@@ -105,6 +111,15 @@ def coarse_features(pixels: Column, size: tuple[int, int], cell: int) -> Column:
     return map_vectors(pixels, pool, "array<double>")
 
 
+def _flat(pixels: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all pictures in a row, and how many each has."""
+    return pixels.flatten().to_numpy(), pixels.value_lengths().to_numpy()
+
+
+def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, lengths.cumsum() - lengths, dtype=np.int64)
+
+
 def _stacks_of_one_shape(batch: pa.RecordBatch, output_pixels: int) -> Iterator[tuple[list[int], pa.RecordBatch]]:
     shapes = np.column_stack([batch["height"].to_numpy(), batch["width"].to_numpy()])
     distinct, shape_of_row = np.unique(shapes, axis=0, return_inverse=True)

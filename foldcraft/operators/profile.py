@@ -1,28 +1,35 @@
-"""Per-column facts about a wide table. Each takes one scan and shuffles one row per task and column."""
+"""Per-column facts about a wide table. Each takes one scan, and each task gives one small partial result."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcraft.functions import sql_text
-from foldcraft.operators.frames import melt, number_columns, summarise_columns
+from foldcraft.operators.blocks import NoRowsError, summarise_vectors
+from foldcraft.operators.frames import aggregate_columns, number_columns, with_expressions
+from foldcraft.runtime import small_frame
 
 # 2^14 registers give a standard error of about 0.65%; small counts are exact.
 _SKETCH_BITS = 14
 
+# How many rows are looked at to spare the search for single-valued columns those that plainly vary.
+_GLIMPSE_ROWS = 200
+
 
 @dataclass(frozen=True)
 class NumberSummary:
-    """Range, mean and sample deviation of the values present in a column; ``None`` where there are too few."""
+    """Count, range, mean and sample deviation of the values present in a column; ``None`` where there are too few."""
 
-    lowest: float | None
-    highest: float | None
-    mean: float | None
-    deviation: float | None
+    n_present: int = 0
+    lowest: float | None = None
+    highest: float | None = None
+    mean: float | None = None
+    deviation: float | None = None
 
     @property
     def varies(self) -> bool:
@@ -30,49 +37,70 @@ class NumberSummary:
         return self.lowest != self.highest and bool(self.deviation)
 
 
+def column_moments(matrix: np.ndarray) -> tuple:
+    """Each column's count, extremes, mean and summed squared distances to the mean, skipping NaN."""
+    present = ~np.isnan(matrix)
+    counts = np.count_nonzero(present, axis=0)
+    values = np.where(present, matrix, 0)
+    means = values.sum(axis=0) / np.maximum(counts, 1)
+    values -= means
+    values *= present
+    return counts, np.fmin.reduce(matrix), np.fmax.reduce(matrix), means, np.einsum("ij,ij->j", values, values)
+
+
+def merge_moments(left: tuple, right: tuple) -> tuple:
+    """The :func:`column_moments` of two blocks of rows together (Chan, Golub and LeVeque, 1983)."""
+    n_a, lowest_a, highest_a, means_a, squares_a = left
+    n_b, lowest_b, highest_b, means_b, squares_b = right
+    share, shift = n_b / np.maximum(n_a + n_b, 1), means_b - means_a
+    squares = squares_a + squares_b + shift**2 * n_a * share
+    return n_a + n_b, np.fmin(lowest_a, lowest_b), np.fmax(highest_a, highest_b), means_a + shift * share, squares
+
+
+def summaries_of(moments: tuple) -> list[NumberSummary]:
+    """One summary per column, from :func:`column_moments`."""
+    return [
+        NumberSummary(n, lowest, highest, mean, (squares / (n - 1)) ** 0.5 if n > 1 else None) if n else NumberSummary()
+        for n, lowest, highest, mean, squares in zip(*(figures.tolist() for figures in moments), strict=True)
+    ]
+
+
 def summarise_numbers(df: DataFrame, columns: Sequence[str]) -> dict[str, NumberSummary]:
-    """Summarise number columns, skipping null and NaN."""
-    cells = melt(df, sql_text.array_of(map(sql_text.present, columns))).where(F.col("value").isNotNull())
-    summaries = cells.groupBy("position").agg(F.min("value"), F.max("value"), F.avg("value"), F.stddev_samp("value"))
-    found = {position: NumberSummary(*figures) for position, *figures in summaries.collect()}
-    nothing = NumberSummary(None, None, None, None)
-    return {name: found.get(position, nothing) for position, name in enumerate(columns)}
+    """Summarise number columns, skipping null and NaN.
+
+    On a hundred columns NumPy takes half the time of as many hundreds of SQL aggregates.
+    """
+    try:
+        moments = summarise_vectors(df, sql_text.double_array(columns), column_moments, merge_moments)
+    except NoRowsError:
+        return dict.fromkeys(columns, NumberSummary())
+    return dict(zip(columns, summaries_of(moments), strict=True))
 
 
 def column_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Kind, count of present values and range of each column, next to the range of all number columns."""
     numbers = set(number_columns(df))
-    values = sql_text.array_of(
-        sql_text.present(name) if name in numbers else f"if({sql_text.quoted(name)} IS NULL, NULL, 0D)"
-        for name in columns
-    )
-    figures = summarise_columns(
-        melt(df, values).where(F.col("value").isNotNull()),
-        columns,
-        F.count("*").alias("n_present"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-    )
-    is_number = F.col("column_name").isin(sorted(numbers))
-    ranges = figures.select(
-        "column_name",
-        F.when(is_number, "number").otherwise("text").alias("kind"),
-        F.coalesce("n_present", F.lit(0)).alias("n_present"),
-        F.when(is_number, F.col("lowest")).alias("lowest"),
-        F.when(is_number, F.col("highest")).alias("highest"),
-    )
-    overall = ranges.agg(
-        F.collect_list(F.struct("*")).alias("one_per_column"),
-        F.min("lowest").alias("overall_lowest"),
-        F.max("highest").alias("overall_highest"),
+    presence = {name: f"if({sql_text.quoted(name)} IS NULL, NULL, 0D)" for name in columns if name not in numbers}
+    summaries = summarise_numbers(with_expressions(df, presence), columns)
+    ranges = {name: (s.lowest, s.highest) for name, s in summaries.items() if name in numbers and s.n_present}
+    ends = [end for both in ranges.values() for end in both]
+    overall = min(ends, default=None), max(ends, default=None)
+    listed = [
+        (name, "number" if name in numbers else "text", summary.n_present, *ranges.get(name, (None, None)), *overall)
+        for name, summary in summaries.items()
+    ]
+    schema = (
+        "column_name string, kind string, n_present bigint, lowest double, highest double, "
+        "overall_lowest double, overall_highest double"
     )
-    return overall.select(F.inline("one_per_column"), "overall_lowest", "overall_highest")
+    return small_frame(df.sparkSession, listed, schema)
 
 
 def single_valued_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
     """The columns with exactly one distinct value, where missing counts as a value.
 
-    A column is single-valued if no row differs from an arbitrary one, which needs no distinct count.
+    A column is single-valued if no row differs from an arbitrary one, which needs no distinct count. A few rows
+    already show that most columns vary, so only the others are read in full.
     """
     schema = df.schema
     values = df.selectExpr(
@@ -81,21 +109,21 @@ def single_valued_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
             for position, name in enumerate(columns)
         )
     )
-    any_row = values.first()
-    if any_row is None:
+    glimpse = zip(*values.take(_GLIMPSE_ROWS), strict=True)
+    suspects = {position: seen[0] for position, seen in enumerate(glimpse) if seen.count(seen[0]) == len(seen)}
+    if not suspects:
         return []
-    same = F.array(*(values[position].eqNullSafe(F.lit(value)) for position, value in enumerate(any_row)))
-    differing = melt(values, same).where(~F.col("value")).select("position").distinct()
-    varying = {row.position for row in differing.collect()}
-    return [name for position, name in enumerate(columns) if position not in varying]
+    checks = [F.bool_and(values[position].eqNullSafe(F.lit(value))) for position, value in suspects.items()]
+    return [columns[position] for position, same in zip(suspects, values.agg(*checks).first(), strict=True) if same]
 
 
 def estimate_level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact count of present values and a HyperLogLog estimate of the distinct ones, per text column."""
-    cells = melt(df, sql_text.column_array(columns)).where(F.col("value").isNotNull())
-    # The sketch skips empty text, so it is fed hashes.
-    sketch = F.hll_sketch_agg(F.xxhash64("value"), _SKETCH_BITS)
-    counts = summarise_columns(
-        cells, columns, F.count("*").alias("n_present"), F.hll_sketch_estimate(sketch).alias("n_levels")
-    )
-    return counts.fillna(0)
+
+    def counts(column: str) -> str:
+        # The sketch skips empty text, so it is fed hashes.
+        sketch = f"hll_sketch_agg(xxhash64({column}), {_SKETCH_BITS}) FILTER (WHERE {column} IS NOT NULL)"
+        return f"struct(count({column}) AS n_present, hll_sketch_estimate({sketch}) AS n_levels)"
+
+    by_column = aggregate_columns(df, {name: counts(sql_text.quoted(name)) for name in columns}, "counts")
+    return by_column.select("column_name", "counts.*")

@@ -1,99 +1,139 @@
-"""Percentiles of many columns at once, and the clipping and binning built on them. Missing values are skipped."""
+"""Exact percentiles of many columns at once, and the clipping and binning built on them. Missing values are skipped."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcraft.functions import sql_text
+from foldcraft.functions.arrays import as_matrix
 from foldcraft.operators.frames import melt, with_expressions
 from foldcraft.operators.ordering import with_total_before
 from foldcraft.runtime import small_frame
 
-# The rank error of a sketched percentile, as a share of the rows.
-SKETCH_ERROR = 0.0004
+# How far a bracket reaches to either side of a percentile, as a share of the rows. This is twice the rank error that
+# a KLL sketch of the size below stays within 99 times out of 100.
+BRACKET_MARGIN = 0.0015
+SKETCH_SIZE = 4000
 
-Percentiles = dict[str, list[float]]
 
+class Percentile(NamedTuple):
+    """One of a column's values, and how many of them are at most as large."""
 
-def sketched_percentiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> Percentiles:
-    """Values of each column whose ranks are within ``SKETCH_ERROR`` of ``shares``. Empty columns give no values."""
-    found = df.approxQuantile([sql_text.quoted(name) for name in columns], list(shares), SKETCH_ERROR)
-    return dict(zip(columns, found, strict=True))
+    value: float
+    n_up_to: int
 
 
-def exact_percentiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> Percentiles:
+class _Target(NamedTuple):
+    """The 1-based rank of a wanted value in its column, and the bracket in which it is expected."""
+
+    rank: int
+    low: float
+    high: float
+
+
+def exact_percentiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[Percentile]]:
     """For each ascending share, the value at position ``share * n``, rounded up, among a column's n sorted values.
 
-    A sketch first gives a narrow bracket around each answer. Values between brackets are then moved to the end of a
-    neighbouring bracket, which changes no answer, so only the few distinct values inside brackets are ordered.
+    A first scan sketches a narrow bracket around each answer. A second counts the values inside the brackets one by
+    one and all others by the gap that they lie in, so little is left to order. Should an answer turn out to lie outside
+    its bracket, the brackets are widened. A column without values gives no percentiles.
     """
-    ends = [min(max(share + side * 3 * SKETCH_ERROR, 0.0), 1.0) for share in shares for side in (-1, 1)]
-    brackets = sketched_percentiles(df, columns, ends)
-    counts = _cells(df, columns).groupBy("position", _moved_into_brackets(brackets, len(shares)).alias("value")).count()
-    ranked = with_total_before(counts, F.col("count"), ["value"], ["position"], "n_below")
-    one_row_per_column = ranked.groupBy("position").agg(F.sum("count").alias("n"))
-    n_up_to = F.col("n_below") + F.col("count")
-    # Decimal shares keep a position like 0.07 * 100 from landing a hair above 7.
-    reached = [n_up_to >= F.col("n") * F.lit(str(share)).cast("decimal(13, 12)") for share in shares]
-    answers = (
-        ranked.join(F.broadcast(one_row_per_column), "position")
-        .groupBy("position")
-        .agg(F.array(*(F.min(F.when(condition, F.col("value"))) for condition in reached)))
-    )
-    found = dict(answers.collect())
-    return {name: found.get(position, []) for position, name in enumerate(columns)}
+    margin = BRACKET_MARGIN
+    while True:
+        targets = _sketch_targets(df, columns, shares, margin)
+        found = _values_at_ranks(_bracketed_counts(df, columns, targets), targets)
+        if all(t.low <= found[position, t.rank].value <= t.high for position in targets for t in targets[position]):
+            return {name: [found[k, t.rank] for t in targets.get(k, [])] for k, name in enumerate(columns)}
+        margin *= 8
 
 
 def clip_and_round(df: DataFrame, bounds: Mapping[str, Sequence[float]], decimals: int) -> DataFrame:
     """Limit each column to its lower and upper bound, then round it, halves away from zero."""
 
     def tamed(name: str) -> str:
-        low, high = map(sql_text.number, bounds[name])
-        value = sql_text.present(name)
-        return f"round(CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END, {decimals})"
+        # Rounding goes through a decimal number, which is slow. Written like this, the bounds are rounded only once.
+        value, (low, high) = sql_text.present(name), map(sql_text.number, bounds[name])
+        limits = f"WHEN {value} <= {low} THEN round({low}, {decimals}) WHEN {value} >= {high} THEN round({high}, {decimals})"
+        return f"CASE {limits} ELSE round({value}, {decimals}) END"
 
     return with_expressions(df, {name: tamed(name) for name in bounds if bounds[name]})
 
 
-def bin_by_edges(df: DataFrame, edges: Percentiles) -> DataFrame:
+def bin_by_edges(df: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
     """Replace each column by its bin: the number of its distinct edges that lie strictly below the value."""
 
     def bin_number(name: str) -> str:
-        passed = [f"int({sql_text.present(name)} > {sql_text.number(edge)})" for edge in sorted(set(edges[name]))]
-        return sql_text.chain("+", passed, "int(NULL)")
+        # NaN is above infinity in Spark, so it gets no bin.
+        upper_ends = sorted({*edges[name], math.inf})
+        branches = (f"WHEN {sql_text.quoted(name)} <= {sql_text.number(end)} THEN {k}" for k, end in enumerate(upper_ends))
+        return f"CASE {' '.join(branches)} END"
 
     return with_expressions(df, {name: bin_number(name) for name in edges})
 
 
-def edge_counts(binned: DataFrame, edges: Percentiles) -> DataFrame:
-    """``feature``, ``k``, ``edge`` and ``n_up_to``, the rows at or below the edge, from :func:`bin_by_edges`."""
-    listed = [
-        (position, sorted(set(values)).index(edge), name, k, edge)
-        for position, (name, values) in enumerate(edges.items())
-        for k, edge in enumerate(values, start=1)
-    ]
-    edge_table = small_frame(binned.sparkSession, listed, "position int, value int, feature string, k int, edge double")
-    # An edge is one of the column's values, so the bin that it closes is never empty.
-    bins = melt(binned, sql_text.column_array(edges)).where(F.col("value").isNotNull()).groupBy("position", "value")
-    up_to_bin = Window.partitionBy("position").orderBy("value")
-    totals = bins.count().withColumn("n_up_to", F.sum("count").over(up_to_bin))
-    return edge_table.join(totals, ["position", "value"]).select("feature", "k", "edge", "n_up_to")
-
-
-def _cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return melt(df, sql_text.array_of(map(sql_text.present, columns))).where(F.col("value").isNotNull())
-
+def _sketch_targets(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float], margin: float
+) -> dict[int, list[_Target]]:
+    """One target per share, by the position of each column that has values."""
+    reaches = np.add.outer(shares, [-margin, margin])
+    sketches = (f"kll_sketch_agg_double({sql_text.present(name)}, {SKETCH_SIZE})" for name in columns)
+    # Merging in two steps keeps the sketches of all tasks from meeting in one.
+    per_task = df.groupBy(F.spark_partition_id()).agg(sql_text.array_of(sketches).alias("sketches"))
+    per_column = (
+        melt(per_task, F.col("sketches"))
+        .groupBy("position")
+        .agg(F.kll_merge_agg_double("value", SKETCH_SIZE).alias("sketch"))
+        .withColumn("n", F.kll_sketch_get_n_double("sketch"))
+        .where(F.col("n") > 0)
+    )
+    asked = sql_text.array_of(map(sql_text.number, reaches.clip(0, 1).flat))
+    targets = {}
+    for position, n, found in per_column.select("position", "n", F.kll_sketch_get_quantile_double("sketch", asked)).collect():
+        brackets = np.select([reaches <= 0, reaches >= 1], [-np.inf, np.inf], np.reshape(found, reaches.shape))
+        ranks = [max(math.ceil(Fraction(str(share)) * n), 1) for share in shares]
+        targets[position] = [_Target(rank, *ends) for rank, ends in zip(ranks, brackets.tolist(), strict=True)]
+    return targets
 
-def _moved_into_brackets(brackets: Percentiles, n_brackets: int) -> Column:
-    """A cell's value if it is inside a bracket, else the start of the next bracket, or the end of the last."""
 
-    def end(index: int) -> Column:
-        by_column = (sql_text.number(ends[index]) if ends else "double(NULL)" for ends in brackets.values())
-        return sql_text.array_of(by_column)[F.col("position")]
+def _bracketed_counts(df: DataFrame, columns: Sequence[str], targets: Mapping[int, list[_Target]]) -> DataFrame:
+    """``position``, ``value`` and ``count``. A value outside all brackets is counted just outside a neighbouring one.
 
-    value = F.col("value")
-    inside = [F.when(value <= end(2 * k + 1), F.greatest(value, end(2 * k))) for k in range(n_brackets)]
-    return F.coalesce(*inside, end(2 * n_brackets - 1))
+    Each Arrow batch is counted where it is read, so the cells never become rows.
+    """
+    brackets = {position: np.array([(t.low, t.high) for t in own]).T for position, own in targets.items()}
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = as_matrix(batch.column(0))
+            for position, (lows, highs) in brackets.items():
+                values, counts = np.unique(matrix[~np.isnan(matrix[:, position]), position], return_counts=True)
+                nearest = np.searchsorted(highs[:-1], values)
+                moved = values.clip(np.nextafter(lows, -np.inf)[nearest], np.nextafter(highs, np.inf)[nearest])
+                distinct, starts = np.unique(moved, return_index=True)
+                totals = np.add.reduceat(counts, starts)
+                yield pa.record_batch({"position": np.full(len(totals), position), "value": distinct, "count": totals})
+
+    vectors = df.select(sql_text.double_array(columns).alias("vector"))
+    per_batch = vectors.mapInArrow(count, "position long, value double, count long")
+    return per_batch.groupBy("position", "value").agg(F.sum("count").alias("count"))
+
+
+def _values_at_ranks(counts: DataFrame, targets: Mapping[int, list[_Target]]) -> dict[tuple[int, int], Percentile]:
+    """What the counts give for each position and rank. There is one row for each, so the result is small."""
+    listed = [(position, target.rank) for position, own in targets.items() for target in own]
+    wanted = small_frame(counts.sparkSession, listed, "position bigint, rank bigint")
+    hits = (
+        with_total_before(counts, F.col("count"), ["value"], ["position"], "n_below")
+        .withColumn("n_up_to", F.col("n_below") + F.col("count"))
+        .join(F.broadcast(wanted), "position")
+        .where(F.col("rank").between(F.col("n_below") + 1, F.col("n_up_to")))
+    )
+    return {(row.position, row.rank): Percentile(row.value, row.n_up_to) for row in hits.collect()}

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcraft.operators.lookup import Lookup, attach
-from foldcraft.runtime import collect_bounded
+from foldcraft.runtime import checkpointed, collect_bounded
 
 # The ratio of a team in a season in which it did not play.
 NEUTRAL_RATIO = 0.5
@@ -18,6 +18,8 @@ MAX_SEASONS = 10_000
 
 GAME_COLUMNS = ("game_id", "season", "wteam", "lteam")
 
+_BY_SEASON = "_by_season"
+
 
 class IncompleteGridError(ValueError):
     """Some team lacks a win ratio in some season."""
@@ -64,39 +66,37 @@ def with_win_ratio(records: DataFrame, undefeated_as_zero: bool = False) -> Data
     return records.withColumn("win_ratio", F.coalesce(F.try_divide(counted_wins, wins + losses), F.lit(NEUTRAL_RATIO)))
 
 
-def _all_cells(records: DataFrame) -> DataFrame:
-    seasons = F.lit(seasons_of(records)).cast("array<int>")
-    return records.select("team").distinct().select(F.explode(seasons).alias("season"), "team")
+def complete_grid(records: DataFrame, undefeated_as_zero: bool = False) -> DataFrame:
+    """The records with their ratios, plus a neutral row for each season that a team missed.
+
+    The records are computed once. Reading the grid then takes neither a join nor a shuffle.
+    """
+    figures = [name for name in records.columns if name not in ("season", "team")]
+    teams = checkpointed(_by_team(records, F.struct(*figures)))
+    seasons = seasons_of(teams.select(F.explode(F.map_keys(_BY_SEASON)).alias("season")))
+    cells = teams.withColumn("season", F.explode(F.lit(seasons).cast("array<int>")))
+    grid = cells.withColumn("record", F.col(_BY_SEASON)[F.col("season")]).select("season", "team", "record.*")
+    return with_win_ratio(grid.fillna(0, ["wins", "losses"]), undefeated_as_zero)
 
 
 def absent_teams(records: DataFrame) -> DataFrame:
     """The seasons and teams without a game, among those that occur in ``records``."""
-    return _all_cells(records).join(records, ["season", "team"], "left_anti")
-
-
-def complete_grid(records: DataFrame, undefeated_as_zero: bool = False) -> DataFrame:
-    """The records with their ratios, plus a neutral row for each season that a team missed."""
-    grid = _all_cells(records).join(records, ["season", "team"], "left").fillna(0, ["wins", "losses"])
-    return with_win_ratio(grid, undefeated_as_zero)
+    return complete_grid(records).where(F.col("wins") + F.col("losses") == 0).select("season", "team")
 
 
 def require_complete_grid(grid: DataFrame) -> None:
-    """Raise :class:`IncompleteGridError` unless every season has a ratio for every team of the grid."""
-    has_ratio = F.col("win_ratio").between(0, 1)
+    """Raise :class:`IncompleteGridError` unless a table keyed by season and team has a ratio for every combination."""
     n_teams = grid.select(F.count_distinct("team")).scalar()
-    rated = grid.groupBy("season").agg(F.count_distinct(F.when(has_ratio, F.col("team"))).alias("n_rated"))
+    rated = grid.groupBy("season").agg(F.count_if(F.col("win_ratio").between(0, 1)).alias("n_rated"))
     lacking = collect_bounded(rated.where(F.col("n_rated") < n_teams), MAX_SEASONS, "seasons")
     if lacking:
         raise IncompleteGridError(sorted(row.season for row in lacking))
 
 
-def _ratio_where(condition: Column) -> Column:
-    return F.coalesce(F.max(F.when(condition, F.col("win_ratio"))), F.lit(NEUTRAL_RATIO))
-
-
 def ratios_by_season(ratios: DataFrame, seasons: Sequence[int]) -> DataFrame:
     """One row per team with a column ``win_ratio_<season>`` for each of ``seasons``."""
-    columns = [_ratio_where(F.col("season") == season).alias(f"win_ratio_{season}") for season in seasons]
+    found = {season: F.max(F.when(F.col("season") == season, F.col("win_ratio"))) for season in seasons}
+    columns = [F.coalesce(ratio, F.lit(NEUTRAL_RATIO)).alias(f"win_ratio_{season}") for season, ratio in found.items()]
     return ratios.groupBy("team").agg(*columns)
 
 
@@ -122,39 +122,35 @@ def difference_names(suffixes: Sequence[int]) -> list[str]:
 def with_lagged_differences(
     pairs: DataFrame, ratios: DataFrame, teams: tuple[str, str], lags: Sequence[int], row_key: str
 ) -> DataFrame:
-    """Add ``wr_diff_<lag>``: the first team's ratio minus the second's, ``lag`` years before the row's season.
-
-    Each ratio is filed under the later seasons that look back at it, so the large side is joined once per team
-    however many lags there are.
-    """
-    filed = ratios.withColumn("lag", F.explode(F.lit(list(lags)).cast("array<bigint>")))
-    history = filed.groupBy((F.col("season") + F.col("lag")).alias("season"), "team").agg(
-        *(_ratio_where(F.col("lag") == lag).alias(f"win_ratio_{lag}") for lag in lags)
-    )
-    return _with_differences(pairs, Lookup.measure(history, ["season", "team"]), teams, lags, row_key)
+    """Add ``wr_diff_<lag>``: the first team's ratio minus the second's, ``lag`` years before the row's season."""
+    return _with_differences(pairs, ratios, teams, {lag: F.col("season") - lag for lag in lags}, row_key)
 
 
 def with_season_differences(
     pairs: DataFrame, ratios: DataFrame, teams: tuple[str, str], seasons: Sequence[int], row_key: str
 ) -> DataFrame:
     """Add ``wr_diff_<season>``: the first team's ratio minus the second's in each of the given seasons."""
-    history = Lookup.measure(ratios_by_season(ratios, seasons), ["team"])
-    return _with_differences(pairs, history, teams, seasons, row_key)
+    return _with_differences(pairs, ratios, teams, {season: F.lit(season) for season in seasons}, row_key)
+
+
+def _by_team(records: DataFrame, value: Column) -> DataFrame:
+    """One row per team with a map from season to ``value``: one entry per calendar year, however often it played."""
+    return records.groupBy("team").agg(F.map_from_entries(F.collect_list(F.struct("season", value))).alias(_BY_SEASON))
 
 
 def _with_differences(
-    pairs: DataFrame, history: Lookup, teams: tuple[str, str], suffixes: Sequence[int], row_key: str
+    pairs: DataFrame, ratios: DataFrame, teams: tuple[str, str], seasons: Mapping[int, Column], row_key: str
 ) -> DataFrame:
-    def ratio(team: str, suffix: int) -> Column:
-        return F.coalesce(f"_{team}_{suffix}", F.lit(NEUTRAL_RATIO))
-
+    """A team's whole history is one row, so the large side is joined once per team however many seasons are read."""
+    histories = Lookup.measure(_by_team(ratios, F.col("win_ratio")), ["team"])
+    found = {suffix: F.coalesce(F.col(_BY_SEASON)[season], F.lit(NEUTRAL_RATIO)) for suffix, season in seasons.items()}
     sides = [
-        history.renamed({"team": team} | {f"win_ratio_{suffix}": f"_{team}_{suffix}" for suffix in suffixes})
+        histories.renamed({"team": team}).giving({f"_{team}_{suffix}": ratio for suffix, ratio in found.items()})
         for team in teams
     ]
     first, second = teams
     differences = [
-        (ratio(first, suffix) - ratio(second, suffix)).alias(name)
-        for suffix, name in zip(suffixes, difference_names(suffixes), strict=True)
+        (F.col(f"_{first}_{suffix}") - F.col(f"_{second}_{suffix}")).alias(name)
+        for suffix, name in zip(seasons, difference_names(list(seasons)), strict=True)
     ]
     return attach(pairs, sides, row_key).select(*pairs.columns, *differences)

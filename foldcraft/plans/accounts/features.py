@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldcraft.operators.correlation import select_relevant_features, with_principal_components
 from foldcraft.operators.frames import assemble
-from foldcraft.operators.quantiles import (
-    bin_by_edges,
-    clip_and_round,
-    edge_counts,
-    exact_percentiles,
-    sketched_percentiles,
-)
+from foldcraft.operators.quantiles import Percentile, bin_by_edges, clip_and_round, exact_percentiles
 from foldcraft.plans.accounts.data_set import all_accounts
 from foldcraft.runtime import small_frame
 from foldcraft.sources.project import Project
@@ -24,7 +18,7 @@ def accounts_clip_and_round(
 ) -> DataFrame:
     """Every account's features, limited to their exact ``lower`` and ``upper`` percentiles and rounded."""
     accounts = all_accounts(spark, data_dir).drop("target")
-    bounds = exact_percentiles(accounts, ACCOUNT_FEATURES, [lower, upper])
+    bounds = _values(exact_percentiles(accounts, ACCOUNT_FEATURES, [lower, upper]))
     return assemble(clip_and_round(accounts, bounds, decimals), ACCOUNT_FEATURES)
 
 
@@ -36,8 +30,10 @@ def accounts_quantile_bins(
     The set ``account_bins`` has every account's bin per feature. Where ties repeat an edge, there are fewer bins.
     """
     accounts = all_accounts(spark, data_dir).drop("target")
-    edges = sketched_percentiles(accounts, ACCOUNT_FEATURES, [k / n_bins for k in range(1, n_bins)])
-    return edge_counts(Project.at(spark, project_dir).store("account_bins", bin_by_edges(accounts, edges)), edges)
+    edges = exact_percentiles(accounts, ACCOUNT_FEATURES, [k / n_bins for k in range(1, n_bins)])
+    Project.at(spark, project_dir).store("account_bins", bin_by_edges(accounts, _values(edges)))
+    listed = [(name, k, *edge) for name, own in edges.items() for k, edge in enumerate(own, start=1)]
+    return small_frame(spark, listed, "feature string, k int, edge double, n_up_to bigint")
 
 
 def accounts_principal_components(spark: SparkSession, data_dir: str, n_components: int = 5) -> DataFrame:
@@ -51,3 +47,7 @@ def mrmr_feature_selection(spark: SparkSession, data_dir: str, n_features: int =
     accounts = read_table(spark, data_dir, "accounts_train")
     picks = select_relevant_features(accounts, ACCOUNT_FEATURES, "target", n_features)
     return small_frame(spark, picks, "step int, feature string, relevance double, redundancy double")
+
+
+def _values(percentiles: dict[str, list[Percentile]]) -> dict[str, list[float]]:
+    return {name: [percentile.value for percentile in own] for name, own in percentiles.items()}

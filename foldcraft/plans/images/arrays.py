@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcraft.functions.text import join_path
 from foldcraft.operators import pictures
+from foldcraft.operators.missing import refusing_missing
 from foldcraft.operators.ordering import with_position
 from foldcraft.plans.images.lists import in_folder, read_images
-from foldcraft.runtime import cached, checkpointed, run_together, shuffle_partitions
+from foldcraft.runtime import checkpointed, run_together, shuffle_partitions
 from foldcraft.sources.project import Project
 from foldcraft.sources.tables import read_table, read_table_for_heavy_work
 
@@ -29,13 +32,10 @@ def image_array_store(spark: SparkSession, data_dir: str, project_dir: str | Non
     """Store every readable file's pixels scaled to [0, 1] with its shape, and quarantine the other files."""
     project = Project.at(spark, project_dir)
     files = read_table_for_heavy_work(spark, data_dir, "image_files")
-    scaled = pictures.with_unit_pixels(pictures.readable(files), "scaled")
+    scaled = refusing_missing(pictures.with_unit_pixels(pictures.readable(files), "scaled"), "scaled")
     unreadable = files.withColumn("status", pictures.file_status()).where(F.col("status") != "ok")
-    (stored,), _ = run_together(
-        spark,
-        [lambda: project.store_complete({"scaled_pictures": scaled}), lambda: project.quarantine("files", unreadable)],
-    )
-    return stored
+    writes = [partial(project.store, "scaled_pictures", scaled), partial(project.quarantine, "files", unreadable)]
+    return run_together(spark, writes)[0]
 
 
 def image_centring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,20 +47,29 @@ def image_centring(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_sets(project: Project, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store and return the arrays of the training and the test images, next to their subjects and classes.
 
-    Images without a readable file are quarantined. Positions are worked out on the paths alone, so pixels are never
-    sorted.
+    Images without a readable file are quarantined, and an array that holds NaN fails the write. Positions are worked
+    out on the paths alone, so pixels are never sorted, and the resized arrays go straight to their files.
     """
     spark = project.spark
     audited = checkpointed(_audit(spark, data_dir))
-    project.quarantine("images", audited.where(F.col("status") != "ok"))
-    index = with_position(audited.where(F.col("status") == "ok").drop("status"), ["path"], by=["folder"])
-    with cached(index.withColumn("angle", pictures.random_angle(F.col("path"), MAX_TURN))) as index:
-        listed = {f"{name}_index": index.where(in_folder(name)).select("i", "path") for name in ("train", "test")}
-        project.write_lists({name: paths.orderBy("i") for name, paths in listed.items()})
-        files = read_table(spark, data_dir, "image_files").repartition(shuffle_partitions(spark), "path")
-        with cached(pictures.turn_and_resize(files.join(index.hint("shuffle_hash"), "path"), SIZE)) as arrays:
-            sets = {TRAINING_IMAGES: arrays.where(in_folder("train")), TESTING_IMAGES: arrays.where(in_folder("test"))}
-            training, testing = project.store_complete(sets, ignore=["subject", "classname"])
+    index = checkpointed(with_position(audited.where(F.col("status") == "ok").drop("status"), ["path"], by=["folder"]))
+
+    def store_arrays(name: str, folder: str) -> DataFrame:
+        files = read_table(spark, data_dir, "image_files").where(F.col("path").startswith(f"{folder}/"))
+        listed = index.where(in_folder(folder)).withColumn("angle", pictures.random_angle(F.col("path"), MAX_TURN))
+        matched = files.repartition(shuffle_partitions(spark), "path").join(listed.hint("shuffle_hash"), "path")
+        return project.store(name, refusing_missing(pictures.turn_and_resize(matched, SIZE), "pixels"))
+
+    lists = {f"{name}_index": index.where(in_folder(name)).select("i", "path").orderBy("i") for name in ("train", "test")}
+    training, testing, *_ = run_together(
+        spark,
+        [
+            partial(store_arrays, TRAINING_IMAGES, "train"),
+            partial(store_arrays, TESTING_IMAGES, "test"),
+            partial(project.write_lists, lists),
+            partial(project.quarantine, "images", audited.where(F.col("status") != "ok")),
+        ],
+    )
     return training, testing
 
 

@@ -35,7 +35,7 @@ def ratios_of(games: DataFrame) -> DataFrame:
 
 def checked_grid(games: DataFrame, undefeated_as_zero: bool = False) -> DataFrame:
     """Every team's ratio in every season. A gap fails the job with the season's name."""
-    grid = win_ratios.complete_grid(checkpointed(win_ratios.team_records(games)), undefeated_as_zero)
+    grid = win_ratios.complete_grid(win_ratios.team_records(games), undefeated_as_zero)
     win_ratios.require_complete_grid(grid)
     return grid
 
@@ -52,7 +52,7 @@ def win_ratio_wide(spark: SparkSession, data_dir: str, seasons: Sequence[int] =
 
 def season_absent_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasons that each team missed, where its neutral ratio is an assumption and not a result."""
-    return win_ratios.absent_teams(checkpointed(win_ratios.team_records(read_games(spark, data_dir))))
+    return win_ratios.absent_teams(win_ratios.team_records(read_games(spark, data_dir)))
 
 
 def game_prior_season_differences(spark: SparkSession, data_dir: str) -> DataFrame:

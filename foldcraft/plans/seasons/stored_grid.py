@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcraft.operators.win_ratios import complete_grid, distinct_games, require_complete_grid, team_records
-from foldcraft.runtime import checkpointed
 from foldcraft.sources.keyed_table import KeyedTable
 from foldcraft.sources.project import Project
 
@@ -46,7 +45,7 @@ class StoredGrid:
                 F.max("last_reported_at").alias("last_reported_at"),
             )
         )
-        changes = complete_grid(checkpointed(totals)).join(stored, [*_CELL, "wins", "losses"], "left_anti")
+        changes = complete_grid(totals).join(stored, [*_CELL, "wins", "losses"], "left_anti")
         self._table.upsert(changes.select(*_CELL, "wins", "losses", "win_ratio", "last_reported_at"), version)
         require_complete_grid(self.read())
 

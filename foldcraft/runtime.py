@@ -1,10 +1,10 @@
-"""What jobs need from the Spark session: shared scratch space, bounded collects and concurrent actions."""
+"""What jobs need from the Spark session: settings, shared scratch space, bounded collects and concurrent actions."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -19,6 +19,15 @@ T = TypeVar("T")
 
 CONCURRENT_ACTIONS = 8
 
+WIDE_TABLE_SETTINGS = {
+    # Whole-stage code generation puts all of a stage's columns into one method, and the JVM only interprets methods of
+    # more than 8,000 bytes. With these limits a wide stage is compiled operator by operator, in methods that are split.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.maxFields": "64",
+    # Small batches let the JVM and the Python worker run at the same time, and keep NumPy's working arrays small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def start_session(app_name: str = "foldcraft", master: str | None = None, **settings: str) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -34,6 +43,14 @@ def start_session(app_name: str = "foldcraft", master: str | None = None, **sett
     return builder.config(map=defaults | settings).getOrCreate()
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session leaves open, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

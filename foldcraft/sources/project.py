@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcraft.operators.missing import require_complete
-from foldcraft.runtime import new_run_folder, run_together
+from foldcraft.runtime import WIDE_TABLE_SETTINGS, new_run_folder, run_together, set_defaults
 from foldcraft.sources import files
 from foldcraft.sources.csv import read_csv, write_csv
 
@@ -33,6 +33,7 @@ class Project:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Project:
         """The project in ``root``, or a new one in the cluster's shared folder if none is given."""
+        set_defaults(spark, WIDE_TABLE_SETTINGS)
         project = cls(spark, str(root) if root else new_run_folder(spark))
         log.debug("Project folder: %s", project.root)
         return project

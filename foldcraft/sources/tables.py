@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcraft.runtime import WIDE_TABLE_SETTINGS, set_defaults
 from foldcraft.sources import files
 
 # The claims' features. Those named here hold text, all others numbers.
@@ -33,12 +34,15 @@ SCHEMAS = {
     "image_list": "img string, folder string, subject string, classname string",
     "image_files": "path string, height int, width int, pixels array<smallint>",
     "image_scores": "img string, fold int, probs array<double>",
-    "loss_log": "run_id bigint, search_id bigint, learning_rate double, max_depth int, fold int, round_no int, loss double",
+    "loss_log": (
+        "run_id bigint, search_id bigint, learning_rate double, max_depth int, fold int, round_no int, loss double"
+    ),
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table. The declared schema saves the job that would infer one."""
+    set_defaults(spark, WIDE_TABLE_SETTINGS)
     return spark.read.schema(SCHEMAS[name]).parquet(files.join(data_dir, f"{name}.parquet"))
 
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcraft.runtime import set_defaults
 from foldcraft.sources.keyed_table import KeyedTable
 from foldcraft.sources.project import Project
 
@@ -17,6 +18,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the store costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -64,10 +67,8 @@ def append_once(rows: DataFrame, project: Project, name: str) -> DataFrame:
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of a ``with`` block, the settings that the session leaves open. A query copies them."""
+    unset = set_defaults(spark, settings)
     try:
         yield
     finally:

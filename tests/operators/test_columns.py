@@ -54,6 +54,13 @@ def test_gaps_inside_arrays_are_found(spark, broken):
     assert missing.columns_with_missing(df) == ["broken"]
 
 
+def test_a_guarded_column_fails_the_query_that_meets_a_gap(spark):
+    df = spark.createDataFrame([(1, [0.5]), (2, [NAN])], "id int, scaled array<float>")
+    assert rows(missing.refusing_missing(df.where("id = 1"), "scaled")) == [(1, [0.5])]
+    with pytest.raises(Exception, match="Missing values in columns: scaled"):
+        missing.refusing_missing(df, "scaled").collect()
+
+
 def test_filling_leaves_nothing_missing(mixed):
     filled = missing.fill_texts(missing.fill_numbers(mixed, ["a.b", "empty", "gappy"], -999), ["t`x"], "-")
     assert rows(filled)[1] == (2, -999, "-", 7, -999, -999)
@@ -64,6 +71,19 @@ def test_a_constant_with_gaps_is_not_single_valued(mixed):
     assert profile.single_valued_columns(mixed, mixed.columns) == ["same", "empty"]
 
 
+def test_a_column_that_differs_in_its_very_last_row_is_not_single_valued(spark):
+    df = spark.range(5000).selectExpr("if(id = 4999, 1, 0) AS late", "if(id = 4999, NULL, 'x') AS gap", "0 AS never")
+    assert profile.single_valued_columns(df, df.columns) == ["never"]
+
+
+def test_summaries_survive_a_large_offset_and_blocks_without_values(spark):
+    df = spark.range(0, 1000, numPartitions=10).selectExpr("if(id >= 500, 1e12 + id, NULL) AS x", "nullif(id, id % 999) AS one")
+    found = profile.summarise_numbers(df, ["x", "one"])
+    assert (found["x"].n_present, found["x"].lowest, found["x"].highest) == (500, 1e12 + 500, 1e12 + 999)
+    assert (found["x"].mean - 1e12, found["x"].deviation) == pytest.approx((749.5, np.arange(500).std(ddof=1)))
+    assert found["one"] == profile.NumberSummary(1, 999, 999, 999, None)
+
+
 def test_an_empty_table_still_lists_its_columns(mixed):
     nothing = mixed.where("id < 0")
     assert dict(missing.missing_counts(nothing).collect()) == dict.fromkeys(mixed.columns, 0)
@@ -86,7 +106,9 @@ def test_z_scores_skip_gaps_and_constants(mixed):
     assert set(scaled.same) == set(scaled["empty"]) == {-9}
 
 
-def test_exact_percentiles_equal_those_of_a_sort(spark, like_a_cluster):
+@pytest.mark.parametrize("sketch_size", [quantiles.SKETCH_SIZE, 8], ids=["fine sketch", "misleading sketch"])
+def test_exact_percentiles_equal_those_of_a_sort(spark, like_a_cluster, monkeypatch, sketch_size):
+    monkeypatch.setattr(quantiles, "SKETCH_SIZE", sketch_size)
     random, n = np.random.default_rng(0), 100_000
     table = pd.DataFrame(
         {
@@ -100,9 +122,10 @@ def test_exact_percentiles_equal_those_of_a_sort(spark, like_a_cluster):
     percents = [0, 1, 7, 50, 99, 100]
     found = quantiles.exact_percentiles(spark.createDataFrame(table), list(table), [p / 100 for p in percents])
     assert found.pop("empty") == []
-    for name, values in found.items():
+    for name, percentiles in found.items():
         ordered = np.sort(table[name].dropna())
-        assert values == [ordered[max(-(-p * len(ordered) // 100), 1) - 1] for p in percents]
+        values = [ordered[max(-(-p * len(ordered) // 100), 1) - 1] for p in percents]
+        assert percentiles == [(value, ordered.searchsorted(value, "right")) for value in values]
 
 
 def test_clipping_rounds_halves_away_from_zero_and_keeps_gaps(spark):
@@ -112,7 +135,5 @@ def test_clipping_rounds_halves_away_from_zero_and_keeps_gaps(spark):
 
 def test_repeated_edges_make_one_bin(spark):
     df = spark.createDataFrame(enumerate([0.0, 0.0, 0.0, 1.0, 2.0, 3.0, None]), "i int, x double")
-    edges = {"x": [0.0, 0.0, 2.0]}
-    binned = quantiles.bin_by_edges(df, edges)
-    assert [x for _, x in rows(binned)] == [0, 0, 0, 1, 1, 2, None]
-    assert rows(quantiles.edge_counts(binned, edges)) == [("x", 1, 0, 3), ("x", 2, 0, 3), ("x", 3, 2, 5)]
+    assert quantiles.exact_percentiles(df, ["x"], [0.25, 0.5, 0.75]) == {"x": [(0, 3), (0, 3), (2, 5)]}
+    assert [x for _, x in rows(quantiles.bin_by_edges(df, {"x": [0.0, 0.0, 2.0]}))] == [0, 0, 0, 1, 1, 2, None]

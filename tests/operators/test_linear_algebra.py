@@ -45,9 +45,11 @@ def test_dependent_columns_get_the_shortest_solution(spark, table):
     np.testing.assert_allclose(list(found.values()), expected, atol=1e-12)
 
 
-@pytest.mark.parametrize(("n_groups", "max_size", "look_ahead"), [(3, 4, 1), (3, 4, 4), (2, 20, 3), (30, 5, 4), (4, 1, 4)])
-def test_looking_ahead_does_not_change_the_groups(spark, table, monkeypatch, n_groups, max_size, look_ahead):
-    monkeypatch.setattr(least_squares, "LOOK_AHEAD", look_ahead)
+@pytest.mark.parametrize(
+    ("n_groups", "max_size", "per_pass"), [(3, 4, 1), (3, 4, 512), (2, 20, 14), (12, 5, 512), (30, 5, 512), (4, 1, 512)]
+)
+def test_looking_ahead_does_not_change_the_groups(spark, table, monkeypatch, n_groups, max_size, per_pass):
+    monkeypatch.setattr(least_squares, "CANDIDATES_PER_PASS", per_pass)
     df = spark.createDataFrame(table)
     groups = least_squares.grow_linear_groups(df, features(table), "label", "id", n_groups, max_size)
     expected = grow_groups_one_by_one(table[features(table)], table.label, n_groups, max_size)
