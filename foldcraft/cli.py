@@ -1,4 +1,4 @@
-"""The command line: run a task's stages, run a single job, or list the jobs."""
+"""Load tables, run a task's stages, search and submit its models, or run a single job."""
 
 from __future__ import annotations
 
@@ -15,8 +15,10 @@ from foldcraft.plans.accounts.task import TASK as ACCOUNTS
 from foldcraft.plans.claims.task import TASK as CLAIMS
 from foldcraft.plans.images.task import TASK as IMAGES
 from foldcraft.plans.seasons.task import TASK as SEASONS
-from foldcraft.plans.stages import STAGES
+from foldcraft.plans.stages import STAGES, TabularTask
 from foldcraft.runtime import start_session
+from foldcraft.sources.loading import load_tables
+from foldcraft.sources.project import Project
 
 TASKS = {"claims": CLAIMS, "accounts": ACCOUNTS, "seasons": SEASONS, "images": IMAGES}
 
@@ -42,14 +44,31 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="foldcraft", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    in_project = argparse.ArgumentParser(add_help=False)
+    in_project.add_argument("--project-dir", required=True, help="where tables, sets, models and predictions are kept")
+
+    load = commands.add_parser("load", parents=[in_project], help="turn CSV files and pictures into raw tables")
+    load.add_argument("sources", nargs="+", metavar="TABLE=PATH", help="CSV, or for image_files a folder of pictures")
+    load.add_argument("--crlf", action="store_true", help="the CSV files have Windows line ends")
+    load.set_defaults(command=_load)
+
     for name, task in TASKS.items():
-        staged = commands.add_parser(name, help=f"run stages of the {name} task")
+        staged = commands.add_parser(name, parents=[in_project], help=f"run stages of the {name} task")
         staged.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="default: all")
-        staged.add_argument("--project-dir", required=True, help="where sets, models and predictions are kept")
         staged.add_argument("--data-dir", help="the folder of the raw tables; the data stage needs it")
         staged.add_argument("--model", choices=list(task.models), help="default: the first")
+        staged.add_argument("--resume", action="store_true", help="skip the data stage if it has run to its end")
         staged.set_defaults(command=_run_task, task=name)
 
+    of_model = argparse.ArgumentParser(add_help=False, parents=[in_project])
+    of_model.add_argument("task", choices=[name for name, task in TASKS.items() if isinstance(task, TabularTask)])
+    of_model.add_argument("--model", help="default: the task's first")
+    search = commands.add_parser("search", parents=[of_model], help="choose a model's settings on the stored sets")
+    search.add_argument("--one-at-a-time", action="store_true", help="vary each setting alone, not in combinations")
+    search.set_defaults(command=_search)
+    submit = commands.add_parser("submit", parents=[of_model], help="retrain from saved settings and predict")
+    submit.set_defaults(command=_submit)
+
     single = commands.add_parser("job", help="run one job and show or store its result")
     single.add_argument("name", choices=list(JOBS), metavar="name", help="see the command 'jobs'")
     single.add_argument("--data-dir", required=True, help="the folder of the raw tables")
@@ -61,9 +80,28 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _project(options: argparse.Namespace) -> Project:
+    return Project.at(start_session(), options.project_dir)
+
+
+def _load(options: argparse.Namespace) -> None:
+    if not all("=" in source for source in options.sources):
+        raise ValueError("Give each source as TABLE=PATH.")
+    sources = dict(source.split("=", 1) for source in options.sources)
+    load_tables(_project(options), sources, "\r\n" if options.crlf else "\n")
+
+
 def _run_task(options: argparse.Namespace) -> None:
-    spark = start_session(f"foldcraft {options.task}")
-    TASKS[options.task].run(spark, options.stages, options.project_dir, options.data_dir, options.model)
+    spark, task = start_session(f"foldcraft {options.task}"), TASKS[options.task]
+    task.run(spark, options.stages, options.project_dir, options.data_dir, options.model, options.resume)
+
+
+def _search(options: argparse.Namespace) -> None:
+    TASKS[options.task].search(_project(options), options.model, options.one_at_a_time).orderBy("mean_log_loss").show()
+
+
+def _submit(options: argparse.Namespace) -> None:
+    TASKS[options.task].submit(_project(options), options.model)
 
 
 def _run_job(options: argparse.Namespace) -> None:

@@ -36,13 +36,16 @@ class Learner(ABC):
     kind: ClassVar[str]
     kinds: ClassVar[dict[str, type[Learner]]] = {}
 
+    # False for a learner whose repeated passes go through ``Examples.summarise``.
+    reads_rows: ClassVar[bool] = True
+
     def __init_subclass__(cls) -> None:
         if "kind" in vars(cls):
             Learner.kinds[cls.kind] = cls
 
     def fit(self, df: DataFrame) -> Model:
         """Fit on a frame with ``id``, ``target`` and ``features``."""
-        with Examples(df) as examples:
+        with Examples(df, cache_rows=self.reads_rows) as examples:
             return self.fit_without(examples, None)
 
     @abstractmethod

@@ -79,17 +79,20 @@ class Folded:
 class Examples(Folded):
     """Rows with ``id``, ``target``, ``features`` and, optionally, ``fold``, in a layout that makes fits repeatable.
 
-    Use as a context manager to release the cache.
+    Use as a context manager to release the cache. Without ``cache_rows`` only the blocks that :meth:`summarise` reads
+    are cached, which halves the memory needed.
     """
 
-    def __init__(self, df: DataFrame):
+    def __init__(self, df: DataFrame, cache_rows: bool = True):
         df = df.select(ID, TARGET, FOLD if FOLD in df.columns else F.lit(0).alias(FOLD), FEATURES)
         super().__init__(df)
         # MLlib cuts the lineage of long boosting runs with checkpoints, if the session has a folder for them.
         shared_folder(self.spark)
         self.width: int = df.select(F.size(FEATURES)).first()[0]
         self._caches = ExitStack()
-        self.rows = self._caches.enter_context(cached(in_stable_shards(df, ID, self.size(), self.width)))
+        self.rows = in_stable_shards(df, ID, self.size(), self.width)
+        if cache_rows:
+            self._caches.enter_context(cached(self.rows))
         packed = F.concat(F.array(TARGET, FOLD).cast("array<double>"), FEATURES)
         self._blocks = self._caches.enter_context(RowBlocks(self.rows, packed, self.width + 2))
 

@@ -52,14 +52,20 @@ class ExtraTreesModel(Model):
 
 @dataclass(frozen=True)
 class ExtraTrees(Learner):
-    """Trees that split by entropy among ``n_candidates`` random features, each cut at one random threshold."""
+    """Trees that split by entropy among ``n_candidates`` random features, each cut at one random threshold.
+
+    Thresholds are drawn from the range of a node's values other than ``missing_marker``. A far-off fill value would
+    otherwise stretch that range until nearly every cut only tells the gaps from the rest.
+    """
 
     kind: ClassVar[str] = "extra_trees"
+    reads_rows: ClassVar[bool] = False
 
     n_trees: int = 1000
     max_depth: int = 35
     n_candidates: int = 50
     min_leaf_rows: int = 2
+    missing_marker: float | None = None
     seed: int = 2
 
     def fit_without(self, examples: Examples, left_out: LeftOut) -> ExtraTreesModel:
@@ -93,7 +99,8 @@ class ExtraTrees(Learner):
         """Split each of the open nodes ``parents`` at its best candidate, and return the grown forest."""
         candidates = np.argsort(random.random((len(parents), examples.width)), axis=1)[:, : self.n_candidates].copy()
         by_node = partial(_values_by_node, nodes, parents, candidates, left_out)
-        lowest, highest = examples.summarise(partial(_ranges, by_node, candidates.shape), _merge_ranges)
+        ranges = partial(_ranges, by_node, candidates.shape, self.missing_marker)
+        lowest, highest = examples.summarise(ranges, _merge_ranges)
         thresholds = lowest + random.random(candidates.shape) * (highest - lowest)
         left_rows, left_ones = examples.summarise(partial(_counts_up_to, by_node, thresholds))
         right_rows, right_ones = nodes["rows"][parents, None] - left_rows, nodes["ones"][parents, None] - left_ones
@@ -167,16 +174,18 @@ def _values_by_node(
             yield 2 * position + is_one[rows], features.take(cells)
 
 
-def _ranges(by_node: Callable, shape: tuple[int, int], *block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lowest, highest = np.full(shape, np.inf), np.full(shape, -np.inf)
+def _ranges(by_node: Callable, shape: tuple[int, int], marker: float | None, *block: np.ndarray) -> tuple:
+    """The lowest and highest known value of each open node's candidates; NaN where there is none."""
+    lowest, highest = np.full(shape, np.nan), np.full(shape, np.nan)
     for slots, values in by_node(*block):
+        known = values if marker is None else np.where(values == marker, np.nan, values)
         reached, starts = np.unique(slots // 2, return_index=True)
-        lowest[reached], highest[reached] = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
+        lowest[reached], highest[reached] = np.fmin.reduceat(known, starts), np.fmax.reduceat(known, starts)
     return lowest, highest
 
 
-def _merge_ranges(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray]:
-    return np.minimum(left[0], right[0]), np.maximum(left[1], right[1])
+def _merge_ranges(left: tuple, right: tuple) -> tuple:
+    return np.fmin(left[0], right[0]), np.fmax(left[1], right[1])
 
 
 def _counts_up_to(by_node: Callable, thresholds: np.ndarray, *block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -64,6 +64,8 @@ class LogisticModel(Model):
 class PenalisedLogistic(Learner):
     """Minimises the weighted sum of log losses plus ``l1 * sum(|b|) + l2 / 2 * sum(b^2)``. The intercept is free."""
 
+    reads_rows: ClassVar[bool] = False
+
     balanced: bool
 
     @abstractmethod
@@ -85,7 +87,9 @@ class PenalisedLogistic(Learner):
         described = state["coefficients"]
         values = np.array(described["values"])
         if not values.dtype.name == described["dtype"] == "float64":
-            raise ValueError(f"{folder}: coefficient type {values.dtype}, saved as {described['dtype']}, is not float64.")
+            raise ValueError(
+                f"{folder}: coefficient type {values.dtype}, saved as {described['dtype']}, is not float64."
+            )
         if not list(values.shape) == described["shape"] == [state["n_features"]]:
             raise ValueError(
                 f"{folder}: coefficient shape {list(values.shape)}, saved as {described['shape']}, "

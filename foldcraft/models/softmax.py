@@ -8,7 +8,7 @@ pass measures the current weights on each model's left-out fold.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -21,6 +21,9 @@ from foldcraft.models.examples import FEATURES, FOLD, Examples
 from foldcraft.models.patience import Patience
 from foldcraft.operators.metrics import MULTICLASS_FLOOR
 
+# The fold of a model that leaves none out.
+NO_FOLD = -1
+
 
 @dataclass(frozen=True, eq=False)
 class FoldModel:
@@ -71,6 +74,21 @@ class Softmax:
             copies += self._train(examples, [fold], copies[-1].weights if copies else weights)
         return copies
 
+    def refit(self, examples: Examples, fold_models: Sequence[FoldModel]) -> FoldModel:
+        """Train on all examples for the mean of the fold models' best epoch counts, rounded down."""
+        n_epochs = sum(model.best_epoch for model in fold_models) // len(fold_models)
+        weights = self._untrained(examples)
+        for epochs_done in range(n_epochs):
+            trained, n_trained, _, _ = self._pass(examples, {NO_FOLD: weights}, [self.seed, epochs_done])
+            weights = trained[0] / n_trained[0]
+        return FoldModel(NO_FOLD, weights, n_epochs, [])
+
+    def _pass(self, examples: Examples, weights: Mapping[int, np.ndarray], shuffle_seed: list[int]) -> tuple:
+        """One epoch for the models whose weights are given by left-out fold."""
+        stacked, left_out = np.stack(list(weights.values())), np.array(list(weights))
+        epoch = partial(_epoch, stacked, left_out, self.batch_size, self.rate, self.weight_decay, shuffle_seed)
+        return examples.summarise(epoch)
+
     def _untrained(self, examples: Examples) -> np.ndarray:
         if not set(examples.class_sizes()) <= set(range(self.n_classes)):
             raise ValueError(f"Targets must be whole numbers from 0 to {self.n_classes - 1}.")
@@ -82,11 +100,8 @@ class Softmax:
             running = [run for run in runs if not run.patience.stopped]
             if not running:
                 break
-            weights, left_out = np.stack([run.weights for run in running]), np.array([run.fold for run in running])
-            shuffle_seed = [self.seed, epochs_done, folds[0]]
-            trained, n_trained, loss, n_measured = examples.summarise(
-                partial(_epoch, weights, left_out, self.batch_size, self.rate, self.weight_decay, shuffle_seed)
-            )
+            weights = {run.fold: run.weights for run in running}
+            trained, n_trained, loss, n_measured = self._pass(examples, weights, [self.seed, epochs_done, folds[0]])
             for k, run in enumerate(running):
                 if epochs_done > 0:
                     run.validate(float(loss[k] / n_measured[k]))
@@ -112,7 +127,11 @@ def own_fold_probabilities(models: Sequence[FoldModel]) -> Column:
 def mean_probabilities(models: Sequence[FoldModel]) -> Column:
     """Each row's class probabilities, averaged over the models."""
     weights = np.stack([model.weights for model in models])
-    return map_vectors(F.col(FEATURES), lambda rows: _probabilities(_with_bias(rows), weights).mean(axis=0), "array<double>")
+
+    def predict(rows: np.ndarray) -> np.ndarray:
+        return _probabilities(_with_bias(rows), weights).mean(axis=0)
+
+    return map_vectors(F.col(FEATURES), predict, "array<double>")
 
 
 @dataclass

@@ -143,8 +143,9 @@ class BoostedTrees(Learner):
         choice, boosted = self.choose_rounds(examples)
 
         def of_chosen_length(left_out: LeftOut) -> TreesModel:
-            is_ready = left_out in boosted and boosted[left_out].getNumTrees == choice.n_rounds
-            return TreesModel(boosted[left_out] if is_ready else self._boost(examples, left_out, choice.n_rounds), choice)
+            if left_out in boosted and boosted[left_out].getNumTrees == choice.n_rounds:
+                return TreesModel(boosted[left_out], choice)
+            return TreesModel(self._boost(examples, left_out, choice.n_rounds), choice)
 
         left_outs = [None, *examples.folds]
         models = run_together(examples.spark, [partial(of_chosen_length, left_out) for left_out in left_outs])

@@ -14,7 +14,7 @@ from foldcraft.functions.text import position_among
 from foldcraft.operators.frames import melt, name_at
 from foldcraft.operators.lookup import Lookup, attach
 from foldcraft.operators.ordering import with_position
-from foldcraft.runtime import cached, collect_bounded
+from foldcraft.runtime import checkpointed, collect_bounded
 
 # A column with at most this many levels is coded by an expression, a wider one by a join.
 INLINE_LEVELS = 128
@@ -48,15 +48,13 @@ def apply_codebook(
     df: DataFrame, codes: DataFrame, columns: Sequence[str], row_key: str, missing_code: int = -1
 ) -> DataFrame:
     """Replace text columns by their codes from a :func:`codebook`. Null and unknown levels give ``missing_code``."""
-    with cached(codes):
-        levels = _levels_of_narrow_columns(codes, columns)
-        joined_as = {name: f"_code_{position}" for position, name in enumerate(columns) if name not in levels}
-        lookups = [
-            Lookup.measure(codes.where(F.col("column_name") == name).select("category", "code"), ["category"]).renamed(
-                {"category": name, "code": alias}
-            )
-            for name, alias in joined_as.items()
-        ]
+    codes = checkpointed(codes)
+    levels = _levels_of_narrow_columns(codes, columns)
+    joined_as = {name: f"_code_{position}" for position, name in enumerate(columns) if name not in levels}
+    lookups = [
+        Lookup.measure(codes.where(F.col("column_name") == name).select("category", "code").toDF(name, alias), [name])
+        for name, alias in joined_as.items()
+    ]
     found = {name: position_among(F.col(sql_text.quoted(name)), options) for name, options in levels.items()}
     found |= {name: F.col(alias) for name, alias in joined_as.items()}
     coded = {name: F.coalesce(code, F.lit(missing_code)) for name, code in found.items()}

@@ -1,7 +1,8 @@
 """Exact positions and running totals over groups of any size.
 
 A window over a whole group sorts it in one task. Here the rows are range-partitioned first; windows run inside each
-range, and a second window over one summary row per range supplies what came before it.
+range, and a second window over one summary row per range supplies what came before it. Adaptive execution leaves a
+small table in one range, which then needs no second window.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ def with_total_before(
 ) -> DataFrame:
     """Add the sum of ``weight`` over the group's earlier rows. ``order`` must be unique within a group."""
     ranged = checkpointed(in_ranges(df.withColumn("_weight", weight), [*by, *order]))
+    if ranged.rdd.getNumPartitions() <= 1:
+        return ranged.withColumn(output, sum_of_earlier("_weight", [*by, RANGE], order)).drop("_weight", RANGE)
     # Structs compare null fields as equal, so a null group is joined like any other.
     piece = F.struct(*by, RANGE).alias("_piece")
     totals = ranged.groupBy(*by, RANGE).agg(F.sum("_weight").alias("_weight"))

@@ -61,8 +61,8 @@ def clip_and_round(df: DataFrame, bounds: Mapping[str, Sequence[float]], decimal
     def tamed(name: str) -> str:
         # Rounding goes through a decimal number, which is slow. Written like this, the bounds are rounded only once.
         value, (low, high) = sql_text.present(name), map(sql_text.number, bounds[name])
-        limits = f"WHEN {value} <= {low} THEN round({low}, {decimals}) WHEN {value} >= {high} THEN round({high}, {decimals})"
-        return f"CASE {limits} ELSE round({value}, {decimals}) END"
+        to_low, to_high, inside = (f"round({term}, {decimals})" for term in (low, high, value))
+        return f"CASE WHEN {value} <= {low} THEN {to_low} WHEN {value} >= {high} THEN {to_high} ELSE {inside} END"
 
     return with_expressions(df, {name: tamed(name) for name in bounds if bounds[name]})
 
@@ -72,8 +72,8 @@ def bin_by_edges(df: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFra
 
     def bin_number(name: str) -> str:
         # NaN is above infinity in Spark, so it gets no bin.
-        upper_ends = sorted({*edges[name], math.inf})
-        branches = (f"WHEN {sql_text.quoted(name)} <= {sql_text.number(end)} THEN {k}" for k, end in enumerate(upper_ends))
+        upper_ends = map(sql_text.number, sorted({*edges[name], math.inf}))
+        branches = (f"WHEN {sql_text.quoted(name)} <= {end} THEN {k}" for k, end in enumerate(upper_ends))
         return f"CASE {' '.join(branches)} END"
 
     return with_expressions(df, {name: bin_number(name) for name in edges})
@@ -83,7 +83,7 @@ def _sketch_targets(
     df: DataFrame, columns: Sequence[str], shares: Sequence[float], margin: float
 ) -> dict[int, list[_Target]]:
     """One target per share, by the position of each column that has values."""
-    reaches = np.add.outer(shares, [-margin, margin])
+    reaches = np.add.outer(shares, [-margin, margin]).clip(0, 1)
     sketches = (f"kll_sketch_agg_double({sql_text.present(name)}, {SKETCH_SIZE})" for name in columns)
     # Merging in two steps keeps the sketches of all tasks from meeting in one.
     per_task = df.groupBy(F.spark_partition_id()).agg(sql_text.array_of(sketches).alias("sketches"))
@@ -94,10 +94,10 @@ def _sketch_targets(
         .withColumn("n", F.kll_sketch_get_n_double("sketch"))
         .where(F.col("n") > 0)
     )
-    asked = sql_text.array_of(map(sql_text.number, reaches.clip(0, 1).flat))
+    sketched = F.kll_sketch_get_quantile_double("sketch", sql_text.array_of(map(sql_text.number, reaches.flat)))
     targets = {}
-    for position, n, found in per_column.select("position", "n", F.kll_sketch_get_quantile_double("sketch", asked)).collect():
-        brackets = np.select([reaches <= 0, reaches >= 1], [-np.inf, np.inf], np.reshape(found, reaches.shape))
+    for position, n, found in per_column.select("position", "n", sketched).collect():
+        brackets = np.select([reaches == 0, reaches == 1], [-np.inf, np.inf], np.reshape(found, reaches.shape))
         ranks = [max(math.ceil(Fraction(str(share)) * n), 1) for share in shares]
         targets[position] = [_Target(rank, *ends) for rank, ends in zip(ranks, brackets.tolist(), strict=True)]
     return targets

@@ -10,7 +10,8 @@ from foldcraft.models import BoostedTrees, Learner, store
 from foldcraft.models.search import Grid, all_combinations
 from foldcraft.plans import modelling
 from foldcraft.plans.accounts.data_set import HOLD_OUT_SHARE, build_sets
-from foldcraft.plans.accounts.settings import IMPORTANCE_TREES, LOGISTIC_GRID, MODELS
+from foldcraft.plans.accounts.settings import IMPORTANCE_TREES, MODELS
+from foldcraft.plans.grids import GRIDS
 from foldcraft.runtime import small_frame
 from foldcraft.sources import files
 from foldcraft.sources.project import Project
@@ -45,7 +46,7 @@ def logistic_grid_search(
     data_dir: str,
     project_dir: str | None = None,
     model: str = "logistic",
-    grid: Grid = LOGISTIC_GRID,
+    grid: Grid = GRIDS["logistic"],
 ) -> DataFrame:
     """Try every combination of ``grid`` on the named model by three-fold log loss, and save the best one refitted."""
     project = Project.at(spark, project_dir)

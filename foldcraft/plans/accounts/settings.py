@@ -8,8 +8,7 @@ MODELS = {
     "full_boosted": BoostedTrees(max_rounds=1500, rate=0.01, max_depth=11, min_leaf_weight=100.0, balanced=True),
 }
 
-# The values that the logistic search tries. Of equally good candidates the earlier one wins.
-LOGISTIC_GRID = {"c": [0.01, 0.1, 1.0], "penalty": ["l2", "l1"]}
-
 # Splits are counted on a fixed number of trees: stopping early would leave few to count.
-IMPORTANCE_TREES = BoostedTrees(max_rounds=20, rate=0.1, max_depth=4, min_leaf_weight=50.0, balanced=True, patience=None)
+IMPORTANCE_TREES = BoostedTrees(
+    max_rounds=20, rate=0.1, max_depth=4, min_leaf_weight=50.0, balanced=True, patience=None
+)

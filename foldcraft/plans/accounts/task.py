@@ -11,6 +11,7 @@ from foldcraft.operators.frames import feature_names
 from foldcraft.plans import modelling
 from foldcraft.plans.accounts.data_set import HOLD_OUT_SHARE, build_sets
 from foldcraft.plans.accounts.settings import MODELS
+from foldcraft.plans.grids import GRIDS
 from foldcraft.plans.stages import TabularTask
 from foldcraft.sources.csv import read_csv
 from foldcraft.sources.project import Project
@@ -20,6 +21,7 @@ TASK = TabularTask(
     hold_out_share=HOLD_OUT_SHARE,
     validate=modelling.validate_on_folds_and_hold_out,
     models=MODELS,
+    grids=GRIDS,
 )
 
 

@@ -19,7 +19,8 @@ from foldcraft.models.search import Candidate, all_combinations, one_change_at_a
 from foldcraft.operators.splits import assign_folds
 from foldcraft.plans import modelling
 from foldcraft.plans.claims.data_set import HOLD_OUT_SHARE, build_sets
-from foldcraft.plans.claims.settings import FULL_GRIDS, QUICK, QUICK_BOOSTED_GRID
+from foldcraft.plans.claims.settings import QUICK, QUICK_BOOSTED_GRID
+from foldcraft.plans.grids import GRIDS
 from foldcraft.sources.project import Project
 
 
@@ -153,7 +154,7 @@ def boosted_grid_search(
 def elastic_net_grid_search(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """Compare strengths and L1 shares of the elastic net by three-fold log loss, and save the best model."""
     project = Project.at(spark, project_dir)
-    candidates = all_combinations(FULL_GRIDS["elastic_net"])
+    candidates = all_combinations(GRIDS["elastic_net"])
     return modelling.tune(project, "elastic_net", QUICK["elastic_net"], candidates, build_sets(project, data_dir)[0])
 
 

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from foldcraft.functions.sql_text import column_array
 from foldcraft.operators.frames import IS_TRAIN, stack
-from foldcraft.runtime import cached, run_together
-from foldcraft.sources import csv, files
+from foldcraft.sources import files
+from foldcraft.sources.loading import load_tables
 from foldcraft.sources.project import Project
-from foldcraft.sources.tables import CLAIM_NUMBERS, CLAIM_TEXTS, SCHEMAS, read_table
+from foldcraft.sources.tables import CLAIM_NUMBERS, CLAIM_TEXTS, read_table
 
 # The columns that the models do not use.
 RETIRED = tuple(
@@ -46,11 +44,5 @@ def load_claims_csv(spark: SparkSession, data_dir: str, project_dir: str | None
     project's ``tables`` folder can then serve as the data folder of the other claims jobs.
     """
     project = Project.at(spark, project_dir)
-
-    def load(name: str) -> None:
-        with cached(csv.parse_csv(spark, files.join(data_dir, name), SCHEMAS[name])) as parsed:
-            project.quarantine(name, csv.bad_lines(parsed))
-            csv.good_rows(parsed).write.mode("overwrite").parquet(project.path("tables", f"{name}.parquet"))
-
-    run_together(spark, [partial(load, name) for name in ("claims_train", "claims_test")])
-    return all_claims(spark, project.path("tables")).select(IS_TRAIN, "id", "target", *raw_arrays())
+    load_tables(project, {name: files.join(data_dir, name) for name in ("claims_train", "claims_test")})
+    return all_claims(spark, project.tables_dir).select(IS_TRAIN, "id", "target", *raw_arrays())

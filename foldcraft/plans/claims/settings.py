@@ -53,31 +53,13 @@ FULL = _catalogue(
 
 QUICK = _catalogue(
     boosted=BoostedTrees(max_rounds=20, rate=0.2, max_depth=3),
-    extra_trees=ExtraTrees(n_trees=24, max_depth=8, n_candidates=50),
+    extra_trees=ExtraTrees(n_trees=24, max_depth=8, n_candidates=50, missing_marker=NUMBER_FILL),
     forest=RandomForest(n_trees=24, max_depth=6, n_candidates=50),
     boosted_combiner=BoostedTrees(max_rounds=20, rate=0.1, max_depth=3),
     extra_trees_combiner=ExtraTrees(n_trees=48, max_depth=6, n_candidates=4, seed=1),
 )
 
-# The values that a full search tries, by model.
-FULL_GRIDS = {
-    "logistic": {"c": [0.01, 0.1, 1.0], "penalty": ["l2", "l1"]},
-    "elastic_net": {"strength": [0.0001, 0.001, 0.01], "l1_share": [0.0, 0.1, 1.0]},
-    "kernel": {
-        "cost": [0.0001, 0.001, 0.01, 0.1, 1.0, 10.0],
-        "gamma": [0.000001, 0.00001, 0.0001, 0.001, 0.01, 1.0],
-        "kernel": ["linear", "cubic", "radial", "sigmoid"],
-    },
-    "boosted": {
-        "rate": [0.05, 0.01, 0.002],
-        "max_depth": [9, 11, 13, 20],
-        "min_leaf_weight": [10.0, 100.0, 250.0],
-        "split_penalty": [0.0, 0.001, 0.01],
-        "row_share": [0.7, 0.96],
-        "column_share": [0.3, 0.45, 0.6],
-    },
-}
-
+# The values that are tried around the quick boosted trees.
 QUICK_BOOSTED_GRID = {
     "rate": [0.1, 0.2],
     "max_depth": [2, 3],

@@ -3,6 +3,7 @@
 from foldcraft.plans import modelling
 from foldcraft.plans.claims.data_set import HOLD_OUT_SHARE, build_sets
 from foldcraft.plans.claims.settings import FULL, QUICK
+from foldcraft.plans.grids import GRIDS
 from foldcraft.plans.stages import TabularTask
 
 TASK = TabularTask(
@@ -10,4 +11,5 @@ TASK = TabularTask(
     hold_out_share=HOLD_OUT_SHARE,
     validate=modelling.validate_on_hold_out,
     models=QUICK | {f"full_{name}": learner for name, learner in FULL.items() if learner != QUICK[name]},
+    grids=GRIDS,
 )

@@ -60,7 +60,8 @@ def build_sets(project: Project, data_dir: str) -> tuple[DataFrame, DataFrame]:
         matched = files.repartition(shuffle_partitions(spark), "path").join(listed.hint("shuffle_hash"), "path")
         return project.store(name, refusing_missing(pictures.turn_and_resize(matched, SIZE), "pixels"))
 
-    lists = {f"{name}_index": index.where(in_folder(name)).select("i", "path").orderBy("i") for name in ("train", "test")}
+    ordered = index.orderBy("i")
+    lists = {f"{folder}_index": ordered.where(in_folder(folder)).select("i", "path") for folder in ("train", "test")}
     training, testing, *_ = run_together(
         spark,
         [

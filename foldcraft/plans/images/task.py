@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +22,29 @@ from foldcraft.sources.project import Project
 # The classifier sees the means of squares this many pixels wide.
 POOLING_CELL = 4
 
-_MODELS_FILE = "fold_models.json"
+_MODELS_FILE = "models.json"
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """A classifier, and how many folds of people it is trained without in turn.
+
+    The test images get the mean of those fold models or, with ``refit``, one model that is trained on everybody.
+    """
+
+    learner: Softmax
+    n_folds: int = N_FOLDS
+    refit: bool = False
 
 
 class ImageTask(Task):
-    """Trains one classifier per fold of people and averages them on the test images."""
+    """Cross-validates a classifier over folds of people and applies it to the test images."""
 
-    models = {"average": Softmax(patience=3), "warm_start": Softmax(patience=0, warm_start=True)}
+    models = {
+        "average": Recipe(Softmax(patience=3)),
+        "warm_start": Recipe(Softmax(patience=0, warm_start=True)),
+        "single": Recipe(Softmax(patience=3), n_folds=2, refit=True),
+    }
 
     def data_stage(self, project: Project, data_dir: str) -> None:
         build_sets(project, data_dir)
@@ -42,27 +58,32 @@ class ImageTask(Task):
 TASK = ImageTask()
 
 
-def cross_validate(project: Project, name: str, learner: Softmax, n_folds: int = N_FOLDS) -> DataFrame:
-    """Train and save a model per fold of people, report on the folds, and return each image's out-of-fold ``probs``."""
-    known = project.load(TRAINING_IMAGES).where(F.col("subject").isNotNull() & class_code().isNotNull())
-    dealt = assign_group_folds(known, "subject", n_folds)
-    with cached(_with_features(dealt).select("img", "subject", class_code().alias("label"), "fold", "features")) as rows:
+def cross_validate(project: Project, name: str, recipe: Recipe) -> DataFrame:
+    """Train and save a recipe's models, report on the folds, and return each image's out-of-fold ``probs``."""
+    known = project.load(TRAINING_IMAGES).withColumn("label", class_code()).dropna(subset=["subject", "label"])
+    dealt = assign_group_folds(known, "subject", recipe.n_folds)
+    with cached(_with_features(dealt).select("img", "subject", "label", "fold", "features")) as rows:
         with Examples(rows.withColumnsRenamed({"img": "id", "label": "target"})) as examples:
-            models = learner.fit_folds(examples)
+            models = recipe.learner.fit_folds(examples)
+            refitted = [recipe.learner.refit(examples, models)] if recipe.refit else []
         scored = rows.withColumn("probs", own_fold_probabilities(models)).drop("features")
         predictions = project.store(f"{name}_validation", scored)
 
-    document = {"settings": asdict(learner), "models": [model.to_dict() for model in models]}
+    document = {
+        "settings": asdict(recipe),
+        "fold_models": [model.to_dict() for model in models],
+        "refitted": [model.to_dict() for model in refitted],
+    }
     files.write_json(project.spark, files.join(project.model_path(name), _MODELS_FILE), document)
     _report_folds(project, name, predictions, models)
     return predictions
 
 
 def submit(project: Project, name: str) -> DataFrame:
-    """Write the saved fold models' mean class probabilities for the test images to a time-stamped file."""
+    """Write the saved models' mean class probabilities for the test images to a time-stamped file."""
     document = files.read_json(project.spark, files.join(project.model_path(name), _MODELS_FILE))
-    probabilities = mean_probabilities([FoldModel.from_dict(stored) for stored in document["models"]])
-    scored = _with_features(project.load(TESTING_IMAGES)).withColumn("probs", probabilities)
+    models = [FoldModel.from_dict(stored) for stored in document["refitted"] or document["fold_models"]]
+    scored = _with_features(project.load(TESTING_IMAGES)).withColumn("probs", mean_probabilities(models))
     by_class = [F.col("probs")[code].alias(class_name) for code, class_name in enumerate(CLASSES)]
     predictions = project.store(f"{name}_test_predictions", scored.select(*by_class, "img"))
     project.write_submission(name, predictions, time_stamped=True)
@@ -75,7 +96,7 @@ def image_subject_cv(
     """Every labelled image's class probabilities from an early-stopped model that never saw the person."""
     project = Project.at(spark, project_dir)
     build_sets(project, data_dir)
-    return cross_validate(project, "average", TASK.models["average"], n_folds)
+    return cross_validate(project, "average", replace(TASK.models["average"], n_folds=n_folds))
 
 
 def image_average_submission(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
@@ -88,6 +109,11 @@ def image_warm_start_submission(spark: SparkSession, data_dir: str, project_dir:
     return TASK.run(spark, STAGES, Project.at(spark, project_dir).root, data_dir, "warm_start")
 
 
+def image_single_model_submission(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
+    """The test images' class probabilities from one model, trained on everybody for as long as two folds advise."""
+    return TASK.run(spark, STAGES, Project.at(spark, project_dir).root, data_dir, "single")
+
+
 def _with_features(arrays: DataFrame) -> DataFrame:
     return arrays.withColumn("features", coarse_features(F.col("pixels"), SIZE, POOLING_CELL))
 
@@ -98,4 +124,5 @@ def _report_folds(project: Project, name: str, predictions: DataFrame, models: l
         {"fold": row.fold, "n": row.n, "loss": row.loss, "acc": row.acc, "best_epoch": model.best_epoch}
         for row, model in zip(measures, models, strict=True)
     ]
-    project.report(f"{name}_folds", {"folds": folds, "mean_loss": measures[0].mean_loss, "mean_acc": measures[0].mean_acc})
+    means = {"mean_loss": measures[0].mean_loss, "mean_acc": measures[0].mean_acc}
+    project.report(f"{name}_folds", {"folds": folds} | means)

@@ -9,11 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcraft.models import Learner
+from foldcraft.models.search import Grid, all_combinations, one_change_at_a_time
 from foldcraft.plans import modelling
 from foldcraft.sources.project import Project
 
 STAGES = ("data", "model")
 
+# The report that tells whether the data stage ran to its end. If not, its sets may stem from two different runs.
+_DATA_STAGE = "data_stage"
+
 
 class Task(ABC):
     """A prediction task, from raw tables to a prediction file."""
@@ -35,35 +39,44 @@ class Task(ABC):
         project_dir: str | None,
         data_dir: str | None = None,
         model: str | None = None,
+        resume: bool = False,
     ) -> DataFrame | None:
         """Run the chosen stages in a project folder. ``model`` defaults to the first of ``models``.
 
-        Returns the predictions if the model stage ran. Running a stage again replaces its outputs by equal ones.
+        Returns the predictions if the model stage ran. Running a stage again replaces its outputs by equal ones,
+        except that ``resume`` skips a data stage that has already run to its end.
         """
-        model = model or next(iter(self.models))
+        model = self.model_name(model)
         if not project_dir:
             raise ValueError("A project folder is required: the stages hand over through it.")
         if not stages or not set(stages) <= set(STAGES):
             raise ValueError(f"Choose stages from {', '.join(STAGES)}, not {list(stages)}.")
         if "data" in stages and not data_dir:
             raise ValueError("The data stage needs the folder of the raw tables.")
-        if model not in self.models:
-            raise ValueError(f"Choose a model from {', '.join(self.models)}, not '{model}'.")
         project = Project.at(spark, project_dir)
         project.create_output_folders()
-        if "data" in stages:
+        if "data" in stages and not (resume and _data_stage_state(project) == "finished"):
+            project.report(_DATA_STAGE, "started")
             self.data_stage(project, data_dir)
-        return self.model_stage(project, model) if "model" in stages else None
+            project.report(_DATA_STAGE, "finished")
+        return self.model_stage(_undisturbed(project), model) if "model" in stages else None
+
+    def model_name(self, model: str | None) -> str:
+        """``model`` if it is one of ``models``, or the first of them if none is given."""
+        if model and model not in self.models:
+            raise ValueError(f"Choose a model from {', '.join(self.models)}, not '{model}'.")
+        return model or next(iter(self.models))
 
 
 @dataclass(frozen=True)
 class TabularTask(Task):
-    """A binary task on one labelled and one unlabelled table."""
+    """A binary task on one labelled and one unlabelled table. ``grids`` has the values to search, by model kind."""
 
     build_sets: Callable[[Project, str], tuple[DataFrame, DataFrame]]
     hold_out_share: float
     validate: Callable[[Project, str, Learner, DataFrame], DataFrame]
     models: Mapping[str, Learner]
+    grids: Mapping[str, Grid]
 
     def data_stage(self, project: Project, data_dir: str) -> None:
         training, _ = self.build_sets(project, data_dir)
@@ -74,3 +87,31 @@ class TabularTask(Task):
         project.require(modelling.TRAINING, modelling.TESTING)
         self.validate(project, model, self.models[model], modelling.load_evaluation_sets(project))
         return modelling.retrain_and_submit(project, model)
+
+    def search(self, project: Project, model: str | None = None, one_at_a_time: bool = False) -> DataFrame:
+        """Search a model's grid on the stored rows that are not held out, save the best, and list the trials."""
+        model = self.model_name(model)
+        learner = self.models[model]
+        if learner.kind not in self.grids:
+            raise ValueError(f"There are grids for {', '.join(self.grids)}, but none for {learner.kind}.")
+        grid = self.grids[learner.kind]
+        candidates = one_change_at_a_time(learner, grid) if one_at_a_time else all_combinations(grid)
+        fitting = _undisturbed(project).load(modelling.EVALUATION_TRAINING)
+        return modelling.tune(project, model, learner, candidates, fitting)
+
+    def submit(self, project: Project, model: str | None = None) -> DataFrame:
+        """Retrain a model from the settings that a validation or a search has saved, and write its prediction file."""
+        return modelling.retrain_and_submit(_undisturbed(project), self.model_name(model))
+
+
+def _data_stage_state(project: Project) -> str | None:
+    try:
+        return project.read_report(_DATA_STAGE)
+    except FileNotFoundError:
+        return None
+
+
+def _undisturbed(project: Project) -> Project:
+    if _data_stage_state(project) == "started":
+        raise FileNotFoundError(f"The data stage in {project.root} did not run to its end. Run it again first.")
+    return project

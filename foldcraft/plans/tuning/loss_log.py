@@ -19,5 +19,5 @@ def patience_stop_points(spark: SparkSession, data_dir: str, patience: int = 3)
 
 
 def grid_edge_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each search's best run, and whether its rate or depth is at the edge of the grid, which then should be widened."""
+    """Each search's best run, and whether its rate or depth is at the edge of a grid that should be wider."""
     return winners_at_edges(read_table(spark, data_dir, "loss_log"), ["learning_rate", "max_depth"])

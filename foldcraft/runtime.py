@@ -40,7 +40,7 @@ def start_session(app_name: str = "foldcraft", master: str | None = None, **sett
         # Recording a Python call site for every expression is slow on tables with hundreds of columns.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return builder.config(map=defaults | settings).getOrCreate()
+    return builder.config(map=defaults | WIDE_TABLE_SETTINGS | settings).getOrCreate()
 
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

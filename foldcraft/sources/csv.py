@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
@@ -28,7 +28,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:
     """Read a CSV folder that is expected to be clean. A bad line or a different header is an error."""
-    return _reader(spark, line_end).schema(schema).csv(path, mode="FAILFAST")
+    return _reader(spark, StructType.fromDDL(schema), line_end).csv(path, mode="FAILFAST")
 
 
 def parse_csv(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:
@@ -38,7 +38,7 @@ def parse_csv(spark: SparkSession, path: str, schema: str, line_end: str = "\n")
     the columns that a query reads, and the cache makes it read them all, once.
     """
     fields = StructType.fromDDL(schema).add(_BAD_LINE, StringType())
-    lines = _reader(spark, line_end).schema(fields).csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord=_BAD_LINE)
+    lines = _reader(spark, fields, line_end).csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord=_BAD_LINE)
     return lines.withColumn(_FILE, F.when(F.col(_BAD_LINE).isNotNull(), F.col("_metadata.file_name")))
 
 
@@ -55,6 +55,10 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select(F.col(_FILE).alias("file_name"), F.col(_BAD_LINE).alias("line"))
 
 
-def _reader(spark: SparkSession, line_end: str):
-    """Quoted text may hold line breaks, so a file is read by one task. Naming the line end keeps them as they are."""
-    return spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end, enforceSchema=False)
+def _reader(spark: SparkSession, fields: StructType, line_end: str) -> DataFrameReader:
+    """Quoted text may hold line breaks, so a file with text columns is not split among tasks.
+
+    Naming the line end keeps those breaks as they are.
+    """
+    has_text = any(isinstance(field.dataType, StringType) for field in fields if field.name != _BAD_LINE)
+    return spark.read.schema(fields).options(**_DIALECT, multiLine=has_text, lineSep=line_end, enforceSchema=False)

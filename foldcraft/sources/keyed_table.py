@@ -50,7 +50,8 @@ class KeyedTable:
         if version > latest + 1:
             raise ValueError(f"{self.path} is at version {latest}; version {version} would skip changes.")
         if version > 0 and version % self.whole_every == 0:
-            rows = self._latest_rows(self._changes_up_to(latest).unionByName(rows.withColumn("version", F.lit(version))))
+            numbered = rows.withColumn("version", F.lit(version))
+            rows = self._latest_rows(self._changes_up_to(latest).unionByName(numbered))
         rows.write.mode("overwrite").parquet(self._folder(version))
         return True
 

@@ -42,6 +42,11 @@ class Project:
         """A path inside the project."""
         return files.join(self.root, *names)
 
+    @property
+    def tables_dir(self) -> str:
+        """The folder of the raw tables that were loaded into the project. Jobs take it as their data folder."""
+        return self.path("tables")
+
     def model_path(self, name: str) -> str:
         """The folder of a saved model."""
         return self.path("models", name)

@@ -40,10 +40,15 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a raw table lies in a data folder."""
+    return files.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table. The declared schema saves the job that would infer one."""
     set_defaults(spark, WIDE_TABLE_SETTINGS)
-    return spark.read.schema(SCHEMAS[name]).parquet(files.join(data_dir, f"{name}.parquet"))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_table_for_heavy_work(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

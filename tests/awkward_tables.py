@@ -51,7 +51,9 @@ def _moment(draw: random.Random) -> datetime:
 
 def _claims(draw: random.Random) -> dict[str, list[dict]]:
     def claim(claim_id: int) -> dict:
-        numbers = {name: draw.choice([None, NAN, 0.0, -0.0, *(draw.gauss(3, 2) for _ in range(8))]) for name in CLAIM_NUMBERS}
+        numbers = {
+            name: draw.choice([None, NAN, 0.0, -0.0, *(draw.gauss(3, 2) for _ in range(8))]) for name in CLAIM_NUMBERS
+        }
         texts = {name: draw.choice([None, *TEXTS]) for name in CLAIM_TEXTS}
         special = {
             "v1": 0.1,
@@ -82,7 +84,8 @@ def _claims(draw: random.Random) -> dict[str, list[dict]]:
         if draw.random() < 0.9
     ]
     lone_score = {"id": ids[0], "model": "one class", "fold": 7, "p": 1.0, "scored_at": _moment(draw)}
-    return {"claims_train": claims[:200], "claims_test": claims[200:], "claim_scores": _with_copies(draw, [*scores, lone_score])}
+    scores = _with_copies(draw, [*scores, lone_score])
+    return {"claims_train": claims[:200], "claims_test": claims[200:], "claim_scores": scores}
 
 
 def _accounts(draw: random.Random) -> dict[str, list[dict]]:

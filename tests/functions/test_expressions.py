@@ -12,7 +12,8 @@ def evaluate(spark, values, kind, expression):
 
 
 def test_character_codes_pad_on_the_left_and_cut_on_the_right(spark):
-    codes = evaluate(spark, [None, "", "A", "ABCDEF", "é\U0001f600"], "string", lambda x: F.array(*text.character_codes(x)))
+    values = [None, "", "A", "ABCDEF", "é\U0001f600"]
+    codes = evaluate(spark, values, "string", lambda x: F.array(*text.character_codes(x)))
     assert ["".join(map(chr, row)) for row in codes] == ["@@@@", "@@@@", "@@@A", "ABCD", "@@é\U0001f600"]
 
 
@@ -28,7 +29,8 @@ def test_ranks_come_only_from_well_formed_codes(spark):
 
 
 def test_paths_are_joined_and_taken_apart(spark):
-    assert evaluate(spark, ["c1", None], "string", lambda x: text.join_path(F.lit("a"), x, F.lit("b"))) == ["a/c1/b", None]
+    paths = evaluate(spark, ["c1", None], "string", lambda x: text.join_path(F.lit("a"), x, F.lit("b")))
+    assert paths == ["a/c1/b", None]
     assert evaluate(spark, ["a/b/c.jpg", "c.jpg"], "string", text.file_name) == ["c.jpg", "c.jpg"]
 
 

@@ -27,4 +27,5 @@ def test_whitened_similarities_reproduce_the_kernel_on_the_landmarks():
     x = np.random.default_rng(0).normal(size=(20, 3))
     kernel_map = KernelMap("radial", 0.5, None, np.zeros(3), np.ones(3), x)
     coordinates = kernel_map.similarities(x) @ kernel_map.whitening()
-    np.testing.assert_allclose(coordinates @ coordinates.T, np.exp(-0.5 * np.square(x[:, None] - x).sum(axis=2)), atol=1e-7)
+    exact = np.exp(-0.5 * np.square(x[:, None] - x).sum(axis=2))
+    np.testing.assert_allclose(coordinates @ coordinates.T, exact, atol=1e-7)

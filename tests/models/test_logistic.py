@@ -41,7 +41,8 @@ def test_the_solver_for_wide_tables_has_the_same_optimum(slope, monkeypatch, lea
     narrow = learner.fit(slope[0].df)
     monkeypatch.setattr(logistic, "MAX_NEWTON_FEATURES", 1)
     wide = learner.fit(slope[0].df)
-    np.testing.assert_allclose([*wide.coefficients, wide.intercept], [*narrow.coefficients, narrow.intercept], atol=1e-4)
+    np.testing.assert_allclose(wide.coefficients, narrow.coefficients, atol=1e-4)
+    np.testing.assert_allclose(wide.intercept, narrow.intercept, atol=1e-4)
 
 
 def test_a_strong_penalty_leaves_only_the_class_share(slope):

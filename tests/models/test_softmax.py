@@ -60,6 +60,17 @@ def test_a_warm_start_goes_on_from_the_previous_fold(spark, blobs):
     assert warm[3].losses[0] < warm[1].losses[0] < fresh[1].losses[0]
 
 
+def test_a_refit_learns_from_every_fold_for_the_mean_epoch_count_rounded_down(spark, blobs):
+    x, y, _ = blobs
+    df = examples_frame(spark, x, y, fold=y)
+    advisers = [FoldModel(fold, np.empty(0), best_epoch, []) for fold, best_epoch in enumerate([1, 2, 5])]
+    with Examples(df) as examples:
+        model = LEARNER.refit(examples, advisers)
+    probs = np.stack(frame(df.withColumn("probs", mean_probabilities([model])), "id").probs)
+    assert model.best_epoch == 2
+    assert (probs.argmax(axis=1) == y).mean() > 0.8
+
+
 def test_probabilities_are_averaged_not_weights(spark):
     biases = np.log([[0.98, 0.01, 0.01], [0.2, 0.5, 0.3]])
     models = [FoldModel.from_dict(FoldModel(0, np.vstack([np.zeros(3), bias]), 1, []).to_dict()) for bias in biases]

@@ -38,9 +38,23 @@ def test_boosting_stops_early_and_refits_with_the_best_count(slope, monkeypatch)
     assert hasty.fit(slope[0].df).choice == model.choice
 
 
+@pytest.mark.parametrize(("max_rounds", "stops_early"), [(2, False), (30, True)])
+def test_cross_fitted_trees_equal_plain_fits_of_the_chosen_length(spark, slope, max_rounds, stops_early):
+    train, test = slope
+    learner = replace(BOOSTED, max_rounds=max_rounds, rate=0.6, min_leaf_weight=1, patience=3)
+    with Examples(examples_frame(spark, train.x, train.y, fold=np.arange(len(train.y)) % 2)) as examples:
+        models = learner.cross_fit(examples)
+        n_rounds = models[None].choice.n_rounds
+        assert (n_rounds < max_rounds) == stops_early
+        for left_out in (None, 1):
+            plain = replace(learner, max_rounds=n_rounds, patience=None).fit_without(examples, left_out)
+            np.testing.assert_allclose(probabilities(models[left_out], test.df), probabilities(plain, test.df))
+
+
 def test_balanced_boosting_raises_the_rare_class(slope):
     plain = replace(BOOSTED, patience=None)
-    means = [probabilities(each.fit(slope[0].df), slope[1].df).mean() for each in (plain, replace(plain, balanced=True))]
+    balanced = replace(plain, balanced=True)
+    means = [probabilities(each.fit(slope[0].df), slope[1].df).mean() for each in (plain, balanced)]
     assert means[0] == pytest.approx(slope[1].y.mean(), abs=0.04)
     assert means[1] > means[0] + 0.04
 
@@ -68,13 +82,22 @@ def test_every_node_of_the_extra_trees_holds_the_rows_that_reach_it(spark, ring,
         if node["left"] == number:
             return reaches * y[fitting].mean()
         left = x[:, node["feature"]] <= node["threshold"]
-        return leaf_shares(node["left"], reaches & left, depth + 1) + leaf_shares(node["left"] + 1, reaches & ~left, depth + 1)
+        return sum(leaf_shares(node["left"] + k, reaches & side, depth + 1) for k, side in enumerate([left, ~left]))
 
     expected = np.mean([leaf_shares(root, np.full(len(x), True), 0) for root in range(3)], axis=0)
     assert len(model.nodes) > 20
     np.testing.assert_allclose(probabilities(model, examples_frame(spark, x, y)), expected)
 
 
+def test_shallow_extra_trees_see_past_a_marked_fill_value(spark, slope):
+    train, test = slope
+    gaps = np.random.default_rng(0).random(train.x.shape) < 0.05
+    filled = examples_frame(spark, np.where(gaps, -999, train.x), train.y)
+    stumps = ExtraTrees(n_trees=30, max_depth=1)
+    blind, aware = (replace(stumps, missing_marker=marker).fit(filled) for marker in (None, -999))
+    assert roc_auc(test.y, probabilities(blind, test.df)) < 0.7 < 0.8 < roc_auc(test.y, probabilities(aware, test.df))
+
+
 def test_extra_trees_on_constant_features_give_the_class_share(spark):
     df = examples_frame(spark, np.ones((10, 2)), np.arange(10) // 7)
     np.testing.assert_allclose(probabilities(EXTRA.fit(df), df), 0.3)

@@ -15,7 +15,12 @@ NAN = float("nan")
 
 @pytest.fixture
 def mixed(spark):
-    records = [(1, 1.0, "a", 7, None, 7), (2, NAN, None, 7, None, None), (3, None, "", 7, NAN, 7), (4, 3.0, "a", 7, None, 7)]
+    records = [
+        (1, 1.0, "a", 7, None, 7),
+        (2, NAN, None, 7, None, None),
+        (3, None, "", 7, NAN, 7),
+        (4, 3.0, "a", 7, None, 7),
+    ]
     return spark.createDataFrame(records, "id int, `a.b` double, `t``x` string, same int, empty double, gappy int")
 
 
@@ -77,7 +82,8 @@ def test_a_column_that_differs_in_its_very_last_row_is_not_single_valued(spark):
 
 
 def test_summaries_survive_a_large_offset_and_blocks_without_values(spark):
-    df = spark.range(0, 1000, numPartitions=10).selectExpr("if(id >= 500, 1e12 + id, NULL) AS x", "nullif(id, id % 999) AS one")
+    ids = spark.range(0, 1000, numPartitions=10)
+    df = ids.selectExpr("if(id >= 500, 1e12 + id, NULL) AS x", "nullif(id, id % 999) AS one")
     found = profile.summarise_numbers(df, ["x", "one"])
     assert (found["x"].n_present, found["x"].lowest, found["x"].highest) == (500, 1e12 + 500, 1e12 + 999)
     assert (found["x"].mean - 1e12, found["x"].deviation) == pytest.approx((749.5, np.arange(500).std(ddof=1)))
@@ -92,7 +98,8 @@ def test_an_empty_table_still_lists_its_columns(mixed):
 
 
 def test_level_estimates_are_close_for_many_levels_and_exact_for_few(spark):
-    df = spark.range(300_000).selectExpr("string(id div 3) AS many", "if(id = 0, '', 'x') AS few", "string(NULL) AS none")
+    ids = spark.range(300_000)
+    df = ids.selectExpr("string(id div 3) AS many", "if(id = 0, '', 'x') AS few", "string(NULL) AS none")
     found = {name: counts for name, *counts in profile.estimate_level_counts(df, df.columns).collect()}
     assert found == {"many": [300_000, pytest.approx(100_000, rel=0.03)], "few": [300_000, 2], "none": [0, 0]}
 

@@ -40,7 +40,8 @@ def test_blocks_refuse_gaps_and_empty_tables(spark):
 
 def test_dependent_columns_get_the_shortest_solution(spark, table):
     dependent = table.assign(x20=table.x01, x21=table.x02 + table.x03, x22=0.0)
-    found = least_squares.fit_least_squares(spark.createDataFrame(dependent).repartition(7), features(dependent), "label")
+    df = spark.createDataFrame(dependent).repartition(7)
+    found = least_squares.fit_least_squares(df, features(dependent), "label")
     expected = np.linalg.pinv(dependent[features(dependent)].to_numpy(), rcond=1e-10) @ dependent.label
     np.testing.assert_allclose(list(found.values()), expected, atol=1e-12)
 
@@ -53,7 +54,8 @@ def test_looking_ahead_does_not_change_the_groups(spark, table, monkeypatch, n_g
     df = spark.createDataFrame(table)
     groups = least_squares.grow_linear_groups(df, features(table), "label", "id", n_groups, max_size)
     expected = grow_groups_one_by_one(table[features(table)], table.label, n_groups, max_size)
-    assert [(group.members, group.loss) for group in groups] == [(members, pytest.approx(loss)) for members, loss in expected]
+    assert [group.members for group in groups] == [members for members, _ in expected]
+    assert [group.loss for group in groups] == pytest.approx([loss for _, loss in expected])
 
 
 def test_each_group_keeps_its_own_coefficients(spark, table):

@@ -31,5 +31,6 @@ def test_stop_points_equal_a_walk_along_each_curve(spark, monkeypatch, stretch_b
         for _ in range(150)
     ]
     records = [(run, *point) for run, curve in enumerate(curves) for point in curve]
-    found = loss_curves.stop_points(spark.createDataFrame(records, "run int, round_no int, loss double"), ["run"], stale_limit)
+    log = spark.createDataFrame(records, "run int, round_no int, loss double")
+    found = loss_curves.stop_points(log, ["run"], stale_limit)
     assert rows(found) == [(run, *walk(curve, stale_limit), curve[-1][0]) for run, curve in enumerate(curves)]

@@ -48,7 +48,8 @@ def test_measures_that_need_an_absent_class_are_null(spark):
 
 def test_the_spread_is_twice_the_population_deviation(spark):
     folds = spark.createDataFrame([(0.6, None), (0.8, 0.7)], "acc double, roc_auc double")
-    assert tuple(metrics.summarise_folds(folds, measures=["acc", "roc_auc"]).first()) == pytest.approx((2, 0.7, 0.2, 0.7, 0))
+    summary = metrics.summarise_folds(folds, measures=["acc", "roc_auc"]).first()
+    assert tuple(summary) == pytest.approx((2, 0.7, 0.2, 0.7, 0))
 
 
 def test_a_blend_ignores_the_scale_of_its_weights_and_gives_ties_to_class_zero(spark):

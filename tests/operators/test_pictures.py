@@ -43,6 +43,7 @@ def test_pixels_that_are_already_fractions_are_refused(spark):
 
 def test_coarse_features_ignore_lighting(spark):
     picture = np.kron([[0.1, 0.3], [0.3, 0.1]], np.ones((2, 2))).ravel()
-    df = spark.createDataFrame([(picture.tolist(),), ((2 * picture + 0.2).tolist(),), ([0.4] * 16,)], "pixels array<float>")
+    records = [(picture.tolist(),), ((2 * picture + 0.2).tolist(),), ([0.4] * 16,)]
+    df = spark.createDataFrame(records, "pixels array<float>")
     found = [row[0] for row in df.select(pictures.coarse_features(F.col("pixels"), (4, 4), 2)).collect()]
     np.testing.assert_allclose(found, [[-1, 1, 1, -1], [-1, 1, 1, -1], [0, 0, 0, 0]], atol=1e-6)

@@ -13,7 +13,8 @@ N_ROWS = 30_000
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(N_ROWS).selectExpr("id", "int(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 1000 END) AS key")
+    key = F.expr("int(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 1000 END)")
+    return spark.range(N_ROWS).withColumn("key", key)
 
 
 def largest_task_share(df) -> float:

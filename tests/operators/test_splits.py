@@ -13,7 +13,8 @@ def classes(spark, *sizes):
 
 
 @pytest.mark.parametrize(
-    ("sizes", "percent"), [((10,), 30), ((100, 100), 7), ((1, 1, 1), 50), ((7, 200_003), 33), ((5, 9), 0), ((5, 9), 100)]
+    ("sizes", "percent"),
+    [((10,), 30), ((100, 100), 7), ((1, 1, 1), 50), ((7, 200_003), 33), ((5, 9), 0), ((5, 9), 100)],
 )
 def test_hold_out_sizes_are_exact(spark, sizes, percent):
     marked = frame(splits.hold_out(classes(spark, *sizes), "id", percent / 100, stratify="label"))
@@ -22,7 +23,9 @@ def test_hold_out_sizes_are_exact(spark, sizes, percent):
         assert held in (percent * size // 100, -(-percent * size // 100))
 
 
-@pytest.mark.parametrize(("sizes", "n_folds"), [((3, 4), 3), ((4, 4), 3), ((1, 1), 5), ((50_000, 1001, 2), 26), ((9,), 1)])
+@pytest.mark.parametrize(
+    ("sizes", "n_folds"), [((3, 4), 3), ((4, 4), 3), ((1, 1), 5), ((50_000, 1001, 2), 26), ((9,), 1)]
+)
 def test_folds_are_even_within_each_class_and_overall(spark, sizes, n_folds):
     dealt = frame(splits.assign_folds(classes(spark, *sizes), "id", n_folds, stratify="label"))
     counts = pd.crosstab(dealt.label, dealt.fold).reindex(columns=range(n_folds), fill_value=0)

@@ -10,7 +10,8 @@ from tests.support import rows
 @pytest.fixture
 def games(spark):
     results = [(1, 2010, 1, 2), (1, 2010, 1, 2), (2, 2010, 2, 3), (3, 2012, 3, 1), (4, None, 4, 1), (5, 2013, 5, None)]
-    return win_ratios.distinct_games(spark.createDataFrame(results, "game_id bigint, season int, wteam bigint, lteam bigint"))
+    schema = "game_id bigint, season int, wteam bigint, lteam bigint"
+    return win_ratios.distinct_games(spark.createDataFrame(results, schema))
 
 
 def ratios(grid):
@@ -50,6 +51,7 @@ def test_lags_count_calendar_years(spark, games):
 def test_every_pairing_of_a_tournament_comes_once(spark, monkeypatch, teams_per_tile):
     monkeypatch.setattr(pairings, "TEAMS_PER_TILE", teams_per_tile)
     teams = [2, 9, 10, 11, 30, 100, 101]
-    entries = spark.createDataFrame([(2016, 1, team) for team in teams * 2] + [(2016, 2, 5)], "season int, league int, team int")
+    records = [(2016, 1, team) for team in teams * 2] + [(2016, 2, 5)]
+    entries = spark.createDataFrame(records, "season int, league int, team int")
     found = [row.id for row in pairings.possible_pairings(entries).collect()]
     assert sorted(found) == sorted(f"2016_{a}_{b}" for a, b in combinations(teams, 2))

@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
 from foldcraft.models import store
 from foldcraft.plans import accounts
@@ -51,7 +52,8 @@ def test_feature_selection_equals_a_pandas_version(spark, any_dir):
         redundancy = strength.loc[left, picked].mean(axis=1).fillna(0)
         scores = strength.target[left] - redundancy
         assert pick.feature == scores.index[scores >= scores.max() - 1e-9][0]
-        assert (pick.relevance, pick.redundancy) == pytest.approx((strength.target[pick.feature], redundancy[pick.feature]))
+        assert pick.relevance == pytest.approx(strength.target[pick.feature])
+        assert pick.redundancy == pytest.approx(redundancy[pick.feature])
         left.remove(pick.feature)
         picked.append(pick.feature)
 
@@ -96,7 +98,8 @@ def test_the_submission_is_scored_at_the_optimum(spark, any_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "name"), [(accounts.accounts_logistic_validation, "logistic"), (accounts.accounts_boosted_validation, "boosted")]
+    ("job", "name"),
+    [(accounts.accounts_logistic_validation, "logistic"), (accounts.accounts_boosted_validation, "boosted")],
 )
 def test_validation_reports_each_fold_and_saves_the_hold_out(spark, data_dir, tmp_path, job, name):
     scored, project = frame(job(spark, data_dir, str(tmp_path))), Project.at(spark, str(tmp_path))
@@ -154,3 +157,14 @@ def test_the_model_stage_refuses_a_half_written_set(spark, tiny_dir, tmp_path):
     (tmp_path / "sets" / "evaluation_testing" / "_SUCCESS").unlink()
     with pytest.raises(FileNotFoundError, match="evaluation_testing"):
         TASK.run(spark, ["model"], str(tmp_path))
+
+
+def test_only_a_data_stage_that_ran_to_its_end_is_resumed_from(spark, tiny_dir, tmp_path):
+    project_dir, nowhere = str(tmp_path / "project"), str(tmp_path / "nowhere")
+    TASK.run(spark, ["data"], project_dir, tiny_dir)
+    TASK.run(spark, ["data"], project_dir, nowhere, resume=True)
+    for resume in (False, True):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            TASK.run(spark, ["data"], project_dir, nowhere, resume=resume)
+    with pytest.raises(FileNotFoundError, match="did not run to its end"):
+        TASK.run(spark, ["model"], project_dir)

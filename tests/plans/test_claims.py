@@ -89,7 +89,9 @@ def test_linear_groups_equal_the_column_by_column_rule(spark, data_dir, tmp_path
 def test_level_estimates_are_within_five_percent(spark, any_dir):
     source = stacked(any_dir, "claims")
     found = {name: counts for name, *counts in claims.approx_level_counts(spark, any_dir).collect()}
-    assert found == {name: [source[name].count(), pytest.approx(source[name].nunique(), rel=0.05)] for name in CLAIM_TEXTS}
+    assert found == {
+        name: [source[name].count(), pytest.approx(source[name].nunique(), rel=0.05)] for name in CLAIM_TEXTS
+    }
 
 
 def test_the_gate_stores_only_complete_claims(spark, tiny_dir, tmp_path, caplog):
@@ -186,7 +188,8 @@ def test_out_of_fold_predictions_are_good_but_not_too_good(spark, data_dir, proj
 
 
 @pytest.mark.parametrize(
-    ("job", "name", "n_varied"), [(claims.boosted_grid_search, "boosted", 6), (claims.elastic_net_grid_search, "elastic_net", 2)]
+    ("job", "name", "n_varied"),
+    [(claims.boosted_grid_search, "boosted", 6), (claims.elastic_net_grid_search, "elastic_net", 2)],
 )
 def test_a_search_saves_the_candidate_with_the_lowest_loss(spark, data_dir, project, job, name, n_varied):
     trials = frame(job(spark, data_dir, project.root), "mean_log_loss")

@@ -37,7 +37,8 @@ def test_nobody_crosses_folds_or_sides(spark, any_dir, tmp_path):
     sides = frame(images.image_subject_split(spark, any_dir, str(tmp_path)))
     n_held = -(-3 * n_subjects // 10)
     assert list(sides.groupby("held_out").subject.nunique()) == [n_subjects - n_held, n_held]
-    assert sorted(read_csv_folder(tmp_path / "lists" / "evaluation_testing_images.csv").img) == sorted(sides.img[sides.held_out])
+    held_list = read_csv_folder(tmp_path / "lists" / "evaluation_testing_images.csv")
+    assert sorted(held_list.img) == sorted(sides.img[sides.held_out])
     assert read_csv_folder(tmp_path / "lists" / "subject_image_counts.csv").n_images.sum() == len(listed)
 
 
@@ -55,7 +56,9 @@ def test_postures_of_unseen_people_are_recognised(spark, data_dir, tmp_path):
     assert report["mean_acc"] == pytest.approx(found.groupby("fold").is_right.mean().mean())
 
 
-@pytest.mark.parametrize("job", [images.image_average_submission, images.image_warm_start_submission])
+@pytest.mark.parametrize(
+    "job", [images.image_average_submission, images.image_warm_start_submission, images.image_single_model_submission]
+)
 def test_submitted_classes_agree_with_the_nearest_mean_picture(spark, data_dir, tmp_path, job):
     found = frame(job(spark, data_dir, str(tmp_path)), "img")
     probs = found[list(CLASSES)].to_numpy()

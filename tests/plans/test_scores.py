@@ -10,7 +10,11 @@ from tests.support import assert_logistic_optimum, frame, raw, roc_auc, sigmoid
 def test_estimated_aucs_are_within_their_tolerance(spark, any_dir):
     labelled = raw(any_dir, "claim_scores").dropna(subset="p").drop_duplicates().merge(raw(any_dir, "claims_train"))
     expected = {
-        model: [len(own), own.target.sum(), pytest.approx(roc_auc(own.target, own.p), abs=0.005) if own.target.nunique() > 1 else None]
+        model: [
+            len(own),
+            own.target.sum(),
+            pytest.approx(roc_auc(own.target, own.p), abs=0.005) if own.target.nunique() > 1 else None,
+        ]
         for model, own in labelled.groupby("model")
     }
     assert {model: figures for model, *figures in scores.approx_roc_auc(spark, any_dir).collect()} == expected

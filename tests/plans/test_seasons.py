@@ -28,7 +28,8 @@ def test_the_side_of_a_game_decides_only_the_sign_of_its_differences(spark, any_
     ratio = {(row.season, row.team): row.win_ratio for row in seasons.win_ratio_grid(spark, any_dir).collect()}
     for lag in range(6):
         first, second = (
-            np.array([ratio.get(cell, 0.5) for cell in zip(found.season - lag, teams)]) for teams in (found.team1, found.team2)
+            np.array([ratio.get(cell, 0.5) for cell in zip(found.season - lag, teams)])
+            for teams in (found.team1, found.team2)
         )
         np.testing.assert_allclose(found[f"wr_diff_{lag}"], first - second)
 

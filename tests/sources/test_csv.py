@@ -22,7 +22,11 @@ def test_bad_lines_are_set_aside_with_their_file(spark, tmp_path):
     (tmp_path / "two.csv").write_text("first,id,x,last\nc,3,2.5,NA\nd,4,1,z,extra\ne,5\n")
     with cached(csv.parse_csv(spark, str(tmp_path), SCHEMA)) as parsed:
         assert rows(csv.good_rows(parsed)) == [("a", 1, None, None), ("c", 3, 2.5, "NA")]
-        assert rows(csv.bad_lines(parsed)) == [("one.csv", "b,two,1.5,z"), ("two.csv", "d,4,1,z,extra"), ("two.csv", "e,5")]
+        assert rows(csv.bad_lines(parsed)) == [
+            ("one.csv", "b,two,1.5,z"),
+            ("two.csv", "d,4,1,z,extra"),
+            ("two.csv", "e,5"),
+        ]
 
 
 @pytest.mark.parametrize("header", ["first,x,id,last", "first,id,x", "first,id,x,last,more", "a,1,2,b"])

@@ -25,7 +25,8 @@ class Arrivals:
         self._folder.mkdir(parents=True)
         shutil.copyfile(Path(source, f"{at_rest}.parquet"), folder / f"{at_rest}.parquet")
         whole = pq.read_table(Path(source, f"{table}.parquet"))
-        self._waiting = [whole.take(part) for part in np.array_split(np.random.default_rng(0).permutation(len(whole)), N_FILES)]
+        order = np.random.default_rng(0).permutation(len(whole))
+        self._waiting = [whole.take(part) for part in np.array_split(order, N_FILES)]
 
     def deliver(self, n_files: int) -> None:
         for _ in range(n_files):
@@ -34,7 +35,11 @@ class Arrivals:
 
 @pytest.mark.parametrize(
     ("name", "table"),
-    [("stream_win_ratios", "season_games"), ("stream_blend_upsert", "claim_scores"), ("stream_daily_metrics", "claim_scores")],
+    [
+        ("stream_win_ratios", "season_games"),
+        ("stream_blend_upsert", "claim_scores"),
+        ("stream_daily_metrics", "claim_scores"),
+    ],
 )
 def test_stops_and_crashes_lose_and_double_nothing(spark, awkward_dir, tmp_path, monkeypatch, name, table):
     arrivals = Arrivals(awkward_dir, tmp_path / "data", table, at_rest="claims_train")

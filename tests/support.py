@@ -115,7 +115,9 @@ def affine_fit(x, y) -> tuple[np.ndarray, float]:
     return weights, float(np.abs(design @ weights - y).max())
 
 
-def grow_groups_one_by_one(x: pd.DataFrame, y: pd.Series, n_groups: int, max_size: int) -> list[tuple[list[str], float]]:
+def grow_groups_one_by_one(
+    x: pd.DataFrame, y: pd.Series, n_groups: int, max_size: int
+) -> list[tuple[list[str], float]]:
     """Linear groups and their losses, with a separate fit for every column offered to every group."""
 
     def loss(members: list[str]) -> float:
@@ -166,5 +168,5 @@ def probabilities(model, df: DataFrame) -> np.ndarray:
 
 def stacked(data_dir: str, task: str) -> pd.DataFrame:
     """A task's training rows and then its test rows, each by ascending id."""
-    sides = [raw(data_dir, f"{task}_{side}").sort_values("id").assign(is_train=side == "train") for side in ("train", "test")]
-    return pd.concat(sides, ignore_index=True)
+    train, test = (raw(data_dir, f"{task}_{side}").sort_values("id") for side in ("train", "test"))
+    return pd.concat([train.assign(is_train=True), test.assign(is_train=False)], ignore_index=True)

@@ -1,3 +1,5 @@
+import json
+
 import pandas as pd
 import pytest
 
@@ -25,6 +27,23 @@ def test_stages_run_in_separate_starts(spark, tiny_dir, tmp_path):
     assert sorted(submission.ID) == sorted(raw(tiny_dir, "claims_test").id)
 
 
+def test_from_csv_files_through_a_search_to_a_prediction_file(spark, tiny_dir, tmp_path):
+    names, project_dir = ("accounts_train", "accounts_test"), tmp_path / "project"
+    in_project = ["--project-dir", str(project_dir)]
+    for name in names:
+        raw(tiny_dir, name).to_csv(tmp_path / f"{name}.csv", index=False)
+    main(["load", *(f"{name}={tmp_path / name}.csv" for name in names), *in_project])
+    main(["accounts", "--stages", "data", "--data-dir", str(project_dir / "tables"), *in_project])
+    main(["search", "accounts", *in_project])
+    main(["submit", "accounts", *in_project])
+
+    trials = json.loads((project_dir / "reports" / "logistic_search.json").read_text())["trials"]
+    saved = json.loads((project_dir / "models" / "logistic" / "settings.json").read_text())["parameters"]
+    assert [(trial["penalty"], trial["c"]) for trial in trials if trial["chosen"]] == [(saved["penalty"], saved["c"])]
+    submission = read_csv_folder(project_dir / "submissions" / "submission_logistic.csv")
+    assert sorted(submission.ID) == sorted(raw(tiny_dir, "accounts_test").id)
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
@@ -32,6 +51,10 @@ def test_stages_run_in_separate_starts(spark, tiny_dir, tmp_path):
         (["accounts", "--project-dir", "PROJECT"], "needs the folder of the raw tables"),
         (["images", "--stages", "model", "--project-dir", "PROJECT"], "no finished set 'testing_images'"),
         (["seasons", "--stages", "model", "--project-dir", "PROJECT"], "no finished set 'games'"),
+        (["load", "train.csv", "--project-dir", "PROJECT"], "TABLE=PATH"),
+        (["load", "unheard_of=train.csv", "--project-dir", "PROJECT"], "not unheard_of"),
+        (["search", "claims", "--model", "forest", "--project-dir", "PROJECT"], "none for forest"),
+        (["submit", "claims", "--project-dir", "PROJECT"], "settings.json"),
     ],
 )
 def test_mistakes_end_with_a_plain_message(spark, tmp_path, capsys, arguments, message):

@@ -30,6 +30,14 @@ def test_a_single_machine_gets_one_temporary_folder():
     assert runtime.shared_folder(session) == runtime.shared_folder(session)
 
 
+def test_defaults_leave_the_sessions_own_choices_alone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.methodSplitThreshold", "500")
+    wishes = {"spark.sql.codegen.methodSplitThreshold": "900", "spark.sql.pivotMaxValues": "7"}
+    assert runtime.set_defaults(session, wishes) == ["spark.sql.pivotMaxValues"]
+    assert [session.conf.get(key) for key in wishes] == ["500", "7"]
+
+
 def test_a_result_beyond_its_bound_is_an_error(spark):
     assert len(runtime.collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(ValueError, match="at most 4 rows"):
