@@ -60,6 +60,11 @@ def chain(operator: str, terms: Sequence[str], empty: str) -> str:
     return f"({chain(operator, terms[:half], empty)} {operator} {chain(operator, terms[half:], empty)})"
 
 
+def count_true(conditions: Sequence[str]) -> str:
+    """How many of the conditions, none of which may be null, hold. This compiles to less code than their sum."""
+    return f"size(array_remove(array({', '.join(['false', *conditions])}), false))"
+
+
 def weighted_sum(terms: Iterable[str], weights: Iterable[float]) -> str:
     """The dot product of expressions with constant weights. Terms of weight zero are not read."""
     products = [f"{term} * {number(weight)}" for term, weight in zip(terms, weights, strict=True) if weight]

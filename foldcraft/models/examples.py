@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcraft.operators.blocks import NoRowsError, RowBlocks, add_each, in_stable_shards
+from foldcraft.operators.blocks import NoRowsError, RowBlocks, add_each, in_stable_shards, shard_count
 from foldcraft.runtime import cached, collect_bounded, shared_folder
 
 S = TypeVar("S")
@@ -24,6 +24,9 @@ LeftOut = int | None
 
 _MAX_FOLDS_TIMES_CLASSES = 100_000
 
+# MLlib spends about as long on starting a task as on this many rows.
+_FEW_ROWS_FOR_MLLIB = 16_384
+
 
 class Folded:
     """Rows with a ``target`` and a ``fold``, and how many there are of each class in each fold."""
@@ -90,11 +93,14 @@ class Examples(Folded):
         shared_folder(self.spark)
         self.width: int = df.select(F.size(FEATURES)).first()[0]
         self._caches = ExitStack()
-        self.rows = in_stable_shards(df, ID, self.size(), self.width)
+        n_row_shards = shard_count(self.size(), self.width, _FEW_ROWS_FOR_MLLIB)
+        n_block_shards = shard_count(self.size(), self.width)
+        self.rows = in_stable_shards(df, ID, n_row_shards)
         if cache_rows:
-            self._caches.enter_context(cached(self.rows))
+            df = self._caches.enter_context(cached(self.rows))
+        spread = self.rows if n_block_shards == n_row_shards else in_stable_shards(df, ID, n_block_shards)
         packed = F.concat(F.array(TARGET, FOLD).cast("array<double>"), FEATURES)
-        self._blocks = self._caches.enter_context(RowBlocks(self.rows, packed, self.width + 2))
+        self._blocks = self._caches.enter_context(RowBlocks(spread, packed, self.width + 2))
 
     def __enter__(self) -> Examples:
         return self

@@ -34,16 +34,23 @@ class NoRowsError(ValueError):
     """There is nothing to learn from."""
 
 
-def in_stable_shards(df: DataFrame, key: str, n_rows: int, width: int) -> DataFrame:
-    """Lay rows out in a way that depends only on their keys and their number.
+def shard_count(n_rows: int, width: int, few_rows: int = ROWS_PER_BLOCK) -> int:
+    """How many tasks should share a table that is passed over many times.
+
+    Each pass pays for every task, so ``few_rows`` get one, and it takes four times the rows to get twice as many. A
+    large table gets one for about every 128 MB.
+    """
+    for_parallelism = 2 ** math.ceil(math.log(max(n_rows / few_rows, 1), 4))
+    return max(for_parallelism, math.ceil(n_rows * width / CELLS_PER_SHARD))
+
+
+def in_stable_shards(df: DataFrame, key: str, n_shards: int) -> DataFrame:
+    """Lay rows out in a way that depends only on their keys.
 
     Seeded row sampling and the order of addition follow the layout, so this makes fits repeatable across file
-    layouts, cluster sizes and retried tasks. Each of many passes pays for every task, so a small table gets twice
-    the shards only for four times the rows; a large one gets about 128 MB per shard.
+    layouts, cluster sizes and retried tasks.
     """
-    for_parallelism = 2 ** math.ceil(math.log(max(n_rows / ROWS_PER_BLOCK, 1), 4))
-    for_memory = math.ceil(n_rows * width / CELLS_PER_SHARD)
-    return df.repartition(max(for_parallelism, for_memory), key).sortWithinPartitions(key)
+    return df.repartition(n_shards, key).sortWithinPartitions(key)
 
 
 def add_each(left: tuple, right: tuple) -> tuple:

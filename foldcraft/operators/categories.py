@@ -47,7 +47,11 @@ def codebook(df: DataFrame, columns: Sequence[str], order: str, source: Column |
 def apply_codebook(
     df: DataFrame, codes: DataFrame, columns: Sequence[str], row_key: str, missing_code: int = -1
 ) -> DataFrame:
-    """Replace text columns by their codes from a :func:`codebook`. Null and unknown levels give ``missing_code``."""
+    """Replace text columns by their codes from a :func:`codebook`. Null and unknown levels give ``missing_code``.
+
+    If a column has too many levels to broadcast, the result is checkpointed, so that the table is shuffled only once
+    however often it is read.
+    """
     codes = checkpointed(codes)
     levels = _levels_of_narrow_columns(codes, columns)
     joined_as = {name: f"_code_{position}" for position, name in enumerate(columns) if name not in levels}
@@ -58,7 +62,8 @@ def apply_codebook(
     found = {name: position_among(F.col(sql_text.quoted(name)), options) for name, options in levels.items()}
     found |= {name: F.col(alias) for name, alias in joined_as.items()}
     coded = {name: F.coalesce(code, F.lit(missing_code)) for name, code in found.items()}
-    return attach(df, lookups, row_key).withColumns(coded).drop(*joined_as.values())
+    result = attach(df, lookups, row_key).withColumns(coded).drop(*joined_as.values())
+    return result if all(lookup.is_small for lookup in lookups) else checkpointed(result)
 
 
 def _levels_of_narrow_columns(codes: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:

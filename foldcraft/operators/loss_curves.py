@@ -20,14 +20,15 @@ LOSS_DECIMALS = 9
 STRETCH_BITS = 16
 
 
-def stop_points(curves: DataFrame, by: Sequence[str], stale_limit: int) -> DataFrame:
+def stop_points(curves: DataFrame, by: Sequence[str], stale_limit: int, short: bool = False) -> DataFrame:
     """Apply early stopping to curves that have one row per ``round_no``.
 
     A finite loss strictly below all earlier ones is the new best; any other row is stale, and the ``stale_limit``-th
     in a row stops the curve. Gives ``best_round``, ``best_loss``, ``stop_round`` (null if it never stops) and
-    ``last_round`` per curve.
+    ``last_round`` per curve. Curves that are known to be ``short`` are read whole, which saves two shuffles.
     """
-    steps = _with_best_so_far(curves, by)
+    points = curves.select(*by, "round_no", _finite_loss())
+    steps = _with_best_so_far(points, by) if short else _with_best_across_stretches(points, by)
     stops = F.when(F.col("step") - F.coalesce("best.step", F.lit(0)) >= stale_limit, F.col("round_no"))
 
     def at_the_end(field: str) -> Column:
@@ -48,7 +49,7 @@ def fold_stop_points(log: DataFrame, patience: int) -> DataFrame:
     ``run_epochs`` is a fixed epoch count for the run, the mean over its folds' best, rounded down.
     """
     curves = log.select("run_id", "fold", "round_no", "loss").dropDuplicates(["run_id", "fold", "round_no"])
-    stopped = stop_points(curves, ["run_id", "fold"], patience + 1)
+    stopped = stop_points(curves, ["run_id", "fold"], patience + 1, _has_only_short_curves(log))
     kept = F.when(F.col("stop_round").isNull(), F.col("last_round")).otherwise(F.col("best_round"))
     epochs = F.floor(F.avg("best_round").over(Window.partitionBy("run_id"))) + 1
     return stopped.withColumns({"kept_round": kept, "run_epochs": epochs.cast("int")}).drop("last_round")
@@ -68,7 +69,7 @@ def choose_round_counts(log: DataFrame, stale_limit: int) -> DataFrame:
     folds = Lookup.measure(log.groupBy("run_id").agg(F.count_distinct("fold").alias("n_folds")), ["run_id"])
     complete = attach(means, [folds], "round_no").where(F.col("n_losses") >= F.col("n_folds"))
     n_rounds = (F.col("best_round") + 1).alias("n_rounds")
-    stopped = stop_points(complete, ["run_id"], stale_limit)
+    stopped = stop_points(complete, ["run_id"], stale_limit, _has_only_short_curves(log))
     return stopped.select("run_id", "best_round", "best_loss", n_rounds, "stop_round")
 
 
@@ -109,25 +110,32 @@ def _point(loss: Column, step: Column, round_no: Column) -> Column:
     return F.when(loss.isNotNull(), F.struct(loss.alias("loss"), step.alias("step"), round_no.alias("round_no")))
 
 
-def _with_best_so_far(curves: DataFrame, by: Sequence[str]) -> DataFrame:
+def _stretch() -> Column:
+    return F.shiftright("round_no", STRETCH_BITS)
+
+
+def _has_only_short_curves(log: DataFrame) -> bool:
+    return not log.select(F.bool_or(_stretch() != 0)).first()[0]
+
+
+def _with_best_so_far(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each row's ``step``, its position from 1, and ``best``, the best point up to it."""
+    so_far = Window.partitionBy(*by).orderBy("round_no").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = points.withColumn("step", F.row_number().over(so_far).cast("bigint"))
+    return numbered.withColumn("best", F.min(_point(F.col("loss"), F.col("step"), F.col("round_no"))).over(so_far))
+
+
+def _with_best_across_stretches(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same for curves of any length: each stretch is read by itself and told what came before it."""
     stretch = [*by, "stretch"]
-    so_far = Window.partitionBy(*stretch).orderBy("round_no").rowsBetween(Window.unboundedPreceding, 0)
-    local = (
-        curves.select(*by, "round_no", _finite_loss(), F.shiftright("round_no", STRETCH_BITS).alias("stretch"))
-        .withColumn("step", F.row_number().over(so_far).cast("bigint"))
-        .withColumn("point", _point(F.col("loss"), F.col("step"), F.col("round_no")))
-    )
+    local = _with_best_so_far(points.withColumn("stretch", _stretch()), stretch)
     shifted = _point(F.col("best.loss"), F.col("best.step") + F.col("offset"), F.col("best.round_no"))
     earlier = Window.partitionBy(*by).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         local.groupBy(*stretch)
-        .agg(F.count("*").alias("length"), F.min("point").alias("best"))
+        .agg(F.count("*").alias("length"), F.min("best").alias("best"))
         .withColumn("offset", sum_of_earlier("length", by, ["stretch"]))
         .select(*stretch, "offset", F.min(shifted).over(earlier).alias("earlier_best"))
     )
-    return (
-        local.withColumn("best", F.min("point").over(so_far))
-        .join(carried, stretch)
-        .withColumns({"step": F.col("step") + F.col("offset"), "best": F.least(shifted, "earlier_best")})
-    )
+    overall = {"step": F.col("step") + F.col("offset"), "best": F.least(shifted, "earlier_best")}
+    return local.join(carried, stretch).withColumns(overall)

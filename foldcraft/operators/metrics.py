@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from foldcraft.functions.arrays import arg_max
 from foldcraft.functions.measures import log_loss, predicted_class, surprise
+from foldcraft.operators.lookup import Lookup, attach
 from foldcraft.operators.ordering import RANGE, in_ranges, sum_of_earlier
 from foldcraft.runtime import checkpointed
 
@@ -73,9 +74,12 @@ def estimate_roc_auc(
     totals = checkpointed(_merge_in_order(bins, by, "bin", ["doubt"]))
     group = F.struct(*by).alias("_group")
     estimates = totals.select("*", group, _share_of_pairs("wins").alias("roc_auc"))
-    crowded = totals.where(_share_of_pairs("doubt") > tolerance).select(group)
+    # Should two groups share a hash, both are measured exactly.
+    group_hash = F.xxhash64(F.struct(*by)).alias("_hash")
+    crowded = totals.where(_share_of_pairs("doubt") > tolerance).select(group_hash, F.lit(True).alias("_crowded"))
     if not crowded.isEmpty():
-        rows = scored.select("*", group).join(crowded, "_group", "left_semi")
+        lookup = Lookup.measure(crowded.distinct(), ["_hash"])
+        rows = attach(scored.select("*", group_hash), [lookup], p).where("_crowded")
         exact = binary_measures(rows, by, label, p).select(group, F.col("roc_auc").alias("exact"))
         estimates = estimates.join(exact, "_group", "left").withColumn("roc_auc", F.coalesce("exact", "roc_auc"))
     return estimates.select(*by, (F.col("ones") + F.col("zeros")).alias("n"), F.col("ones").alias("n_ones"), "roc_auc")

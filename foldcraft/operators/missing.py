@@ -32,8 +32,8 @@ def columns_with_missing(df: DataFrame, ignore: Collection[str] = ()) -> list[st
 
 def require_complete(df: DataFrame, ignore: Collection[str] = ()) -> None:
     """Raise :class:`MissingValuesError`, naming every column with a missing value that is not ignored."""
-    any_gap = sql_text.chain("OR", list(_gap_tests(df, ignore).values()), "false")
-    if df.selectExpr(f"bool_or({any_gap})").first()[0]:
+    gaps_in_row = sql_text.count_true(list(_gap_tests(df, ignore).values()))
+    if df.selectExpr(f"max({gaps_in_row})").first()[0]:
         raise MissingValuesError(columns_with_missing(df, ignore))
 
 

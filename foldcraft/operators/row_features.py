@@ -24,7 +24,6 @@ def with_interactions(df: DataFrame, columns: Sequence[str], degrees: Sequence[i
 def with_zero_and_missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``n_zeros``, counted over the number columns among ``columns``, and ``n_missing``, over all of them."""
     schema, numbers = df.schema, set(number_columns(df))
-    zeros = [f"int({sql_text.quoted(name)} <=> 0)" for name in columns if name in numbers]
-    gaps = [f"int({sql_text.is_missing(schema[name])})" for name in columns]
-    counts = {"n_zeros": sql_text.chain("+", zeros, "0"), "n_missing": sql_text.chain("+", gaps, "0")}
-    return with_expressions(df, counts)
+    zeros = [f"{sql_text.quoted(name)} <=> 0" for name in columns if name in numbers]
+    gaps = [sql_text.is_missing(schema[name]) for name in columns]
+    return with_expressions(df, {"n_zeros": sql_text.count_true(zeros), "n_missing": sql_text.count_true(gaps)})

@@ -63,12 +63,18 @@ def first_appearance_codes(claims: DataFrame, columns: Sequence[str]) -> DataFra
 
 
 def category_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text feature's levels, numbered by first appearance, with their row counts."""
+    """Every text feature's levels, numbered by first appearance, with their row counts.
+
+    Null gets no code. The codebook stays distributed, because one feature gains levels as the table grows.
+    """
     return first_appearance_codes(all_claims(spark, data_dir), CLAIM_TEXTS)
 
 
 def dummy_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicator columns that the text features would get, with the number of ones in each."""
+    """The indicator columns that the text features would get, with the number of ones in each.
+
+    Each feature leaves out one level, so that its indicators do not add up to a constant.
+    """
     return indicator_levels(all_claims(spark, data_dir), [name for name in CLAIM_TEXTS if name != MANY_LEVELS])
 
 
@@ -100,7 +106,10 @@ def feature_interactions(
 
 
 def row_zero_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each claim's features are zero, and how many are missing."""
+    """How many of each claim's features are zero, and how many are missing.
+
+    Many claims lack a whole block of columns, and a tree would need a split per column to notice that.
+    """
     counted = with_zero_and_missing_counts(all_claims(spark, data_dir), CLAIM_FEATURES)
     return counted.select(IS_TRAIN, "id", "n_zeros", "n_missing")
 

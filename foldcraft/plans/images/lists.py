@@ -36,7 +36,10 @@ def class_code() -> Column:
 
 
 def subject_image_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many training images show each person."""
+    """How many training images show each person.
+
+    Splits go by person, so these counts tell how uneven their sides can turn out.
+    """
     return _count_by_subject(_images_of_subjects(spark, data_dir))
 
 

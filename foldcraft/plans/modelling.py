@@ -6,7 +6,7 @@ A stored set has ``id``, ``target`` (unless it is the test set) and one column p
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from foldcraft.models.store import TrainedModel
 from foldcraft.operators.frames import assemble, feature_names, unstack
 from foldcraft.operators.metrics import binary_measures, summarise_folds
 from foldcraft.operators.splits import assign_folds, hold_out
-from foldcraft.runtime import run_together, small_frame
+from foldcraft.runtime import checkpointed, run_together
 from foldcraft.sources.project import Project
 
 TRAINING, TESTING = "training", "testing"
@@ -72,7 +72,9 @@ def train(learner: Learner, table: DataFrame) -> TrainedModel:
 def validate_on_hold_out(project: Project, name: str, learner: Learner, marked: DataFrame) -> DataFrame:
     """Fit on the rows that are not ``held_out``, save the model with its hold-out measures, and score all rows."""
     trained = train(learner, marked.where(~F.col(HELD_OUT)))
-    return _save_validated(project, name, trained, trained.score_table(marked))
+    predictions = _save_with_predictions(project, name, trained, trained.score_table(marked))
+    _save_hold_out_results(project, name, binary_measures(predictions.where(HELD_OUT)))
+    return predictions
 
 
 def validate_on_folds_and_hold_out(
@@ -89,8 +91,10 @@ def validate_on_folds_and_hold_out(
         for fold, model in zip(examples.folds, fold_models, strict=True):
             scored.append(model.score(examples.within(fold)).withColumn(HELD_OUT, F.lit(False)))
         predictions = reduce(DataFrame.unionByName, scored).drop(FEATURES)
-        predictions = _save_validated(project, name, TrainedModel(learner, final, names), predictions)
-    _report_folds(project, name, predictions.where(~F.col(HELD_OUT)))
+        predictions = _save_with_predictions(project, name, TrainedModel(learner, final, names), predictions)
+    measures = checkpointed(binary_measures(predictions, [FOLD]))
+    _save_hold_out_results(project, name, measures.where(F.col(FOLD).isNull()).drop(FOLD))
+    _report_folds(project, name, measures.where(F.col(FOLD).isNotNull()))
     return predictions
 
 
@@ -126,21 +130,21 @@ def retrain_and_submit(project: Project, name: str) -> DataFrame:
     return predictions
 
 
-def _save_validated(project: Project, name: str, trained: TrainedModel, predictions: DataFrame) -> DataFrame:
-    spark, folder = project.spark, project.model_path(name)
+def _save_with_predictions(project: Project, name: str, trained: TrainedModel, predictions: DataFrame) -> DataFrame:
+    """Save a model and its validation scores side by side, and return the scores as read back."""
+    writes = [
+        partial(project.store, f"{name}_validation", predictions),
+        partial(store.save_model, project.spark, project.model_path(name), trained),
+    ]
+    return run_together(project.spark, writes)[0]
 
-    def store_and_measure() -> tuple[DataFrame, dict]:
-        stored = project.store(f"{name}_validation", predictions)
-        return stored, binary_measures(stored.where(HELD_OUT)).first().asDict()
 
-    (stored, results), _ = run_together(spark, [store_and_measure, lambda: store.save_model(spark, folder, trained)])
-    store.save_results(spark, folder, results)
+def _save_hold_out_results(project: Project, name: str, measures: DataFrame) -> None:
+    results = measures.first().asDict()
+    store.save_results(project.spark, project.model_path(name), results)
     project.report(f"{name}_hold_out", results)
-    return stored
 
 
-def _report_folds(project: Project, name: str, predictions: DataFrame) -> None:
-    measures = binary_measures(predictions, [FOLD])
-    per_fold = sorted(measures.collect())
-    summary = summarise_folds(small_frame(project.spark, per_fold, measures.schema.toDDL())).first()
-    project.report(f"{name}_folds", {"folds": [row.asDict() for row in per_fold], "summary": summary.asDict()})
+def _report_folds(project: Project, name: str, per_fold: DataFrame) -> None:
+    folds = [row.asDict() for row in sorted(per_fold.collect())]
+    project.report(f"{name}_folds", {"folds": folds, "summary": summarise_folds(per_fold).first().asDict()})

@@ -35,12 +35,19 @@ def read_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six validation measures of every model in every fold."""
+    """The six validation measures of every model in every fold.
+
+    They are accuracy, log loss, ROC AUC, mean probability, and accuracy on ones and on zeros; the last two show a model
+    that only ever names the common class. Scores without a probability, a fold or a labelled claim are left out.
+    """
     return binary_measures(_labelled_scores(spark, data_dir).where(F.col("fold").isNotNull()), ["model", "fold"])
 
 
 def fold_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's accuracy, log loss and ROC AUC as a mean and a spread over its folds."""
+    """Each model's accuracy, log loss and ROC AUC as a mean and a spread over its folds.
+
+    The spread, twice the population deviation, tells whether a difference between two models is more than chance.
+    """
     return summarise_folds(binary_metrics(spark, data_dir), ["model"])
 
 
@@ -55,7 +62,10 @@ def approx_roc_auc(spark: SparkSession, data_dir: str, tolerance: float = 0.005)
 
 
 def weighted_blend(spark: SparkSession, data_dir: str, weights: Mapping[str, float] = BLEND_WEIGHTS) -> DataFrame:
-    """One probability and class per scored id: the weighted mean of the models that scored it."""
+    """One probability and class per scored id: the weighted mean of the models that scored it.
+
+    A model that is not in ``weights`` weighs 1. A mean of exactly one half gives class 0.
+    """
     return blend_scores(_usable_scores(spark, data_dir), weights)
 
 

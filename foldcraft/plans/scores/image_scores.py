@@ -26,7 +26,10 @@ def fold_mean_probabilities(
 
 
 def multiclass_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fold model's log loss and accuracy on the training images that it scored, and the means over folds."""
+    """Each fold model's log loss and accuracy on the training images that it scored, and the means over folds.
+
+    Only scores with all ten probabilities count, and only images whose class is known.
+    """
     labels = read_images(spark, data_dir).where(in_folder("train")).select("img", class_code().alias("label")).dropna()
     return multiclass_measures(_whole_scores(spark, data_dir).join(labels, "img"))
 

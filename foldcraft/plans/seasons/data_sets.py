@@ -37,7 +37,11 @@ def store_pairing_set(project: Project, data_dir: str, ratios: DataFrame) -> Dat
 
 
 def season_data_set(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
-    """The win model's training set: each game's teams in random order, who won, and six lagged ratio differences."""
+    """The win model's training set: each game's teams in random order, who won, and six lagged ratio differences.
+
+    Results name the winner first, so without the random order every label would be 1. ``wr_diff_<lag>`` is the first
+    team's ratio minus the second's, ``lag`` years before the game. Games before 2008 only supply history.
+    """
     with cached(read_games(spark, data_dir)) as games:
         return store_game_set(Project.at(spark, project_dir), data_dir, games, checked_grid(games))
 

@@ -9,7 +9,10 @@ from foldcraft.sources.tables import read_table
 
 
 def matchup_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every requested id with its row count and, if it is well formed, its season and teams."""
+    """Every requested id with its row count and, if it is well formed, its season and teams.
+
+    An id looks like ``2016_104_117``. A malformed one gets no prediction, so it is better found before submitting.
+    """
     return parse_requests(read_table(spark, data_dir, "matchups"))
 
 

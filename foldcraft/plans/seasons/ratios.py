@@ -69,5 +69,8 @@ def game_season_differences(spark: SparkSession, data_dir: str, seasons: Sequenc
 
 
 def games_half_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out a repeatable random half of the games."""
+    """Hold out a repeatable random half of the games.
+
+    The half is exact, rounded up, and a game that was reported twice is dealt once.
+    """
     return hold_out(checkpointed(read_games(spark, data_dir).select("game_id", "season")), "game_id", 0.5)

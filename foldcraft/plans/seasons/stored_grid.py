@@ -31,7 +31,7 @@ class StoredGrid:
     def merge(self, results: DataFrame) -> None:
         """Count the games among ``results`` that are new, writing only the cells that change or are added."""
         version = self._table.latest_version() + 1
-        new_games = self._enter_in_ledger(distinct_games(results, "reported_at"), version)
+        new_games = self._enter_in_ledger(results, version)
         if version > 0 and new_games.isEmpty():
             return
         records = team_records(new_games, F.max("reported_at").alias("last_reported_at"))
@@ -53,11 +53,17 @@ class StoredGrid:
     def _table(self) -> KeyedTable:
         return KeyedTable(self.project.spark, self.project.path("live", "win_ratio_grid"), _CELL)
 
-    def _enter_in_ledger(self, games: DataFrame, version: int) -> DataFrame:
-        """Store and return the games that no earlier version counts."""
+    def _enter_in_ledger(self, results: DataFrame, version: int) -> DataFrame:
+        """Store and return the games that no earlier version counts.
+
+        A copy has its original's ``reported_at``, so Parquet skips the ledger outside the delivery's span of time.
+        """
+        games = distinct_games(results, "reported_at")
         *earlier, folder = (self.project.path("live", "counted_games", str(number)) for number in range(version + 1))
         reader = self.project.spark.read.schema(games.schema)
         if earlier:
-            games = games.join(reader.parquet(*earlier), "game_id", "left_anti")
+            first, last = (results.select(end("reported_at")).scalar() for end in (F.min, F.max))
+            counted = reader.parquet(*earlier).where((F.col("reported_at") >= first) & (F.col("reported_at") <= last))
+            games = games.join(counted, "game_id", "left_anti")
         games.write.mode("overwrite").parquet(folder)
         return reader.parquet(folder)

@@ -9,12 +9,19 @@ from foldcraft.sources.tables import read_table
 
 
 def boosting_round_choice(spark: SparkSession, data_dir: str, stale_limit: int = 10) -> DataFrame:
-    """How many boosting rounds each run should train, by early stopping on the mean loss of its folds."""
+    """How many boosting rounds each run should train, by early stopping on the mean loss of its folds.
+
+    The search ends after ``stale_limit`` boosting rounds in a row without a new best, and later losses are ignored.
+    """
     return choose_round_counts(read_table(spark, data_dir, "loss_log"), stale_limit)
 
 
 def patience_stop_points(spark: SparkSession, data_dir: str, patience: int = 3) -> DataFrame:
-    """Where each fold's training stops, which epoch's weights it keeps, and a fixed epoch count for its run."""
+    """Where each fold's training stops, which epoch's weights it keeps, and a fixed epoch count for its run.
+
+    Training stops after more than ``patience`` epochs in a row without a new best. The fixed count is for retraining on
+    all rows, when no fold is left to stop by.
+    """
     return fold_stop_points(read_table(spark, data_dir, "loss_log"), patience)
 
 

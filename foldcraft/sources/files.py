@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -57,6 +58,9 @@ def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(f"There is no file {path}.")
+    # On a local disk Hadoop keeps a checksum beside each file, and would refuse a document that was edited by hand.
+    if is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        system = system.getRawFileSystem()
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

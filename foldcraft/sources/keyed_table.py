@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcraft.runtime import checkpointed
 from foldcraft.sources import files
 
 
@@ -35,9 +36,9 @@ class KeyedTable:
         latest = self.latest_version()
         if latest < 0:
             raise FileNotFoundError(f"Nothing has been stored in {self.path}.")
-        if latest % self.whole_every == 0:
-            return self.spark.read.parquet(self._folder(latest))
-        return self._latest_rows(self._changes_up_to(latest))
+        whole = latest - latest % self.whole_every
+        rows = self.spark.read.parquet(self._folder(whole))
+        return rows if whole == latest else self._overlay(rows, self._latest_changes(range(whole + 1, latest + 1)))
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Insert or replace ``rows``, one per key, as the next version.
@@ -50,8 +51,7 @@ class KeyedTable:
         if version > latest + 1:
             raise ValueError(f"{self.path} is at version {latest}; version {version} would skip changes.")
         if version > 0 and version % self.whole_every == 0:
-            numbered = rows.withColumn("version", F.lit(version))
-            rows = self._latest_rows(self._changes_up_to(latest).unionByName(numbered))
+            rows = self._overlay(self.read(), checkpointed(rows))
         rows.write.mode("overwrite").parquet(self._folder(version))
         return True
 
@@ -61,11 +61,14 @@ class KeyedTable:
     def _is_finished(self, version: int) -> bool:
         return files.is_finished(self.spark, self._folder(version))
 
-    def _changes_up_to(self, last: int) -> DataFrame:
-        folders = [self._folder(version) for version in range(last - last % self.whole_every, last + 1)]
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
-
-    def _latest_rows(self, changes: DataFrame) -> DataFrame:
-        columns = [name for name in changes.columns if name != "version"]
-        values = [F.max_by(name, "version").alias(name) for name in columns if name not in self.keys]
-        return changes.groupBy(*self.keys).agg(*values).select(*columns)
+    def _latest_changes(self, versions: range) -> DataFrame:
+        changes = self.spark.read.option("basePath", self.path).parquet(*map(self._folder, versions))
+        if len(versions) == 1:
+            return changes.drop("version")
+        values = [name for name in changes.columns if name not in (*self.keys, "version")]
+        return changes.groupBy(*self.keys).agg(*(F.max_by(name, "version").alias(name) for name in values))
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """While the changes are few, Spark broadcasts their keys, and the other rows are not shuffled."""
+        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
+        return rows.alias("old").join(changes.alias("new"), same_key, "left_anti").unionByName(changes)

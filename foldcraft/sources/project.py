@@ -35,7 +35,7 @@ class Project:
         """The project in ``root``, or a new one in the cluster's shared folder if none is given."""
         set_defaults(spark, WIDE_TABLE_SETTINGS)
         project = cls(spark, str(root) if root else new_run_folder(spark))
-        log.debug("Project folder: %s", project.root)
+        log.info("Project folder: %s", project.root)
         return project
 
     def path(self, *names: str) -> str:

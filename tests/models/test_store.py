@@ -84,3 +84,10 @@ def test_a_stack_needs_the_settings_of_every_part(spark, tmp_path):
     (tmp_path / "parts" / "two" / "settings.json").unlink()
     with pytest.raises(FileNotFoundError, match="parts/two"):
         store.load_settings(spark, str(tmp_path))
+
+
+def test_settings_can_be_edited_by_hand(spark, tmp_path):
+    store.save_settings(spark, str(tmp_path), Logistic(c=0.5))
+    document = tmp_path / "settings.json"
+    document.write_text(document.read_text().replace("0.5", "0.25"))
+    assert store.load_settings(spark, str(tmp_path)) == Logistic(c=0.25)

@@ -18,9 +18,9 @@ def walk(curve, stale_limit):
     return best_round, best_loss, None
 
 
-@pytest.mark.parametrize("stretch_bits", [0, 2, 16])
+@pytest.mark.parametrize(("stretch_bits", "short"), [(0, False), (2, False), (16, False), (16, True)])
 @pytest.mark.parametrize("stale_limit", [1, 4])
-def test_stop_points_equal_a_walk_along_each_curve(spark, monkeypatch, stretch_bits, stale_limit):
+def test_stop_points_equal_a_walk_along_each_curve(spark, monkeypatch, stretch_bits, short, stale_limit):
     monkeypatch.setattr(loss_curves, "STRETCH_BITS", stretch_bits)
     draw = random.Random(1)
     curves = [
@@ -32,5 +32,5 @@ def test_stop_points_equal_a_walk_along_each_curve(spark, monkeypatch, stretch_b
     ]
     records = [(run, *point) for run, curve in enumerate(curves) for point in curve]
     log = spark.createDataFrame(records, "run int, round_no int, loss double")
-    found = loss_curves.stop_points(log, ["run"], stale_limit)
+    found = loss_curves.stop_points(log, ["run"], stale_limit, short)
     assert rows(found) == [(run, *walk(curve, stale_limit), curve[-1][0]) for run, curve in enumerate(curves)]

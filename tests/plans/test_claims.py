@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from foldcraft.models import store
+from foldcraft.operators import lookup
 from foldcraft.plans import claims, modelling
 from foldcraft.plans.claims.raw import ACTIVE_NUMBERS, ACTIVE_TEXTS
 from foldcraft.sources.project import Project
@@ -12,6 +13,7 @@ from foldcraft.sources.tables import CLAIM_NUMBERS, CLAIM_TEXTS
 from tests.support import (
     affine_fit,
     assert_logistic_optimum,
+    assert_same_table,
     frame,
     grow_groups_one_by_one,
     logit,
@@ -69,6 +71,13 @@ def test_the_data_set_equals_a_pandas_version(spark, any_dir, tmp_path):
     assert project.read_report("sets")["testing"] == {"rows": (~source.is_train).sum(), "columns": 120}
 
 
+def test_the_data_set_is_the_same_when_the_codes_are_too_many_to_broadcast(spark, awkward_dir, monkeypatch):
+    expected = claims.claims_data_set(spark, awkward_dir).toArrow()
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 3)
+    assert_same_table(claims.claims_data_set(spark, awkward_dir).toArrow(), expected)
+
+
 def test_least_squares_equals_numpy(spark, any_dir):
     train = raw(any_dir, "claims_train")
     expected = np.linalg.lstsq(train[list(ACTIVE_NUMBERS)].fillna(-999), train.target)[0]

@@ -1,5 +1,6 @@
-"""Every job that has a SQL statement gives the same rows as DuckDB does."""
+"""Every job that has a SQL statement gives the same rows as DuckDB does, without a cross join or row-wise Python."""
 
+import re
 from importlib.resources import files
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from foldcraft import streaming
 from foldcraft.operators import lookup
 from foldcraft.plans import accounts, claims, images, scores, seasons, sql_of, tuning
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, plan_of, run_sql
 
 every_stated_job = pytest.mark.parametrize(
     ("package", "job"),
@@ -22,7 +23,9 @@ every_stated_job = pytest.mark.parametrize(
 def check(spark, package, job, folder):
     expected = run_sql(sql_of(package, job), folder)
     assert expected.num_rows > 0
-    assert_same_table(getattr(package, job)(spark, folder).toArrow(), expected)
+    result = getattr(package, job)(spark, folder)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_same_table(result.toArrow(), expected)
 
 
 @every_stated_job

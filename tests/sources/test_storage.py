@@ -55,6 +55,13 @@ def test_upserts_replace_by_key_across_whole_versions(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "version=7")).count() == 2
 
 
+def test_null_is_a_key_like_any_other(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ("key",))
+    for version in range(2):
+        table.upsert(spark.createDataFrame([(None, version)], "key string, value int"), version)
+    assert rows(table.read()) == [(None, 1)]
+
+
 def test_replayed_unfinished_and_skipped_versions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ("id",))
     table.upsert(spark.range(2).selectExpr("id", "'first' AS value"), 0)

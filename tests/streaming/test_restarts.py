@@ -1,6 +1,7 @@
 """Streams give the batch result however their rows are delivered, stopped and replayed."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ from foldcraft import streaming
 from foldcraft.plans import sql_of
 from foldcraft.sources.keyed_table import KeyedTable
 from foldcraft.sources.tables import ACCOUNT_FEATURES
+from foldcraft.streaming import runner
 from tests.support import assert_same_table, balanced_weights, fit_l2_logistic, frame, raw, run_sql, sigmoid, z_scores
 
 N_FILES = 5
@@ -68,6 +70,14 @@ def test_stops_and_crashes_lose_and_double_nothing(spark, awkward_dir, tmp_path,
         assert_same_table(run().toArrow(), run_sql(sql_of(streaming, name), awkward_dir))
 
 
+def test_a_stream_goes_on_through_rewrites_of_the_whole_table(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "KeyedTable", partial(KeyedTable, whole_every=3))
+    arrivals = Arrivals(awkward_dir, tmp_path / "data", "claim_scores", at_rest="claims_train")
+    arrivals.deliver(N_FILES)
+    blends = streaming.stream_blend_upsert(spark, arrivals.data_dir, str(tmp_path / "project"), files_per_batch=1)
+    assert_same_table(blends.toArrow(), run_sql(sql_of(streaming, "stream_blend_upsert"), awkward_dir))
+
+
 def test_the_session_is_left_as_it_was(spark, tiny_dir, tmp_path):
     before = spark.conf.getAll
     streaming.stream_win_ratios(spark, tiny_dir, str(tmp_path))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,13 @@ def rows(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as ``explain("formatted")`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def read_csv_folder(folder: str | Path) -> pd.DataFrame:
     return pd.concat([pd.read_csv(part) for part in sorted(Path(folder).glob("part-*"))], ignore_index=True)
 
