@@ -31,6 +31,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """A path from the root of its file system, without scheme and host."""
     system, location = _locate(spark, path)
