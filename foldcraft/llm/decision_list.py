@@ -145,7 +145,7 @@ def _offers(feature: str, bins: list[Row], min_cover: int) -> Iterator[tuple[tup
 
 
 def _prune(examples: DataFrame, grown: Rule, min_precision: float) -> Rule | None:
-    """The start of the rule that is most precise on the pruning examples, if it is precise enough to keep."""
+    """Of the starts of the rule that are precise enough, the shortest with the fewest errors on the pruning examples."""
     starts = [Rule(grown.conditions[:length]) for length in range(1, len(grown.conditions) + 1)]
     depth = sum(start.holds(F.col("x")).cast("int") for start in starts)
     counts = examples.groupBy(depth.alias("depth"), "growing", "positive").agg(F.count("*").alias("n")).collect()
@@ -157,8 +157,8 @@ def _prune(examples: DataFrame, grown: Rule, min_precision: float) -> Rule | Non
     def is_precise(rule: Rule) -> bool:
         return all(positives >= min_precision * rows for positives, rows in (cover(rule, True), cover(rule, False)))
 
-    def worth(rule: Rule) -> float:
+    def worth(rule: Rule) -> int:
         positives, rows = cover(rule, growing=False)
-        return (positives + 1) / (rows + 2)
+        return positives - (rows - positives)
 
     return max(filter(is_precise, starts), key=worth, default=None)
