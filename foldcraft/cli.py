@@ -16,9 +16,12 @@ from foldcraft.plans.claims.task import TASK as CLAIMS
 from foldcraft.plans.images.task import TASK as IMAGES
 from foldcraft.plans.seasons.task import TASK as SEASONS
 from foldcraft.plans.stages import STAGES, TabularTask
+from foldcraft.plans.tabular import TableSpec, run_table
 from foldcraft.runtime import start_session
+from foldcraft.sources.csv import Lines
 from foldcraft.sources.loading import load_tables
 from foldcraft.sources.project import Project
+from foldcraft.sources.tables import SCHEMAS
 
 TASKS = {"claims": CLAIMS, "accounts": ACCOUNTS, "seasons": SEASONS, "images": IMAGES}
 
@@ -47,11 +50,25 @@ def _parser() -> argparse.ArgumentParser:
     in_project = argparse.ArgumentParser(add_help=False)
     in_project.add_argument("--project-dir", required=True, help="where tables, sets, models and predictions are kept")
 
-    load = commands.add_parser("load", parents=[in_project], help="turn CSV files and pictures into raw tables")
+    of_csv = argparse.ArgumentParser(add_help=False, parents=[in_project])
+    of_csv.add_argument("--crlf", action="store_true", help="the CSV files have Windows line ends")
+    of_csv.add_argument("--quoted-breaks", action="store_true", help="text may hold line breaks; one task reads a file")
+
+    load = commands.add_parser("load", parents=[of_csv], help="turn CSV files and pictures into raw tables")
     load.add_argument("sources", nargs="+", metavar="TABLE=PATH", help="CSV, or for image_files a folder of pictures")
-    load.add_argument("--crlf", action="store_true", help="the CSV files have Windows line ends")
+    load.add_argument("--schema", help="the DDL schema of the CSV files, if they are not tables of a ready-made task")
     load.set_defaults(command=_load)
 
+    table = commands.add_parser("table", parents=[of_csv], help="take your own CSV tables to a prediction file")
+    table.add_argument("train_csv")
+    table.add_argument("test_csv")
+    table.add_argument("--schema", required=True, help="the training rows' DDL schema; test rows lack the label")
+    table.add_argument("--id", required=True, help="the column that names a row")
+    table.add_argument("--label", required=True, help="the column of zeros and ones to predict")
+    table.add_argument("--drop", nargs="+", default=(), help="columns that are no features")
+    table.add_argument("--no-indicators", nargs="+", default=(), help="text columns with too many levels")
+    table.set_defaults(command=_run_table)
+
     for name, task in TASKS.items():
         staged = commands.add_parser(name, parents=[in_project], help=f"run stages of the {name} task")
         staged.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="default: all")
@@ -88,7 +105,17 @@ def _load(options: argparse.Namespace) -> None:
     if not all("=" in source for source in options.sources):
         raise ValueError("Give each source as TABLE=PATH.")
     sources = dict(source.split("=", 1) for source in options.sources)
-    load_tables(_project(options), sources, "\r\n" if options.crlf else "\n")
+    schemas = dict.fromkeys(sources, options.schema) if options.schema else SCHEMAS
+    load_tables(_project(options), sources, _lines(options), schemas)
+
+
+def _run_table(options: argparse.Namespace) -> None:
+    spec = TableSpec(options.schema, options.id, options.label, options.drop, options.no_indicators)
+    run_table(_project(options), spec, options.train_csv, options.test_csv, _lines(options))
+
+
+def _lines(options: argparse.Namespace) -> Lines:
+    return Lines("\r\n" if options.crlf else "\n", options.quoted_breaks)
 
 
 def _run_task(options: argparse.Namespace) -> None:

@@ -5,11 +5,12 @@ A *learner* is a set of settings and a *model* is what fitting it gives. Both wo
 """
 
 from foldcraft.models.base import Learner, Model
+from foldcraft.models.boosting import BoostedTrees
 from foldcraft.models.ensembles import Average, Stack
 from foldcraft.models.extra_trees import ExtraTrees
+from foldcraft.models.forest import RandomForest
 from foldcraft.models.kernel import SupportVectors
 from foldcraft.models.logistic import ElasticNet, Logistic
-from foldcraft.models.trees import BoostedTrees, RandomForest
 
 __all__ = [
     "Average",

@@ -5,12 +5,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from functools import partial, reduce
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from foldcraft.models.examples import Examples, LeftOut
+from foldcraft.models.examples import FOLD, Examples, LeftOut
 from foldcraft.runtime import run_together
 
 
@@ -99,16 +100,20 @@ def score_all(models: Mapping[str, Model], df: DataFrame) -> DataFrame:
     return df
 
 
-def score_own_folds(examples: Examples, models: Mapping[str, Mapping[LeftOut, Model]]) -> DataFrame:
-    """The examples with one probability column per name, from that name's model for the row's fold."""
-    scored = [
-        score_all({name: by_fold[fold] for name, by_fold in models.items()}, examples.within(fold))
-        for fold in examples.folds
-    ]
-    return reduce(DataFrame.unionByName, scored)
+def score_own_folds(rows: DataFrame, models: Mapping[str, Mapping[LeftOut, Model]]) -> DataFrame:
+    """Add one probability column per name, from that name's model for the row's ``fold``, which may be null.
+
+    The rows are read once: every model scores them, and the fold picks the score.
+    """
+    for name, by_fold in models.items():
+        outputs = {fold: f"_{name}_{place}" for place, fold in enumerate(by_fold)}
+        own = F.coalesce(*(F.when(F.col(FOLD).eqNullSafe(fold), F.col(output)) for fold, output in outputs.items()))
+        scored = score_all({outputs[fold]: model for fold, model in by_fold.items()}, rows)
+        rows = scored.select(*rows.columns, own.alias(name))
+    return rows
 
 
 def score_out_of_fold(examples: Examples, learners: Mapping[str, Learner]) -> DataFrame:
     """The examples with one column per learner: the probability from a model that was fitted without their fold."""
     fitted = iter(fit_all(examples, [(learner, fold) for learner in learners.values() for fold in examples.folds]))
-    return score_own_folds(examples, {name: {fold: next(fitted) for fold in examples.folds} for name in learners})
+    return score_own_folds(examples.rows, {name: {fold: next(fitted) for fold in examples.folds} for name in learners})

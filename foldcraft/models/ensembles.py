@@ -127,8 +127,8 @@ class Stack(Learner):
         with Examples(assign_folds(df, ID, self.n_folds, stratify=TARGET, seed=self.seed)) as examples:
             cross_fits = [partial(learner.cross_fit, examples) for learner in self.members.values()]
             models = dict(zip(self.members, run_together(examples.spark, cross_fits), strict=True))
-            combiner = self._fit_combiner(score_own_folds(examples, _by_score_column(models)))
-        return StackModel({name: by_fold[None] for name, by_fold in models.items()}, combiner)
+            members = {name: by_fold.pop(None) for name, by_fold in models.items()}
+            return StackModel(members, self._fit_combiner(score_own_folds(examples.rows, _by_score_column(models))))
 
     def fit_without(self, examples: Examples, left_out: LeftOut) -> StackModel:
         return self.fit(examples.without(left_out))

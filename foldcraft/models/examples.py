@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable
 from contextlib import ExitStack
 from typing import TypeVar
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcraft.operators.blocks import NoRowsError, RowBlocks, add_each, in_stable_shards, shard_count
-from foldcraft.runtime import cached, collect_bounded, shared_folder
+from foldcraft.functions.arrays import as_matrix
+from foldcraft.operators.blocks import BLOCK, ROWS_PER_BLOCK, Blocks, NoRowsError, RowBlocks, add_each, in_stable_blocks
+from foldcraft.runtime import cached, collect_bounded
 
 S = TypeVar("S")
 
@@ -24,9 +25,6 @@ LeftOut = int | None
 
 _MAX_FOLDS_TIMES_CLASSES = 100_000
 
-# MLlib spends about as long on starting a task as on this many rows.
-_FEW_ROWS_FOR_MLLIB = 16_384
-
 
 class Folded:
     """Rows with a ``target`` and a ``fold``, and how many there are of each class in each fold."""
@@ -61,11 +59,15 @@ class Folded:
         """Rows outside a fold."""
         return self.class_sizes(left_out).total()
 
+    def require_binary(self) -> None:
+        """Fail unless every target is 0 or 1."""
+        if not set(targets := self.class_sizes()) <= {0, 1}:
+            raise ValueError(f"Targets must be 0 or 1, but there are {sorted(targets)}.")
+
     def class_weights(self, left_out: LeftOut, balanced: bool) -> tuple[float, float]:
         """The weights of a zero and of a one. Balanced ones have mean 1 and make the classes weigh the same."""
         sizes = self.class_sizes(left_out)
-        if not set(sizes) <= {0, 1}:
-            raise ValueError(f"Targets must be 0 or 1, but there are {sorted(sizes)}.")
+        self.require_binary()
         if not balanced or len(sizes) == 1:
             return 1.0, 1.0
         return sizes.total() / (2 * sizes[0]), sizes.total() / (2 * sizes[1])
@@ -86,21 +88,17 @@ class Examples(Folded):
     are cached, which halves the memory needed.
     """
 
-    def __init__(self, df: DataFrame, cache_rows: bool = True):
+    def __init__(self, df: DataFrame, cache_rows: bool = True, block_rows: int = ROWS_PER_BLOCK):
         df = df.select(ID, TARGET, FOLD if FOLD in df.columns else F.lit(0).alias(FOLD), FEATURES)
         super().__init__(df)
-        # MLlib cuts the lineage of long boosting runs with checkpoints, if the session has a folder for them.
-        shared_folder(self.spark)
         self.width: int = df.select(F.size(FEATURES)).first()[0]
+        self.block_rows = block_rows
         self._caches = ExitStack()
-        n_row_shards = shard_count(self.size(), self.width, _FEW_ROWS_FOR_MLLIB)
-        n_block_shards = shard_count(self.size(), self.width)
-        self.rows = in_stable_shards(df, ID, n_row_shards)
+        laid_out = in_stable_blocks(df, ID, self.size(), self.width, block_rows)
         if cache_rows:
-            df = self._caches.enter_context(cached(self.rows))
-        spread = self.rows if n_block_shards == n_row_shards else in_stable_shards(df, ID, n_block_shards)
+            self.rows = self._caches.enter_context(cached(laid_out)).drop(BLOCK)
         packed = F.concat(F.array(TARGET, FOLD).cast("array<double>"), FEATURES)
-        self._blocks = self._caches.enter_context(RowBlocks(spread, packed, self.width + 2))
+        self._blocks = self._caches.enter_context(RowBlocks(laid_out, packed, self.width + 2))
 
     def __enter__(self) -> Examples:
         return self
@@ -114,17 +112,19 @@ class Examples(Folded):
         """One pass that calls ``summarise(features, targets, folds)`` on each block of rows and merges the results."""
         return self._blocks.summarise(lambda block: summarise(block[:, 2:], block[:, 0], block[:, 1]), merge)
 
+    def mapped(self, convert: Callable[[np.ndarray, np.ndarray, np.ndarray], object]) -> Blocks:
+        """The blocks in the form that ``convert(features, targets, folds)`` gives them, cached for further passes."""
+        return self._blocks.mapped(lambda block: convert(block[:, 2:], block[:, 0], block[:, 1]))
+
+    def sample(self, max_rows: int, left_out: LeftOut = None, seed: int = 1) -> tuple[np.ndarray, ...]:
+        """The features, targets and folds of at most ``max_rows`` rows outside a fold, in the order of a hash of the id."""
+        draw = F.xxhash64(F.lit(f"sample {seed}"), ID)
+        # Only about the wanted rows get past the scan, so the tasks do not each send their own first ``max_rows``.
+        share = (max_rows + 10 * math.sqrt(max_rows) + 50) / self.size(left_out)
+        drawn = self.without(left_out).where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, ID).limit(max_rows).toArrow()
+        return as_matrix(drawn[FEATURES].combine_chunks()), drawn[TARGET].to_numpy(), drawn[FOLD].to_numpy()
+
 
 def outside(folds: np.ndarray, left_out: LeftOut) -> np.ndarray | slice:
     """An index for the rows of a block that are outside a fold."""
     return slice(None) if left_out is None else folds != left_out
-
-
-def for_mllib(rows: DataFrame, class_weights: tuple[float, float]) -> DataFrame:
-    """Examples as the ``label``, ``weight`` and ``features`` vector that MLlib estimators read."""
-    of_zero, of_one = class_weights
-    return rows.select(
-        F.col(TARGET).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-        F.when(F.col(TARGET) == 1, of_one).otherwise(of_zero).alias("weight"),
-        array_to_vector(FEATURES).alias("features"),
-    )

@@ -1,53 +1,75 @@
 """Extremely randomised trees (Geurts, Ernst and Wehenkel, 2006), which MLlib lacks.
 
-All trees grow together, level by level, and every tree sees every row. A level takes two passes: one for the range
-of each open node's candidate features, from which thresholds are drawn, and one for the class counts left of those
-thresholds. Rows stay where they are; only these per-node figures travel.
+Trees grow level by level, and every tree sees every row. A level takes two passes: one for the range of each open
+node's candidate features, from which thresholds are drawn, and one for the class counts left of those thresholds. Rows
+stay where they are; only these per-node figures travel.
+
+A forest is never held in one place. Trees are grown and applied in batches of bounded size and lie in Parquet between.
+Each has its own random numbers, so the batches do not change it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcraft.functions.arrays import map_vectors
+from foldcraft.models import nodes
 from foldcraft.models.base import Learner, Model
 from foldcraft.models.examples import FEATURES, Examples, LeftOut, outside
+from foldcraft.runtime import checkpointed, computed_in_tasks, new_run_folder, small_frame
 from foldcraft.sources import files
 
-# A forest is one array of nodes, roots first. A row goes to the node ``left`` if its feature is at most the
-# threshold, else to the node after that. A leaf points at itself with an infinite threshold.
-NODE = np.dtype(
-    [("tree", "i4"), ("feature", "i4"), ("threshold", "f8"), ("left", "i8"), ("rows", "i8"), ("ones", "i8")]
-)
+# A single tree has to fit into a task, and takes about 100 MB at this size.
+MAX_TREE_NODES = 1 << 22
 
-# Every task needs the whole forest, which is about 1 GB at this size.
-MAX_NODES = 30_000_000
+# The most pairs of a node and a candidate feature in the trees that grow together, and the size of those applied together.
+CANDIDATES_PER_BATCH = 1 << 23
+BYTES_PER_SCORING_BATCH = 48 << 20
 
-# The most pairs of an open node and a candidate feature that one pass gathers figures for.
-CANDIDATES_PER_PASS = 1 << 20
+_TREE_SCHEMA = "tree bigint, nodes binary"
 
 
 @dataclass(frozen=True, eq=False)
 class ExtraTreesModel(Model):
-    """Averages the share of ones in the leaves that a row reaches."""
+    """Averages the share of ones in the leaves that a row reaches. ``stored`` has one row per tree."""
+
+    stored: DataFrame
+    n_trees: int
+    largest_tree_bytes: int
 
-    nodes: np.ndarray
+    def trees(self, first: int, end: int) -> list[np.ndarray]:
+        """The nodes of the trees in this range."""
+        rows = self.stored.where((F.col("tree") >= first) & (F.col("tree") < end)).toArrow().sort_by("tree")
+        return [np.frombuffer(content, nodes.NODE) for content in rows["nodes"].to_pylist()]
 
     def score(self, df: DataFrame, output: str = "p") -> DataFrame:
-        return df.withColumn(output, map_vectors(F.col(FEATURES), partial(_mean_leaf_share, self.nodes), "double"))
+        """A forest of several batches is applied at once, with the running sums checkpointed after each."""
+        per_batch = max(BYTES_PER_SCORING_BATCH // self.largest_tree_bytes, 1)
+        for first in range(0, self.n_trees, per_batch):
+            add_up = partial(nodes.summed_values, self.trees(first, first + per_batch))
+            total = map_vectors(F.col(FEATURES), add_up, "double")
+            df = checkpointed(df).withColumn(output, F.col(output) + total) if first else df.withColumn(output, total)
+        return df.withColumn(output, F.col(output) / self.n_trees)
 
     def save_state(self, spark: SparkSession, folder: str) -> dict:
-        table = pa.table({"node": np.arange(len(self.nodes))} | {name: self.nodes[name].copy() for name in NODE.names})
-        spark.createDataFrame(table).write.mode("overwrite").parquet(files.join(folder, "nodes"))
-        return {"n_nodes": len(self.nodes)}
+        self.stored.write.mode("overwrite").parquet(files.join(folder, "trees"))
+        return {}
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, n_trees: int) -> ExtraTreesModel:
+        """The forest in a folder, which must hold all its trees."""
+        stored = spark.read.schema(_TREE_SCHEMA).parquet(path)
+        n_found, largest = stored.agg(F.count("*"), F.max(F.length("nodes"))).first()
+        if n_found != n_trees:
+            raise ValueError(f"{path}: found {n_found} trees where {n_trees} were grown.")
+        return cls(stored, n_trees, largest)
 
 
 @dataclass(frozen=True)
@@ -56,6 +78,10 @@ class ExtraTrees(Learner):
 
     Thresholds are drawn from the range of a node's values other than ``missing_marker``. A far-off fill value would
     otherwise stretch that range until nearly every cut only tells the gaps from the rest.
+
+    Deep trees with small leaves grow with the table, and settings under which one could exceed ``MAX_TREE_NODES`` are
+    refused before any work. ``max_fit_rows`` bounds them: each tree then grows within a task, on a repeatable random
+    sample of at most that many rows.
     """
 
     kind: ClassVar[str] = "extra_trees"
@@ -66,132 +92,152 @@ class ExtraTrees(Learner):
     n_candidates: int = 50
     min_leaf_rows: int = 2
     missing_marker: float | None = None
+    max_fit_rows: int | None = None
     seed: int = 2
 
+    def __post_init__(self) -> None:
+        if min(self.n_trees, self.n_candidates, self.min_leaf_rows) < 1:
+            raise ValueError("Extra trees need at least one tree, one candidate and one row per leaf.")
+
     def fit_without(self, examples: Examples, left_out: LeftOut) -> ExtraTreesModel:
-        random = np.random.default_rng(self.seed)
-        nodes = _leaves(0, np.arange(self.n_trees), examples.size(left_out), examples.class_sizes(left_out)[1])
-        nodes_per_pass = max(CANDIDATES_PER_PASS // self.n_candidates, 1)
-        level_start = 0
-        for _ in range(self.max_depth):
-            level = nodes[level_start:]
-            is_mixed = (level["ones"] > 0) & (level["ones"] < level["rows"])
-            can_split = is_mixed & (level["rows"] >= 2 * self.min_leaf_rows)
-            open_nodes, level_start = level_start + np.flatnonzero(can_split), len(nodes)
-            for start in range(0, len(open_nodes), nodes_per_pass):
-                nodes = self._split(examples, left_out, nodes, open_nodes[start : start + nodes_per_pass], random)
-                if len(nodes) > MAX_NODES:
-                    raise ValueError(f"The forest outgrew {MAX_NODES} nodes. Use fewer trees or larger leaves.")
-        return ExtraTreesModel(nodes)
+        examples.require_binary()
+        spark, path, n_rows = examples.spark, new_run_folder(examples.spark), examples.size(left_out)
+        most_nodes = min(2 << self.max_depth, 2 * min(n_rows, self.max_fit_rows or n_rows) // self.min_leaf_rows + 1)
+        if most_nodes > MAX_TREE_NODES:
+            raise ValueError(f"A tree could outgrow {MAX_TREE_NODES} nodes. Set max_fit_rows or use larger leaves.")
+        if self.max_fit_rows:
+            grow = partial(self._grow_on_sample, *examples.sample(self.max_fit_rows, left_out)[:2])
+            computed_in_tasks(spark, self.n_trees, grow).toDF("tree", "nodes").write.parquet(path)
+        else:
+            per_batch = max(CANDIDATES_PER_BATCH // (most_nodes * min(self.n_candidates, examples.width)), 1)
+            for first in range(0, self.n_trees, per_batch):
+                grown = self._grow_on_table(examples, left_out, range(self.n_trees)[first : first + per_batch])
+                small_frame(spark, grown, _TREE_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+        return ExtraTreesModel.read(spark, path, self.n_trees)
 
     def restore(self, spark: SparkSession, folder: str, state: dict, parts: Mapping[str, Model]) -> ExtraTreesModel:
-        table = spark.read.parquet(files.join(folder, "nodes")).toArrow().sort_by("node")
-        if table.num_rows != state["n_nodes"]:
-            raise ValueError(f"{folder}: found {table.num_rows} nodes where {state['n_nodes']} were saved.")
-        nodes = np.empty(table.num_rows, NODE)
-        for name in NODE.names:
-            nodes[name] = table[name].to_numpy()
-        return ExtraTreesModel(nodes)
-
-    def _split(
-        self, examples: Examples, left_out: LeftOut, nodes: np.ndarray, parents: np.ndarray, random: np.random.Generator
-    ) -> np.ndarray:
-        """Split each of the open nodes ``parents`` at its best candidate, and return the grown forest."""
-        candidates = np.argsort(random.random((len(parents), examples.width)), axis=1)[:, : self.n_candidates].copy()
-        by_node = partial(_values_by_node, nodes, parents, candidates, left_out)
-        ranges = partial(_ranges, by_node, candidates.shape, self.missing_marker)
-        lowest, highest = examples.summarise(ranges, _merge_ranges)
-        thresholds = lowest + random.random(candidates.shape) * (highest - lowest)
-        left_rows, left_ones = examples.summarise(partial(_counts_up_to, by_node, thresholds))
-        right_rows, right_ones = nodes["rows"][parents, None] - left_rows, nodes["ones"][parents, None] - left_ones
-
+        return ExtraTreesModel.read(spark, files.join(folder, "trees"), self.n_trees)
+
+    def _grow_on_table(self, examples: Examples, left_out: LeftOut, numbers: range) -> list[tuple[int, bytes]]:
+        sizes = examples.class_sizes(left_out)
+        saplings = [_Sapling(self, number, examples.width, sizes.total(), sizes[1]) for number in numbers]
+        while growing := [sapling for sapling in saplings if sapling.open_next_level()]:
+            found = examples.summarise(partial(_for_each_tree, _Visitors.ranges, growing, left_out), _merge_ranges)
+            for sapling, ranges in zip(growing, found, strict=True):
+                sapling.draw_thresholds(*ranges)
+            found = examples.summarise(partial(_for_each_tree, _Visitors.counts, growing, left_out))
+            for sapling, counts in zip(growing, found, strict=True):
+                sapling.split(*counts)
+        return [(number, sapling.tree.tobytes()) for number, sapling in zip(numbers, saplings, strict=True)]
+
+    def _grow_on_sample(self, features: np.ndarray, targets: np.ndarray, number: int) -> bytes:
+        sapling = _Sapling(self, number, features.shape[1], len(targets), int(targets.sum()))
+        visitors = _Visitors(sapling, features, targets)
+        while sapling.open_next_level():
+            visitors.move_on()
+            sapling.draw_thresholds(*visitors.ranges())
+            sapling.split(*visitors.counts())
+        return sapling.tree.tobytes()
+
+
+class _Sapling:
+    """One growing tree. ``parents`` are the nodes of its deepest level that may still split."""
+
+    def __init__(self, settings: ExtraTrees, number: int, width: int, n_rows: int, n_ones: int):
+        self.settings, self.tree = settings, nodes.leaves([n_ones / n_rows])
+        self._random, self._width, self._depth = np.random.default_rng([settings.seed, number]), width, 0
+        self._rows, self._ones = np.array([n_rows]), np.array([n_ones])
+        self.parents = self.candidates = self.thresholds = np.empty(0, int)
+
+    def open_next_level(self) -> bool:
+        """Choose the nodes to split and their candidate features. False once there are none."""
+        is_mixed = (self._ones > 0) & (self._ones < self._rows) & (self._depth < self.settings.max_depth)
+        chosen = np.flatnonzero(is_mixed & (self._rows >= 2 * self.settings.min_leaf_rows))
+        self.parents = len(self.tree) - len(self._rows) + chosen
+        self._rows, self._ones = self._rows[chosen], self._ones[chosen]
+        shuffled = np.argsort(self._random.random((len(chosen), self._width)), axis=1)
+        self.candidates = shuffled[:, : self.settings.n_candidates].copy()
+        return len(chosen) > 0
+
+    def draw_thresholds(self, lowest: np.ndarray, highest: np.ndarray) -> None:
+        self.thresholds = lowest + self._random.random(lowest.shape) * (highest - lowest)
+
+    def split(self, left_rows: np.ndarray, left_ones: np.ndarray) -> None:
+        """Split each open node at its best candidate."""
+        right_rows, right_ones = self._rows[:, None] - left_rows, self._ones[:, None] - left_ones
         disorder = _total_entropy(left_rows, left_ones) + _total_entropy(right_rows, right_ones)
-        disorder[np.minimum(left_rows, right_rows) < max(self.min_leaf_rows, 1)] = np.inf
+        disorder[np.minimum(left_rows, right_rows) < self.settings.min_leaf_rows] = np.inf
         splittable = np.flatnonzero(np.isfinite(disorder.min(axis=1)))
         best = splittable, disorder[splittable].argmin(axis=1)
+        self._rows = np.column_stack([left_rows[best], right_rows[best]]).ravel()
+        self._ones = np.column_stack([left_ones[best], right_ones[best]]).ravel()
+        splits = self.parents[splittable], self.candidates[best], self.thresholds[best]
+        self.tree, self._depth = nodes.with_splits(self.tree, *splits, self._ones / self._rows), self._depth + 1
+
+
+class _Visitors:
+    """The rows of a block that stand at a tree's open nodes, ordered by slot: twice the node's place, plus the target."""
+
+    def __init__(self, sapling: _Sapling, features: np.ndarray, targets: np.ndarray):
+        self._sapling, self._features, self._is_one = sapling, np.ascontiguousarray(features), targets == 1
+        self._rows, self._at = np.arange(len(targets)), np.zeros(len(targets), int)
+
+    def move_on(self) -> _Visitors:
+        """Follow the tree down to its open nodes, and read each row's values of its node's candidates."""
+        sapling = self._sapling
+        at = nodes.descend(sapling.tree, self._features, self._rows, self._at)
+        places = np.full(len(sapling.tree), -1)
+        places[sapling.parents] = np.arange(len(sapling.parents))
+        slots = 2 * places[at] + self._is_one[self._rows]
+        order = np.argsort(slots)[np.count_nonzero(slots < 0) :]
+        self._rows, self._at, self._slots = self._rows[order], at[order], slots[order]
+        cells = sapling.candidates.take(self._slots // 2, axis=0)
+        self._values = self._features.take(cells + self._rows[:, None] * self._features.shape[1])
+        return self
+
+    def ranges(self) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and highest known value of each open node's candidates; NaN where there is none."""
+        marker, (lowest, highest) = self._sapling.settings.missing_marker, self._figures(np.nan)
+        known = self._values if marker is None else np.where(self._values == marker, np.nan, self._values)
+        reached, starts = _runs(self._slots // 2)
+        lowest[reached], highest[reached] = np.fmin.reduceat(known, starts), np.fmax.reduceat(known, starts)
+        return lowest, highest
 
-        split = parents[splittable]
-        child_rows = np.column_stack([left_rows[best], right_rows[best]]).ravel()
-        child_ones = np.column_stack([left_ones[best], right_ones[best]]).ravel()
-        grown = np.concatenate([nodes, _leaves(len(nodes), nodes["tree"][split].repeat(2), child_rows, child_ones)])
-        grown["feature"][split], grown["threshold"][split] = candidates[best], thresholds[best]
-        grown["left"][split] = len(nodes) + 2 * np.arange(len(split))
-        return grown
-
-
-def _leaves(first: int, trees: np.ndarray, rows: np.ndarray | int, ones: np.ndarray | int) -> np.ndarray:
-    leaves = np.zeros(len(trees), NODE)
-    leaves["tree"], leaves["rows"], leaves["ones"] = trees, rows, ones
-    leaves["threshold"], leaves["left"] = np.inf, first + np.arange(len(trees))
-    return leaves
-
-
-def _total_entropy(rows: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """The entropy of a node's classes times its row count."""
-    whole, of_ones, of_zeros = (count * np.log(np.maximum(count, 1)) for count in (rows, ones, rows - ones))
-    return whole - of_ones - of_zeros
-
-
-def _descend(nodes: np.ndarray, tree: int, features: np.ndarray) -> np.ndarray:
-    """The leaf of one tree that each row reaches."""
-    at, row_starts = np.full(len(features), tree), np.arange(len(features)) * features.shape[1]
-    while True:
-        below = nodes["left"][at] + (features.take(row_starts + nodes["feature"][at]) > nodes["threshold"][at])
-        if np.array_equal(below, at):
-            return at
-        at = below
-
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rows, and the ones among them, at or below each open node's thresholds."""
+        counts, (reached, starts) = self._figures(0), _runs(self._slots)
+        is_left = self._values <= self._sapling.thresholds.take(self._slots // 2, axis=0)
+        counts[reached % 2, reached // 2] = np.add.reduceat(is_left, starts, dtype=np.int32)
+        return counts[0] + counts[1], counts[1]
 
-def _mean_leaf_share(nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
-    n_trees, shares = nodes["tree"].max() + 1, nodes["ones"] / nodes["rows"]
-    return sum(shares[_descend(nodes, tree, features)] for tree in range(n_trees)) / n_trees
+    def _figures(self, fill: float) -> np.ndarray:
+        return np.full((2, *self._sapling.candidates.shape), fill)
 
 
-def _values_by_node(
-    nodes: np.ndarray,
-    parents: np.ndarray,
-    candidates: np.ndarray,
+def _for_each_tree(
+    measure: Callable[[_Visitors], tuple],
+    saplings: Sequence[_Sapling],
     left_out: LeftOut,
     features: np.ndarray,
     targets: np.ndarray,
     folds: np.ndarray,
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per tree, a block's rows in open nodes, as their ascending slots and their values of their node's candidates.
-
-    A row's slot is twice its node's position in ``parents``, plus its target.
-    """
+) -> tuple:
     fitting = outside(folds, left_out)
-    features, is_one = np.ascontiguousarray(features[fitting]), targets[fitting] == 1
-    for tree in np.unique(nodes["tree"][parents]):
-        leaves = _descend(nodes, tree, features)
-        rows = np.argsort(2 * leaves + is_one)
-        position = np.minimum(np.searchsorted(parents, leaves[rows]), len(parents) - 1)
-        is_open = parents[position] == leaves[rows]
-        if is_open.any():
-            rows, position = rows[is_open], position[is_open]
-            cells = candidates.take(position, axis=0)
-            cells += rows[:, None] * features.shape[1]
-            yield 2 * position + is_one[rows], features.take(cells)
-
-
-def _ranges(by_node: Callable, shape: tuple[int, int], marker: float | None, *block: np.ndarray) -> tuple:
-    """The lowest and highest known value of each open node's candidates; NaN where there is none."""
-    lowest, highest = np.full(shape, np.nan), np.full(shape, np.nan)
-    for slots, values in by_node(*block):
-        known = values if marker is None else np.where(values == marker, np.nan, values)
-        reached, starts = np.unique(slots // 2, return_index=True)
-        lowest[reached], highest[reached] = np.fmin.reduceat(known, starts), np.fmax.reduceat(known, starts)
-    return lowest, highest
+    features, targets = np.ascontiguousarray(features[fitting]), targets[fitting]
+    return tuple(measure(_Visitors(sapling, features, targets).move_on()) for sapling in saplings)
 
 
 def _merge_ranges(left: tuple, right: tuple) -> tuple:
-    return np.fmin(left[0], right[0]), np.fmax(left[1], right[1])
+    return tuple((np.fmin(a[0], b[0]), np.fmax(a[1], b[1])) for a, b in zip(left, right, strict=True))
 
 
-def _counts_up_to(by_node: Callable, thresholds: np.ndarray, *block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows, and the ones among them, at or below each open node's thresholds."""
-    counts = np.zeros((2 * len(thresholds), thresholds.shape[1]), np.int64)
-    for slots, values in by_node(*block):
-        reached, starts = np.unique(slots, return_index=True)
-        counts[reached] = np.add.reduceat(values <= thresholds.take(slots // 2, axis=0), starts, dtype=np.int32)
-    return counts[0::2] + counts[1::2], counts[1::2]
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of ascending non-negative numbers, and where each begins."""
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[starts], starts
+
+
+def _total_entropy(rows: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The entropy of a node's classes times its row count."""
+    whole, of_ones, of_zeros = (count * np.log(np.maximum(count, 1)) for count in (rows, ones, rows - ones))
+    return whole - of_ones - of_zeros

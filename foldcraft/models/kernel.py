@@ -1,28 +1,34 @@
 """Support vector classifiers with calibrated probabilities.
 
 An exact kernel machine compares all pairs of rows. Here rows are compared with a fixed number of landmark rows
-(the Nystroem approximation; Williams and Seeger, 2001), and MLlib's linear classifier is fitted on the result.
+(the Nystroem approximation; Williams and Seeger, 2001), and a linear classifier is fitted on the result. Newton steps
+need a smooth loss, so the hinge's corner is rounded off, and ever less so from one fit to the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import partial
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cache, partial
 from typing import ClassVar
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcraft.functions.arrays import map_vectors
-from foldcraft.functions.measures import sigmoid
+from foldcraft.functions.measures import PROBABILITY_FLOOR, sigmoid
 from foldcraft.models.base import Learner, Model
-from foldcraft.models.examples import FEATURES, ID, Examples, LeftOut, for_mllib
-from foldcraft.models.logistic import Logistic
+from foldcraft.models.examples import FEATURES, Examples, LeftOut
+from foldcraft.models.newton import MarginLoss, NewtonSearch, minimise
 from foldcraft.operators.profile import column_moments, merge_moments, summaries_of
-from foldcraft.runtime import cached
+
+log = logging.getLogger(__name__)
+
+# How wide the hinge's corner is rounded off in turn, and the share of the loss to which each fit is exact. The last
+# loss exceeds the hinge loss by at most 0.011, and only for rows right at the margin.
+_ROUNDINGS = ((1.0, 1e-4), (1 / 4, 1e-4), (1 / 16, 1e-4), (1 / 64, 1e-10))
 
 KERNELS = ("radial", "linear", "cubic", "sigmoid")
 
@@ -37,6 +43,7 @@ class KernelMap:
     means: np.ndarray
     deviations: np.ndarray
     landmarks: np.ndarray
+    offset: float = 0.0
 
     def rescale(self, features: np.ndarray) -> np.ndarray:
         """Z-scores, with marked gaps at the mean."""
@@ -52,7 +59,7 @@ class KernelMap:
         if self.kernel == "radial":
             lengths = np.square(rows).sum(axis=1)[:, None] + np.square(landmarks).sum(axis=1)
             return np.exp(2 * products - self.gamma * lengths)
-        return (products + 1) ** 3 if self.kernel == "cubic" else np.tanh(products)
+        return (products + self.offset) ** 3 if self.kernel == "cubic" else np.tanh(products + self.offset)
 
     def whitening(self) -> np.ndarray:
         """The matrix that turns similarities into coordinates whose dot products approximate the kernel."""
@@ -62,14 +69,16 @@ class KernelMap:
         kept = strengths > 1e-9 * strengths.max()
         return axes[:, kept] / np.sqrt(strengths[kept])
 
-    def times(self, weights: np.ndarray) -> Column:
-        """The similarities of ``features`` times a vector or a matrix."""
-        returns = "double" if weights.ndim == 1 else "array<double>"
-        return map_vectors(F.col(FEATURES), partial(_project, self, weights), returns)
 
+@dataclass(frozen=True, eq=False)
+class _Coordinates:
+    """The design of the linear classifier: whitened similarities, and a column of ones."""
+
+    kernel_map: KernelMap
+    whitening: np.ndarray
 
-def _project(kernel_map: KernelMap, weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    return kernel_map.similarities(features) @ weights
+    def __call__(self, features: np.ndarray) -> np.ndarray:
+        return np.column_stack([self.kernel_map.similarities(features) @ self.whitening, np.ones(len(features))])
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,34 +88,42 @@ class SupportVectorModel(Model):
     kernel_map: KernelMap
     weights: np.ndarray
     intercept: float
+    converged: bool
+
+    def log_odds(self, features: np.ndarray) -> np.ndarray:
+        """The log odds of each row of a matrix."""
+        return self.kernel_map.similarities(features) @ self.weights + self.intercept
 
     def score(self, df: DataFrame, output: str = "p") -> DataFrame:
-        return df.withColumn(output, sigmoid(self.kernel_map.times(self.weights) + self.intercept))
+        return df.withColumn(output, sigmoid(map_vectors(F.col(FEATURES), self.log_odds, "double")))
 
     def save_state(self, spark: SparkSession, folder: str) -> dict:
         arrays = {name: getattr(self.kernel_map, name).tolist() for name in ("means", "deviations", "landmarks")}
-        return arrays | {"weights": self.weights.tolist(), "intercept": self.intercept}
+        return arrays | {"weights": self.weights.tolist(), "intercept": self.intercept, "converged": self.converged}
 
 
 @dataclass(frozen=True)
 class SupportVectors(Learner):
     """Minimises half the squared norm plus ``cost`` times the summed hinge loss, on z-scored features.
 
-    ``gamma`` is the kernel's inverse width, by default one over the number of features. Values equal to
-    ``missing_marker`` count as unknown and do not distort distances. With a small cost and unequal classes, hinge
-    loss is best served by always naming the larger class; ``balanced`` avoids that. Probabilities come from an
-    unweighted logistic fit on the margin, so they keep the true class shares either way.
+    The kernels are ``x.y``, ``(gamma x.y + offset)^3``, ``exp(-gamma |x - y|^2)`` and ``tanh(gamma x.y + offset)``.
+    ``gamma`` defaults to one over the number of features. Values equal to ``missing_marker`` count as unknown and do
+    not distort distances. Z-scores and landmarks use no labels and come from all examples, so that folds share them.
+
+    Probabilities come from an unweighted logistic fit on the margin (Platt, 1999). A fit that does not settle is logged
+    and saved as not ``converged``.
     """
 
     kind: ClassVar[str] = "kernel"
+    reads_rows: ClassVar[bool] = False
 
     kernel: str = "radial"
     cost: float = 0.0001
     gamma: float | None = None
+    offset: float = 0.0
     n_landmarks: int = 256
     missing_marker: float | None = None
     balanced: bool = False
-    max_passes: int = 100
     seed: int = 1
 
     def __post_init__(self) -> None:
@@ -114,47 +131,91 @@ class SupportVectors(Learner):
             raise ValueError(f"The kernel must be one of {', '.join(KERNELS)}, not {self.kernel}.")
 
     def fit_without(self, examples: Examples, left_out: LeftOut) -> SupportVectorModel:
-        rows = examples.without(left_out)
-        kernel_map = self._kernel_map(*self._scales(examples, left_out), self._landmarks(rows))
-        whitening = kernel_map.whitening()
-        estimator = LinearSVC(
-            regParam=1 / (self.cost * examples.size(left_out)),
-            standardization=False,
-            weightCol="weight",
-            maxIter=self.max_passes,
-        )
-        coordinates = rows.withColumn(FEATURES, kernel_map.times(whitening))
-        fitted = estimator.fit(for_mllib(coordinates, examples.class_weights(left_out, self.balanced)))
-        weights = whitening @ fitted.coefficients.toArray()
-        slope, intercept = _calibrate(rows.withColumn("margin", kernel_map.times(weights)).drop(FEATURES))
-        return SupportVectorModel(kernel_map, slope * weights, intercept)
+        return self.fit_batch(examples, [(self, left_out)])[0]
+
+    @classmethod
+    def fit_batch(cls, examples: Examples, fits: Sequence[tuple[SupportVectors, LeftOut]]) -> list[SupportVectorModel]:
+        """Fits that differ only in what their kernel ignores are made once, and equal kernels are computed once."""
+        scales, sample = cache(partial(_scales, examples)), cache(examples.sample)
+
+        @cache
+        def coordinates_of(kernel: SupportVectors) -> _Coordinates:
+            landmarks = np.empty(0) if kernel.kernel == "linear" else sample(kernel.n_landmarks, None, kernel.seed)[0]
+            kernel_map = kernel._kernel_map(*scales(kernel.missing_marker), landmarks)
+            return _Coordinates(kernel_map, kernel_map.whitening())
+
+        fits = [(replace(own, gamma=None) if own.kernel == "linear" else own, left_out) for own, left_out in fits]
+        designs = {fit: coordinates_of(replace(fit[0], cost=1.0, balanced=False)) for fit in fits}
+        in_order = list(dict.fromkeys(designs.values()))
+        designs = dict(sorted(designs.items(), key=lambda item: in_order.index(item[1])))
+        models = dict(zip(designs, _calibrated(examples, designs, _separate(examples, designs)), strict=True))
+        if unsettled := [learner for (learner, _), model in models.items() if not model.converged]:
+            log.warning("%d fits did not reach their optimum, such as %s.", len(unsettled), unsettled[0])
+        return [models[fit] for fit in fits]
 
     def restore(self, spark: SparkSession, folder: str, state: dict, parts: Mapping[str, Model]) -> SupportVectorModel:
         kernel_map = self._kernel_map(*(np.array(state[name]) for name in ("means", "deviations", "landmarks")))
-        return SupportVectorModel(kernel_map, np.array(state["weights"]), state["intercept"])
+        return SupportVectorModel(kernel_map, np.array(state["weights"]), state["intercept"], state["converged"])
 
     def _kernel_map(self, means: np.ndarray, deviations: np.ndarray, landmarks: np.ndarray) -> KernelMap:
-        return KernelMap(self.kernel, self.gamma or 1 / len(means), self.missing_marker, means, deviations, landmarks)
-
-    def _scales(self, examples: Examples, left_out: LeftOut) -> tuple[np.ndarray, np.ndarray]:
-        marker = self.missing_marker
-
-        def known_moments(features: np.ndarray, targets: np.ndarray, folds: np.ndarray) -> tuple:
-            return column_moments(np.where((features == marker) | (folds == left_out)[:, None], np.nan, features))
-
-        summaries = summaries_of(examples.summarise(known_moments, merge_moments))
-        means = [summary.mean or 0.0 for summary in summaries]
-        return np.array(means), np.array([summary.deviation if summary.varies else 1.0 for summary in summaries])
-
-    def _landmarks(self, rows: DataFrame) -> np.ndarray:
-        n_landmarks = 0 if self.kernel == "linear" else self.n_landmarks
-        drawn = rows.orderBy(F.xxhash64(F.lit(f"landmarks {self.seed}"), ID)).limit(n_landmarks)
-        return np.array([row[FEATURES] for row in drawn.collect()])
-
-
-def _calibrate(margins: DataFrame) -> tuple[float, float]:
-    """The slope and intercept of the log odds in the margin. Its scale, which shrinks with the cost, plays no part."""
-    with cached(margins):
-        spread = margins.agg(F.stddev_pop("margin")).first()[0] or 1.0
-        model = Logistic(penalty="l2", c=1.0).fit(margins.withColumn(FEATURES, F.array(F.col("margin") / spread)))
-    return float(model.coefficients[0]) / spread, model.intercept
+        gamma = self.gamma or 1 / len(means)
+        return KernelMap(self.kernel, gamma, self.missing_marker, means, deviations, landmarks, self.offset)
+
+
+def left_out_losses(examples: Examples, learners: Sequence[SupportVectors]) -> list[float]:
+    """Each learner's log loss on a left-out fold, averaged over the folds. One pass measures them all."""
+    fits = [(learner, fold) for learner in learners for fold in examples.folds]
+    judged = list(zip(SupportVectors.fit_batch(examples, fits), (fold for _, fold in fits), strict=True))
+
+    def summed_losses(features: np.ndarray, targets: np.ndarray, folds: np.ndarray) -> tuple:
+        against = (model.log_odds(features[folds == f]) * (1 - 2 * targets[folds == f]) for model, f in judged)
+        return tuple(np.minimum(np.logaddexp(0, odds), -np.log(PROBABILITY_FLOOR)).sum() for odds in against)
+
+    fold_sizes = [examples.size() - examples.size(fold) for fold in examples.folds]
+    return (np.reshape(examples.summarise(summed_losses), (len(learners), -1)) / fold_sizes).mean(axis=1).tolist()
+
+
+def _scales(examples: Examples, marker: float | None) -> tuple[np.ndarray, np.ndarray]:
+    def known_moments(features: np.ndarray, targets: np.ndarray, folds: np.ndarray) -> tuple:
+        return column_moments(np.where(features == marker, np.nan, features))
+
+    summaries = summaries_of(examples.summarise(known_moments, merge_moments))
+    means = [summary.mean or 0.0 for summary in summaries]
+    return np.array(means), np.array([summary.deviation if summary.varies else 1.0 for summary in summaries])
+
+
+def _separate(examples: Examples, designs: Mapping[tuple[SupportVectors, LeftOut], _Coordinates]) -> list[NewtonSearch]:
+    """Each fit's separating plane, in its coordinates."""
+    starts = [None] * len(designs)
+    for width, tolerance in _ROUNDINGS:
+        fits = []
+        for ((learner, left_out), design), start in zip(designs.items(), starts, strict=True):
+            loss = MarginLoss(design, left_out, examples.class_weights(left_out, learner.balanced), 1.0, width)
+            l2 = np.append(np.full(design.whitening.shape[1], 1 / learner.cost), 0.0)
+            fits.append((loss, NewtonSearch(np.zeros(len(l2)), l2, start, tolerance)))
+        minimise(examples, fits)
+        starts = [search.point for _, search in fits]
+    return [search for _, search in fits]
+
+
+def _calibrated(
+    examples: Examples, designs: Mapping[tuple[SupportVectors, LeftOut], _Coordinates], planes: list[NewtonSearch]
+) -> list[SupportVectorModel]:
+    """Fit log odds to each margin. Softened targets keep them finite, and the margin's scale plays no part."""
+    fits = []
+    for ((_, left_out), design), plane in zip(designs.items(), planes, strict=True):
+        margin_and_one = np.zeros((len(plane.point), 2))
+        margin_and_one[:-1, 0], margin_and_one[-1, 1] = plane.point[:-1], 1
+        sizes = examples.class_sizes(left_out)
+        loss = MarginLoss(design, left_out, doubts=(1 / (sizes[0] + 2), 1 / (sizes[1] + 2)), projection=margin_and_one)
+        fits.append((loss, NewtonSearch(np.zeros(2), np.zeros(2))))
+    minimise(examples, fits)
+    return [
+        SupportVectorModel(
+            design.kernel_map,
+            weights=line.point[0] * design.whitening @ plane.point[:-1],
+            intercept=float(line.point[1]),
+            converged=bool(plane.done and line.done),
+        )
+        for design, plane, (_, line) in zip(designs.values(), planes, fits, strict=True)
+    ]

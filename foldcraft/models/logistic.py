@@ -1,39 +1,29 @@
 """Penalised logistic regression, solved to its optimum in about ten passes.
 
 Columns that share a far-off fill value are nearly collinear, and MLlib's quasi-Newton solvers then need thousands of
-passes and still stop short of the optimum. Newton steps are blind to that. Each pass sums loss, gradient and Hessian
-for every model of a batch, so all folds and candidates of a search share their scans. Tables too wide for a Hessian
-go to MLlib.
+passes and still stop short of the optimum. Newton steps are blind to that, so they are used at every width.
 """
 
 from __future__ import annotations
 
-import logging
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcraft.functions import sql_text
 from foldcraft.functions.measures import sigmoid
 from foldcraft.models.base import Learner, Model
-from foldcraft.models.examples import FEATURES, Examples, LeftOut, for_mllib, outside
-from foldcraft.models.newton import NewtonSearch
-from foldcraft.runtime import run_together
+from foldcraft.models.examples import FEATURES, Examples, LeftOut
+from foldcraft.models.newton import MarginLoss, NewtonSearch, minimise
 
-log = logging.getLogger(__name__)
 
-MAX_NEWTON_FEATURES = 1000
-MAX_NEWTON_PASSES = 100
-
-# Models share a pass as long as their Hessians together have no more entries than this.
-_HESSIAN_CELLS_PER_PASS = 2 << 20
+class NotConvergedError(RuntimeError):
+    """A fit did not reach its optimum."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,11 +67,22 @@ class PenalisedLogistic(Learner):
 
     @classmethod
     def fit_batch(cls, examples: Examples, fits: Sequence[tuple[PenalisedLogistic, LeftOut]]) -> list[LogisticModel]:
-        if examples.width > MAX_NEWTON_FEATURES:
-            return run_together(examples.spark, [partial(_fit_with_mllib, examples, *fit) for fit in fits])
-        per_pass = max(_HESSIAN_CELLS_PER_PASS // (examples.width + 1) ** 2, 1)
-        batches = [fits[start : start + per_pass] for start in range(0, len(fits), per_pass)]
-        return [model for batch in batches for model in _fit_with_newton(examples, batch)]
+        """Features are centred during the search, so that a large offset cannot pass for the intercept."""
+        (totals,) = examples.summarise(lambda features, targets, folds: (features.sum(axis=0),))
+        centre, penalised = totals / examples.size(), np.append(np.ones(examples.width), 0.0)
+
+        def design(features: np.ndarray) -> np.ndarray:
+            return np.column_stack([features - centre, np.ones(len(features))])
+
+        losses, searches = [], []
+        for learner, left_out in fits:
+            l1, l2 = learner.penalties(examples.size(left_out))
+            losses.append(MarginLoss(design, left_out, examples.class_weights(left_out, learner.balanced)))
+            searches.append(NewtonSearch(l1 * penalised, l2 * penalised))
+        minimise(examples, list(zip(losses, searches, strict=True)))
+        if unsettled := [learner for (learner, _), search in zip(fits, searches, strict=True) if not search.done]:
+            raise NotConvergedError(f"{unsettled[0]} did not reach its optimum. Try a stronger penalty.")
+        return [LogisticModel(s.point[:-1], float(s.point[-1] - s.point[:-1] @ centre)) for s in searches]
 
     def restore(self, spark: SparkSession, folder: str, state: dict, parts: Mapping[str, Model]) -> LogisticModel:
         described = state["coefficients"]
@@ -135,60 +136,3 @@ class ElasticNet(PenalisedLogistic):
 
     def penalties(self, n_rows: int) -> tuple[float, float]:
         return n_rows * self.strength * self.l1_share, n_rows * self.strength * (1 - self.l1_share)
-
-
-def _fit_with_newton(examples: Examples, fits: Sequence[tuple[PenalisedLogistic, LeftOut]]) -> list[LogisticModel]:
-    """Features are centred during the search, so that a large offset cannot pass for the intercept."""
-    (totals,) = examples.summarise(lambda features, targets, folds: (features.sum(axis=0),))
-    centre = totals / examples.size()
-    penalised = np.append(np.ones(examples.width), 0.0)
-    searches, samples = [], []
-    for learner, left_out in fits:
-        l1, l2 = learner.penalties(examples.size(left_out))
-        searches.append(NewtonSearch(l1 * penalised, l2 * penalised))
-        samples.append((left_out, examples.class_weights(left_out, learner.balanced)))
-    for _ in range(MAX_NEWTON_PASSES):
-        running = [(search, sample) for search, sample in zip(searches, samples, strict=True) if not search.done]
-        if not running:
-            break
-        trials = [(search.trial, *sample) for search, sample in running]
-        sums = examples.summarise(partial(_loss_derivatives, trials, centre))
-        for (search, _), loss, gradient, hessian in zip(running, *sums, strict=True):
-            search.advance(loss, gradient, hessian)
-    else:
-        log.warning("A logistic fit had not settled after %d passes.", MAX_NEWTON_PASSES)
-    return [LogisticModel(s.point[:-1], float(s.point[-1] - s.point[:-1] @ centre)) for s in searches]
-
-
-def _loss_derivatives(
-    trials: Sequence[tuple], centre: np.ndarray, features: np.ndarray, targets: np.ndarray, folds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One block's weighted log loss, gradient and Hessian at each trial point."""
-    design = np.column_stack([features - centre, np.ones(len(features))])
-    losses, gradients, hessians = [], [], []
-    for point, left_out, (of_zero, of_one) in trials:
-        rows = outside(folds, left_out)
-        x, y = design[rows], targets[rows]
-        weight = np.where(y == 1, of_one, of_zero)
-        log_odds = x @ point
-        loss_if_one, loss_if_zero = np.logaddexp(0, -log_odds), np.logaddexp(0, log_odds)
-        scaled = x * np.sqrt(weight * np.exp(-loss_if_one - loss_if_zero))[:, None]
-        losses.append(weight @ np.where(y == 1, loss_if_one, loss_if_zero))
-        gradients.append((weight * (np.exp(-loss_if_one) - y)) @ x)
-        hessians.append(scaled.T @ scaled)
-    return np.array(losses), np.array(gradients), np.array(hessians)
-
-
-def _fit_with_mllib(examples: Examples, learner: PenalisedLogistic, left_out: LeftOut) -> LogisticModel:
-    n_rows = examples.size(left_out)
-    l1, l2 = learner.penalties(n_rows)
-    estimator = LogisticRegression(
-        regParam=(l1 + l2) / n_rows,
-        elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
-        standardization=False,
-        weightCol="weight",
-        maxIter=1000,
-        tol=1e-9,
-    )
-    fitted = estimator.fit(for_mllib(examples.without(left_out), examples.class_weights(left_out, learner.balanced)))
-    return LogisticModel(fitted.coefficients.toArray(), fitted.intercept)

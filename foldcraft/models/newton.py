@@ -1,12 +1,27 @@
-"""The step between two passes of a penalised fit: proximal Newton with a backtracking line search.
+"""Penalised linear fits by proximal Newton steps with a backtracking line search.
 
-See Lee, Sun and Saunders, "Proximal Newton-type methods for minimizing composite functions" (2014).
+Each pass sums loss, gradient and Hessian for many fits at once, so all folds and candidates of a search share their
+scans. See Lee, Sun and Saunders, "Proximal Newton-type methods for minimizing composite functions" (2014).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
 
+from foldcraft.models.examples import Examples, LeftOut, outside
+
+MAX_PASSES = 200
+
+# A Hessian takes 200 MB at this width.
+MAX_COLUMNS = 5000
+
+# Fits share a pass as long as their Hessians together have no more entries than this.
+_HESSIAN_CELLS_PER_PASS = 2 << 20
+
 # The search ends when a step promises less than this share of the starting loss.
 _TOLERANCE = 1e-13
 
@@ -14,15 +29,80 @@ _TOLERANCE = 1e-13
 _DAMPING = 1e-12
 
 
+@dataclass(frozen=True, eq=False)
+class MarginLoss:
+    """A weighted sum over rows of ``width * log(1 + exp((kink - margin) / width)) + doubt * margin``.
+
+    A row's margin is its columns times the coefficients, negated for a zero. By default this is the log loss; with the
+    kink at 1 and a small width it is the hinge loss. ``doubts`` soften the targets of zeros and of ones. The columns
+    are ``design(features)``, times ``projection`` if there is one. Neighbouring fits with one design compute it once.
+    """
+
+    design: Callable[[np.ndarray], np.ndarray]
+    left_out: LeftOut
+    class_weights: tuple[float, float] = (1.0, 1.0)
+    kink: float = 0.0
+    width: float = 1.0
+    doubts: tuple[float, float] = (0.0, 0.0)
+    projection: np.ndarray | None = None
+
+    def derivatives(self, point: np.ndarray, x: np.ndarray, targets: np.ndarray) -> tuple:
+        """The loss, gradient and Hessian over these rows of the design."""
+        x = x if self.projection is None else x @ self.projection
+        classes, signs = targets.astype(int), 2 * targets - 1
+        weights, doubts = np.take(self.class_weights, classes), np.take(self.doubts, classes)
+        margins = signs * (x @ point)
+        shortfall = (self.kink - margins) / self.width
+        above, below = np.logaddexp(0, shortfall), np.logaddexp(0, -shortfall)
+        # Curvatures too small to matter are raised a little, since arithmetic near underflow is very slow.
+        scaled = x * np.sqrt(weights * np.exp(-np.minimum(above + below, 100)) / self.width)[:, None]
+        slopes = weights * signs * (doubts - np.exp(-below))
+        return weights @ (self.width * above + doubts * margins), slopes @ x, scaled.T @ scaled
+
+
+def minimise(examples: Examples, fits: Sequence[tuple[MarginLoss, NewtonSearch]]) -> None:
+    """Advance each search on its loss until it is ``done``, or for ``MAX_PASSES``."""
+    if (widest := max(len(search.point) for _, search in fits)) > MAX_COLUMNS:
+        raise ValueError(f"A linear fit can have at most {MAX_COLUMNS} columns, not {widest}.")
+    for batch in _batches(fits):
+        for _ in range(MAX_PASSES):
+            if not (running := [(loss, search) for loss, search in batch if not search.done]):
+                break
+            sums = examples.summarise(partial(_derivatives, [(loss, search.trial) for loss, search in running]))
+            for (_, search), derivatives in zip(running, sums, strict=True):
+                search.advance(*derivatives)
+
+
+def _batches(fits: Sequence[tuple[MarginLoss, NewtonSearch]]) -> Iterator[list]:
+    batch, n_cells = [], 0
+    for loss, search in fits:
+        if batch and n_cells + len(search.point) ** 2 > _HESSIAN_CELLS_PER_PASS:
+            yield batch
+            batch, n_cells = [], 0
+        batch.append((loss, search))
+        n_cells += len(search.point) ** 2
+    yield batch
+
+
+def _derivatives(trials: Sequence[tuple], features: np.ndarray, targets: np.ndarray, folds: np.ndarray) -> tuple:
+    sums, design, x = [], None, features
+    for loss, point in trials:
+        if loss.design is not design:
+            design, x = loss.design, loss.design(features)
+        rows = outside(folds, loss.left_out)
+        sums.append(loss.derivatives(point, x[rows], targets[rows]))
+    return tuple(sums)
+
+
 class NewtonSearch:
-    """Minimises a smooth convex loss plus ``l1 @ |x| + l2 @ x^2 / 2``, starting from zero.
+    """Minimises a smooth convex loss plus ``l1 @ |x| + l2 @ x^2 / 2``, from ``start`` or from zero.
 
     Evaluate the loss at ``trial`` and call :meth:`advance` until ``done``; ``point`` is then the optimum.
     """
 
-    def __init__(self, l1: np.ndarray, l2: np.ndarray):
-        self._l1, self._l2 = l1, l2
-        self.point = self.trial = np.zeros(len(l1))
+    def __init__(self, l1: np.ndarray, l2: np.ndarray, start: np.ndarray | None = None, tolerance: float = _TOLERANCE):
+        self._l1, self._l2, self._tolerance = l1, l2, tolerance
+        self.point = self.trial = np.zeros(len(l1)) if start is None else start
         self.done = False
         self._objective = np.inf
         self._negligible = 0.0
@@ -30,7 +110,7 @@ class NewtonSearch:
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
         """Take in the loss and its derivatives at ``trial`` and choose the next trial."""
         x, l1, l2 = self.trial, self._l1, self._l2
-        self._negligible = self._negligible or _TOLERANCE * loss
+        self._negligible = self._negligible or self._tolerance * loss
         objective = loss + l1 @ np.abs(x) + l2 @ x**2 / 2
         if objective > self._objective + self._negligible:
             self.trial = (self.point + x) / 2

@@ -51,6 +51,9 @@ class Softmax:
     Training stops, and returns to its best weights, when more than ``patience`` epochs in a row fail to lower the
     loss on the left-out fold. If it reaches ``max_epochs`` first, it keeps the last weights.
 
+    In an epoch, each block of about ``block_rows`` rows takes one step per ``batch_size`` of them. The blocks are dealt
+    by the rows' ids, so the model does not depend on the cluster.
+
     With ``warm_start`` one model is trained on through the folds in turn and copied after each. Later copies have
     seen their fold in earlier turns, so their losses are no honest validation.
     """
@@ -59,6 +62,7 @@ class Softmax:
     max_epochs: int = 50
     patience: int = 3
     batch_size: int = 64
+    block_rows: int = 4096
     rate: float = 0.1
     weight_decay: float = 0.01
     warm_start: bool = False
@@ -92,6 +96,8 @@ class Softmax:
     def _untrained(self, examples: Examples) -> np.ndarray:
         if not set(examples.class_sizes()) <= set(range(self.n_classes)):
             raise ValueError(f"Targets must be whole numbers from 0 to {self.n_classes - 1}.")
+        if examples.block_rows != self.block_rows:
+            raise ValueError(f"The examples must be laid out in blocks of {self.block_rows} rows.")
         return np.zeros((examples.width + 1, self.n_classes))
 
     def _train(self, examples: Examples, folds: Sequence[int], start: np.ndarray) -> list[FoldModel]:

@@ -43,6 +43,12 @@ def save_settings(spark: SparkSession, folder: str, learner: Learner) -> None:
     files.write_json(spark, files.join(folder, _SETTINGS), _own_settings(learner))
 
 
+def save_settings_if_absent(spark: SparkSession, folder: str, learner: Learner) -> None:
+    """Save a learner, unless the folder has settings already: a search may have chosen them, and a model rest on them."""
+    if not files.exists(spark, files.join(folder, _SETTINGS)):
+        save_settings(spark, folder, learner)
+
+
 def load_settings(spark: SparkSession, folder: str) -> Learner:
     """Load a learner. It is an error if its settings or those of any part are absent."""
     settings = files.read_json(spark, files.join(folder, _SETTINGS))

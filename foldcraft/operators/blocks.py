@@ -1,8 +1,10 @@
 """Passes over a tall numeric table in which tasks use NumPy and only a fixed-size summary comes back.
 
 Least squares, Newton steps and tree statistics are all of this shape: each block of rows gives a few arrays whose
-size depends on the columns and the model, never on the rows, and these are merged in a tree. A summary is made of
-plain tuples, numbers and arrays, since executors need not have this package installed.
+size depends on the columns and the model, never on the rows, and these are merged in a tree.
+
+A fit makes up to hundreds of short passes that have nothing to optimise, so they run on the cached blocks as an RDD,
+which halves their latency by skipping the planning of a query each time.
 """
 
 from __future__ import annotations
@@ -11,11 +13,13 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
-from typing import TypeVar
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +27,9 @@ from foldcraft.functions.arrays import as_matrix
 
 S = TypeVar("S")
 
+BLOCK = "_block"
 ROWS_PER_BLOCK = 4096
-CELLS_PER_SHARD = 16 << 20
+CELLS_PER_TASK = 16 << 20
 
 # The most summaries that are ever merged in one place.
 FAN_IN = 32
@@ -34,28 +39,22 @@ class NoRowsError(ValueError):
     """There is nothing to learn from."""
 
 
-def shard_count(n_rows: int, width: int, few_rows: int = ROWS_PER_BLOCK) -> int:
-    """How many tasks should share a table that is passed over many times.
-
-    Each pass pays for every task, so ``few_rows`` get one, and it takes four times the rows to get twice as many. A
-    large table gets one for about every 128 MB.
-    """
-    for_parallelism = 2 ** math.ceil(math.log(max(n_rows / few_rows, 1), 4))
-    return max(for_parallelism, math.ceil(n_rows * width / CELLS_PER_SHARD))
-
-
-def in_stable_shards(df: DataFrame, key: str, n_shards: int) -> DataFrame:
-    """Lay rows out in a way that depends only on their keys.
+def in_stable_blocks(df: DataFrame, key: str, n_rows: int, width: int, block_rows: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Deal rows by their keys into blocks of about ``block_rows``, numbered in the column ``BLOCK``.
 
-    Seeded row sampling and the order of addition follow the layout, so this makes fits repeatable across file
-    layouts, cluster sizes and retried tasks.
+    The blocks and the order within them depend on the keys alone, which makes fits repeatable across file layouts and
+    retried tasks. They are spread over every core of the cluster, and over more tasks if one would exceed 128 MB.
     """
-    return df.repartition(n_shards, key).sortWithinPartitions(key)
+    n_blocks = max(math.ceil(n_rows / block_rows), 1)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_blocks, max(cores, math.ceil(n_rows * width / CELLS_PER_TASK)))
+    dealt = df.withColumn(BLOCK, F.pmod(F.xxhash64(key), F.lit(n_blocks)))
+    return dealt.repartitionById(n_tasks, (F.col(BLOCK) % n_tasks).cast("int")).sortWithinPartitions(BLOCK, key)
 
 
-def add_each(left: tuple, right: tuple) -> tuple:
-    """Merge two tuples of sums."""
-    return tuple(a + b for a, b in zip(left, right, strict=True))
+def add_each(left: Iterable, right: Iterable) -> tuple:
+    """Merge two tuples of sums, which may be nested."""
+    return tuple(add_each(a, b) if isinstance(a, tuple) else a + b for a, b in zip(left, right, strict=True))
 
 
 def summarise_vectors(
@@ -65,75 +64,78 @@ def summarise_vectors(
 
     A null entry arrives as NaN.
     """
-    return _summarise(df.select(vector.alias("vector")), lambda batch: [as_matrix(batch.column(0))], summarise, merge)
 
+    def summarise_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries = (summarise(as_matrix(batch.column(0))) for batch in batches)
+        for first in summaries:
+            yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, first))]})
 
-class RowBlocks:
-    """Rows of doubles packed into cached binary blocks, for algorithms that pass over them many times.
+    parts = df.select(vector.alias("vector")).mapInArrow(summarise_partition, "summary binary")
+    return _merged(parts.rdd.map(lambda row: pickle.loads(row.summary)), merge)
 
-    Packing once spares every later pass the conversion of each cell. Blocks of a lost executor are rebuilt from the
-    source. Use as a context manager to release the cache.
-    """
 
-    def __init__(self, df: DataFrame, vector: Column, width: int):
-        self._width = width
-        self._blocks = df.select(vector.alias("vector")).mapInArrow(partial(_pack, width), "block binary").persist()
+class Blocks:
+    """Cached blocks of any form. Those of a lost executor are rebuilt. Use as a context manager to release them."""
 
-    def __enter__(self) -> RowBlocks:
+    def __init__(self, blocks: RDD):
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    def summarise(self, summarise: Callable[[np.ndarray], S], merge: Callable[[S, S], S] = add_each) -> S:
-        """One pass: ``summarise`` each block as a read-only matrix, then ``merge``."""
-        width = self._width
+    def mapped(self, convert: Callable[[Any], Any]) -> Blocks:
+        """The blocks in another form, cached in their turn."""
+        return Blocks(self._blocks.map(convert))
+
+    def summarise(self, summarise: Callable[[Any], S], merge: Callable[[S, S], S] = add_each) -> S:
+        """One pass: ``summarise`` each block, then ``merge``."""
+        return _merged(self._blocks.map(summarise), merge)
 
-        def unpack(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            for block in batch.column(0):
-                yield np.frombuffer(block.as_buffer(), np.float64).reshape(-1, width)
 
-        return _summarise(self._blocks, unpack, summarise, merge)
+class RowBlocks(Blocks):
+    """Rows of doubles as matrices, for algorithms that pass over them many times.
+
+    Packing once spares every later pass the conversion of each cell. Rows from :func:`in_stable_blocks` keep its blocks.
+    """
+
+    def __init__(self, df: DataFrame, vector: Column, width: int):
+        block = F.col(BLOCK) if BLOCK in df.columns else F.floor(F.monotonically_increasing_id() / ROWS_PER_BLOCK)
+        packed = df.select(vector.alias("vector"), block.alias("block")).mapInArrow(partial(_pack, width), "b binary")
+        super().__init__(packed.rdd.map(lambda row: np.frombuffer(row.b).reshape(-1, width)))
 
 
 def _pack(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.column(0).value_lengths().unique().to_pylist() != [width]:
-            raise ValueError("Every row needs the same number of features.")
-        matrix = as_matrix(batch.column(0)).astype(np.float64, copy=False)
-        if not np.isfinite(matrix).all():
-            raise ValueError("Features and labels must be finite numbers; fill missing values first.")
-        for block in np.array_split(matrix, math.ceil(len(matrix) / ROWS_PER_BLOCK)):
-            yield pa.record_batch({"block": [block.tobytes()]})
-
-
-def _summarise(
-    df: DataFrame,
-    matrices_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
-    summarise: Callable[[np.ndarray], S],
-    merge: Callable[[S, S], S],
-) -> S:
-    """Summaries are merged in the order of their partitions, so the same layout gives the same bits."""
-    schema = "part bigint, summary binary"
+    def pieces() -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            if batch["vector"].value_lengths().unique().to_pylist() != [width]:
+                raise ValueError("Every row needs the same number of features.")
+            matrix, numbers = as_matrix(batch["vector"]).astype(np.float64, copy=False), batch["block"].to_numpy()
+            if not np.isfinite(matrix).all():
+                raise ValueError("Features and labels must be finite numbers; fill missing values first.")
+            cuts = np.flatnonzero(np.diff(numbers)) + 1
+            yield from zip(numbers[[0, *cuts]], np.split(matrix, cuts), strict=True)
 
-    def summarise_partition(batches):
-        summaries = (summarise(matrix) for batch in batches for matrix in matrices_of(batch))
-        for first in summaries:
-            merged = pickle.dumps(reduce(merge, summaries, first))
-            yield pa.record_batch({"part": [TaskContext.get().partitionId()], "summary": [merged]})
+    for _, block in groupby(pieces(), itemgetter(0)):
+        yield pa.record_batch({"b": [b"".join(piece.tobytes() for _, piece in block)]})
+
+
+def _merged(summaries: RDD, merge: Callable[[S, S], S]) -> S:
+    """Summaries are merged in the order of their partitions, so the same layout gives the same bits."""
 
-    def merge_parts(parts):
-        return reduce(merge, (pickle.loads(part["summary"]) for part in sorted(parts, key=lambda part: part["part"])))
+    def merge_partition(number: int, own: Iterator[S]) -> Iterator[tuple[int, S]]:
+        for first in own:
+            yield number, reduce(merge, own, first)
 
-    def merge_group(key, parts):
-        return pa.table({"part": [key[0].as_py()], "summary": [pickle.dumps(merge_parts(parts.to_pylist()))]})
+    def merge_parts(parts: Iterable[tuple[int, S]]) -> S:
+        return reduce(merge, (summary for _, summary in sorted(parts, key=itemgetter(0))))
 
-    parts = df.mapInArrow(summarise_partition, schema)
-    n_parts = df.rdd.getNumPartitions()
-    while n_parts > FAN_IN:
-        n_parts = math.ceil(n_parts / FAN_IN)
-        grouped = parts.withColumn("parent", F.floor(F.col("part") / FAN_IN)).repartition(n_parts, "parent")
-        parts = grouped.groupBy("parent").applyInArrow(merge_group, schema)
+    parts = summaries.mapPartitionsWithIndex(merge_partition)
+    while parts.getNumPartitions() > FAN_IN:
+        n_parents = math.ceil(parts.getNumPartitions() / FAN_IN)
+        parts = parts.groupBy(lambda part: part[0] // FAN_IN, n_parents).mapValues(merge_parts)
     last_parts = parts.collect()
     if not last_parts:
         raise NoRowsError("The table has no rows.")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foldcraft.functions import sql_text
 from foldcraft.functions.arrays import one_hot
 from foldcraft.functions.text import position_among
-from foldcraft.operators.frames import melt, name_at
+from foldcraft.operators.frames import IS_TRAIN, melt, name_at
 from foldcraft.operators.lookup import Lookup, attach
 from foldcraft.operators.ordering import with_position
 from foldcraft.runtime import checkpointed, collect_bounded
@@ -44,6 +44,11 @@ def codebook(df: DataFrame, columns: Sequence[str], order: str, source: Column |
     )
 
 
+def first_appearance_codes(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The codebook of stacked rows, read in the order of their source files: training first, then by ``id``."""
+    return codebook(stacked, columns, order="id", source=(~F.col(IS_TRAIN)).cast("int"))
+
+
 def apply_codebook(
     df: DataFrame, codes: DataFrame, columns: Sequence[str], row_key: str, missing_code: int = -1
 ) -> DataFrame:
@@ -121,11 +126,13 @@ class Indicators:
         ]
         return F.concat(F.array().cast("array<int>"), *pieces)
 
-    def columns(self, signed: bool = False) -> list[Column]:
-        """The same values as named columns. Levels that differ only in case need ``spark.sql.caseSensitive``."""
-        off = -1 if signed else 0
-        return [
-            F.when(F.col(sql_text.quoted(name)) == level, 1).otherwise(off).alias(f"{name}_{level}")
-            for name, options in self.levels.items()
-            for level in options
-        ]
+    def columns(self, signed: bool = False, taken: Collection[str] = ()) -> list[Column]:
+        """The same values as named columns. A name that is ``taken`` or already given, in any case, gets underscores."""
+        used, columns = {name.lower() for name in taken}, []
+        for name, level in ((name, level) for name, options in self.levels.items() for level in options):
+            alias = f"{name}_{level}"
+            while alias.lower() in used:
+                alias += "_"
+            used.add(alias.lower())
+            columns.append(F.when(F.col(sql_text.quoted(name)) == level, 1).otherwise(-1 if signed else 0).alias(alias))
+        return columns

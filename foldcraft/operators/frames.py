@@ -32,12 +32,12 @@ def keep_existing(df: DataFrame, wanted: Sequence[str]) -> DataFrame:
     return df.selectExpr(*(sql_text.quoted(name) for name in wanted if name in existing))
 
 
-def separate_text(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split a table into its other columns and its text columns. Both halves keep ``key``."""
-    texts = text_columns(df, ignore=[key])
+def separate_text(df: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Split a table into its other columns and its text columns. Both halves keep ``keys``."""
+    texts = text_columns(df, ignore=keys)
     if not texts:
         log.info("The table has no text columns.")
-    return df.drop(*texts), keep_existing(df, [key, *texts])
+    return df.drop(*texts), keep_existing(df, [*keys, *texts])
 
 
 def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from foldcraft.functions import sql_text
 from foldcraft.functions.measures import PROBABILITY_FLOOR, ROUNDING_NOISE
-from foldcraft.operators.blocks import RowBlocks, in_stable_shards, shard_count, summarise_vectors
+from foldcraft.operators.blocks import RowBlocks, in_stable_blocks, summarise_vectors
 
 # The score of a group that has only its first member. It is so high that such groups are served first.
 STARTING_SCORE = 1e15
@@ -72,7 +72,7 @@ def grow_linear_groups(
     """
     width = len(columns) + 1
     rows = df.select(row_key, sql_text.double_array([*columns, label]).alias("vector"))
-    rows = in_stable_shards(rows, row_key, shard_count(df.count(), width))
+    rows = in_stable_blocks(rows, row_key, df.count(), width)
     with RowBlocks(rows, rows["vector"], width) as blocks:
         factor = blocks.summarise(_triangle, _merge_triangles)
         groups = [(first,) for first in range(min(n_groups, len(columns)))]

@@ -45,6 +45,10 @@ class Lookup:
         size = table.selectExpr(f"sum({row_bytes})").first()[0]
         return cls(table, tuple(keys), (size or 0) <= BROADCAST_BYTES)
 
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it is small. For joins in which no key is busy."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
     def renamed(self, names: Mapping[str, str]) -> Lookup:
         """The same rows under other column names, for joining one table to several columns."""
         keys = tuple(names.get(key, key) for key in self.keys)

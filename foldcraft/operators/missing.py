@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from foldcraft.functions import sql_text
 from foldcraft.operators.frames import aggregate_columns, with_expressions
@@ -30,23 +31,17 @@ def columns_with_missing(df: DataFrame, ignore: Collection[str] = ()) -> list[st
     return [name for name in df.columns if counts.get(name)]
 
 
+def most_missing_in_a_row(df: DataFrame, ignore: Collection[str] = ()) -> Column:
+    """An aggregate for the most missing values in any one row. It is cheap enough to observe during a write."""
+    return F.expr(f"coalesce(max({sql_text.count_true(list(_gap_tests(df, ignore).values()))}), 0)")
+
+
 def require_complete(df: DataFrame, ignore: Collection[str] = ()) -> None:
     """Raise :class:`MissingValuesError`, naming every column with a missing value that is not ignored."""
-    gaps_in_row = sql_text.count_true(list(_gap_tests(df, ignore).values()))
-    if df.selectExpr(f"max({gaps_in_row})").first()[0]:
+    if df.select(most_missing_in_a_row(df, ignore)).first()[0]:
         raise MissingValuesError(columns_with_missing(df, ignore))
 
 
-def refusing_missing(df: DataFrame, column: str) -> DataFrame:
-    """Make whatever reads ``column`` fail at its first missing value, which thus never gets written.
-
-    Unlike :func:`require_complete` this takes no pass of its own, which suits a column that is costly to compute.
-    """
-    refusal = f"raise_error({sql_text.text(str(MissingValuesError([column])))})"
-    guarded = f"if({sql_text.is_missing(df.schema[column])}, {refusal}, {sql_text.quoted(column)})"
-    return with_expressions(df, {column: guarded})
-
-
 def fill_numbers(df: DataFrame, columns: Sequence[str], fill: float) -> DataFrame:
     """Put ``fill`` in place of null and NaN. The columns come back as doubles."""
     return with_expressions(df, {name: sql_text.filled(name, fill) for name in columns})

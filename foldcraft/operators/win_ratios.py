@@ -66,16 +66,14 @@ def with_win_ratio(records: DataFrame, undefeated_as_zero: bool = False) -> Data
     return records.withColumn("win_ratio", F.coalesce(F.try_divide(counted_wins, wins + losses), F.lit(NEUTRAL_RATIO)))
 
 
-def complete_grid(records: DataFrame, undefeated_as_zero: bool = False) -> DataFrame:
-    """The records with their ratios, plus a neutral row for each season that a team missed.
+def complete_grid(records: DataFrame, undefeated_as_zero: bool = False, seasons: Sequence[int] = ()) -> DataFrame:
+    """The records with their ratios, plus a neutral row for each of ``seasons``, by default theirs, that a team missed.
 
     The records are computed once. Reading the grid then takes neither a join nor a shuffle.
     """
     figures = [name for name in records.columns if name not in ("season", "team")]
     teams = checkpointed(_by_team(records, F.struct(*figures)))
-    seasons = seasons_of(teams.select(F.explode(F.map_keys(_BY_SEASON)).alias("season")))
-    cells = teams.withColumn("season", F.explode(F.lit(seasons).cast("array<int>")))
-    grid = cells.withColumn("record", F.col(_BY_SEASON)[F.col("season")]).select("season", "team", "record.*")
+    grid = _by_cell(teams, seasons).select("season", "team", "value.*")
     return with_win_ratio(grid.fillna(0, ["wins", "losses"]), undefeated_as_zero)
 
 
@@ -85,9 +83,18 @@ def absent_teams(records: DataFrame) -> DataFrame:
 
 
 def require_complete_grid(grid: DataFrame) -> None:
-    """Raise :class:`IncompleteGridError` unless a table keyed by season and team has a ratio for every combination."""
+    """Raise :class:`IncompleteGridError` unless a table keyed by season and team has a ratio for every combination.
+
+    In a complete grid all seasons have the same count and checksum of rated teams, which one small aggregate shows.
+    Only otherwise are the teams shuffled, to name the seasons at fault.
+    """
+    is_rated = F.col("win_ratio").between(0, 1)
+    figures = grid.groupBy("season").agg(F.count("*"), F.count_if(is_rated), F.bit_xor(F.xxhash64("team")))
+    kinds = {row[1:] for row in collect_bounded(figures, MAX_SEASONS, "seasons")}
+    if len(kinds) <= 1 and all(n_cells == n_rated for n_cells, n_rated, _ in kinds):
+        return
     n_teams = grid.select(F.count_distinct("team")).scalar()
-    rated = grid.groupBy("season").agg(F.count_if(F.col("win_ratio").between(0, 1)).alias("n_rated"))
+    rated = grid.groupBy("season").agg(F.count_if(is_rated).alias("n_rated"))
     lacking = collect_bounded(rated.where(F.col("n_rated") < n_teams), MAX_SEASONS, "seasons")
     if lacking:
         raise IncompleteGridError(sorted(row.season for row in lacking))
@@ -119,18 +126,29 @@ def difference_names(suffixes: Sequence[int]) -> list[str]:
     return [f"wr_diff_{suffix}" for suffix in suffixes]
 
 
+def ratio_histories(records: DataFrame) -> Lookup:
+    """Each team's win ratios in one row, so that a large table is joined once per team however many seasons it reads."""
+    return Lookup.measure(_by_team(with_win_ratio(records), F.col("win_ratio")), ["team"])
+
+
+def grid_of(histories: Lookup) -> DataFrame:
+    """The ``win_ratio`` that the differences use for every ``season`` and ``team``."""
+    ratio = F.coalesce("value", F.lit(NEUTRAL_RATIO))
+    return _by_cell(histories.table).select("season", "team", ratio.alias("win_ratio"))
+
+
 def with_lagged_differences(
-    pairs: DataFrame, ratios: DataFrame, teams: tuple[str, str], lags: Sequence[int], row_key: str
+    pairs: DataFrame, histories: Lookup, teams: tuple[str, str], lags: Sequence[int], row_key: str
 ) -> DataFrame:
     """Add ``wr_diff_<lag>``: the first team's ratio minus the second's, ``lag`` years before the row's season."""
-    return _with_differences(pairs, ratios, teams, {lag: F.col("season") - lag for lag in lags}, row_key)
+    return _with_differences(pairs, histories, teams, {lag: F.col("season") - lag for lag in lags}, row_key)
 
 
 def with_season_differences(
-    pairs: DataFrame, ratios: DataFrame, teams: tuple[str, str], seasons: Sequence[int], row_key: str
+    pairs: DataFrame, histories: Lookup, teams: tuple[str, str], seasons: Sequence[int], row_key: str
 ) -> DataFrame:
     """Add ``wr_diff_<season>``: the first team's ratio minus the second's in each of the given seasons."""
-    return _with_differences(pairs, ratios, teams, {season: F.lit(season) for season in seasons}, row_key)
+    return _with_differences(pairs, histories, teams, {season: F.lit(season) for season in seasons}, row_key)
 
 
 def _by_team(records: DataFrame, value: Column) -> DataFrame:
@@ -138,11 +156,16 @@ def _by_team(records: DataFrame, value: Column) -> DataFrame:
     return records.groupBy("team").agg(F.map_from_entries(F.collect_list(F.struct("season", value))).alias(_BY_SEASON))
 
 
+def _by_cell(teams: DataFrame, seasons: Sequence[int] = ()) -> DataFrame:
+    """Undo :func:`_by_team`, with a null ``value`` for each season that a team lacks."""
+    seasons = list(seasons) or seasons_of(teams.select(F.explode(F.map_keys(_BY_SEASON)).alias("season")))
+    cells = teams.withColumn("season", F.explode(F.lit(seasons).cast("array<int>")))
+    return cells.withColumn("value", F.col(_BY_SEASON)[F.col("season")])
+
+
 def _with_differences(
-    pairs: DataFrame, ratios: DataFrame, teams: tuple[str, str], seasons: Mapping[int, Column], row_key: str
+    pairs: DataFrame, histories: Lookup, teams: tuple[str, str], seasons: Mapping[int, Column], row_key: str
 ) -> DataFrame:
-    """A team's whole history is one row, so the large side is joined once per team however many seasons are read."""
-    histories = Lookup.measure(_by_team(ratios, F.col("win_ratio")), ["team"])
     found = {suffix: F.coalesce(F.col(_BY_SEASON)[season], F.lit(NEUTRAL_RATIO)) for suffix, season in seasons.items()}
     sides = [
         histories.renamed({"team": team}).giving({f"_{team}_{suffix}": ratio for suffix, ratio in found.items()})

@@ -34,9 +34,12 @@ def accounts_boosted_validation(
 def accounts_submission(
     spark: SparkSession, data_dir: str, project_dir: str | None = None, model: str = "logistic"
 ) -> DataFrame:
-    """Save the named model's settings, retrain from them on all labelled accounts and write the prediction file."""
+    """Retrain the named model from its saved settings on all labelled accounts and write the prediction file.
+
+    A project without such settings gets the model's default ones first.
+    """
     project = Project.at(spark, project_dir)
-    store.save_settings(spark, project.model_path(model), MODELS[model])
+    store.save_settings_if_absent(spark, project.model_path(model), MODELS[model])
     build_sets(project, data_dir)
     return modelling.retrain_and_submit(project, model)
 

@@ -4,11 +4,11 @@ from foldcraft.models import BoostedTrees, Logistic
 
 MODELS = {
     "logistic": Logistic(penalty="l2", c=0.1, balanced=True),
-    "boosted": BoostedTrees(max_rounds=20, rate=0.2, max_depth=3, min_leaf_weight=100.0, balanced=True),
+    "boosted": BoostedTrees(max_rounds=200, rate=0.4, max_depth=3, min_leaf_weight=25.0, balanced=True),
     "full_boosted": BoostedTrees(max_rounds=1500, rate=0.01, max_depth=11, min_leaf_weight=100.0, balanced=True),
 }
 
 # Splits are counted on a fixed number of trees: stopping early would leave few to count.
 IMPORTANCE_TREES = BoostedTrees(
-    max_rounds=20, rate=0.1, max_depth=4, min_leaf_weight=50.0, balanced=True, patience=None
+    max_rounds=20, rate=0.1, max_depth=4, min_leaf_weight=12.5, balanced=True, patience=None
 )

@@ -31,7 +31,10 @@ from foldcraft.plans.claims.models import (
     claims_logistic_stack,
     claims_stack_submission,
     claims_submission,
+    claims_tree_stack_submissions,
+    claims_wide_code_model,
     elastic_net_grid_search,
+    kernel_grid_search,
     out_of_fold_predictions,
 )
 from foldcraft.plans.claims.raw import load_claims_csv
@@ -58,6 +61,8 @@ __all__ = [
     "claims_one_hot_features",
     "claims_stack_submission",
     "claims_submission",
+    "claims_tree_stack_submissions",
+    "claims_wide_code_model",
     "claims_zscore_fit_apply",
     "column_profile",
     "constant_columns",
@@ -65,6 +70,7 @@ __all__ = [
     "elastic_net_grid_search",
     "feature_interactions",
     "feature_matrix",
+    "kernel_grid_search",
     "least_squares_fit",
     "leave_one_out_target_means",
     "load_claims_csv",

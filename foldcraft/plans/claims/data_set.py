@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcraft.functions.sql_text import column_array
-from foldcraft.operators.categories import apply_codebook
 from foldcraft.operators.frames import IS_TRAIN, keep_existing, stack, with_expressions
 from foldcraft.operators.least_squares import grow_linear_groups, shuffled
-from foldcraft.operators.scaling import Scaler
 from foldcraft.plans import modelling
-from foldcraft.plans.claims.features import (
-    CHARACTER_COLUMNS,
-    MAX_GROUP_SIZE,
-    N_GROUPS,
-    first_appearance_codes,
-    with_character_codes,
-)
-from foldcraft.plans.claims.raw import ACTIVE_NUMBERS, ACTIVE_TEXTS, NUMBER_FILL, RETIRED, all_claims
-from foldcraft.runtime import run_together
+from foldcraft.plans.claims.features import CHARACTER_COLUMNS, MAX_GROUP_SIZE, N_GROUPS, with_character_codes
+from foldcraft.plans.claims.raw import ACTIVE_NUMBERS, ACTIVE_TEXTS, RETIRED, all_claims
+from foldcraft.plans.tabular import encode_by_type
 from foldcraft.sources.project import Project
 from foldcraft.sources.tables import read_table
 
@@ -29,29 +22,21 @@ HOLD_OUT_SHARE = 0.33
 # The seed of the order in which columns are offered to the linear groups.
 GROUP_SEED = 12
 
-_BASE_FEATURES = (*ACTIVE_TEXTS, *ACTIVE_NUMBERS, *CHARACTER_COLUMNS)
 _FIT_PREFIX = "fit_"
 
 
-def build_sets(project: Project, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def build_sets(project: Project, data_dir: str, indicators_of: Collection[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Store and return the training and the test set, with one column per feature.
 
     Codes and z-scores are learned from both tables, since they use no labels. The linear groups are learned from
-    the training claims.
+    the training claims. The text features in ``indicators_of`` also get indicator columns.
     """
     claims = with_character_codes(all_claims(project.spark, data_dir).drop(*RETIRED))
-    scaler, coded = run_together(
-        project.spark,
-        [
-            lambda: Scaler.fit(claims, ACTIVE_NUMBERS),
-            lambda: apply_codebook(claims, first_appearance_codes(claims, ACTIVE_TEXTS), ACTIVE_TEXTS, "id"),
-        ],
-    )
-    lowest, highest = scaler.scaled_range()
-    project.report("range_before_filling", {"lowest": lowest, "highest": highest, "fill": NUMBER_FILL})
-    encoded = keep_existing(scaler.transform(coded, fill=NUMBER_FILL), [IS_TRAIN, "id", "target", *_BASE_FEATURES])
-
-    order = shuffled(_BASE_FEATURES, GROUP_SEED)
+    found = encode_by_type(project, claims, as_they_are=CHARACTER_COLUMNS, indicators_of=indicators_of)
+    features = [*found.codes, *found.numbers, *CHARACTER_COLUMNS]
+    encoded = keep_existing(found.rows, [IS_TRAIN, "id", "target", *features, *found.indicators])
+
+    order = shuffled(features, GROUP_SEED)
     groups = grow_linear_groups(encoded.where(IS_TRAIN), order, "target", "id", N_GROUPS, MAX_GROUP_SIZE)
     project.report("linear_groups", [asdict(group) for group in groups])
     fits = {_FIT_PREFIX + group.name: group.fitted_value() for group in groups}

@@ -10,22 +10,15 @@ from pyspark.sql import functions as F
 
 from foldcraft.functions.sql_text import column_array
 from foldcraft.functions.text import character_codes
-from foldcraft.operators.categories import Indicators, codebook, indicator_levels
+from foldcraft.operators.categories import Indicators, first_appearance_codes, indicator_levels
 from foldcraft.operators.frames import IS_TRAIN, assemble, feature_names, with_expressions
 from foldcraft.operators.least_squares import fit_least_squares, grow_linear_groups
 from foldcraft.operators.missing import fill_numbers, fill_texts
 from foldcraft.operators.row_features import with_interactions, with_zero_and_missing_counts
 from foldcraft.operators.scaling import Scaler
 from foldcraft.operators.target_coding import with_leave_one_out_mean, with_smoothed_means
-from foldcraft.plans.claims.raw import (
-    ACTIVE_NUMBERS,
-    ACTIVE_TEXTS,
-    MANY_LEVELS,
-    NUMBER_FILL,
-    TEXT_FILL,
-    all_claims,
-    raw_arrays,
-)
+from foldcraft.plans.claims.raw import ACTIVE_NUMBERS, ACTIVE_TEXTS, MANY_LEVELS, TEXT_FILL, all_claims, raw_arrays
+from foldcraft.plans.tabular import NUMBER_FILL
 from foldcraft.runtime import small_frame
 from foldcraft.sources.project import Project
 from foldcraft.sources.tables import CLAIM_FEATURES, CLAIM_NUMBERS, CLAIM_TEXTS, read_table
@@ -57,11 +50,6 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.select("id", F.col("target").cast("double").alias("label"), "features")
 
 
-def first_appearance_codes(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The codebook of stacked claims, read in the order of their source files: training first, then by id."""
-    return codebook(claims, columns, order="id", source=(~F.col(IS_TRAIN)).cast("int"))
-
-
 def category_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text feature's levels, numbered by first appearance, with their row counts.
 

@@ -6,7 +6,8 @@ model with its measures on the held-out third, and returns the probability ``p``
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,21 @@ from foldcraft.functions.measures import predicted_class
 from foldcraft.models import Learner, store
 from foldcraft.models.base import score_out_of_fold
 from foldcraft.models.examples import Examples
-from foldcraft.models.search import Candidate, all_combinations, one_change_at_a_time
+from foldcraft.models.level_logistic import LevelModel, fit_level_model
+from foldcraft.models.search import Grid, all_combinations
+from foldcraft.operators.categories import indicator_levels
 from foldcraft.operators.splits import assign_folds
 from foldcraft.plans import modelling
 from foldcraft.plans.claims.data_set import HOLD_OUT_SHARE, build_sets
-from foldcraft.plans.claims.settings import QUICK, QUICK_BOOSTED_GRID
+from foldcraft.plans.claims.raw import MANY_LEVELS, all_claims
+from foldcraft.plans.claims.settings import QUICK, QUICK_BOOSTED_GRID, SEARCHED_BOOSTED, SEARCHED_KERNEL
 from foldcraft.plans.grids import GRIDS
+from foldcraft.runtime import run_together
 from foldcraft.sources.project import Project
+from foldcraft.sources.tables import read_table
+
+# The short names under which kernels are commonly reported.
+_KERNEL_LABELS = {"cubic": "poly", "radial": "rbf"}
 
 
 def claims_logistic_model(
@@ -101,9 +110,12 @@ def claims_submission(
     model: str = "elastic_net",
     catalogue: Mapping[str, Learner] = QUICK,
 ) -> DataFrame:
-    """Save the named model's settings, retrain from them on all labelled claims and write the prediction file."""
+    """Retrain the named model from its saved settings on all labelled claims and write the prediction file.
+
+    A project without such settings gets those of ``catalogue`` first.
+    """
     project = Project.at(spark, project_dir)
-    store.save_settings(spark, project.model_path(model), catalogue[model])
+    store.save_settings_if_absent(spark, project.model_path(model), catalogue[model])
     build_sets(project, data_dir)
     return modelling.retrain_and_submit(project, model)
 
@@ -119,6 +131,34 @@ def claims_stack_submission(
     return claims_submission(spark, data_dir, project_dir, f"{combiner}_stack", catalogue)
 
 
+def claims_tree_stack_submissions(
+    spark: SparkSession, data_dir: str, project_dir: str | None = None, catalogue: Mapping[str, Learner] = QUICK
+) -> DataFrame:
+    """Retrain the extra-trees stack and the boosted stack from their saved settings, and write a file for each."""
+    project, stacks = Project.at(spark, project_dir), {"extra": "extra_trees_stack", "boosted": "boosted_stack"}
+    for name in stacks.values():
+        store.save_settings_if_absent(spark, project.model_path(name), catalogue[name])
+    build_sets(project, data_dir)
+    submitted = run_together(spark, [partial(modelling.retrain_and_submit, project, name) for name in stacks.values()])
+    extra, boosted = (rows.select(F.lit(label).alias("combiner"), "*") for label, rows in zip(stacks, submitted))
+    return extra.unionByName(boosted)
+
+
+def claims_wide_code_model(
+    spark: SparkSession, data_dir: str, project_dir: str | None = None, c: float = 0.1
+) -> DataFrame:
+    """Predict the test claims from the many-level code alone, with one L2-penalised coefficient for every level."""
+    project = Project.at(spark, project_dir)
+    folder = project.model_path("wide_code")
+    levels = indicator_levels(all_claims(spark, data_dir), [MANY_LEVELS]).select("category")
+    fit_level_model(read_table(spark, data_dir, "claims_train"), MANY_LEVELS, levels, c).save(folder)
+    codes = read_table(spark, data_dir, "claims_test").select("id", MANY_LEVELS)
+    scored = LevelModel.load(spark, folder).score(codes, "predicted_prob").drop(MANY_LEVELS)
+    predictions = project.store("wide_code_test_predictions", scored)
+    project.write_submission("wide_code", predictions.toDF(*modelling.SUBMISSION_HEADER))
+    return predictions
+
+
 def out_of_fold_predictions(
     spark: SparkSession,
     data_dir: str,
@@ -139,16 +179,29 @@ def boosted_grid_search(
     spark: SparkSession,
     data_dir: str,
     project_dir: str | None = None,
-    learner: Learner = QUICK["boosted"],
-    candidates: Sequence[Candidate] | None = None,
+    learner: Learner = SEARCHED_BOOSTED,
+    grid: Grid = QUICK_BOOSTED_GRID,
 ) -> DataFrame:
-    """Compare settings of the boosted trees by their early-stopped validation loss, and save the best model.
+    """Compare every combination of ``grid`` for the boosted trees by its early-stopped loss, and save the best model.
 
-    By default rate, depth, leaf weight, split penalty and both sampling shares are each varied alone.
+    By default rate, depth, leaf weight, split penalty and both sampling shares are varied.
     """
     project = Project.at(spark, project_dir)
-    candidates = candidates or one_change_at_a_time(learner, QUICK_BOOSTED_GRID)
-    return modelling.tune(project, "boosted", learner, candidates, build_sets(project, data_dir)[0])
+    return modelling.tune(project, "boosted", learner, all_combinations(grid), build_sets(project, data_dir)[0])
+
+
+def kernel_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    project_dir: str | None = None,
+    learner: Learner = SEARCHED_KERNEL,
+    grid: Grid = GRIDS["kernel"],
+) -> DataFrame:
+    """Compare kernels, costs and kernel widths of the support vector classifier by three-fold log loss; save the best."""
+    project = Project.at(spark, project_dir)
+    trials = modelling.tune(project, "kernel", learner, all_combinations(grid), build_sets(project, data_dir)[0])
+    settings = [name for name in learner.parameters() if name in grid]
+    return trials.select(*settings, "mean_log_loss", "chosen").replace(_KERNEL_LABELS)
 
 
 def elastic_net_grid_search(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:

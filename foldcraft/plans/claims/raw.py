@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from foldcraft.functions.sql_text import column_array
 from foldcraft.operators.frames import IS_TRAIN, stack
 from foldcraft.sources import files
+from foldcraft.sources.csv import Lines
 from foldcraft.sources.loading import load_tables
 from foldcraft.sources.project import Project
 from foldcraft.sources.tables import CLAIM_NUMBERS, CLAIM_TEXTS, read_table
@@ -22,8 +23,7 @@ ACTIVE_TEXTS = tuple(name for name in CLAIM_TEXTS if name not in RETIRED)
 # The one text column whose levels keep growing with the table.
 MANY_LEVELS = "v22"
 
-# What stands in for a missing number and for missing text.
-NUMBER_FILL = -999.0
+# What stands in for missing text.
 TEXT_FILL = "-"
 
 
@@ -37,12 +37,14 @@ def raw_arrays() -> list[Column]:
     return [column_array(CLAIM_NUMBERS).alias("numbers"), column_array(CLAIM_TEXTS).alias("texts")]
 
 
-def load_claims_csv(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
+def load_claims_csv(
+    spark: SparkSession, data_dir: str, project_dir: str | None = None, lines: Lines = Lines()
+) -> DataFrame:
     """Load the CSV folders ``claims_train`` and ``claims_test`` with their declared schemas and store them.
 
     Lines that do not fit are quarantined with their file's name; a file with another header fails the job. The
     project's ``tables`` folder can then serve as the data folder of the other claims jobs.
     """
     project = Project.at(spark, project_dir)
-    load_tables(project, {name: files.join(data_dir, name) for name in ("claims_train", "claims_test")})
+    load_tables(project, {name: files.join(data_dir, name) for name in ("claims_train", "claims_test")}, lines)
     return all_claims(spark, project.tables_dir).select(IS_TRAIN, "id", "target", *raw_arrays())

@@ -1,11 +1,13 @@
 """The claims models by name, in two sizes.
 
-``FULL`` is for a final run. ``QUICK`` has fewer and shallower trees with a higher learning rate, and is what the jobs
-use unless told otherwise.
+``FULL`` is for a final run. ``QUICK`` has fewer and shallower trees in its base models, with a higher learning rate, and
+is what the jobs use unless told otherwise. The combiners are the same in both.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from foldcraft.models import (
     Average,
     BoostedTrees,
@@ -17,22 +19,21 @@ from foldcraft.models import (
     Stack,
     SupportVectors,
 )
-from foldcraft.plans.claims.raw import NUMBER_FILL
+from foldcraft.plans.tabular import NUMBER_FILL
+
+# The tree combiners see only four probabilities, so more rows than this would make them larger but hardly better.
+COMBINER_ROWS = 20_000
 
 
-def _catalogue(
-    boosted: BoostedTrees,
-    extra_trees: ExtraTrees,
-    forest: RandomForest,
-    boosted_combiner: BoostedTrees,
-    extra_trees_combiner: ExtraTrees,
-) -> dict[str, Learner]:
+def _catalogue(boosted: BoostedTrees, extra_trees: ExtraTrees, forest: RandomForest) -> dict[str, Learner]:
+    boosted_combiner = BoostedTrees(max_rounds=1500, rate=0.01, max_depth=9, max_fit_rows=COMBINER_ROWS)
+    extra_trees_combiner = ExtraTrees(n_trees=1000, max_depth=35, n_candidates=4, max_fit_rows=COMBINER_ROWS, seed=1)
     logistic = Logistic(penalty="l1", c=0.1)
     members = {"linear": logistic, "boosted": boosted, "extra": extra_trees, "forest": forest}
     return {
         "logistic": logistic,
         "elastic_net": ElasticNet(strength=0.001, l1_share=0.1),
-        "kernel": SupportVectors(kernel="radial", cost=0.0001, missing_marker=NUMBER_FILL, balanced=True),
+        "kernel": SupportVectors(kernel="radial", cost=0.0001, missing_marker=NUMBER_FILL),
         "boosted": boosted,
         "extra_trees": extra_trees,
         "forest": forest,
@@ -45,26 +46,26 @@ def _catalogue(
 
 FULL = _catalogue(
     boosted=BoostedTrees(max_rounds=2000, rate=0.01, max_depth=9),
-    extra_trees=ExtraTrees(n_trees=1000, max_depth=35, n_candidates=50),
-    forest=RandomForest(n_trees=3000, max_depth=80, n_candidates=50),
-    boosted_combiner=BoostedTrees(max_rounds=1500, rate=0.01, max_depth=9),
-    extra_trees_combiner=ExtraTrees(n_trees=1000, max_depth=35, n_candidates=4, seed=1),
+    extra_trees=ExtraTrees(n_trees=1000, max_depth=35, n_candidates=50, missing_marker=NUMBER_FILL),
+    forest=RandomForest(n_trees=3000, max_depth=30, n_candidates=50),
 )
 
 QUICK = _catalogue(
-    boosted=BoostedTrees(max_rounds=20, rate=0.2, max_depth=3),
+    boosted=BoostedTrees(max_rounds=200, rate=0.4, max_depth=3),
     extra_trees=ExtraTrees(n_trees=24, max_depth=8, n_candidates=50, missing_marker=NUMBER_FILL),
     forest=RandomForest(n_trees=24, max_depth=6, n_candidates=50),
-    boosted_combiner=BoostedTrees(max_rounds=20, rate=0.1, max_depth=3),
-    extra_trees_combiner=ExtraTrees(n_trees=48, max_depth=6, n_candidates=4, seed=1),
 )
 
+# What the searches start from. Each of their many candidates is fitted on fewer rows, or with fewer landmarks.
+SEARCHED_BOOSTED = replace(QUICK["boosted"], max_fit_rows=20_000)
+SEARCHED_KERNEL = replace(QUICK["kernel"], n_landmarks=64)
+
 # The values that are tried around the quick boosted trees.
 QUICK_BOOSTED_GRID = {
-    "rate": [0.1, 0.2],
+    "rate": [0.3, 0.5],
     "max_depth": [2, 3],
-    "min_leaf_weight": [10.0, 100.0],
-    "split_penalty": [0.0, 0.01],
+    "min_leaf_weight": [5.0, 20.0],
+    "split_penalty": [0.0, 2.0],
     "row_share": [0.7, 0.96],
     "column_share": [0.3, 0.45],
 }

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from foldcraft.functions.text import join_path
 from foldcraft.operators import pictures
-from foldcraft.operators.missing import refusing_missing
+from foldcraft.operators.lookup import Lookup
 from foldcraft.operators.ordering import with_position
 from foldcraft.plans.images.lists import in_folder, read_images
-from foldcraft.runtime import checkpointed, run_together, shuffle_partitions
+from foldcraft.runtime import checkpointed, run_together
 from foldcraft.sources.project import Project
 from foldcraft.sources.tables import read_table, read_table_for_heavy_work
 
@@ -32,10 +32,10 @@ def image_array_store(spark: SparkSession, data_dir: str, project_dir: str | Non
     """Store every readable file's pixels scaled to [0, 1] with its shape, and quarantine the other files."""
     project = Project.at(spark, project_dir)
     files = read_table_for_heavy_work(spark, data_dir, "image_files")
-    scaled = refusing_missing(pictures.with_unit_pixels(pictures.readable(files), "scaled"), "scaled")
+    scaled = {"scaled_pictures": pictures.with_unit_pixels(pictures.readable(files), "scaled")}
     unreadable = files.withColumn("status", pictures.file_status()).where(F.col("status") != "ok")
-    writes = [partial(project.store, "scaled_pictures", scaled), partial(project.quarantine, "files", unreadable)]
-    return run_together(spark, writes)[0]
+    writes = [partial(project.store_complete, scaled), partial(project.quarantine, "files", unreadable)]
+    return run_together(spark, writes)[0][0]
 
 
 def image_centring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,26 +47,22 @@ def image_centring(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_sets(project: Project, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store and return the arrays of the training and the test images, next to their subjects and classes.
 
-    Images without a readable file are quarantined, and an array that holds NaN fails the write. Positions are worked
-    out on the paths alone, so pixels are never sorted, and the resized arrays go straight to their files.
+    Images without a readable file are quarantined, and if an array holds NaN neither set is replaced. Positions are
+    worked out on the paths alone. That index is weighed, and while it can be broadcast the pixels stay where they are.
     """
     spark = project.spark
     audited = checkpointed(_audit(spark, data_dir))
-    index = checkpointed(with_position(audited.where(F.col("status") == "ok").drop("status"), ["path"], by=["folder"]))
-
-    def store_arrays(name: str, folder: str) -> DataFrame:
-        files = read_table(spark, data_dir, "image_files").where(F.col("path").startswith(f"{folder}/"))
-        listed = index.where(in_folder(folder)).withColumn("angle", pictures.random_angle(F.col("path"), MAX_TURN))
-        matched = files.repartition(shuffle_partitions(spark), "path").join(listed.hint("shuffle_hash"), "path")
-        return project.store(name, refusing_missing(pictures.turn_and_resize(matched, SIZE), "pixels"))
+    readable = audited.where(F.col("status") == "ok").drop("status")
+    index = Lookup.measure(with_position(readable, ["path"], by=["folder"]), ["path"])
+    files = read_table_for_heavy_work(spark, data_dir, "image_files")
+    sets = {TRAINING_IMAGES: indexed_arrays(files, index, "train"), TESTING_IMAGES: indexed_arrays(files, index, "test")}
 
-    ordered = index.orderBy("i")
+    ordered = index.table.orderBy("i")
     lists = {f"{folder}_index": ordered.where(in_folder(folder)).select("i", "path") for folder in ("train", "test")}
-    training, testing, *_ = run_together(
+    (training, testing), *_ = run_together(
         spark,
         [
-            partial(store_arrays, TRAINING_IMAGES, "train"),
-            partial(store_arrays, TESTING_IMAGES, "test"),
+            partial(project.store_complete, sets, ignore=index.table.columns),
             partial(project.write_lists, lists),
             partial(project.quarantine, "images", audited.where(F.col("status") != "ok")),
         ],
@@ -74,6 +70,12 @@ def build_sets(project: Project, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return training, testing
 
 
+def indexed_arrays(files: DataFrame, index: Lookup, folder: str) -> DataFrame:
+    """The files of one folder that are in the index, turned and resized."""
+    listed = index.hinted().where(in_folder(folder)).withColumn("angle", pictures.random_angle(F.col("path"), MAX_TURN))
+    return pictures.turn_and_resize(files.where(F.col("path").startswith(f"{folder}/")).join(listed, "path"), SIZE)
+
+
 def image_data_set(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """Every listed, readable picture turned by a small random angle, resized to 64 by 64 and scaled to [0, 1]."""
     training, testing = build_sets(Project.at(spark, project_dir), data_dir)

@@ -63,7 +63,8 @@ def cross_validate(project: Project, name: str, recipe: Recipe) -> DataFrame:
     known = project.load(TRAINING_IMAGES).withColumn("label", class_code()).dropna(subset=["subject", "label"])
     dealt = assign_group_folds(known, "subject", recipe.n_folds)
     with cached(_with_features(dealt).select("img", "subject", "label", "fold", "features")) as rows:
-        with Examples(rows.withColumnsRenamed({"img": "id", "label": "target"}), cache_rows=False) as examples:
+        labelled = rows.withColumnsRenamed({"img": "id", "label": "target"})
+        with Examples(labelled, cache_rows=False, block_rows=recipe.learner.block_rows) as examples:
             models = recipe.learner.fit_folds(examples)
             refitted = [recipe.learner.refit(examples, models)] if recipe.refit else []
         scored = rows.withColumn("probs", own_fold_probabilities(models)).drop("features")

@@ -6,14 +6,14 @@ A stored set has ``id``, ``target`` (unless it is the test set) and one column p
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcraft.models import Learner, store
-from foldcraft.models.base import fit_all
+from foldcraft.models.base import fit_all, score_own_folds
 from foldcraft.models.examples import FEATURES, FOLD, ID, TARGET, Examples
 from foldcraft.models.search import Candidate, search
 from foldcraft.models.store import TrainedModel
@@ -85,13 +85,13 @@ def validate_on_folds_and_hold_out(
     No row is scored by a model that saw it. ``fold`` is null for the held-out rows.
     """
     rows, names = as_examples(marked)
-    with Examples(assign_folds(rows.where(~F.col(HELD_OUT)), ID, n_folds, stratify=TARGET)) as examples:
-        final, *fold_models = fit_all(examples, [(learner, fold) for fold in [None, *examples.folds]])
-        scored = [final.score(rows.where(HELD_OUT)).withColumn(FOLD, F.lit(None).cast("int"))]
-        for fold, model in zip(examples.folds, fold_models, strict=True):
-            scored.append(model.score(examples.within(fold)).withColumn(HELD_OUT, F.lit(False)))
-        predictions = reduce(DataFrame.unionByName, scored).drop(FEATURES)
-        predictions = _save_with_predictions(project, name, TrainedModel(learner, final, names), predictions)
+    dealt = assign_folds(rows.where(~F.col(HELD_OUT)), ID, n_folds, stratify=TARGET)
+    with Examples(dealt, learner.reads_rows) as examples:
+        left_outs = [None, *examples.folds]
+        models = dict(zip(left_outs, fit_all(examples, [(learner, fold) for fold in left_outs]), strict=True))
+    every_row = dealt.unionByName(rows.where(HELD_OUT), allowMissingColumns=True)
+    predictions = score_own_folds(every_row, {"p": models}).drop(FEATURES)
+    predictions = _save_with_predictions(project, name, TrainedModel(learner, models[None], names), predictions)
     measures = checkpointed(binary_measures(predictions, [FOLD]))
     _save_hold_out_results(project, name, measures.where(F.col(FOLD).isNull()).drop(FOLD))
     _report_folds(project, name, measures.where(F.col(FOLD).isNotNull()))
@@ -104,7 +104,8 @@ def tune(
     """Search the candidates on a set and save the best one, refitted on all its rows.
 
     Gives one row per candidate: its settings, ``mean_log_loss``, ``chosen``, and ``at_edge`` if it was chosen with a
-    value at the end of those tried. Early-stopped candidates also show their ``n_rounds``.
+    value at the end of those tried. Early-stopped candidates also show their ``n_rounds``, and
+    ``stopped_early`` unless the cap ended them.
     """
     rows, names = as_examples(table)
     found = search(rows, learner, candidates)

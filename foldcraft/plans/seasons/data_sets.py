@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcraft.operators.lookup import Lookup
 from foldcraft.operators.win_ratios import is_game, with_lagged_differences, with_random_side
 from foldcraft.plans.seasons.pairings import matchup_id_audit
-from foldcraft.plans.seasons.ratios import checked_grid, modelled, ratios_of, read_games
+from foldcraft.plans.seasons.ratios import checked_histories, histories_of, modelled, read_games
 from foldcraft.runtime import cached
 from foldcraft.sources.project import Project
 from foldcraft.sources.tables import read_table
@@ -20,15 +21,14 @@ LAGS = tuple(range(6))
 _TEAMS = ("team1", "team2")
 
 
-def store_game_set(project: Project, data_dir: str, games: DataFrame, ratios: DataFrame) -> DataFrame:
+def store_game_set(project: Project, data_dir: str, games: DataFrame, ratios: Lookup) -> DataFrame:
     """Store the played games with a random side first, and quarantine results that lack a season or a team."""
     project.quarantine("results", read_table(project.spark, data_dir, "season_games").where(~is_game()))
     described = with_lagged_differences(with_random_side(modelled(games)), ratios, _TEAMS, LAGS, "game_id")
-    with cached(described):
-        return project.store_complete({GAMES: described})[0]
+    return project.store_complete({GAMES: described})[0]
 
 
-def store_pairing_set(project: Project, data_dir: str, ratios: DataFrame) -> DataFrame:
+def store_pairing_set(project: Project, data_dir: str, ratios: Lookup) -> DataFrame:
     """Store the requested pairings, and quarantine malformed ids."""
     with cached(matchup_id_audit(project.spark, data_dir)) as requests:
         project.quarantine("pairing_ids", requests.where(~F.col("is_valid")).select("id", "n_rows"))
@@ -43,9 +43,9 @@ def season_data_set(spark: SparkSession, data_dir: str, project_dir: str | None
     team's ratio minus the second's, ``lag`` years before the game. Games before 2008 only supply history.
     """
     with cached(read_games(spark, data_dir)) as games:
-        return store_game_set(Project.at(spark, project_dir), data_dir, games, checked_grid(games))
+        return store_game_set(Project.at(spark, project_dir), data_dir, games, checked_histories(games))
 
 
 def season_matchup_set(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """The same six differences for the requested pairings. Unknown teams and seasons count as neutral."""
-    return store_pairing_set(Project.at(spark, project_dir), data_dir, ratios_of(read_games(spark, data_dir)))
+    return store_pairing_set(Project.at(spark, project_dir), data_dir, histories_of(read_games(spark, data_dir)))

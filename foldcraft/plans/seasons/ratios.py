@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcraft.operators import win_ratios
+from foldcraft.operators.lookup import Lookup
 from foldcraft.operators.splits import hold_out
 from foldcraft.runtime import checkpointed
 from foldcraft.sources.tables import read_table
@@ -28,26 +29,29 @@ def modelled(df: DataFrame) -> DataFrame:
     return df.where(F.col("season") >= FIRST_MODELLED_SEASON)
 
 
-def ratios_of(games: DataFrame) -> DataFrame:
-    """The record and win ratio of every team in every season that it played."""
-    return win_ratios.with_win_ratio(win_ratios.team_records(games))
+def histories_of(games: DataFrame) -> Lookup:
+    """Every team's win ratios, ready to be joined to games or pairings."""
+    return win_ratios.ratio_histories(win_ratios.team_records(games))
 
 
-def checked_grid(games: DataFrame, undefeated_as_zero: bool = False) -> DataFrame:
-    """Every team's ratio in every season. A gap fails the job with the season's name."""
-    grid = win_ratios.complete_grid(win_ratios.team_records(games), undefeated_as_zero)
-    win_ratios.require_complete_grid(grid)
-    return grid
+def checked_histories(games: DataFrame) -> Lookup:
+    """The same, after making sure of a ratio for every team in every season. A gap fails the job with its season."""
+    histories = histories_of(games)
+    win_ratios.require_complete_grid(win_ratios.grid_of(histories))
+    return histories
 
 
 def win_ratio_grid(spark: SparkSession, data_dir: str, undefeated_as_zero: bool = False) -> DataFrame:
     """Wins, losses and win ratio of every team in every season, with 0.5 where it did not play."""
-    return checked_grid(read_games(spark, data_dir), undefeated_as_zero)
+    grid = win_ratios.complete_grid(win_ratios.team_records(read_games(spark, data_dir)), undefeated_as_zero)
+    win_ratios.require_complete_grid(grid)
+    return grid
 
 
 def win_ratio_wide(spark: SparkSession, data_dir: str, seasons: Sequence[int] = SEASONS) -> DataFrame:
     """One row per team with its win ratio in each of ``seasons``."""
-    return win_ratios.ratios_by_season(ratios_of(read_games(spark, data_dir)), seasons)
+    records = win_ratios.team_records(read_games(spark, data_dir))
+    return win_ratios.ratios_by_season(win_ratios.with_win_ratio(records), seasons)
 
 
 def season_absent_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +63,13 @@ def game_prior_season_differences(spark: SparkSession, data_dir: str) -> DataFra
     """Winner's minus loser's ratio in each of the five seasons before a game, which its own result cannot touch."""
     games = read_games(spark, data_dir)
     teams = ("wteam", "lteam")
-    return win_ratios.with_lagged_differences(modelled(games), ratios_of(games), teams, range(1, 6), "game_id")
+    return win_ratios.with_lagged_differences(modelled(games), histories_of(games), teams, range(1, 6), "game_id")
 
 
 def game_season_differences(spark: SparkSession, data_dir: str, seasons: Sequence[int] = SEASONS) -> DataFrame:
     """Winner's minus loser's ratio in each of ``seasons``, for studying how long a team's form lasts."""
     games = read_games(spark, data_dir)
-    return win_ratios.with_season_differences(games, ratios_of(games), ("wteam", "lteam"), seasons, "game_id")
+    return win_ratios.with_season_differences(games, histories_of(games), ("wteam", "lteam"), seasons, "game_id")
 
 
 def games_half_split(spark: SparkSession, data_dir: str) -> DataFrame:

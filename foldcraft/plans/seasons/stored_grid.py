@@ -7,11 +7,39 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcraft.operators.win_ratios import complete_grid, distinct_games, require_complete_grid, team_records
+from foldcraft.operators import win_ratios
+from foldcraft.operators.lookup import Lookup
 from foldcraft.sources.keyed_table import KeyedTable
 from foldcraft.sources.project import Project
 
 _CELL = ("season", "team")
+_COLUMNS = (*_CELL, "wins", "losses", "win_ratio", "last_reported_at")
+
+
+def changed_cells(stored: DataFrame | None, new_games: DataFrame) -> DataFrame:
+    """The cells of a complete grid that new games change or add.
+
+    Only the teams that played are regrouped. The others are read just to give them a neutral cell in a new season.
+    """
+    reported = F.max("reported_at").alias("last_reported_at")
+    records = win_ratios.team_records(new_games, reported).withColumn("is_changed", F.lit(True))
+    if stored is None:
+        return win_ratios.complete_grid(records).select(*_COLUMNS)
+
+    old_seasons = win_ratios.seasons_of(stored)
+    new_seasons = sorted(set(win_ratios.seasons_of(new_games)) - set(old_seasons))
+    playing = Lookup.measure(win_ratios.teams_of(new_games), ["team"]).hinted()
+    earlier = stored.join(playing, "team", "left_semi").drop("win_ratio").withColumn("is_changed", F.lit(False))
+    merges = {"wins": F.sum, "losses": F.sum, "last_reported_at": F.max, "is_changed": F.max}
+    totals = earlier.unionByName(records).groupBy(*_CELL).agg(*(how(name).alias(name) for name, how in merges.items()))
+    cells = win_ratios.complete_grid(totals, seasons=old_seasons + new_seasons)
+    changes = cells.where(F.coalesce("is_changed", F.lit(True))).select(*_COLUMNS)
+    if not (old_seasons and new_seasons):
+        return changes
+    idle = stored.where(F.col("season") == old_seasons[0]).join(playing, "team", "left_anti")
+    added = idle.select(F.explode(F.lit(new_seasons)).alias("season"), "team")
+    neutral = win_ratios.with_win_ratio(added.withColumns(dict.fromkeys(["wins", "losses"], F.lit(0))))
+    return changes.unionByName(neutral, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -34,20 +62,8 @@ class StoredGrid:
         new_games = self._enter_in_ledger(results, version)
         if version > 0 and new_games.isEmpty():
             return
-        records = team_records(new_games, F.max("reported_at").alias("last_reported_at"))
-        stored = self.read().drop("win_ratio") if version > 0 else records.limit(0)
-        totals = (
-            stored.unionByName(records)
-            .groupBy(*_CELL)
-            .agg(
-                F.sum("wins").alias("wins"),
-                F.sum("losses").alias("losses"),
-                F.max("last_reported_at").alias("last_reported_at"),
-            )
-        )
-        changes = complete_grid(totals).join(stored, [*_CELL, "wins", "losses"], "left_anti")
-        self._table.upsert(changes.select(*_CELL, "wins", "losses", "win_ratio", "last_reported_at"), version)
-        require_complete_grid(self.read())
+        self._table.upsert(changed_cells(self.read() if version > 0 else None, new_games), version)
+        win_ratios.require_complete_grid(self.read())
 
     @property
     def _table(self) -> KeyedTable:
@@ -58,7 +74,7 @@ class StoredGrid:
 
         A copy has its original's ``reported_at``, so Parquet skips the ledger outside the delivery's span of time.
         """
-        games = distinct_games(results, "reported_at")
+        games = win_ratios.distinct_games(results, "reported_at")
         *earlier, folder = (self.project.path("live", "counted_games", str(number)) for number in range(version + 1))
         reader = self.project.spark.read.schema(games.schema)
         if earlier:

@@ -11,7 +11,7 @@ from foldcraft.operators.splits import hold_out
 from foldcraft.operators.win_ratios import difference_names
 from foldcraft.plans import modelling
 from foldcraft.plans.seasons.data_sets import GAMES, LAGS, PAIRINGS, store_game_set, store_pairing_set
-from foldcraft.plans.seasons.ratios import checked_grid, read_games
+from foldcraft.plans.seasons.ratios import checked_histories, read_games
 from foldcraft.plans.stages import STAGES, Task
 from foldcraft.runtime import cached, run_together
 from foldcraft.sources.project import Project
@@ -27,12 +27,12 @@ class SeasonTask(Task):
 
     def data_stage(self, project: Project, data_dir: str) -> None:
         with cached(read_games(project.spark, data_dir)) as games:
-            grid = checked_grid(games)
+            ratios = checked_histories(games)
             run_together(
                 project.spark,
                 [
-                    lambda: store_game_set(project, data_dir, games, grid),
-                    lambda: store_pairing_set(project, data_dir, grid),
+                    lambda: store_game_set(project, data_dir, games, ratios),
+                    lambda: store_pairing_set(project, data_dir, ratios),
                 ],
             )
 

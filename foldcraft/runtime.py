@@ -103,6 +103,18 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def computed_in_tasks(spark: SparkSession, n_items: int, compute: Callable[[int], bytes]) -> DataFrame:
+    """``item`` and ``result`` for the numbers below ``n_items``, worked out side by side on the executors."""
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item in batch["id"].to_pylist():
+                yield pa.record_batch({"item": [item], "result": [compute(item)]})
+
+    items = spark.range(0, n_items, numPartitions=min(n_items, spark.sparkContext.defaultParallelism))
+    return items.mapInArrow(work, "item bigint, result binary")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

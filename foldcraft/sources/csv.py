@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
@@ -21,25 +23,37 @@ _BAD_LINE = "_bad_line"
 _FILE = "_file"
 
 
+@dataclass(frozen=True)
+class Lines:
+    """How a file's records end.
+
+    By default a record is a line, so many tasks can share a file, and a stray quote spoils only its own line. With
+    ``quoted_breaks`` quoted text may hold line breaks, and each file is read by a single task.
+    """
+
+    end: str = "\n"
+    quoted_breaks: bool = False
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files, one per task and each with a header, in place of an earlier one."""
     df.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, lines: Lines = Lines()) -> DataFrame:
     """Read a CSV folder that is expected to be clean. A bad line or a different header is an error."""
-    return _reader(spark, StructType.fromDDL(schema), line_end).csv(path, mode="FAILFAST")
+    return _reader(spark, StructType.fromDDL(schema), lines).csv(path, mode="FAILFAST")
 
 
-def parse_csv(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:
+def parse_csv(spark: SparkSession, path: str, schema: str, lines: Lines = Lines()) -> DataFrame:
     """Parse a CSV folder, keeping the lines that do not fit ``schema``. A different header is an error.
 
     Cache the result, then take it apart with :func:`good_rows` and :func:`bad_lines`: Spark judges a line only by
     the columns that a query reads, and the cache makes it read them all, once.
     """
     fields = StructType.fromDDL(schema).add(_BAD_LINE, StringType())
-    lines = _reader(spark, fields, line_end).csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord=_BAD_LINE)
-    return lines.withColumn(_FILE, F.when(F.col(_BAD_LINE).isNotNull(), F.col("_metadata.file_name")))
+    records = _reader(spark, fields, lines).csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord=_BAD_LINE)
+    return records.withColumn(_FILE, F.when(F.col(_BAD_LINE).isNotNull(), F.col("_metadata.file_name")))
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
@@ -55,10 +69,17 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select(F.col(_FILE).alias("file_name"), F.col(_BAD_LINE).alias("line"))
 
 
-def _reader(spark: SparkSession, fields: StructType, line_end: str) -> DataFrameReader:
-    """Quoted text may hold line breaks, so a file with text columns is not split among tasks.
+def record_counts(parsed: DataFrame) -> dict[str, int]:
+    """How many records are ``loaded`` and ``quarantined``. A bad one of several lines may hide good ones: an error."""
+    bad = F.col(_BAD_LINE)
+    runaway = F.when(F.btrim(bad, F.lit("\r\n")).contains("\n"), F.col(_FILE))
+    n_records, n_bad, file_name = parsed.agg(F.count("*"), F.count(bad), F.min(runaway)).first()
+    if file_name:
+        raise ValueError(f"A bad record in {file_name} spans several lines. Look for a stray quote, or read by line.")
+    return {"loaded": n_records - n_bad, "quarantined": n_bad}
 
-    Naming the line end keeps those breaks as they are.
-    """
-    has_text = any(isinstance(field.dataType, StringType) for field in fields if field.name != _BAD_LINE)
-    return spark.read.schema(fields).options(**_DIALECT, multiLine=has_text, lineSep=line_end, enforceSchema=False)
+
+def _reader(spark: SparkSession, fields: StructType, lines: Lines) -> DataFrameReader:
+    """Naming the line end keeps quoted breaks as they are."""
+    reader = spark.read.schema(fields).options(**_DIALECT)
+    return reader.options(multiLine=lines.quoted_breaks, lineSep=lines.end, enforceSchema=False)

@@ -1,8 +1,11 @@
-"""Folders and small documents on any file system that Spark can reach. Nothing here deletes anything."""
+"""Folders and small documents on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import is_instance_of
@@ -49,6 +52,26 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder of a unique name for the length of a ``with`` block. It is the only thing that is ever deleted."""
+    folder = join(parent, f"staging-{uuid.uuid4().hex}")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     system, location = _locate(spark, path)

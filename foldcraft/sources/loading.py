@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 import numpy as np
@@ -21,27 +21,41 @@ PICTURE_TABLE = "image_files"
 _BRIGHTNESS_SHARES = (0.114, 0.587, 0.299)
 
 
-def load_tables(project: Project, sources: Mapping[str, str], line_end: str = "\n") -> None:
-    """Store each named table in the project's ``tables_dir``, in place of an earlier one.
+def load_tables(
+    project: Project, sources: Mapping[str, str], lines: csv.Lines = csv.Lines(), schemas: Mapping[str, str] = SCHEMAS
+) -> list[DataFrame]:
+    """Store each named table in the project's ``tables_dir``, in place of an earlier one, and return them as read back.
 
-    The source of ``image_files`` is a folder of pictures. Any other source is a CSV file or folder with headers: lines
-    that do not fit the table's schema are quarantined with their file's name, and a different header is an error.
+    The source of ``image_files`` is a folder of pictures. Any other source is a CSV file or folder with headers, whose
+    DDL schema is in ``schemas``. Lines that do not fit are quarantined with their file's name, the report
+    ``<table>_load`` counts both kinds, and a different header is an error.
     """
-    if unknown := [name for name in sources if name not in SCHEMAS]:
-        raise ValueError(f"Choose tables from {', '.join(SCHEMAS)}, not {', '.join(unknown)}.")
+    if unknown := [name for name in sources if name not in schemas]:
+        raise ValueError(f"Declare a schema, or choose tables from {', '.join(schemas)}, not {', '.join(unknown)}.")
 
-    def store(name: str, table: DataFrame) -> None:
-        table.write.mode("overwrite").parquet(table_path(project.tables_dir, name))
-
-    def load(name: str, source: str) -> None:
+    def load(name: str, source: str) -> DataFrame:
         if name == PICTURE_TABLE:
-            store(name, read_pictures(project.spark, source))
-            return
-        with cached(csv.parse_csv(project.spark, source, SCHEMAS[name], line_end)) as parsed:
+            return load_pictures(project, source).where("decoded").drop("decoded")
+        with cached(csv.parse_csv(project.spark, source, schemas[name], lines)) as parsed:
+            project.report(f"{name}_load", csv.record_counts(parsed))
             project.quarantine(name, csv.bad_lines(parsed))
-            store(name, csv.good_rows(parsed))
+            return _store(project, name, csv.good_rows(parsed))
+
+    return run_together(project.spark, [partial(load, name, source) for name, source in sources.items()])
 
-    run_together(project.spark, [partial(load, name, source) for name, source in sources.items()])
+
+def load_pictures(project: Project, folder: str, rename: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Store the pictures below a folder as the table ``image_files``, and quarantine the other files by name.
+
+    A file's content decides its format. Its ``path`` is that within the folder, after ``rename`` if one is given.
+    Returns one row per file; one that is not ``decoded`` has no size and no pixels.
+    """
+    pictures = read_pictures(project.spark, folder)
+    with cached(pictures.withColumn("path", rename(F.col("path"))) if rename else pictures) as found:
+        broken = project.quarantine(PICTURE_TABLE, found.where(F.col("height") < 0).select("path"))
+        stored = _store(project, PICTURE_TABLE, found.where(F.col("height") >= 0))
+    every_file = stored.unionByName(broken, allowMissingColumns=True)
+    return every_file.select("path", F.col("height").isNotNull().alias("decoded"), "height", "width", "pixels")
 
 
 def read_pictures(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +69,12 @@ def read_pictures(spark: SparkSession, folder: str) -> DataFrame:
     return pictures.select(path.alias("path"), "height", "width", pixels.alias("pixels"))
 
 
+def _store(project: Project, name: str, table: DataFrame) -> DataFrame:
+    path = table_path(project.tables_dir, name)
+    table.write.mode("overwrite").parquet(path)
+    return project.spark.read.schema(table.schema).parquet(path)
+
+
 def _path_within(uri: Column, folder: str) -> Column:
     escaped = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
     # url_decode would read a plus as a space.

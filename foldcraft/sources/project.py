@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from foldcraft.operators.missing import require_complete
-from foldcraft.runtime import WIDE_TABLE_SETTINGS, new_run_folder, run_together, set_defaults
+from foldcraft.operators.missing import most_missing_in_a_row, require_complete
+from foldcraft.runtime import new_run_folder, run_together
 from foldcraft.sources import files
-from foldcraft.sources.csv import read_csv, write_csv
+from foldcraft.sources.csv import Lines, read_csv, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +34,6 @@ class Project:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Project:
         """The project in ``root``, or a new one in the cluster's shared folder if none is given."""
-        set_defaults(spark, WIDE_TABLE_SETTINGS)
         project = cls(spark, str(root) if root else new_run_folder(spark))
         log.info("Project folder: %s", project.root)
         return project
@@ -82,9 +82,26 @@ class Project:
         return run_together(self.spark, [partial(self.store, name, df) for name, df in tables.items()])
 
     def store_complete(self, tables: Mapping[str, DataFrame], ignore: Collection[str] = ()) -> list[DataFrame]:
-        """Store tables only if none has a missing value outside ``ignore``. A refusal leaves the project untouched."""
-        run_together(self.spark, [partial(require_complete, df, ignore) for df in tables.values()])
-        return self.store_all(tables)
+        """Store tables only if none has a missing value outside ``ignore``, and return them as read back.
+
+        Each is computed once: it is checked while it is written to a staging folder, and takes its place only when all
+        have passed. A refusal or a failed write leaves the earlier sets as they were. Sets that are replaced move to
+        ``replaced``, which is left to the storage's retention rules.
+        """
+
+        def stage(name: str, df: DataFrame) -> None:
+            seen, path = Observation(), files.join(staging, name)
+            df.observe(seen, most_missing_in_a_row(df, ignore).alias("missing")).write.parquet(path)
+            if seen.get["missing"]:
+                require_complete(self.spark.read.parquet(path), ignore)
+
+        with files.staging_folder(self.spark, self.root) as staging:
+            run_together(self.spark, [partial(stage, name, df) for name, df in tables.items()])
+            for name in tables:
+                if files.exists(self.spark, path := self.path("sets", name)):
+                    files.move(self.spark, path, self.path("replaced", f"{name}-{uuid.uuid4().hex}"))
+                files.move(self.spark, files.join(staging, name), path)
+        return [self.spark.read.schema(df.schema).parquet(self.path("sets", name)) for name, df in tables.items()]
 
     def write_lists(self, lists: Mapping[str, DataFrame]) -> None:
         """Write tables that are meant for people and other tools as CSV, side by side."""
@@ -96,11 +113,13 @@ class Project:
         path = self.path("lists", f"{name}.csv")
         if not files.is_finished(self.spark, path):
             raise FileNotFoundError(f"{self.root} has no finished list '{name}'.")
-        return read_csv(self.spark, path, schema)
+        return read_csv(self.spark, path, schema, Lines(quoted_breaks=True))
 
-    def quarantine(self, name: str, rows: DataFrame) -> None:
-        """Set aside input rows that a job cannot use, for someone to look at."""
-        rows.write.mode("overwrite").parquet(self.path("quarantine", name))
+    def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
+        """Set aside input rows that a job cannot use, for someone to look at, and return them as read back."""
+        path = self.path("quarantine", name)
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def report(self, name: str, figures: Any) -> None:
         """Log a few figures and keep them as JSON."""

@@ -6,7 +6,6 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldcraft.runtime import WIDE_TABLE_SETTINGS, set_defaults
 from foldcraft.sources import files
 
 # The claims' features. Those named here hold text, all others numbers.
@@ -47,7 +46,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table. The declared schema saves the job that would infer one."""
-    set_defaults(spark, WIDE_TABLE_SETTINGS)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from foldcraft.models import SupportVectors
+from foldcraft.models import SupportVectors, newton
 from foldcraft.models.kernel import KernelMap
 from tests.support import examples_frame, probabilities, roc_auc
 
@@ -9,7 +9,7 @@ from tests.support import examples_frame, probabilities, roc_auc
 @pytest.mark.parametrize(("kernel", "finds_ring"), [("radial", True), ("cubic", True), ("linear", False)])
 def test_only_curved_kernels_find_a_ring(ring, kernel, finds_ring):
     train, test = ring
-    p = probabilities(SupportVectors(kernel, cost=1.0, n_landmarks=80, max_passes=30).fit(train.df), test.df)
+    p = probabilities(SupportVectors(kernel, cost=1.0, offset=1.0, n_landmarks=80).fit(train.df), test.df)
     assert roc_auc(test.y, p) > 0.9 if finds_ring else roc_auc(test.y, p) < 0.6
     assert p.mean() == pytest.approx(test.y.mean(), abs=0.05)
 
@@ -17,12 +17,32 @@ def test_only_curved_kernels_find_a_ring(ring, kernel, finds_ring):
 @pytest.mark.parametrize("kernel", ["radial", "linear", "sigmoid"])
 def test_a_tiny_cost_and_marked_gaps_still_give_calibrated_probabilities(spark, slope, kernel):
     train, test = (examples_frame(spark, np.where(s.x[:, [4]] > 1.5, -999.0, s.x[:, :4]), s.y) for s in slope)
-    learner = SupportVectors(kernel, cost=0.0001, n_landmarks=60, missing_marker=-999.0, balanced=True, max_passes=30)
+    learner = SupportVectors(kernel, cost=0.0001, n_landmarks=60, missing_marker=-999.0)
     p, y = probabilities(learner.fit(train), test), slope[1].y
     assert roc_auc(y, p) > 0.82
     assert y[p > 0.6].mean() == pytest.approx(p[p > 0.6].mean(), abs=0.07)
 
 
+def test_the_plane_has_nearly_the_least_hinge_objective(slope):
+    x, y, df = slope[0]
+    model = SupportVectors("linear", cost=0.1).fit(df)
+    rows, signs = model.kernel_map.rescale(x), 2 * y - 1
+
+    def least_objective(direction):
+        scales, shifts = np.linspace(0.5, 2.5, 81)[:, None], np.linspace(-1.5, 0, 61)
+        margins = signs * (scales[..., None] * (rows @ direction / np.linalg.norm(direction)) + shifts[:, None])
+        return (scales**2 / 2 + 0.1 * np.maximum(1 - margins, 0).sum(axis=2)).min()
+
+    turned = model.weights + 0.15 * np.vstack([np.eye(5), -np.eye(5)])
+    assert model.converged and least_objective(model.weights) < min(map(least_objective, turned)) + 0.01
+
+
+def test_a_fit_that_runs_out_of_passes_is_saved_as_unfinished(spark, slope, monkeypatch, caplog):
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    assert SupportVectors("linear").fit(slope[0].df).save_state(spark, "")["converged"] is False
+    assert "did not reach their optimum" in caplog.text
+
+
 def test_whitened_similarities_reproduce_the_kernel_on_the_landmarks():
     x = np.random.default_rng(0).normal(size=(20, 3))
     kernel_map = KernelMap("radial", 0.5, None, np.zeros(3), np.ones(3), x)

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from foldcraft.models import ElasticNet, Logistic, logistic
+from foldcraft.models import ElasticNet, Logistic, logistic, newton
 from foldcraft.models.base import fit_all
 from foldcraft.models.examples import Examples
 from tests.support import assert_logistic_optimum, balanced_weights, examples_frame, fit_l2_logistic, probabilities
@@ -36,13 +36,18 @@ def test_models_that_share_passes_equal_separate_fits(spark, slope):
         np.testing.assert_allclose([*model.coefficients, model.intercept], expected, atol=1e-9)
 
 
-@pytest.mark.parametrize("learner", [Logistic("l1", c=0.05, balanced=True), ElasticNet(strength=0.02, l1_share=0.5)])
-def test_the_solver_for_wide_tables_has_the_same_optimum(slope, monkeypatch, learner):
-    narrow = learner.fit(slope[0].df)
-    monkeypatch.setattr(logistic, "MAX_NEWTON_FEATURES", 1)
-    wide = learner.fit(slope[0].df)
-    np.testing.assert_allclose(wide.coefficients, narrow.coefficients, atol=1e-4)
-    np.testing.assert_allclose(wide.intercept, narrow.intercept, atol=1e-4)
+@pytest.mark.parametrize(("learner", "l1", "l2"), [(Logistic("l1", c=0.1), 10, 0), (Logistic("l2", c=0.1), 0, 10)])
+def test_the_optimum_is_reached_on_over_a_thousand_filled_columns(spark, slope, learner, l1, l2):
+    x, y = slope[0].x[:400], slope[0].y[:400]
+    noise = np.random.default_rng(0).normal(size=(len(x), 1020))
+    wide = np.where(x[:, [4]] > 0.2, -999.0, np.column_stack([x, noise]))
+    assert_logistic_optimum(learner.fit(examples_frame(spark, wide, y)), wide, y, 1, l1, l2)
+
+
+def test_an_unfinished_fit_is_an_error(slope, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    with pytest.raises(logistic.NotConvergedError):
+        Logistic().fit(slope[0].df)
 
 
 def test_a_strong_penalty_leaves_only_the_class_share(slope):

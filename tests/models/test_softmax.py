@@ -5,6 +5,7 @@ import pytest
 
 from foldcraft.models.examples import Examples
 from foldcraft.models.softmax import FoldModel, Softmax, mean_probabilities, own_fold_probabilities
+from foldcraft.operators import blocks
 from tests.support import examples_frame, frame
 
 LEARNER = Softmax(n_classes=3, max_epochs=30, rate=1.0, weight_decay=0.0)
@@ -20,7 +21,7 @@ def blobs():
 
 def fit(spark, learner, x, y, folds):
     df = examples_frame(spark, x, y, fold=folds)
-    with Examples(df) as examples:
+    with Examples(df, block_rows=learner.block_rows) as examples:
         models = learner.fit_folds(examples)
     return models, np.stack(frame(df.withColumn("probs", own_fold_probabilities(models)), "id").probs)
 
@@ -52,6 +53,14 @@ def test_a_folds_labels_do_not_train_its_model(spark, blobs):
     assert not np.allclose(honest[1].weights, tampered[1].weights)
 
 
+def test_the_block_size_is_a_setting_and_the_tasks_play_no_part(spark, blobs, monkeypatch):
+    learner = replace(LEARNER, max_epochs=1, block_rows=100)
+    small_blocks, one_block = (fit(spark, each, *blobs)[1] for each in (learner, replace(learner, block_rows=4096)))
+    monkeypatch.setattr(blocks, "CELLS_PER_TASK", 100)
+    np.testing.assert_allclose(fit(spark, learner, *blobs)[1], small_blocks)
+    assert not np.allclose(small_blocks, one_block)
+
+
 def test_a_warm_start_goes_on_from_the_previous_fold(spark, blobs):
     slow = replace(LEARNER, max_epochs=1, rate=0.02)
     fresh, _ = fit(spark, slow, *blobs)

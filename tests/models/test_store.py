@@ -31,7 +31,7 @@ def saved(spark, folder, learner, df):
     [
         Logistic("l1", 0.1, balanced=True),
         ElasticNet(),
-        SupportVectors(n_landmarks=10, max_passes=5),
+        SupportVectors(n_landmarks=10),
         BoostedTrees(max_rounds=3, max_depth=2),
         ExtraTrees(n_trees=3, max_depth=3),
         RandomForest(n_trees=3, max_depth=3),

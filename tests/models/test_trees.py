@@ -3,14 +3,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from foldcraft.models import BoostedTrees, ExtraTrees, RandomForest, extra_trees, trees
+from foldcraft.models import BoostedTrees, ExtraTrees, RandomForest, boosting, extra_trees
 from foldcraft.models.examples import Examples
 from foldcraft.models.patience import Patience
-from tests.support import examples_frame, probabilities, roc_auc
+from tests.support import examples_frame, logit, probabilities, roc_auc, sigmoid
 
 BOOSTED = BoostedTrees(max_rounds=12, rate=0.3, max_depth=3, column_share=1.0)
 EXTRA = ExtraTrees(n_trees=12, max_depth=8, n_candidates=3)
-FOREST = RandomForest(n_trees=12, max_depth=80, n_candidates=3)
+FOREST = RandomForest(n_trees=12, max_depth=30, n_candidates=3)
 
 
 @pytest.mark.parametrize("learner", [BOOSTED, EXTRA, FOREST], ids=lambda learner: learner.kind)
@@ -29,13 +29,34 @@ def test_patience_ignores_what_comes_after_the_stop():
 
 def test_boosting_stops_early_and_refits_with_the_best_count(slope, monkeypatch):
     hasty = BoostedTrees(max_rounds=30, rate=0.6, max_depth=3, min_leaf_weight=1, patience=3)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CACHE", 3)
     model = hasty.fit(slope[0].df)
     curve = np.mean(model.choice.fold_losses, axis=0)
-    assert model.fitted.getNumTrees == model.choice.n_rounds == np.argmin(curve) + 1 == len(curve) - 3
-    assert 0.3 < model.choice.mean_loss < 0.6
+    assert len(model.trees) == model.choice.n_rounds == np.argmin(curve) + 1 == len(curve) - 3
+    assert 0.3 < model.choice.mean_loss < 0.6 and model.choice.stopped_early
 
-    monkeypatch.setattr(trees, "FIRST_HORIZON", 2)
-    assert hasty.fit(slope[0].df).choice == model.choice
+    in_one_task = replace(hasty, max_fit_rows=900).fit(slope[0].df)
+    np.testing.assert_allclose(in_one_task.choice.fold_losses, model.choice.fold_losses)
+    np.testing.assert_allclose(probabilities(in_one_task, slope[1].df), probabilities(model, slope[1].df))
+
+
+def test_boosted_stumps_equal_a_search_over_all_thresholds(spark, slope):
+    x, y = np.tile(slope[0].x.clip(-1.4, 1.4).round(), (6, 1)), np.tile(slope[0].y, 6)
+    df = examples_frame(spark, x, y)
+    model = replace(BOOSTED, max_rounds=4, max_depth=1, row_share=1.0, patience=None).fit(df)
+    log_odds = np.full(len(y), logit((y.sum() + 0.5) / (len(y) + 1)))
+    for _ in range(4):
+        p = sigmoid(log_odds)
+        sides = np.array([[column <= edge, column > edge] for column in x.T for edge in (-1, 0)])
+        gradients, curvatures = sides @ (p - y), sides @ (p * (1 - p)) + 1
+        best = (gradients**2 / curvatures).sum(axis=1).argmax()
+        log_odds -= 0.3 * (gradients / curvatures)[best] @ sides[best]
+    np.testing.assert_allclose(probabilities(model, df), sigmoid(log_odds))
+
+
+def test_a_depth_that_cannot_be_honoured_is_refused():
+    with pytest.raises(ValueError, match="at most 30 levels"):
+        RandomForest(max_depth=80)
 
 
 @pytest.mark.parametrize(("max_rounds", "stops_early"), [(2, False), (30, True)])
@@ -45,9 +66,10 @@ def test_cross_fitted_trees_equal_plain_fits_of_the_chosen_length(spark, slope,
     with Examples(examples_frame(spark, train.x, train.y, fold=np.arange(len(train.y)) % 2)) as examples:
         models = learner.cross_fit(examples)
         n_rounds = models[None].choice.n_rounds
-        assert (n_rounds < max_rounds) == stops_early
+        assert (n_rounds < max_rounds) == stops_early == models[None].choice.stopped_early
         for left_out in (None, 1):
-            plain = replace(learner, max_rounds=n_rounds, patience=None).fit_without(examples, left_out)
+            plain = replace(learner, max_rounds=n_rounds, patience=None)
+            plain = boosting.boost(examples, [plain], [left_out])[0][left_out]
             np.testing.assert_allclose(probabilities(models[left_out], test.df), probabilities(plain, test.df))
 
 
@@ -62,33 +84,41 @@ def test_balanced_boosting_raises_the_rare_class(slope):
 def test_splits_are_counted_by_feature_name(slope):
     model = replace(BOOSTED, max_rounds=4, max_depth=2, patience=None).fit(slope[0].df)
     counts = model.split_counts("abcde")
-    assert counts.total() == (model.fitted.totalNumNodes - 4) / 2
+    assert counts.total() == (sum(map(len, model.trees)) - 4) / 2
     assert counts.most_common(1)[0][0] == "a"
     assert model.describe("abcde").count("If (b <= ") == counts["b"] > 0
 
 
-@pytest.mark.parametrize("candidates_per_pass", [12, extra_trees.CANDIDATES_PER_PASS])
-def test_every_node_of_the_extra_trees_holds_the_rows_that_reach_it(spark, ring, monkeypatch, candidates_per_pass):
-    monkeypatch.setattr(extra_trees, "CANDIDATES_PER_PASS", candidates_per_pass)
+def test_every_node_of_the_extra_trees_holds_the_rows_that_reach_it(spark, ring):
     x, y = np.tile(ring[0].x.round(1), (5, 1)), np.tile(ring[0].y, 5)
     folds = np.arange(len(x)) % 7
     with Examples(examples_frame(spark, x, y, fold=folds)) as examples:
         model = ExtraTrees(n_trees=3, max_depth=4, n_candidates=3, min_leaf_rows=40).fit_without(examples, 2)
 
-    def leaf_shares(number, reaches, depth):
-        node, fitting = model.nodes[number], reaches & (folds != 2)
-        assert (node["rows"], node["ones"]) == (fitting.sum(), y[fitting].sum())
-        assert node["rows"] >= 40 and depth <= 4
+    def leaf_shares(tree, number, reaches, depth):
+        node, fitting = tree[number], reaches & (folds != 2)
+        assert node["value"] == y[fitting].mean()
+        assert fitting.sum() >= 40 and depth <= 4
         if node["left"] == number:
             return reaches * y[fitting].mean()
-        left = x[:, node["feature"]] <= node["threshold"]
-        return sum(leaf_shares(node["left"] + k, reaches & side, depth + 1) for k, side in enumerate([left, ~left]))
+        sides = enumerate([left := x[:, node["feature"]] <= node["threshold"], ~left])
+        return sum(leaf_shares(tree, node["left"] + k, reaches & side, depth + 1) for k, side in sides)
 
-    expected = np.mean([leaf_shares(root, np.full(len(x), True), 0) for root in range(3)], axis=0)
-    assert len(model.nodes) > 20
+    trees = model.trees(0, 3)
+    expected = np.mean([leaf_shares(tree, 0, np.full(len(x), True), 0) for tree in trees], axis=0)
+    assert sum(map(len, trees)) > 20
     np.testing.assert_allclose(probabilities(model, examples_frame(spark, x, y)), expected)
 
 
+def test_extra_trees_are_the_same_in_any_batches_and_within_tasks(ring, monkeypatch):
+    (train, test), learner = ring, replace(EXTRA, n_trees=3, max_depth=3)
+    expected = probabilities(learner.fit(train.df), test.df)
+    monkeypatch.setattr(extra_trees, "CANDIDATES_PER_BATCH", 100)
+    monkeypatch.setattr(extra_trees, "BYTES_PER_SCORING_BATCH", 1)
+    for other in (learner, replace(learner, max_fit_rows=900)):
+        np.testing.assert_allclose(probabilities(other.fit(train.df), test.df), expected)
+
+
 def test_shallow_extra_trees_see_past_a_marked_fill_value(spark, slope):
     train, test = slope
     gaps = np.random.default_rng(0).random(train.x.shape) < 0.05
@@ -103,7 +133,8 @@ def test_extra_trees_on_constant_features_give_the_class_share(spark):
     np.testing.assert_allclose(probabilities(EXTRA.fit(df), df), 0.3)
 
 
-def test_a_forest_too_large_to_ship_is_an_error(ring, monkeypatch):
-    monkeypatch.setattr(extra_trees, "MAX_NODES", 50)
-    with pytest.raises(ValueError, match="outgrew 50 nodes"):
+def test_a_bound_on_the_rows_bounds_the_trees(ring, monkeypatch):
+    monkeypatch.setattr(extra_trees, "MAX_TREE_NODES", 50)
+    with pytest.raises(ValueError, match="could outgrow 50 nodes"):
         EXTRA.fit(ring[0].df)
+    assert max(map(len, replace(EXTRA, max_fit_rows=49).fit(ring[0].df).trees(0, 12))) <= 50

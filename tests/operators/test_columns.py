@@ -59,11 +59,11 @@ def test_gaps_inside_arrays_are_found(spark, broken):
     assert missing.columns_with_missing(df) == ["broken"]
 
 
-def test_a_guarded_column_fails_the_query_that_meets_a_gap(spark):
+def test_a_gap_in_an_array_is_refused_by_its_column(spark):
     df = spark.createDataFrame([(1, [0.5]), (2, [NAN])], "id int, scaled array<float>")
-    assert rows(missing.refusing_missing(df.where("id = 1"), "scaled")) == [(1, [0.5])]
-    with pytest.raises(Exception, match="Missing values in columns: scaled"):
-        missing.refusing_missing(df, "scaled").collect()
+    missing.require_complete(df.where("id = 1"))
+    with pytest.raises(missing.MissingValuesError, match="Missing values in columns: scaled"):
+        missing.require_complete(df)
 
 
 def test_filling_leaves_nothing_missing(mixed):

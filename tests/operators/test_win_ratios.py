@@ -42,7 +42,7 @@ def test_a_gap_in_the_grid_names_its_season(games):
 
 def test_lags_count_calendar_years(spark, games):
     pairs = spark.createDataFrame([(1, 2012, 1, 3), (2, 2013, 3, 99)], "id int, season int, a bigint, b bigint")
-    known = win_ratios.with_win_ratio(win_ratios.team_records(games))
+    known = win_ratios.ratio_histories(win_ratios.team_records(games))
     described = win_ratios.with_lagged_differences(pairs, known, ("a", "b"), [0, 1, 2], "id")
     assert [row[4:] for row in rows(described)] == [(-1, 0, 1), (0, 0.5, 0)]
 

@@ -115,12 +115,16 @@ def test_validation_reports_each_fold_and_saves_the_hold_out(spark, data_dir, tm
     assert report["summary"]["roc_auc_spread"] == pytest.approx(2 * np.std(aucs))
 
 
-def test_the_grid_search_flags_one_candidate(spark, data_dir):
-    trials = frame(accounts.logistic_grid_search(spark, data_dir), "mean_log_loss")
+def test_the_grid_search_flags_one_candidate_which_a_submission_keeps(spark, data_dir, tmp_path):
+    trials = frame(accounts.logistic_grid_search(spark, data_dir, str(tmp_path)), "mean_log_loss")
     assert set(zip(trials.penalty, trials.c)) == {(penalty, c) for penalty in ("l1", "l2") for c in (0.01, 0.1, 1)}
     assert list(trials.chosen) == [True] + [False] * 5
     assert list(trials.at_edge) == [trials.c[0] != 0.1] + [False] * 5
 
+    accounts.accounts_submission(spark, data_dir, str(tmp_path))
+    saved = store.load_model(spark, str(tmp_path / "models" / "logistic")).learner
+    assert (saved.penalty, saved.c) == (trials.penalty[0], trials.c[0]) != ("l2", 0.1)
+
 
 def test_the_ranking_counts_the_splits_of_the_saved_trees(spark, data_dir, tmp_path):
     ranking = frame(accounts.feature_importance_ranking(spark, data_dir, str(tmp_path)), "place")

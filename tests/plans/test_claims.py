@@ -14,18 +14,34 @@ from tests.support import (
     affine_fit,
     assert_logistic_optimum,
     assert_same_table,
+    fit_l2_logistic,
     frame,
     grow_groups_one_by_one,
     logit,
     raw,
     read_csv_folder,
     roc_auc,
+    sigmoid,
     stacked,
     z_scores,
 )
 
 BASE_COLUMNS = ["p_linear", "p_boosted", "p_extra", "p_forest"]
 
+# What each model, or each stack's combiner, must have been fitted with.
+FIXED_SETTINGS = {
+    "logistic": {"penalty": "l1", "c": 0.1, "balanced": False},
+    "elastic_net": {"strength": 0.001, "l1_share": 0.1, "balanced": False},
+    "kernel": {"kernel": "radial", "cost": 0.0001, "balanced": False},
+    "boosted": {"row_share": 0.96, "column_share": 0.45, "n_folds": 3, "patience": 10, "max_fit_rows": None},
+    "extra_trees": {"n_candidates": 50, "min_leaf_rows": 2, "max_fit_rows": None},
+    "forest": {"n_candidates": 50, "min_leaf_rows": 2},
+    "average": {"weights": {}},
+    "logistic_stack": {"penalty": "l1", "c": 0.1, "balanced": False},
+    "extra_trees_stack": {"n_trees": 1000, "max_depth": 35, "min_leaf_rows": 2},
+    "boosted_stack": {"max_depth": 9, "rate": 0.01, "max_rounds": 1500, "n_folds": 3, "patience": 10},
+}
+
 
 @pytest.fixture(scope="module")
 def built(spark, data_dir, tmp_path_factory):
@@ -157,7 +173,13 @@ def test_models_rank_held_out_claims_and_are_saved_with_their_results(spark, dat
     results = store.load_results(spark, project.model_path(name))
     assert results["roc_auc"] == pytest.approx(roc_auc(held.target, held.p))
     assert results["acc_0s"] == pytest.approx((held.p[held.target == 0] <= 0.5).mean())
-    again = store.load_model(spark, project.model_path(name)).score_table(project.load(modelling.TRAINING))
+    loaded = store.load_model(spark, project.model_path(name))
+    assert FIXED_SETTINGS[name].items() <= loaded.learner.parts().get("combiner", loaded.learner).parameters().items()
+    if name.startswith("boosted"):
+        assert loaded.model.parts().get("combiner", loaded.model).choice.stopped_early
+    if name == "kernel":
+        assert loaded.model.converged
+    again = loaded.score_table(project.load(modelling.TRAINING))
     np.testing.assert_allclose(frame(again, "id").p, scored.p, atol=1e-12)
     if name == "average":
         np.testing.assert_allclose(scored.p, scored[BASE_COLUMNS].mean(axis=1))
@@ -188,6 +210,45 @@ def test_submissions_are_plausible_and_repeatable(spark, data_dir, tmp_path, job
     np.testing.assert_allclose(written.PredictedProb, second.predicted_prob)
 
 
+def test_both_tree_stacks_write_plausible_and_repeatable_files(spark, data_dir, project):
+    both = frame(claims.claims_tree_stack_submissions(spark, data_dir, project.root), "id")
+    test = raw(data_dir, "claims_test").sort_values("id", ignore_index=True)
+    for combiner, name in (("extra", "extra_trees_stack"), ("boosted", "boosted_stack")):
+        own = both[both.combiner == combiner].reset_index()
+        assert own.predicted_prob.mean() == pytest.approx(raw(data_dir, "claims_train").target.mean(), abs=0.05)
+        assert own.predicted_prob.corr(test.v50) > 0.3
+        written = read_csv_folder(project.submission_path(name)).sort_values("ID")
+        assert (list(written), list(written.ID)) == (["ID", "PredictedProb"], list(test.id))
+        np.testing.assert_allclose(written.PredictedProb, own.predicted_prob)
+    again = frame(claims.claims_tree_stack_submissions(spark, data_dir, project.root), "combiner", "id")
+    pd.testing.assert_frame_equal(again, both.sort_values(["combiner", "id"], ignore_index=True), rtol=1e-9)
+
+
+@pytest.mark.parametrize("has_nulls", [True, False])
+def test_the_wide_code_model_equals_a_dense_fit(spark, awkward_dir, tmp_path, has_nulls):
+    for name in ("claims_train", "claims_test"):
+        raw(awkward_dir, name).fillna({} if has_nulls else {"v22": "ZZ"}).to_parquet(tmp_path / f"{name}.parquet")
+    source = stacked(str(tmp_path), "claims")
+    assert source.v22.isna().any() == has_nulls
+    x = pd.get_dummies(source.v22, drop_first=not has_nulls).to_numpy(float)
+    *coefficients, intercept = fit_l2_logistic(x[source.is_train], source.target[source.is_train].to_numpy(), 1, 0.1)
+    found = frame(claims.claims_wide_code_model(spark, str(tmp_path), str(tmp_path / "project")), "id")
+    np.testing.assert_allclose(found.predicted_prob, sigmoid(x[~source.is_train] @ coefficients + intercept), atol=1e-9)
+    assert len(pd.read_parquet(tmp_path / "project" / "models" / "wide_code" / "coefficients")) == x.shape[1]
+
+
+def test_the_kernel_search_tries_its_whole_grid(spark, data_dir, project, caplog):
+    trials = frame(claims.kernel_grid_search(spark, data_dir, project.root), "mean_log_loss")
+    assert len(trials.drop_duplicates(["kernel", "cost", "gamma"])) == len(trials) == 144
+    assert set(trials.kernel) == {"linear", "poly", "rbf", "sigmoid"} and np.isfinite(trials.mean_log_loss).all()
+    assert (trials[trials.kernel == "linear"].groupby("cost").mean_log_loss.nunique() == 1).all()
+    share = raw(data_dir, "claims_train").target.mean()
+    always_the_share = -share * np.log(share) - (1 - share) * np.log(1 - share)
+    assert 0.6 < trials.mean_log_loss[trials.chosen].item() / always_the_share < 0.95
+    assert trials.mean_log_loss[trials.chosen].item() == trials.mean_log_loss[0]
+    assert "did not reach" not in caplog.text
+
+
 def test_out_of_fold_predictions_are_good_but_not_too_good(spark, data_dir, project):
     scored = frame(claims.out_of_fold_predictions(spark, data_dir, project.root))
     assert len(scored) == 4 * len(raw(data_dir, "claims_train"))
@@ -204,6 +265,8 @@ def test_a_search_saves_the_candidate_with_the_lowest_loss(spark, data_dir, proj
     trials = frame(job(spark, data_dir, project.root), "mean_log_loss")
     settings = trials.iloc[:, :n_varied]
     assert (settings.nunique() > 1).all()
+    assert len(trials) == len(settings.drop_duplicates()) == settings.nunique().prod()
+    assert name != "boosted" or trials.stopped_early.all()
     assert trials.chosen.sum() == 1
     assert trials.mean_log_loss[trials.chosen].item() == trials.mean_log_loss.min() < 0.52
     saved = store.load_model(spark, project.model_path(name)).learner.parameters()

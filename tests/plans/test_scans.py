@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from foldcraft.operators import win_ratios
+from foldcraft.operators.lookup import Lookup
 from foldcraft.plans import accounts, claims, scores, seasons
+from foldcraft.plans.images.arrays import indexed_arrays
+from foldcraft.plans.seasons.ratios import checked_histories, read_games
+from foldcraft.sources.tables import read_table
 from tests.support import plan_of
 
 
@@ -37,3 +42,15 @@ def test_rows_are_dealt_and_coded_without_a_shuffle(spark, tiny_dir, job, column
     plan = plan_of(job(spark, tiny_dir))
     assert columns_read(plan) == columns
     assert not re.search(r"\bExchange", plan)
+
+
+def test_pixels_are_not_shuffled_to_meet_a_small_index(spark, tiny_dir, like_a_cluster):
+    files = read_table(spark, tiny_dir, "image_files")
+    index = Lookup.measure(files.selectExpr("path", "'train' AS folder"), ["path"])
+    assert not re.search(r"\bExchange", plan_of(indexed_arrays(files, index, "train")))
+
+
+def test_games_are_not_shuffled_to_meet_both_teams_ratios(spark, tiny_dir, like_a_cluster):
+    games, histories = read_table(spark, tiny_dir, "season_games"), checked_histories(read_games(spark, tiny_dir))
+    described = win_ratios.with_lagged_differences(games, histories, ("wteam", "lteam"), range(6), "game_id")
+    assert not re.search(r"\bExchange", plan_of(described))

@@ -13,14 +13,16 @@ def test_text_and_numbers_survive_the_round_trip(spark, tmp_path):
     texts = [*TEXTS, "﻿A", "\x00", "a b", "\x85", '"a', 'a"', '" ', ",", "\r\n", "first"]
     records = [(text, number, 1 / (number + 3), text) for number, text in enumerate(texts) if text]
     csv.write_csv(spark.createDataFrame(records, SCHEMA), str(tmp_path))
-    assert rows(csv.read_csv(spark, str(tmp_path), SCHEMA)) == sorted(records)
+    assert rows(csv.read_csv(spark, str(tmp_path), SCHEMA, csv.Lines(quoted_breaks=True))) == sorted(records)
 
 
-def test_bad_lines_are_set_aside_with_their_file(spark, tmp_path):
+@pytest.mark.parametrize("lines", [csv.Lines(), csv.Lines(quoted_breaks=True)])
+def test_bad_lines_are_set_aside_with_their_file(spark, tmp_path, lines):
     # The broken lines are made up for the test.
     (tmp_path / "one.csv").write_text('first,id,x,last\na,1,NaN,""\nb,two,1.5,z\n')
     (tmp_path / "two.csv").write_text("first,id,x,last\nc,3,2.5,NA\nd,4,1,z,extra\ne,5\n")
-    with cached(csv.parse_csv(spark, str(tmp_path), SCHEMA)) as parsed:
+    with cached(csv.parse_csv(spark, str(tmp_path), SCHEMA, lines)) as parsed:
+        assert csv.record_counts(parsed) == {"loaded": 2, "quarantined": 3}
         assert rows(csv.good_rows(parsed)) == [("a", 1, None, None), ("c", 3, 2.5, "NA")]
         assert rows(csv.bad_lines(parsed)) == [
             ("one.csv", "b,two,1.5,z"),
@@ -37,6 +39,14 @@ def test_a_file_with_another_header_is_rejected(spark, tmp_path, header):
             csv.good_rows(parsed).collect()
 
 
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("first,id,x,last\n" + f'"a,b",1,2,{"c" * 1000}\n' * 10_000)
+    parsed = csv.parse_csv(spark, str(tmp_path), SCHEMA)
+    assert parsed.rdd.getNumPartitions() > 1
+    with cached(parsed):
+        assert csv.record_counts(parsed) == {"loaded": 10_000, "quarantined": 0}
+
+
 def test_files_with_windows_line_ends(spark, tmp_path):
     (tmp_path / "windows.csv").write_bytes(b"first,id,x,last\r\na,1,2,b\r\n")
-    assert rows(csv.read_csv(spark, str(tmp_path), SCHEMA, line_end="\r\n")) == [("a", 1, 2, "b")]
+    assert rows(csv.read_csv(spark, str(tmp_path), SCHEMA, csv.Lines("\r\n"))) == [("a", 1, 2, "b")]

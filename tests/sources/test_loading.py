@@ -1,12 +1,14 @@
 import struct
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from foldcraft.plans import images
-from foldcraft.sources.loading import load_tables, read_pictures
+from foldcraft.sources.csv import Lines
+from foldcraft.sources.loading import load_pictures, load_tables, read_pictures
 from foldcraft.sources.project import Project
 from foldcraft.sources.tables import read_table
 from tests.support import frame, raw, rows
@@ -49,13 +51,36 @@ def test_pictures_are_decoded_to_grey_under_their_relative_paths(spark, picture_
     ]
 
 
+def test_content_decides_the_format_and_other_files_are_quarantined(spark, picture_dir, tmp_path):
+    java, folder = spark._jvm, Path(picture_dir)
+    picture = java.javax.imageio.ImageIO.read(java.java.io.File(str(folder / "train/c1/a+b 50%.png")))
+    java.javax.imageio.ImageIO.write(picture, "jpeg", java.java.io.File(str(folder / "test/jpeg.png")))
+    project = Project.at(spark, str(tmp_path / "project"))
+    found = rows(load_pictures(project, picture_dir))
+    assert found[0] == ("test/broken.png", False, None, None, None) and found[1][:4] == ("test/jpeg.png", True, 1, 4)
+    assert rows(read_table(spark, project.tables_dir, "image_files")) == [(row[0], *row[2:]) for row in found[1:]]
+    assert rows(spark.read.parquet(project.path("quarantine", "image_files"))) == [("test/broken.png",)]
+
+
+def test_a_stray_quote_never_swallows_good_rows(spark, tmp_path):
+    # The stray quote is made up for the test.
+    records = ['2,"B,2.0' if number == 2 else f"{number},A,1.0" for number in range(1, 1001)]
+    (tmp_path / "own.csv").write_text("\n".join(["id,code,x", *records]) + "\n")
+    project, schemas = Project.at(spark, str(tmp_path / "project")), {"own": "id int, code string, x double"}
+    (table,) = load_tables(project, {"own": str(tmp_path / "own.csv")}, schemas=schemas)
+    assert project.read_report("own_load") == {"loaded": 999, "quarantined": 1}
+    with pytest.raises(ValueError, match="own.csv spans several lines"):
+        load_tables(project, {"own": str(tmp_path / "own.csv")}, Lines(quoted_breaks=True), schemas)
+    assert table.count() == 999
+
+
 def test_loaded_tables_serve_as_a_data_folder(spark, picture_dir, tmp_path):
     listed = tmp_path / "list.csv"
     listed.write_text("img,folder,subject,classname\ngrey.png,train,p1,c0\nbroken.png,test,,\nlost.png,test,,\n")
     project = Project.at(spark, str(tmp_path / "project"))
     load_tables(project, {"image_list": str(listed), "image_files": picture_dir})
     audit = images.image_file_audit(spark, project.tables_dir).select("img", "status")
-    assert rows(audit) == [("broken.png", "bad_shape"), ("grey.png", "ok"), ("lost.png", "no_file")]
+    assert rows(audit) == [("broken.png", "no_file"), ("grey.png", "ok"), ("lost.png", "no_file")]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -65,6 +90,6 @@ def test_a_file_of_numbers_is_loaded_without_its_bad_line(spark, tiny_dir, tmp_p
     # The cut-off last line is made up for the test.
     (tmp_path / "train.csv").write_bytes(f"{delivered}7,0,1.5{line_end}".encode())
     project = Project.at(spark, str(tmp_path / "project"))
-    load_tables(project, {"accounts_train": str(tmp_path / "train.csv")}, line_end)
+    load_tables(project, {"accounts_train": str(tmp_path / "train.csv")}, Lines(line_end))
     pd.testing.assert_frame_equal(frame(read_table(spark, project.tables_dir, "accounts_train"), "id"), accounts)
     assert rows(spark.read.parquet(project.path("quarantine", "accounts_train"))) == [("train.csv", "7,0,1.5")]

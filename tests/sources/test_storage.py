@@ -27,6 +27,19 @@ def test_a_refused_write_touches_nothing(spark, project, tmp_path):
     assert sorted(tmp_path.rglob("*")) == before
 
 
+@pytest.mark.parametrize("last", ["float('NaN')", "float(raise_error('lost on the way'))"])
+def test_refused_or_failed_arrays_leave_the_earlier_set_readable(spark, project, last):
+    for n_rows in (5, 2):
+        project.store_complete({"arrays": spark.range(n_rows).selectExpr("array(float(id)) AS pixels")})
+    with pytest.raises(Exception, match="columns: pixels|lost on the way"):
+        project.store_complete({"arrays": spark.range(50).selectExpr(f"array(if(id = 49, {last}, 1F)) AS pixels")})
+    assert rows(project.load("arrays")) == [([0.0],), ([1.0],)]
+
+
+def test_an_empty_set_is_complete(spark, project):
+    assert project.store_complete({"none": spark.range(5).limit(0)})[0].collect() == []
+
+
 def test_a_write_that_died_is_not_taken_as_finished(spark, project):
     with pytest.raises(Exception, match="lost on the way"):
         project.store("numbers", spark.range(100).selectExpr("if(id = 99, raise_error('lost on the way'), id) AS id"))

@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from foldcraft.models import ExtraTrees, Logistic
+from foldcraft.models import BoostedTrees, ExtraTrees, Logistic
 from foldcraft.operators import lookup
-from foldcraft.operators.blocks import RowBlocks
+from foldcraft.operators.blocks import Blocks
 from foldcraft.plans import claims, scores, seasons
 from tests.support import assert_same_table, examples_frame, probabilities
 
@@ -18,18 +18,22 @@ def lose_executor_storage(spark) -> None:
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
-@pytest.mark.parametrize("learner", [Logistic(), ExtraTrees(n_trees=4, max_depth=3)], ids=lambda learner: learner.kind)
+@pytest.mark.parametrize(
+    "learner",
+    [Logistic(), ExtraTrees(n_trees=4, max_depth=3), BoostedTrees(max_rounds=2, max_depth=2, patience=None)],
+    ids=lambda learner: learner.kind,
+)
 def test_a_fit_that_loses_its_rows_before_every_pass_gives_the_same_bits(spark, monkeypatch, learner):
     random = np.random.default_rng(0)
     x = random.normal(size=(6000, 4))
     df = examples_frame(spark, x, (x[:, 0] > random.normal(size=len(x))).astype(int))
-    undisturbed, summarise = learner.fit(df), RowBlocks.summarise
+    undisturbed, summarise = learner.fit(df), Blocks.summarise
 
     def summarise_after_a_loss(*arguments):
         lose_executor_storage(spark)
         return summarise(*arguments)
 
-    monkeypatch.setattr(RowBlocks, "summarise", summarise_after_a_loss)
+    monkeypatch.setattr(Blocks, "summarise", summarise_after_a_loss)
     np.testing.assert_array_equal(probabilities(learner.fit(df), df), probabilities(undisturbed, df))
 
 

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from foldcraft import runtime
+from foldcraft.plans import accounts
 
 
 def fake_session(master, configured=None):
@@ -38,6 +39,15 @@ def test_defaults_leave_the_sessions_own_choices_alone(spark):
     assert [session.conf.get(key) for key in wishes] == ["500", "7"]
 
 
+def test_jobs_leave_the_sessions_settings_alone(spark, tiny_dir):
+    session = spark.newSession()
+    for key in runtime.WIDE_TABLE_SETTINGS:
+        session.conf.unset(key)
+    before = session.conf.getAll
+    accounts.accounts_data_set(session, tiny_dir)
+    assert session.conf.getAll == before
+
+
 def test_a_result_beyond_its_bound_is_an_error(spark):
     assert len(runtime.collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(ValueError, match="at most 4 rows"):
