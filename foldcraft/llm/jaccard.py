@@ -9,6 +9,9 @@ Three bounds follow from the set sizes and the threshold ``t``, and none of them
 
 Documents with equal rows and sizes, such as copies, are multiplied once. A tile, the product of two blocks, gives each
 row's number of links and a spanning forest, so pairs never leave a task.
+
+Counting the links within a crowd of distinct near copies takes tiles in the square of its size. Finding only the groups
+does not: the crowd is first tied together through one of its blocks, and is then no longer multiplied with itself.
 """
 
 from __future__ import annotations
@@ -37,9 +40,14 @@ _DENSE_SHARE = 1 / 256
 
 
 def jaccard_groups(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    width: int = 5,
+    percent: int = 80,
+    count_links: bool = True,
 ) -> DataFrame:
-    """One row per document: its key, ``n_shingles``, ``component_id`` and ``n_links``. Other columns are left out.
+    """One row per document: its key, ``n_shingles``, ``component_id``, ``n_links`` if asked for, and nothing else.
 
     Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of at least ``percent``.
     ``component_id`` is the smallest key that links lead to, the document's own included. Null and wordless texts have
@@ -47,7 +55,8 @@ def jaccard_groups(
     with a null key are left out.
     """
     texts = docs.select(named(key).cast("bigint").alias("doc_id"), text_of(text).alias("text")).dropna()
-    return _groups(_one_row_per_key(texts, "doc_id", "text"), width, percent).withColumnRenamed("doc_id", key)
+    groups = _groups(_one_row_per_key(texts, "doc_id", "text"), width, percent, count_links)
+    return groups.withColumnRenamed("doc_id", key)
 
 
 def drop_near_duplicates(
@@ -59,9 +68,9 @@ def drop_near_duplicates(
     """
     docs, other = _one_row_per_key(docs, key, text), unused_name(docs, "_copy")
     texts = docs.select(named(key).cast("bigint").alias("doc_id"), text_of(text).alias("text")).dropna()
-    later = _groups(texts, width, percent).where("doc_id != component_id")
+    later = _groups(texts, width, percent, count_links=False).where("doc_id != component_id")
     copies = Lookup.measure(later.select(F.col("doc_id").alias(other)), [other])
-    return docs.join(F.broadcast(copies.table) if copies.is_small else copies.table, named(key) == F.col(other), "anti")
+    return docs.join(copies.hinted(), named(key) == F.col(other), "anti")
 
 
 def _one_row_per_key(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -73,7 +82,7 @@ def _one_row_per_key(docs: DataFrame, key: str, text: str) -> DataFrame:
     return chosen.select("row.*").union(docs.where(named(key).isNull()))
 
 
-def _groups(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _groups(texts: DataFrame, width: int, percent: int, count_links: bool) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent.")
     sizes, rows = incidence_rows(texts, width)
@@ -84,8 +93,12 @@ def _groups(texts: DataFrame, width: int, percent: int) -> DataFrame:
     classes = checkpointed(members.groupBy("twins").agg(F.min("doc_id").alias("node"), F.count("*").alias("n_twins")))
 
     leaders = members.withColumnRenamed("doc_id", "node").join(classes.drop("twins"), "node")
-    tiles = _tiles(leaders, percent).repartition("low", "high").sortWithinPartitions("low", "high", "node")
-    linked = checkpointed(tiles.mapInArrow(partial(_link_tiles, percent), "node bigint, root bigint, n_links bigint"))
+    leaders = _in_blocks(checkpointed(_with_prefix_and_anchor(leaders, percent)))
+    if count_links or (crowded := leaders.where("home.n_salts > 1")).isEmpty():
+        linked = _links(_with_reached_blocks(leaders), percent)
+    else:
+        tied = _links(_with_pivot_blocks(crowded), percent)
+        linked = tied.union(_links(_with_reached_blocks(_in_blocks(_settled(leaders, tied))), percent))
     outcomes = checkpointed(
         classes.join(linked.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left").join(
             smallest_reachable(linked.select("node", "root")), "node", "left"
@@ -102,44 +115,73 @@ def _groups(texts: DataFrame, width: int, percent: int) -> DataFrame:
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        *[F.zeroifnull("n_links").alias("n_links")] * count_links,
     )
 
 
-def _tiles(rows: DataFrame, percent: int) -> DataFrame:
-    """A copy of each row for every tile (low, high) in which it may have a link.
-
-    Rows with the same anchor share a block, which keeps similar rows together and the number of tiles small. An anchor
-    with too many rows or entries for one block is salted into several.
-    """
-    n_rarest, n_columns = F.col("n_rarest"), F.size("columns")
-    rows = checkpointed(
-        rows.withColumn("n_rarest", _prefix_length(percent)).select(
-            "node",
-            "n_shingles",
-            "n_twins",
-            F.col("columns.id").alias("ids"),
-            F.col("columns.weight").alias("weights"),
-            F.slice("columns.id", 1, n_rarest).alias("rarest"),
-            _weighted_min_hash(F.slice("columns", n_rarest, n_columns)).alias("anchor"),
-            F.greatest(n_columns, F.lit(ENTRIES_PER_BLOCK // ROWS_PER_BLOCK)).alias("load"),
-        )
-    )
-    salts = checkpointed(rows.groupBy("anchor").agg(F.ceil(F.sum("load") / ENTRIES_PER_BLOCK).alias("n_salts")))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("n_salts"))).alias("block")
-    entries = checkpointed(rows.join(salts, "anchor").select("node", block, F.explode("rarest").alias("id")))
-    reach = checkpointed(entries.groupBy("id").agg(F.sort_array(F.collect_set("block")).alias("others")))
-    wanted = (
-        entries.join(reach, "id")
-        .groupBy("node", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
+def _with_prefix_and_anchor(rows: DataFrame, percent: int) -> DataFrame:
+    """A row's anchor is one of its columns beyond the ``rarest``, which similar rows are likely to choose as well."""
+    n_rarest = F.col("n_rarest")
+    return rows.withColumn("n_rarest", _prefix_length(percent)).select(
+        "node",
+        "n_shingles",
+        "n_twins",
+        F.col("columns.id").alias("ids"),
+        F.col("columns.weight").alias("weights"),
+        F.slice("columns.id", 1, n_rarest).alias("rarest"),
+        _weighted_min_hash(F.slice("columns", n_rarest, F.size("columns"))).alias("anchor"),
+        F.lit(False).alias("is_settled"),
     )
-    return (
-        rows.join(wanted, "node")
-        .withColumn("other", F.explode("others"))
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Rows with one anchor share a ``home``, which is salted into as many blocks as its rows and entries need."""
+    load = F.greatest(F.size("ids"), F.lit(ENTRIES_PER_BLOCK // ROWS_PER_BLOCK))
+    loads = rows.groupBy("anchor").agg(F.ceil(F.sum(load) / ENTRIES_PER_BLOCK).alias("n_salts"))
+    homes = checkpointed(loads.select("anchor", F.struct("anchor", "n_salts").alias("home")))
+    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("home.n_salts")))
+    return checkpointed(rows.drop("home").join(homes, "anchor").withColumn("block", block))
+
+
+def _blocks_of(home: Column) -> Column:
+    return F.transform(F.sequence(F.lit(0).cast("bigint"), home.n_salts - 1), lambda salt: F.xxhash64(home.anchor, salt))
+
+
+def _with_reached_blocks(rows: DataFrame) -> DataFrame:
+    """Add ``others``, the blocks of every home with which a row shares a rarest column, except a settled row's own."""
+    entries = rows.select("node", "home", F.explode("rarest").alias("id"))
+    reach = checkpointed(entries.groupBy("id").agg(F.sort_array(F.collect_set("home")).alias("homes")))
+    reached = entries.join(reach, "id").groupBy("node").agg(F.flatten(F.collect_set("homes")).alias("homes"))
+    homes = F.filter(F.array_distinct("homes"), lambda home: (home != F.col("home")) | ~F.col("is_settled"))
+    return rows.join(reached, "node").withColumn("others", F.flatten(F.transform(homes, _blocks_of)))
+
+
+def _with_pivot_blocks(rows: DataFrame) -> DataFrame:
+    """Add ``others`` such that each block meets only the first block of its own home."""
+    pivot = F.xxhash64("anchor", F.lit(0).cast("bigint"))
+    return rows.withColumn("others", F.when(rows.block == pivot, _blocks_of(rows.home)).otherwise(F.array(pivot)))
+
+
+def _settled(rows: DataFrame, linked: DataFrame) -> DataFrame:
+    """Give each component that is known to fill a block an anchor of its own, within which no link is news."""
+    roots = smallest_reachable(linked.select("node", "root"))
+    large = checkpointed(roots.groupBy("root").count().where(F.col("count") >= ROWS_PER_BLOCK).drop("count"))
+    is_settled = F.col("root").isNotNull()
+    anchor = F.when(is_settled, F.xxhash64("root")).otherwise(F.col("anchor"))
+    rows = rows.join(roots.join(large, "root"), "node", "left")
+    return rows.withColumns({"anchor": anchor, "is_settled": is_settled}).drop("root")
+
+
+def _links(rows: DataFrame, percent: int) -> DataFrame:
+    """Send each row to its tiles with the ``others``. Gives (node, root, n_links) for each tile in which it links."""
+    tiles = (
+        rows.withColumn("other", F.explode("others"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select("low", "high", "block", "node", "n_shingles", "n_twins", "ids", "weights")
+        .repartition("low", "high")
+        .sortWithinPartitions("low", "high", "node")
     )
+    return checkpointed(tiles.mapInArrow(partial(_link_tiles, percent), "node bigint, root bigint, n_links bigint"))
 
 
 def _prefix_length(percent: int) -> Column:
@@ -160,10 +202,10 @@ def _weighted_min_hash(columns: Column) -> Column:
 def _link_tiles(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for run in runs(batches, "low", "high"):
         tile = pa.concat_batches(list(run))
-        if len(tile) == 1:
-            continue
         blocks, nodes, sizes, twins = (tile[name].to_numpy() for name in ("block", "node", "n_shingles", "n_twins"))
         left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
+        if len(tile) == 1 or not (len(left) and len(right)):
+            continue
         overlaps = _product(tile.take(left), tile.take(right))
         at_left, at_right = np.nonzero((100 + percent) * overlaps >= percent * (sizes[left, None] + sizes[right]))
         one, other = left[at_left], right[at_right]

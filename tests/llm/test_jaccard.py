@@ -71,6 +71,22 @@ def test_groups_and_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, wi
     assert rows(found) == compare_all_pairs(texts, width, percent)
 
 
+def test_a_crowd_is_grouped_without_multiplying_it_with_itself(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "ROWS_PER_BLOCK", 8)
+    texts, links, n_counted = tangled_corpus(), jaccard._links, []
+
+    def watched_links(*arguments):
+        linked = links(*arguments)
+        n_counted.append(sum(row.n_links for row in linked.collect()))
+        return linked
+
+    monkeypatch.setattr(jaccard, "_links", watched_links)
+    wanted = compare_all_pairs(texts, 5, 70)
+    found = jaccard.jaccard_groups(documents(spark, texts), percent=70, count_links=False)
+    assert rows(found) == [row[:3] for row in wanted]
+    assert len(n_counted) == 2 and sum(n_counted) < sum(row[3] for row in wanted) / 3
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(0, 100)
     texts, keys = [text, text + " more", text, "own", "own", "other", None, None, text], [5, 3, 9, 7, 7, 7, 1, 2, None]
