@@ -16,7 +16,11 @@ from foldcraft.llm.columns import named, text_of
 
 
 def encode(docs: DataFrame, vocabulary: BytePairVocabulary, text: str = "text", packed: str | None = None) -> DataFrame:
-    """Add ``n_tokens`` and ``ids``. Null and empty text have no tokens, and no text is cut however long it is."""
+    """Add ``n_tokens`` and ``ids``, in place of any columns of those names.
+
+    Null and empty text have no tokens, and no text is cut however long it is. Of merges with equal rank the leftmost
+    comes first. Repeated rows get equal ids, and an empty table stays empty.
+    """
 
     def kernel(texts: pa.Array) -> list:
         return _id_columns(*vocabulary.encode(texts), packed)

@@ -32,7 +32,7 @@ _NO_MERGE = np.iinfo(np.uint32).max
 
 @dataclass(frozen=True)
 class BytePairVocabulary:
-    """The bytes of every token by id, and the merges by rank. A merge's pair is ``left id * len(tokens) + right id``."""
+    """The bytes of every token by id, and the merges by rank. A pair is ``left id * len(tokens) + right id``."""
 
     tokens: pa.Array
     byte_ids: np.ndarray

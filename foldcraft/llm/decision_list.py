@@ -145,7 +145,7 @@ def _offers(feature: str, bins: list[Row], min_cover: int) -> Iterator[tuple[tup
 
 
 def _prune(examples: DataFrame, grown: Rule, min_precision: float) -> Rule | None:
-    """Of the starts of the rule that are precise enough, the shortest with the fewest errors on the pruning examples."""
+    """Of the rule's starts that are precise enough, the shortest with the fewest errors on the pruning examples."""
     starts = [Rule(grown.conditions[:length]) for length in range(1, len(grown.conditions) + 1)]
     depth = sum(start.holds(F.col("x")).cast("int") for start in starts)
     counts = examples.groupBy(depth.alias("depth"), "growing", "positive").agg(F.count("*").alias("n")).collect()

@@ -52,7 +52,7 @@ def jaccard_groups(
     Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of at least ``percent``.
     ``component_id`` is the smallest key that links lead to, the document's own included. Null and wordless texts have
     no shingles and link with nothing. Rows that share a key are one document with the greatest of their texts, and rows
-    with a null key are left out.
+    with a null key are left out. Texts of any length are read whole, and an empty table has no groups.
     """
     texts = docs.select(named(key).cast("bigint").alias("doc_id"), text_of(text).alias("text")).dropna()
     groups = _groups(_one_row_per_key(texts, "doc_id", "text"), width, percent, count_links)
@@ -64,6 +64,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, that with the smallest key, of every group of :func:`jaccard_groups`. Null keys all stay.
 
+    Rows keep their own columns, whatever their names. Null and wordless texts stay, since they copy nothing.
     The keys to drop are weighed. If they are few they are broadcast, and the texts are not shuffled.
     """
     docs, other = _one_row_per_key(docs, key, text), unused_name(docs, "_copy")
@@ -144,7 +145,8 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
 
 
 def _blocks_of(home: Column) -> Column:
-    return F.transform(F.sequence(F.lit(0).cast("bigint"), home.n_salts - 1), lambda salt: F.xxhash64(home.anchor, salt))
+    salts = F.sequence(F.lit(0).cast("bigint"), home.n_salts - 1)
+    return F.transform(salts, lambda salt: F.xxhash64(home.anchor, salt))
 
 
 def _with_reached_blocks(rows: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ _N_PROBES = 3
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The languages, most text first, and their filters. Bit ``i`` of ``masks[p]`` belongs to language ``8 * p + i``."""
+    """The languages, most text first, and their filters. Bit ``i`` of ``masks[p]`` is for language ``8 * p + i``."""
 
     languages: tuple[str, ...]
     masks: np.ndarray
@@ -105,7 +105,8 @@ def with_language(docs: DataFrame, filters: LanguageFilters, text: str = "text")
     """Add ``lang_pred`` and its ``score`` from 0 to 1. Both depend on the whole text and on nothing else.
 
     A null text or one without a letter is ``und`` with the score 0, as is every text if no language was learned.
-    Ties go to the language with the most training text.
+    Ties go to the language with the most training text. Repeated rows get equal results, and an empty table stays
+    empty. The added columns replace any of the same name.
     """
     return with_computed(docs, text_of(text), filters.identify, "lang_pred string, score double")
 

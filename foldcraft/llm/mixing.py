@@ -71,7 +71,7 @@ class Mixture:
 def with_words_and_topic(docs: DataFrame, text: str = "text", n_topics: int = 8) -> DataFrame:
     """Add ``n_tokens``, counted as words, and a coarse ``topic``, for corpora that come with neither.
 
-    Terms are hashed into ``n_topics`` buckets, and a text's topic is the bucket that it uses most, the lowest of equals.
+    Terms are hashed into ``n_topics`` buckets, and a text's topic is the one that it uses most, the lowest of equals.
     Texts that dwell on the same terms so share a topic. A text without terms, such as a null one, has a null topic.
     """
     return with_computed(docs, text_of(text), partial(_words_and_topic, n_topics), "n_tokens bigint, topic int")
@@ -139,6 +139,7 @@ def with_draws(docs: DataFrame, mixture: Mixture, key: str = "doc_id", seed: int
     """Add each document's ``rate`` and its number of ``copies``, which is the rate rounded up or down at random.
 
     Rows with the same key, null included, make the same draw. A cell that the mixture has not seen has the rate 0.
+    The added columns replace any of the same name, and an empty table stays empty.
     """
     cell = unused_name(docs, "_cell")
     rates = F.broadcast(mixture.rates.select(F.struct("*").alias(cell)))

@@ -69,7 +69,7 @@ def nearest_neighbours(
     ``score`` is the inner product of the original vectors in double precision, and ties go to the smaller key. A query
     never finds its own key, and gets all candidates if there are fewer than ``k``. Only vectors of the query's length
     are candidates. Rows take no part if their key is null, or their vector is null, zero or holds a null or non-finite
-    number. Rows that share a key count once.
+    number. Rows that share a key count once. Without vectors or without queries the result is empty.
     """
     vectors, queries = _usable(vectors, key, vector), _usable(queries, key, vector)
     n_shards = max(math.ceil(vectors.count() / search.shard_rows), 1)
@@ -134,7 +134,7 @@ class SortedProjections:
         return best
 
     def _first_radii(self, query_ids: np.ndarray, queries: np.ndarray, norms: np.ndarray) -> np.ndarray:
-        """A guess of each query's k-th distance from a few vectors, which saves the many rounds of empty windows."""
+        """A guess of each query's k-th distance from a few vectors, which saves the many steps with empty windows."""
         step = max(len(self._ids) // _PILOT_VECTORS, 1)
         scores = queries @ self._vectors[::step].T
         scores[query_ids[:, None] == self._ids[::step]] = -np.inf

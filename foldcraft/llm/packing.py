@@ -67,7 +67,8 @@ def pack(
     A pool gets the tokens of about ``pool_bytes`` of text.
 
     Every document ends with ``layout.end_id``, which is all that null or empty text gives. Repeated rows and rows with
-    a null key are packed like any other. Pieces of equal length are placed in the order of their keys.
+    a null key are packed like any other. Pieces of equal length are placed in the order of their keys. An empty table
+    gives no sequences.
     """
     texts = docs.select(named(key).cast("bigint").alias("doc_id"), named(text).alias("text"))
     n_pools = math.ceil((texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 2)).first()[0] or 1) / pool_bytes)

@@ -60,8 +60,9 @@ def with_verdicts(docs: DataFrame, rules: DecisionList, text: str = "text") -> D
     """Add the statistics, ``base_failed``, ``kept`` and ``rejected_by``, the learned rule that rejected a document.
 
     ``base_failed`` is true below ``MIN_WORDS`` words, which includes null and empty text, and above
-    ``MAX_REPEAT_PERCENT`` repeated words. Such a document is not kept, and no rule is tried on it. Repeated rows get
-    equal verdicts.
+    ``MAX_REPEAT_PERCENT`` repeated words. Such a document is not kept, and no rule is tried on it. Texts of any
+    length are read whole, repeated rows get equal verdicts, and an empty table stays empty. The added columns replace
+    any of the same name.
     """
     counts = F.struct(*STATISTICS)
     failed = _fails_gate(counts)

@@ -42,7 +42,7 @@ _CONTEXTS = (
     r"://[^\s/:@]*:([^\s/@]+)@",
 )
 # A value in brackets or after a dollar sign names a secret that is kept elsewhere.
-_REFERENCE = r"<.*>|\[.*\]|\$?\{.*\}|\$[A-Z_]+|%\w+%"
+_PLACEHOLDER = r"<.*>|\[.*\]|\$?\{.*\}|\$[A-Z_]+|%\w+%"
 
 # Whatever the patterns above can match holds one of these, so most texts are passed over in one fast search.
 _ANY_SIGN = rf"(?i:{_KEYWORDS}|bearer)|AKIA|[0-9a-f]{{32}}|://[^/@]*@"
@@ -68,7 +68,7 @@ class SecretScanner:
                     found.append((kind, start, end, self.model.cost(text[start:end]) if kind == "assign" else None))
                     reported[start:end] = b"\1" * (end - start)
         for start, end in {place for pattern in _CONTEXTS for place in _values(pattern, text)}:
-            if 0 in reported[start:end] and not re.fullmatch(_REFERENCE, text[start:end]):
+            if 0 in reported[start:end] and not re.fullmatch(_PLACEHOLDER, text[start:end]):
                 if (cost := self.model.cost(text[start:end])) >= self.min_guess_cost:
                     found.append(("password", start, end, cost))
         return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
@@ -78,7 +78,8 @@ def with_secrets(docs: DataFrame, scanner: SecretScanner, text: str = "text") ->
     """Add ``secrets``, a list of ``SPAN_TYPE`` for the whole text, which is empty for null or empty text.
 
     A span covers the secret itself and not its key. Spans of different kinds may overlap. ``guess_cost`` is given for
-    ``assign`` and ``password``. Repeated rows get equal lists.
+    ``assign`` and ``password``. Repeated rows get equal lists, and an empty table stays empty. A column that is
+    already named ``secrets`` is replaced.
     """
 
     def kernel(texts: pa.Array) -> list:

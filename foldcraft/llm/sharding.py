@@ -77,11 +77,13 @@ def shard_of(key: Column, tree: Branch) -> Column:
 
 
 def with_placement(docs: DataFrame, tree: Branch, key: str = "doc_id") -> DataFrame:
-    """Add ``shard`` and ``slot``, which numbers each shard's rows from 0 without gaps in the order of a hash of the key.
+    """Add ``shard`` and ``slot``, which numbers each shard's rows from 0 without gaps, ordered by a hash of the key.
 
     Only the key decides, so equal texts are spread like any others. Rows that share a key, null included, share a shard
     and get neighbouring slots in no fixed order. No task holds a whole shard: a first pass over the keys counts the
     rows in ranges of hashes, and each range is then numbered on from the total before it.
+
+    The added columns replace any of the same name, and an empty table stays empty.
     """
     n_shards = sum(map(len, _levels(tree)[-1]))
     n_ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession), MAX_SLOT_RANGES) // n_shards + 1

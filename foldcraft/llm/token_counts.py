@@ -29,7 +29,7 @@ _WORD_START_MARK = "▁"
 
 @dataclass(frozen=True)
 class LongestMatchAutomaton:
-    """For each trie node: its edges by character, its failure link, and the tokens that following the link completes."""
+    """For each trie node: its edges by character, its failure link, and the tokens that this link completes."""
 
     edges: list[dict[str, int]]
     failures: list[int]
@@ -111,7 +111,8 @@ def with_token_counts(docs: DataFrame, automaton: LongestMatchAutomaton, text: s
     """Add ``n_words``, ``n_tokens`` and ``n_unknown``. All are 0 for null or empty text.
 
     Words are separated by ASCII white space and may have any length. A word that the pieces cannot spell counts as one
-    unknown token. Repeated rows get equal counts.
+    unknown token. Repeated rows get equal counts, and an empty table stays empty. The added columns replace any of the
+    same name.
     """
 
     def kernel(texts: pa.Array) -> list:

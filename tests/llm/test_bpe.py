@@ -55,7 +55,8 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, packed):
 
 def test_broken_ids_and_broken_text_have_defined_results(spark, vocabulary, library_tokenizer):
     half_a_character = library_tokenizer.encode("😀").ids[:1]
-    ids = small_frame(spark, enumerate([None, [], [64, None, -5, 10**6, 65], half_a_character]), "n int, ids array<int>")
+    lists = [None, [], [64, None, -5, 10**6, 65], half_a_character]
+    ids = small_frame(spark, enumerate(lists), "n int, ids array<int>")
     assert rows(bpe.decode(ids, vocabulary).drop("ids")) == [(0, ""), (1, ""), (2, "ab"), (3, "�")]
     # Bytes that are not UTF-8, made up for the test.
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))

@@ -51,7 +51,8 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     table = with_clashing(table, "id", "shard", "score", "rank")
     wanted = [(0, 1, 2, 3.0), (0, 2, 1, -2.0), (1, 1, 0, -2.0), (1, 2, 2, -6.0), (2, 1, 0, 3.0), (2, 2, 1, -6.0)]
     assert rows(nearest_neighbours(table, table)) == wanted
-    assert nearest_neighbours(table.limit(0), table).collect() == nearest_neighbours(table, table.limit(0)).collect() == []
+    assert nearest_neighbours(table.limit(0), table).collect() == []
+    assert nearest_neighbours(table, table.limit(0)).collect() == []
 
 
 def test_the_job_reaches_its_recall(spark, data_dir):

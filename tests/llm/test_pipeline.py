@@ -14,10 +14,8 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 
 
 def write_tables(spark, folder, texts, labels):
-    listed = [
-        (number, text, ("en", "en", "de", None)[number % 4], ("web", "web", None)[number % 3], text and len(text) or None)
-        for number, text in enumerate(texts)
-    ]
+    languages, sources = ("en", "en", "de", None), ("web", "web", None)
+    listed = [(i, text, languages[i % 4], sources[i % 3], len(text) if text else None) for i, text in enumerate(texts)]
     docs = with_clashing(small_frame(spark, listed + listed[:1], SCHEMA), "row", "topic", "n_tokens", "rate", "ids")
     docs.write.parquet(str(folder / "documents.parquet"))
     small_frame(spark, labels, "doc_id bigint, quality int").write.parquet(str(folder / "labels.parquet"))

@@ -27,8 +27,9 @@ def match_greedily(word, starting, continuing):
 @settings(max_examples=300, deadline=None, database=None)
 @given(PIECES, PIECES, st.lists(st.text("abé", max_size=12), max_size=20))
 def test_the_automaton_counts_what_greedy_matching_builds(starting, continuing, words):
-    automaton = LongestMatchAutomaton.of(starting | {"a"}, continuing | {"b"})
-    assert [automaton.count(w) for w in words] == [match_greedily(w, starting | {"a"}, continuing | {"b"}) for w in words]
+    starting, continuing = starting | {"a"}, continuing | {"b"}
+    automaton = LongestMatchAutomaton.of(starting, continuing)
+    assert list(map(automaton.count, words)) == [match_greedily(word, starting, continuing) for word in words]
 
 
 @pytest.mark.parametrize("name", ["vocab.txt", "tokenizer.json"])
