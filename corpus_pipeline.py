@@ -2,43 +2,64 @@
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return the
 columns of the documents. Stages hand over through Parquet, so the loss of an executor never repeats an earlier one.
+
+Every stage reads whole texts of any length and gives an empty table for an empty one. Extra columns, whatever their
+names, pass unchanged through all but the last.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcraft.llm import jaccard, jobs, mixing, quality, secret_scan
 from foldcraft.llm.tables import read_corpus_table, read_documents
-from foldcraft.runtime import new_run_folder
+from foldcraft.runtime import new_run_folder, start_session
 from foldcraft.sources import files
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the gate or a rule learned from the ``labels`` table."""
+    """Drop the documents that fail the gate or a rule learned from the ``labels`` table.
+
+    Null and empty texts fail the gate. Nulls in other columns play no part, and repeated rows stay or go together.
+    """
     return quality.drop_rejected(docs, quality.learn_quality_rules(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of copies and near copies."""
+    """Keep the document with the smallest id of every group of copies and near copies.
+
+    Repeated rows become one. Null and wordless texts, and rows without an id, belong to no group and stay.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and bring ``n_chars`` up to date. No document is dropped."""
+    """Mask every secret and bring ``n_chars`` up to date. No document is dropped.
+
+    A row without a secret, such as one with null or empty text, is unchanged. Repeated rows are masked alike.
+    """
     return secret_scan.redact_secrets(docs, jobs.secret_scanner(), length="n_chars")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents so that their tokens meet the target shares of source, language and topic."""
+    """Sample the documents so that their tokens meet the target shares of source, language and topic.
+
+    A null source or language is a level of its own. Null and empty texts have no tokens and the null topic. The id
+    makes the draw, so repeated rows stay or go together.
+    """
     described = mixing.with_words_and_topic(docs.select(F.struct("*").alias("row"), "doc_id", "text", "source", "lang"))
     described = described.drop("text")
     return mixing.sample(described, mixing.fit_mixture(described, jobs.MIXTURE_TARGETS)).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with digests of them and of the text that they decode to."""
+    """Each document's token ids, with digests of them and of the text that they decode to.
+
+    Null text is encoded as empty text. Every row gives one row, also if it is repeated or has no id.
+    """
     return jobs.encoded_with_digests(docs, jobs.byte_pair_vocabulary())
 
 
@@ -64,3 +85,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder of the documents and their labels")
+    parser.add_argument("--output-dir", required=True, help="where the stages' results are written")
+    options = parser.parse_args()
+    run(start_session("foldcraft corpus pipeline"), options.data_dir, options.output_dir)
