@@ -39,7 +39,7 @@ _LEAST_GAIN = 1e-9
 
 @dataclass(frozen=True)
 class RoundChoice:
-    """The validation log loss by fold and round, the chosen round count, and whether patience and not the cap ended it."""
+    """The validation log loss by fold and round, the chosen round count, and whether patience ended the run."""
 
     fold_losses: list[list[float]]
     n_rounds: int

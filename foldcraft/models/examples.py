@@ -117,7 +117,7 @@ class Examples(Folded):
         return self._blocks.mapped(lambda block: convert(block[:, 2:], block[:, 0], block[:, 1]))
 
     def sample(self, max_rows: int, left_out: LeftOut = None, seed: int = 1) -> tuple[np.ndarray, ...]:
-        """The features, targets and folds of at most ``max_rows`` rows outside a fold, in the order of a hash of the id."""
+        """The features, targets and folds of at most ``max_rows`` rows outside a fold, ordered by a hash of the id."""
         draw = F.xxhash64(F.lit(f"sample {seed}"), ID)
         # Only about the wanted rows get past the scan, so the tasks do not each send their own first ``max_rows``.
         share = (max_rows + 10 * math.sqrt(max_rows) + 50) / self.size(left_out)

@@ -29,7 +29,7 @@ from foldcraft.sources import files
 # A single tree has to fit into a task, and takes about 100 MB at this size.
 MAX_TREE_NODES = 1 << 22
 
-# The most pairs of a node and a candidate feature in the trees that grow together, and the size of those applied together.
+# The most pairs of a node and a candidate feature in trees that grow together, and the size of those applied at once.
 CANDIDATES_PER_BATCH = 1 << 23
 BYTES_PER_SCORING_BATCH = 48 << 20
 
@@ -176,7 +176,7 @@ class _Sapling:
 
 
 class _Visitors:
-    """The rows of a block that stand at a tree's open nodes, ordered by slot: twice the node's place, plus the target."""
+    """A block's rows at a tree's open nodes, ordered by slot: twice the node's place, plus the target."""
 
     def __init__(self, sapling: _Sapling, features: np.ndarray, targets: np.ndarray):
         self._sapling, self._features, self._is_one = sapling, np.ascontiguousarray(features), targets == 1

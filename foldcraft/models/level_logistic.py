@@ -1,8 +1,8 @@
 """Logistic regression on one text column with an indicator per level, however many levels there are.
 
 A row has at most one indicator, so its level's row count and number of ones say all that the fit needs. For a given
-intercept each coefficient is the root of an equation of its own, which a Spark expression finds. Only the search for
-the intercept runs on the driver, and the coefficients stay a table.
+intercept each coefficient is the root of an equation of its own, which a Spark expression finds. The search for the
+intercept collects two sums per step, and the coefficients stay a table.
 """
 
 from __future__ import annotations

@@ -44,7 +44,7 @@ def save_settings(spark: SparkSession, folder: str, learner: Learner) -> None:
 
 
 def save_settings_if_absent(spark: SparkSession, folder: str, learner: Learner) -> None:
-    """Save a learner, unless the folder has settings already: a search may have chosen them, and a model rest on them."""
+    """Save a learner, unless the folder has settings already: a search may have chosen them for a saved model."""
     if not files.exists(spark, files.join(folder, _SETTINGS)):
         save_settings(spark, folder, learner)
 

@@ -98,7 +98,7 @@ class Blocks:
 class RowBlocks(Blocks):
     """Rows of doubles as matrices, for algorithms that pass over them many times.
 
-    Packing once spares every later pass the conversion of each cell. Rows from :func:`in_stable_blocks` keep its blocks.
+    Packing once spares every later pass the conversion of each cell. The blocks of :func:`in_stable_blocks` are kept.
     """
 
     def __init__(self, df: DataFrame, vector: Column, width: int):

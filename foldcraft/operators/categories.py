@@ -127,7 +127,7 @@ class Indicators:
         return F.concat(F.array().cast("array<int>"), *pieces)
 
     def columns(self, signed: bool = False, taken: Collection[str] = ()) -> list[Column]:
-        """The same values as named columns. A name that is ``taken`` or already given, in any case, gets underscores."""
+        """The same values as named columns. A name that is ``taken`` or repeated, in any case, gets underscores."""
         used, columns = {name.lower() for name in taken}, []
         for name, level in ((name, level) for name, options in self.levels.items() for level in options):
             alias = f"{name}_{level}"

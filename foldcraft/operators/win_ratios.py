@@ -127,7 +127,7 @@ def difference_names(suffixes: Sequence[int]) -> list[str]:
 
 
 def ratio_histories(records: DataFrame) -> Lookup:
-    """Each team's win ratios in one row, so that a large table is joined once per team however many seasons it reads."""
+    """Each team's win ratios in one row, so that a table is joined once per team however many seasons it reads."""
     return Lookup.measure(_by_team(with_win_ratio(records), F.col("win_ratio")), ["team"])
 
 

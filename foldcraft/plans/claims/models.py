@@ -197,7 +197,7 @@ def kernel_grid_search(
     learner: Learner = SEARCHED_KERNEL,
     grid: Grid = GRIDS["kernel"],
 ) -> DataFrame:
-    """Compare kernels, costs and kernel widths of the support vector classifier by three-fold log loss; save the best."""
+    """Compare the support vector classifier's kernels, costs and widths by three-fold log loss, and save the best."""
     project = Project.at(spark, project_dir)
     trials = modelling.tune(project, "kernel", learner, all_combinations(grid), build_sets(project, data_dir)[0])
     settings = [name for name in learner.parameters() if name in grid]

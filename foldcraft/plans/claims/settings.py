@@ -1,7 +1,7 @@
 """The claims models by name, in two sizes.
 
-``FULL`` is for a final run. ``QUICK`` has fewer and shallower trees in its base models, with a higher learning rate, and
-is what the jobs use unless told otherwise. The combiners are the same in both.
+``FULL`` is for a final run. ``QUICK`` has fewer and shallower trees in its base models, with a higher learning rate,
+and is what the jobs use unless told otherwise. The combiners are the same in both.
 """
 
 from __future__ import annotations

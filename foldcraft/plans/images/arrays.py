@@ -55,7 +55,8 @@ def build_sets(project: Project, data_dir: str) -> tuple[DataFrame, DataFrame]:
     readable = audited.where(F.col("status") == "ok").drop("status")
     index = Lookup.measure(with_position(readable, ["path"], by=["folder"]), ["path"])
     files = read_table_for_heavy_work(spark, data_dir, "image_files")
-    sets = {TRAINING_IMAGES: indexed_arrays(files, index, "train"), TESTING_IMAGES: indexed_arrays(files, index, "test")}
+    arrays_in = partial(indexed_arrays, files, index)
+    sets = {TRAINING_IMAGES: arrays_in("train"), TESTING_IMAGES: arrays_in("test")}
 
     ordered = index.table.orderBy("i")
     lists = {f"{folder}_index": ordered.where(in_folder(folder)).select("i", "path") for folder in ("train", "test")}

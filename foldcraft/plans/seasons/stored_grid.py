@@ -47,10 +47,12 @@ class StoredGrid:
     """Every team's record in every season, with a ledger of the games that it already counts.
 
     A delivery's new games enter the ledger first, under the version that the grid is about to get. They count as
-    known only once the grid has that version, so a merge that dies in between can simply be run again.
+    known only once the grid has that version, so a merge that dies in between can simply be run again. Every
+    ``whole_every`` versions both grid and ledger are written whole, and their earlier folders are no longer read.
     """
 
     project: Project
+    whole_every: int = 16
 
     def read(self) -> DataFrame:
         """``season``, ``team``, ``wins``, ``losses``, ``win_ratio`` and ``last_reported_at``."""
@@ -67,7 +69,7 @@ class StoredGrid:
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.project.spark, self.project.path("live", "win_ratio_grid"), _CELL)
+        return KeyedTable(self.project.spark, self.project.path("live", "win_ratio_grid"), _CELL, self.whole_every)
 
     def _enter_in_ledger(self, results: DataFrame, version: int) -> DataFrame:
         """Store and return the games that no earlier version counts.
@@ -75,11 +77,22 @@ class StoredGrid:
         A copy has its original's ``reported_at``, so Parquet skips the ledger outside the delivery's span of time.
         """
         games = win_ratios.distinct_games(results, "reported_at")
-        *earlier, folder = (self.project.path("live", "counted_games", str(number)) for number in range(version + 1))
+        folder, earlier = self._ledger_path(str(version)), self._ledger_before(version)
         reader = self.project.spark.read.schema(games.schema)
         if earlier:
             first, last = (results.select(end("reported_at")).scalar() for end in (F.min, F.max))
             counted = reader.parquet(*earlier).where((F.col("reported_at") >= first) & (F.col("reported_at") <= last))
             games = games.join(counted, "game_id", "left_anti")
         games.write.mode("overwrite").parquet(folder)
+        if version > 0 and version % self.whole_every == 0:
+            reader.parquet(*earlier, folder).write.mode("overwrite").parquet(self._ledger_path(f"up_to_{version}"))
         return reader.parquet(folder)
+
+    def _ledger_before(self, version: int) -> list[str]:
+        """The folders that together hold the games of all earlier versions."""
+        whole = max(version - 1, 0) // self.whole_every * self.whole_every
+        names = [f"up_to_{whole}", *range(whole + 1, version)] if whole else range(version)
+        return [self._ledger_path(str(name)) for name in names]
+
+    def _ledger_path(self, name: str) -> str:
+        return self.project.path("live", "counted_games", name)

@@ -65,7 +65,8 @@ def test_the_win_model_leans_on_the_current_season(spark, data_dir, tmp_path):
 
 
 def test_overlapping_deliveries_and_a_failed_merge_add_up_to_the_whole_grid(spark, awkward_dir, tmp_path, monkeypatch):
-    results, grid = read_table(spark, awkward_dir, "season_games"), StoredGrid(Project.at(spark, str(tmp_path)))
+    results = read_table(spark, awkward_dir, "season_games")
+    grid = StoredGrid(Project.at(spark, str(tmp_path)), whole_every=2)
     for delivery in ("game_id < 0", "game_id < 20", "game_id < 120"):
         grid.merge(results.where(delivery))
     before = rows(grid.read())
