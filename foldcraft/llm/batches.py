@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldcraft.llm.columns import with_fields
+from foldcraft.runtime import shuffle_partitions
 
 SLICE_BYTES = 4 << 20
 
@@ -49,6 +50,12 @@ def with_computed(df: DataFrame, source: Column, kernel: Callable[[pa.Array], Se
     return with_fields(df, F.arrow_udf(compute, struct).asNondeterministic()(source), struct.names)
 
 
+def dealt_in_turn(df: DataFrame, number: Column, n_groups: int) -> DataFrame:
+    """Deal groups of equal size, numbered from 0, to the shuffle partitions in turn. A hash would pile some up."""
+    n_partitions = min(n_groups, shuffle_partitions(df.sparkSession))
+    return df.repartitionById(n_partitions, (number % n_partitions).cast("int"))
+
+
 def runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[Iterator[pa.RecordBatch]]:
     """The runs of equal whole-number keys in a sorted partition, each as a stream of batches."""
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from foldcraft.llm.batches import (
     binary_rows,
+    dealt_in_turn,
     flat_bytes,
     list_rows,
     offsets_of,
@@ -45,7 +46,6 @@ COMMON_SIGHTINGS = 8
 ONE_DOCUMENT_IN = 64
 MAX_COMMON_SHINGLES = 1 << 19
 
-_BLOCKS_PER_PARTITION = 2
 _ABOVE_ANY_COUNT = 1 << 62
 
 
@@ -85,12 +85,12 @@ def incidence_rows(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     sizes = checkpointed(
         with_computed(texts, F.col("text"), profile, "n_shingles bigint, common array<bigint>").drop("text")
     )
-    n_entries = sizes.agg(F.sum(F.col("n_shingles") - F.size("common"))).first()[0] or 0
-    fewest_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
-    n_blocks = max(math.ceil(n_entries / ENTRIES_PER_BLOCK), fewest_blocks)
+    n_entries = sizes.agg(F.sum(F.col("n_shingles") - F.size("common"))).first()[0] or 1
+    n_partitions = shuffle_partitions(texts.sparkSession)
+    n_blocks = n_partitions * math.ceil(n_entries / ENTRIES_PER_BLOCK / n_partitions)
+    deal = partial(_deal_entries, common, width, n_blocks)
     shared = (
-        texts.mapInArrow(partial(_deal_entries, common, width, n_blocks), "block bigint, docs binary, shingles binary")
-        .repartition("block")
+        dealt_in_turn(texts.mapInArrow(deal, "block bigint, docs binary, shingles binary"), F.col("block"), n_blocks)
         .sortWithinPartitions("block")
         .mapInArrow(_merge_columns, "doc_id bigint, frequency bigint, id bigint, weight bigint")
         .repartition("doc_id")
