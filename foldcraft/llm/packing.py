@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcraft.llm.batches import binary_rows, flat_bytes, list_rows, offsets_of, runs, slices
+from foldcraft.llm.batches import binary_rows, dealt_in_turn, flat_bytes, list_rows, offsets_of, runs, slices
 from foldcraft.llm.bpe import encode
 from foldcraft.llm.byte_pairs import BytePairVocabulary
 from foldcraft.llm.columns import named
@@ -81,7 +81,7 @@ def pack(
         .select("doc_id", "piece", F.substring("ids", F.col("piece") * piece_bytes + 1, piece_bytes).alias("ids"))
         .withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(n_pools)))
     )
-    pooled = pieces.repartition("pool").sortWithinPartitions("pool", "doc_id", "piece", "ids")
+    pooled = dealt_in_turn(pieces, pieces.pool, n_pools).sortWithinPartitions("pool", "doc_id", "piece", "ids")
     return pooled.mapInArrow(partial(_pack_pools, layout, 2 * pool_bytes), SEQUENCE_SCHEMA)
 
 
