@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
+from types import SimpleNamespace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,10 @@ class Learner(ABC):
         """The settings other than :meth:`parts`, in a form that can be stored as JSON."""
         return asdict(self)
 
+    def for_tasks(self) -> SimpleNamespace:
+        """The parameters as plain attributes. The learner itself would take the code of all its kin along to a task."""
+        return SimpleNamespace(**self.parameters())
+
     def parts(self) -> Mapping[str, Learner]:
         """The learners that this one is built from, by name."""
         return {}

@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from types import SimpleNamespace
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -142,10 +143,10 @@ def boost(
         shares = np.arange(1, learner.n_bins) / learner.n_bins
         ordered = np.sort(sample[0][: learner.quantile_rows], axis=0)
         edges = ordered[(shares * len(ordered)).astype(int)].T
-        runs.append(_Run(learner, edges, [_Fit.of(examples, learner, left_out) for left_out in left_outs]))
+        runs.append(_Run(learner.for_tasks(), edges, [_fit_of(examples, learner, fold) for fold in left_outs]))
 
-    sampled = [run for run in runs if run.learner.max_fit_rows]
-    whole = [run for run in runs if not run.learner.max_fit_rows]
+    sampled = [run for run in runs if run.settings.max_fit_rows]
+    whole = [run for run in runs if not run.settings.max_fit_rows]
     models = dict(zip(whole, run_together(examples.spark, [partial(run.on_table, examples) for run in whole])))
     if sampled:
         done = computed_in_tasks(examples.spark, len(sampled), lambda k: pickle.dumps(sampled[k].on_sample(*sample)))
@@ -158,10 +159,10 @@ class _Fit(NamedTuple):
     class_weights: tuple[float, float]
     base_log_odds: float
 
-    @classmethod
-    def of(cls, examples: Examples, learner: BoostedTrees, left_out: LeftOut) -> _Fit:
-        weights, sizes = examples.class_weights(left_out, learner.balanced), examples.class_sizes(left_out)
-        return cls(left_out, weights, math.log((weights[1] * sizes[1] + 0.5) / (weights[0] * sizes[0] + 0.5)))
+
+def _fit_of(examples: Examples, learner: BoostedTrees, left_out: LeftOut) -> _Fit:
+    weights, sizes = examples.class_weights(left_out, learner.balanced), examples.class_sizes(left_out)
+    return _Fit(left_out, weights, math.log((weights[1] * sizes[1] + 0.5) / (weights[0] * sizes[0] + 0.5)))
 
 
 class _Level(NamedTuple):
@@ -177,17 +178,17 @@ class _Level(NamedTuple):
 class _Run:
     """One learner's fits in progress. Until they are finished, a tree's thresholds are bin numbers."""
 
-    def __init__(self, learner: BoostedTrees, edges: np.ndarray, fits: list[_Fit]):
-        self.learner, self._edges, self._fits = learner, edges, fits
+    def __init__(self, settings: SimpleNamespace, edges: np.ndarray, fits: list[_Fit]):
+        self.settings, self._edges, self._fits = settings, edges, fits
         self._rounds: list[list[np.ndarray]] = []
         self._losses: list[list[float]] = []
-        self._patience = Patience(learner.patience or learner.max_rounds + 1)
+        self._patience = Patience(settings.patience or settings.max_rounds + 1)
         self._finished = False
 
     def on_table(self, examples: Examples) -> tuple[list, list]:
         """Boost by passes over all rows. Gives the trees and the validation losses, both by round and fit."""
         while not self._finished:
-            with examples.mapped(partial(_Rows, self.learner, self._edges, self._fits, self._rounds[:])) as blocks:
+            with examples.mapped(partial(_Rows, self.settings, self._edges, self._fits, self._rounds[:])) as blocks:
                 for _ in range(ROUNDS_PER_CACHE):
                     if not self._finished:
                         self._add_round(lambda level: blocks.summarise(lambda rows: rows.sums(level)))
@@ -195,22 +196,23 @@ class _Run:
 
     def on_sample(self, *sample: np.ndarray) -> tuple[list, list]:
         """The same on the first ``max_fit_rows`` of rows that are at hand."""
-        rows = _Rows(self.learner, self._edges, self._fits, [], *(part[: self.learner.max_fit_rows] for part in sample))
+        first_rows = (part[: self.settings.max_fit_rows] for part in sample)
+        rows = _Rows(self.settings, self._edges, self._fits, [], *first_rows)
         while not self._finished:
             self._add_round(rows.sums)
         return self._rounds, self._losses
 
     def models(self, rounds: list[list[np.ndarray]], losses: list[list[float]]) -> dict[LeftOut, BoostedModel]:
         """The finished models, cut back to the best round."""
-        learner, choice = self.learner, None
-        if learner.patience:
+        settings, choice = self.settings, None
+        if settings.patience:
             means = np.mean(losses, axis=1)
             n_rounds = int(means.argmin()) + 1
-            stopped_early = len(means) - n_rounds >= learner.patience
+            stopped_early = len(means) - n_rounds >= settings.patience
             choice = RoundChoice(np.transpose(losses).tolist(), n_rounds, float(means.min()), stopped_early)
             rounds = rounds[:n_rounds]
             if not stopped_early:
-                log.warning("Boosting reached its cap of %d rounds before patience ran out.", learner.max_rounds)
+                log.warning("Boosting reached its cap of %d rounds before patience ran out.", settings.max_rounds)
         return {
             fit.left_out: BoostedModel(fit.base_log_odds, list(map(self._with_real_thresholds, trees)), choice)
             for fit, trees in zip(self._fits, zip(*rounds, strict=True), strict=True)
@@ -218,17 +220,17 @@ class _Run:
 
     def _add_round(self, sums_of: Callable[[_Level], tuple]) -> None:
         """The first pass of a round also measures the round before it."""
-        learner, n_done, width = self.learner, len(self._rounds), len(self._edges)
-        drawn = np.random.default_rng([learner.seed, n_done]).permutation(width)
-        columns = np.sort(drawn[: math.ceil(learner.column_share * width)])
+        settings, n_done, width = self.settings, len(self._rounds), len(self._edges)
+        drawn = np.random.default_rng([settings.seed, n_done]).permutation(width)
+        columns = np.sort(drawn[: math.ceil(settings.column_share * width)])
         trees, first_open = [nodes.leaves([0.0]) for _ in self._fits], [0] * len(self._fits)
-        for depth in range(learner.max_depth):
+        for depth in range(settings.max_depth):
             histograms, measures = sums_of(_Level(n_done, self._rounds[-ROUNDS_PER_CACHE:], columns, trees, first_open))
             if depth == 0 and n_done:
-                if learner.patience:
+                if settings.patience:
                     self._losses.append([float(loss / weight) for loss, weight in measures if weight])
                     self._patience.see(np.mean(self._losses[-1]))
-                self._finished = self._patience.stopped or n_done == learner.max_rounds
+                self._finished = self._patience.stopped or n_done == settings.max_rounds
                 if self._finished:
                     return
             sizes = list(map(len, trees))
@@ -239,7 +241,7 @@ class _Run:
 
     def _split(self, tree: np.ndarray, first_open: int, histogram: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """``histogram`` holds the gradients and then the curvatures, by column, open node and bin."""
-        learner, penalty = self.learner, self.learner.leaf_penalty
+        settings, penalty = self.settings, self.settings.leaf_penalty
         if first_open == len(tree):
             return tree
         running = histogram.cumsum(axis=3).transpose(0, 2, 1, 3)
@@ -247,14 +249,14 @@ class _Run:
         right = whole - left
         gains = left[0] ** 2 / (left[1] + penalty) + right[0] ** 2 / (right[1] + penalty)
         gains -= whole[0] ** 2 / (whole[1] + penalty)
-        gains[np.minimum(left[1], right[1]) < learner.min_leaf_weight] = -np.inf
+        gains[np.minimum(left[1], right[1]) < settings.min_leaf_weight] = -np.inf
         top = gains.max(axis=1)
-        chosen = np.flatnonzero(top > learner.split_penalty + _LEAST_GAIN)
+        chosen = np.flatnonzero(top > settings.split_penalty + _LEAST_GAIN)
         # Splits that differ only by rounding count as equal, so that the order of addition does not pick one.
         best = (gains[chosen] >= top[chosen, None] * (1 - _LEAST_GAIN)).argmax(axis=1)
         gradients, curvatures = np.stack([left[:, chosen, best], right[:, chosen, best]], axis=2).reshape(2, -1)
-        places, bins = np.divmod(best, learner.n_bins - 1)
-        values = -learner.rate * gradients / (curvatures + penalty)
+        places, bins = np.divmod(best, settings.n_bins - 1)
+        values = -settings.rate * gradients / (curvatures + penalty)
         return nodes.with_splits(tree, first_open + chosen, columns[places], bins, values)
 
     def _with_real_thresholds(self, tree: np.ndarray) -> np.ndarray:
@@ -268,7 +270,7 @@ class _Rows:
 
     def __init__(
         self,
-        learner: BoostedTrees,
+        settings: SimpleNamespace,
         edges: np.ndarray,
         fits: list[_Fit],
         rounds: list[list[np.ndarray]],
@@ -276,7 +278,7 @@ class _Rows:
         targets: np.ndarray,
         folds: np.ndarray,
     ):
-        self._row_share, self._seed, self._n_bins = learner.row_share, learner.seed, learner.n_bins
+        self._row_share, self._seed, self._n_bins = settings.row_share, settings.seed, settings.n_bins
         self._bins = np.column_stack(list(map(np.searchsorted, edges, features.T))).astype(np.uint8, order="C")
         # Rows are sampled by a hash of their bins, which is the same in whatever block they lie.
         self._hashes = self._bins @ np.random.default_rng(self._seed).integers(1 << 32, size=len(edges), dtype="u4")

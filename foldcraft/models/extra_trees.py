@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from types import SimpleNamespace
 from typing import ClassVar
 
 import numpy as np
@@ -106,7 +107,7 @@ class ExtraTrees(Learner):
         if most_nodes > MAX_TREE_NODES:
             raise ValueError(f"A tree could outgrow {MAX_TREE_NODES} nodes. Set max_fit_rows or use larger leaves.")
         if self.max_fit_rows:
-            grow = partial(self._grow_on_sample, *examples.sample(self.max_fit_rows, left_out)[:2])
+            grow = partial(_grow_on_sample, self.for_tasks(), *examples.sample(self.max_fit_rows, left_out)[:2])
             computed_in_tasks(spark, self.n_trees, grow).toDF("tree", "nodes").write.parquet(path)
         else:
             per_batch = max(CANDIDATES_PER_BATCH // (most_nodes * min(self.n_candidates, examples.width)), 1)
@@ -120,7 +121,7 @@ class ExtraTrees(Learner):
 
     def _grow_on_table(self, examples: Examples, left_out: LeftOut, numbers: range) -> list[tuple[int, bytes]]:
         sizes = examples.class_sizes(left_out)
-        saplings = [_Sapling(self, number, examples.width, sizes.total(), sizes[1]) for number in numbers]
+        saplings = [_Sapling(self.for_tasks(), number, examples.width, sizes.total(), sizes[1]) for number in numbers]
         while growing := [sapling for sapling in saplings if sapling.open_next_level()]:
             found = examples.summarise(partial(_for_each_tree, _Visitors.ranges, growing, left_out), _merge_ranges)
             for sapling, ranges in zip(growing, found, strict=True):
@@ -130,20 +131,21 @@ class ExtraTrees(Learner):
                 sapling.split(*counts)
         return [(number, sapling.tree.tobytes()) for number, sapling in zip(numbers, saplings, strict=True)]
 
-    def _grow_on_sample(self, features: np.ndarray, targets: np.ndarray, number: int) -> bytes:
-        sapling = _Sapling(self, number, features.shape[1], len(targets), int(targets.sum()))
-        visitors = _Visitors(sapling, features, targets)
-        while sapling.open_next_level():
-            visitors.move_on()
-            sapling.draw_thresholds(*visitors.ranges())
-            sapling.split(*visitors.counts())
-        return sapling.tree.tobytes()
+
+def _grow_on_sample(settings: SimpleNamespace, features: np.ndarray, targets: np.ndarray, number: int) -> bytes:
+    sapling = _Sapling(settings, number, features.shape[1], len(targets), int(targets.sum()))
+    visitors = _Visitors(sapling, features, targets)
+    while sapling.open_next_level():
+        visitors.move_on()
+        sapling.draw_thresholds(*visitors.ranges())
+        sapling.split(*visitors.counts())
+    return sapling.tree.tobytes()
 
 
 class _Sapling:
     """One growing tree. ``parents`` are the nodes of its deepest level that may still split."""
 
-    def __init__(self, settings: ExtraTrees, number: int, width: int, n_rows: int, n_ones: int):
+    def __init__(self, settings: SimpleNamespace, number: int, width: int, n_rows: int, n_ones: int):
         self.settings, self.tree = settings, nodes.leaves([n_ones / n_rows])
         self._random, self._width, self._depth = np.random.default_rng([settings.seed, number]), width, 0
         self._rows, self._ones = np.array([n_rows]), np.array([n_ones])

@@ -94,6 +94,14 @@ def test_the_data_set_is_the_same_when_the_codes_are_too_many_to_broadcast(spark
     assert_same_table(claims.claims_data_set(spark, awkward_dir).toArrow(), expected)
 
 
+def test_indicator_columns_can_be_added_to_the_stored_sets(spark, tiny_dir, tmp_path):
+    _, testing = claims.data_set.build_sets(Project.at(spark, str(tmp_path)), tiny_dir, indicators_of=["v24"])
+    source, found = stacked(tiny_dir, "claims"), frame(testing, "id").filter(regex="^v24_")
+    dummies = pd.get_dummies(source[["v24"]], drop_first=source.v24.notna().all())[~source.is_train]
+    assert list(found) == list(dummies) != []
+    np.testing.assert_array_equal(found, 2 * dummies - 1)
+
+
 def test_least_squares_equals_numpy(spark, any_dir):
     train = raw(any_dir, "claims_train")
     expected = np.linalg.lstsq(train[list(ACTIVE_NUMBERS)].fillna(-999), train.target)[0]
