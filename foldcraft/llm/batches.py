@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 from foldcraft.llm.columns import with_fields
 from foldcraft.runtime import shuffle_partitions
 
-SLICE_BYTES = 4 << 20
+# A kernel works with up to 25 times the size of its slice, and an executor runs one for each core.
+SLICE_BYTES = 2 << 20
 
 
 def slices(values: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
@@ -45,6 +46,7 @@ def with_computed(df: DataFrame, source: Column, kernel: Callable[[pa.Array], Se
             for part in slices(batch):
                 arrays = [_as_arrow(values, field.type) for values, field in zip(kernel(part), fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            pa.default_memory_pool().release_unused()
 
     # The mark stops the optimizer from copying the call into a later filter, which would run the kernel twice.
     return with_fields(df, F.arrow_udf(compute, struct).asNondeterministic()(source), struct.names)
