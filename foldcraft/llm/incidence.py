@@ -93,7 +93,6 @@ def incidence_rows(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
         dealt_in_turn(texts.mapInArrow(deal, "block bigint, docs binary, shingles binary"), F.col("block"), n_blocks)
         .sortWithinPartitions("block")
         .mapInArrow(_merge_columns, "doc_id bigint, frequency bigint, id bigint, weight bigint")
-        .repartition("doc_id")
         .groupBy("doc_id", "frequency", "id")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("doc_id")
@@ -129,18 +128,23 @@ def _size_and_common_ranks(common: pd.Index, width: int, texts: pa.Array) -> lis
 def _deal_entries(
     common: pd.Index, width: int, n_blocks: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The entries outside the common columns, as one packed row per slice of texts and block of columns."""
+    """The entries outside the common columns, as one packed row per slice of texts and block of columns.
+
+    Documents are written as compressed steps from one id to the next, which takes a fraction of a byte for most.
+    """
+    codec = pa.Codec("zstd")
     for part in (part for batch in batches for part in slices(batch)):
         shingles, offsets = shingle_sets(part["text"], width)
         rare = common.get_indexer(shingles) < 0
         docs, shingles = part["doc_id"].to_numpy()[row_numbers(offsets)[rare]], shingles[rare]
         blocks = (shingles.view(np.uint64) % np.uint64(n_blocks)).astype(np.min_scalar_type(n_blocks))
         order = np.argsort(blocks, kind="stable")
-        cuts = _run_offsets(blocks[order])
+        docs, cuts = docs[order], _run_offsets(blocks[order])
+        steps = [codec.compress(np.diff(docs[start:end], prepend=0), asbytes=True) for start, end in pairwise(cuts)]
         yield pa.record_batch(
             {
                 "block": blocks[order[cuts[:-1]]].astype(np.int64),
-                "docs": binary_rows(docs[order], cuts),
+                "docs": pa.array(steps, pa.binary()),
                 "shingles": binary_rows(shingles[order], cuts),
             }
         )
@@ -148,9 +152,12 @@ def _deal_entries(
 
 def _merge_columns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's shared columns. A column's id is a hash of its documents, so it is the same in every block."""
+    codec = pa.Codec("zstd")
     for run in runs(batches, "block"):
         block = pa.concat_batches(list(run))
-        docs, shingles = (flat_bytes(block[name])[0].view(np.int64) for name in ("docs", "shingles"))
+        data, offsets = flat_bytes(block["shingles"])
+        steps = map(codec.decompress, block["docs"].to_pylist(), np.diff(offsets).tolist())
+        docs, shingles = np.concatenate([np.frombuffer(own, np.int64).cumsum() for own in steps]), data.view(np.int64)
         order = np.argsort(shingles)
         cuts = _run_offsets(shingles[order])
         shared = np.flatnonzero(np.diff(cuts) > 1)
