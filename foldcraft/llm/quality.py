@@ -5,6 +5,8 @@ Everything is a Spark expression on one row, so judging a corpus is a single sca
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,7 +104,7 @@ def _statistics(text: Column) -> Column:
             F.length(F.array_join(words, "")),
             F.regexp_count(text, F.lit(_SYMBOL)),
             F.size(lines) - F.size(F.array_distinct(lines)),
-            F.when(F.size(words) > _WINDOW_WORDS, let(_windows(words), _words_in_repeated_windows)).otherwise(0),
+            F.when(F.size(words) > _WINDOW_WORDS, _words_in_repeated_windows(words)).otherwise(0),
             F.size(lines),
         )
         return F.struct(*(value.cast("bigint").alias(name) for name, value in zip(STATISTICS, counts, strict=True)))
@@ -116,21 +118,31 @@ def _statistics(text: Column) -> Column:
     return let(text, split)
 
 
-def _windows(words: Column) -> Column:
+def _words_in_repeated_windows(words: Column) -> Column:
+    """Windows are sifted by a hash first, which sorts far faster than text. Those left are compared exactly."""
+
+    def window(start: Column) -> list[Column]:
+        return [words[start], *(words[start + step] for step in range(1, _WINDOW_WORDS))]
+
+    def spelled_out(mark: Column) -> Column:
+        start = mark.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
+
     starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
-    return F.transform(starts, lambda start: F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW_WORDS))))
+    marks = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start))
+    suspects = F.transform(_with_a_twin(marks, lambda mark: F.shiftright(mark, 32)), spelled_out)
+    repeated = _with_a_twin(suspects, lambda entry: entry.window).start
+    covered = F.transform(repeated, lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _words_in_repeated_windows(windows: Column) -> Column:
-    """Sorting puts equal windows side by side, which takes n log n steps where comparing all would take n squared."""
+def _with_a_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key, by which they must sort, with another. Sorting puts those side by side."""
 
-    def count(ordered: Column) -> Column:
+    def keep(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            return entry.window.isin(F.get(ordered, place - 1).window, F.get(ordered, place + 1).window)
+            return (key(entry) == key(F.get(ordered, place - 1))) | (key(entry) == key(F.get(ordered, place + 1)))
 
-        starts = F.filter(ordered, has_twin).start
-        covered = F.transform(starts, lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(covered)))
+        return F.filter(ordered, has_twin)
 
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(F.sort_array(placed), count)).otherwise(0)
+    return let(F.sort_array(entries), keep)
