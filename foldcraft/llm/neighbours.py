@@ -23,14 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldcraft.llm.batches import runs
+from foldcraft.llm.batches import dealt_in_turn, runs
 from foldcraft.llm.columns import named
 
 # Half a window's width, in standard deviations of the projected offset of a vector that lies at the radius.
 _HALF_WIDTH = 1.5
 _RADIUS_GROWTH = 1.25
 _LEAST_RADIUS, _DIAMETER = 1e-3, 2.0
-_PILOT_VECTORS = 256
+_PILOT_VECTORS = 512
 _QUERIES_AT_ONCE = 32
 
 
@@ -56,6 +56,11 @@ class CollisionSearch:
         collisions = NormalDist(self.n_projections * chance, math.sqrt(self.n_projections * chance * (1 - chance)))
         return max(math.floor(collisions.inv_cdf(1 - self.recall)), 0)
 
+    def most_in_one_of(self, n_shards: int) -> int:
+        """How many of the ``k`` nearest one shard may well hold: over three standard deviations above the mean."""
+        mean = self.k / n_shards
+        return min(math.ceil(mean + 3 * math.sqrt(mean)) + 1, self.k)
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -83,13 +88,12 @@ def nearest_neighbours(
 
     indexed = vectors.select("*", one_of(n_shards).alias("shard"), each_of(n_blocks).alias("block"))
     asking = queries.select("*", each_of(n_shards).alias("shard"), one_of(n_blocks).alias("block"))
+    tiles = indexed.withColumn("is_query", F.lit(False)).union(asking.withColumn("is_query", F.lit(True)))
     found = (
-        indexed.withColumn("is_query", F.lit(False))
-        .union(asking.withColumn("is_query", F.lit(True)))
+        dealt_in_turn(tiles, F.col("shard").cast("bigint") * n_blocks + F.col("block"), n_shards * n_blocks)
         .withColumn("width", F.size("vector"))
-        .repartition(n_shards * n_blocks, "shard", "block")
         .sortWithinPartitions("shard", "block", "width", "id", "vector")
-        .mapInArrow(partial(_search_tiles, search), "query_id bigint, vec_id bigint, score double")
+        .mapInArrow(partial(_search_tiles, search, n_shards), "query_id bigint, vec_id bigint, score double")
     )
     # Spark cuts each query to its best k in every task before it shuffles for this window.
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -97,10 +101,13 @@ def nearest_neighbours(
 
 
 class SortedProjections:
-    """The index of one shard: for each direction, the sorted projections and every vector's place among them."""
+    """The index of one shard: for each direction, the sorted projections and every vector's place among them.
+
+    The more shards there are, the fewer neighbours each has to be sure of, and the narrower its windows can stay.
+    """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: CollisionSearch):
-        self._ids, self._vectors, self._search = ids, vectors, search
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: CollisionSearch, n_shards: int = 1):
+        self._ids, self._vectors, self._search, self._n_sure = ids, vectors, search, search.most_in_one_of(n_shards)
         norms = np.linalg.norm(vectors, axis=1)
         self._scale = norms.max()
         lifted = np.column_stack([vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)])
@@ -127,18 +134,18 @@ class SortedProjections:
             for query, candidates in zip(asked, frequent & ~seen[asked], strict=True):
                 seen[query] |= candidates
                 best[query] = _, scores = self._verify(queries[query], np.flatnonzero(candidates), *best[query])
-                needed = self._distance(scores[-1], norms[query]) if len(scores) == k else _DIAMETER
+                needed = self._distance(scores[self._n_sure - 1], norms[query]) if len(scores) == k else _DIAMETER
                 if radii[query] < needed:
                     radii[query] = min(needed, radii[query] * _RADIUS_GROWTH)
                     waiting.append(query)
         return best
 
     def _first_radii(self, query_ids: np.ndarray, queries: np.ndarray, norms: np.ndarray) -> np.ndarray:
-        """A guess of each query's k-th distance from a few vectors, which saves the many steps with empty windows."""
+        """A generous guess of each query's radius from a few vectors, which saves most of the widening."""
         step = max(len(self._ids) // _PILOT_VECTORS, 1)
         scores = queries @ self._vectors[::step].T
         scores[query_ids[:, None] == self._ids[::step]] = -np.inf
-        place = min(math.ceil(self._search.k / step), scores.shape[1])
+        place = min(math.ceil(2 * self._n_sure / step), scores.shape[1])
         return np.maximum(self._distance(np.sort(scores, axis=1)[:, -place], norms), _LEAST_RADIUS)
 
     def _distance(self, score: np.ndarray, query_norm: np.ndarray) -> np.ndarray:
@@ -161,8 +168,9 @@ class SortedProjections:
         """Score new candidates and keep the best. Summing row by row gives equal vectors exactly equal scores."""
         self.n_scored += len(rows)
         ids = np.concatenate([ids, self._ids[rows]])
-        scores = np.concatenate([scores, (self._vectors[rows] * query).sum(axis=1)])
-        order = np.lexsort([ids, -scores])[: self._search.k]
+        scores = np.concatenate([scores, np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)])
+        close = np.flatnonzero(scores >= np.sort(scores)[-self._search.k :].min(initial=np.inf))
+        order = close[np.lexsort([ids[close], -scores[close]])[: self._search.k]]
         return ids[order], scores[order]
 
 
@@ -179,13 +187,13 @@ def _directions(width: int, search: CollisionSearch) -> np.ndarray:
     return np.concatenate(bases)[:n] * math.sqrt(width)
 
 
-def _search_tiles(search: CollisionSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_tiles(search: CollisionSearch, n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for run in runs(batches, "shard", "block", "width"):
         tile = pa.concat_batches(list(run))
         is_query = tile["is_query"].to_numpy(zero_copy_only=False)
         if is_query.all() or not is_query.any():
             continue
-        index = SortedProjections(*_distinct_rows(tile.filter(~is_query)), search)
+        index = SortedProjections(*_distinct_rows(tile.filter(~is_query)), search, n_shards)
         query_ids, queries = _distinct_rows(tile.filter(is_query))
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             some = slice(first, first + _QUERIES_AT_ONCE)

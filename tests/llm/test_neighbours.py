@@ -25,7 +25,7 @@ def test_recall_holds_across_shards_for_vectors_of_unequal_length(spark):
     random = np.random.default_rng(0)
     vectors = random.standard_normal((3000, 24)) * random.lognormal(0, 0.5, (3000, 1))
     table = spark.createDataFrame(pa.table({"vec_id": range(3000), "embedding": vectors.tolist()}))
-    search = CollisionSearch(k=10, shard_rows=1000, block_queries=40)
+    search = CollisionSearch(k=10, shard_rows=400, block_queries=40)
     found = frame(nearest_neighbours(table, table.where("vec_id % 50 = 0"), search))
     assert found.query_id.nunique() == 60 and recall_against_brute_force(found, vectors, 10) >= 0.95
 
