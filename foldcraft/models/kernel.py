@@ -26,9 +26,9 @@ from foldcraft.operators.profile import column_moments, merge_moments, summaries
 
 log = logging.getLogger(__name__)
 
-# How wide the hinge's corner is rounded off in turn, and the share of the loss to which each fit is exact. The last
-# loss exceeds the hinge loss by at most 0.011, and only for rows right at the margin.
-_ROUNDINGS = ((1.0, 1e-4), (1 / 4, 1e-4), (1 / 16, 1e-4), (1 / 64, 1e-10))
+# Each fit rounds the hinge off this many times less than the one before. Only the last has to be exact.
+_SHARPENING = 4
+_ROUGH_TOLERANCE, _FINAL_TOLERANCE = 1e-6, 1e-10
 
 KERNELS = ("radial", "linear", "cubic", "sigmoid")
 
@@ -109,6 +109,7 @@ class SupportVectors(Learner):
     The kernels are ``x.y``, ``(gamma x.y + offset)^3``, ``exp(-gamma |x - y|^2)`` and ``tanh(gamma x.y + offset)``.
     ``gamma`` defaults to one over the number of features. Values equal to ``missing_marker`` count as unknown and do
     not distort distances. Z-scores and landmarks use no labels and come from all examples, so that folds share them.
+    ``rounding`` is the width of the hinge's corner; no row's loss is off by more than 0.7 times that.
 
     Probabilities come from an unweighted logistic fit on the margin (Platt, 1999). A fit that does not settle is logged
     and saved as not ``converged``.
@@ -122,6 +123,7 @@ class SupportVectors(Learner):
     gamma: float | None = None
     offset: float = 0.0
     n_landmarks: int = 256
+    rounding: float = 1 / 4096
     missing_marker: float | None = None
     balanced: bool = False
     seed: int = 1
@@ -129,6 +131,8 @@ class SupportVectors(Learner):
     def __post_init__(self) -> None:
         if self.kernel not in KERNELS:
             raise ValueError(f"The kernel must be one of {', '.join(KERNELS)}, not {self.kernel}.")
+        if self.cost <= 0 or self.rounding <= 0:
+            raise ValueError("The cost and the rounding must be positive.")
 
     def fit_without(self, examples: Examples, left_out: LeftOut) -> SupportVectorModel:
         return self.fit_batch(examples, [(self, left_out)])[0]
@@ -186,16 +190,20 @@ def _scales(examples: Examples, marker: float | None) -> tuple[np.ndarray, np.nd
 
 def _separate(examples: Examples, designs: Mapping[tuple[SupportVectors, LeftOut], _Coordinates]) -> list[NewtonSearch]:
     """Each fit's separating plane, in its coordinates."""
-    starts = [None] * len(designs)
-    for width, tolerance in _ROUNDINGS:
-        fits = []
-        for ((learner, left_out), design), start in zip(designs.items(), starts, strict=True):
-            loss = MarginLoss(design, left_out, examples.class_weights(left_out, learner.balanced), 1.0, width)
+    searches, waiting, width = {}, list(designs), 1.0
+    while waiting:
+        steps = []
+        for fit in waiting:
+            (learner, left_out), design = fit, designs[fit]
             l2 = np.append(np.full(design.whitening.shape[1], 1 / learner.cost), 0.0)
-            fits.append((loss, NewtonSearch(np.zeros(len(l2)), l2, start, tolerance)))
-        minimise(examples, fits)
-        starts = [search.point for _, search in fits]
-    return [search for _, search in fits]
+            start = searches[fit].point if fit in searches else None
+            tolerance = _ROUGH_TOLERANCE if width > learner.rounding else _FINAL_TOLERANCE
+            searches[fit] = NewtonSearch(np.zeros(len(l2)), l2, start, tolerance)
+            weights = examples.class_weights(left_out, learner.balanced)
+            steps.append((MarginLoss(design, left_out, weights, 1.0, max(width, learner.rounding)), searches[fit]))
+        minimise(examples, steps)
+        waiting, width = [fit for fit in waiting if width > fit[0].rounding], width / _SHARPENING
+    return list(searches.values())
 
 
 def _calibrated(

@@ -56,9 +56,9 @@ QUICK = _catalogue(
     forest=RandomForest(n_trees=24, max_depth=6, n_candidates=50),
 )
 
-# What the searches start from. Each of their many candidates is fitted on fewer rows, or with fewer landmarks.
+# What the searches start from. Each of their many candidates is fitted on fewer rows, or approximated more.
 SEARCHED_BOOSTED = replace(QUICK["boosted"], max_fit_rows=20_000)
-SEARCHED_KERNEL = replace(QUICK["kernel"], n_landmarks=64)
+SEARCHED_KERNEL = replace(QUICK["kernel"], n_landmarks=64, rounding=1 / 64)
 
 # The values that are tried around the quick boosted trees.
 QUICK_BOOSTED_GRID = {
