@@ -116,7 +116,9 @@ def redact_secrets(
 
 def _suspects(texts: pa.Array) -> list[str | None]:
     """The texts that may hold a secret, and None in place of the others."""
-    return pc.if_else(pc.match_substring_regex(texts, _ANY_SIGN), texts, None).to_pylist()
+    # Arrow's if_else is no way to blank them: it misreads text that is a slice of a longer array.
+    has_sign = pc.match_substring_regex(texts, _ANY_SIGN).to_pylist()
+    return [texts[row].as_py() if is_suspect else None for row, is_suspect in enumerate(has_sign)]
 
 
 def _values(pattern: str, text: str) -> Iterator[tuple[int, int]]:

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from foldcraft import llm
-from foldcraft.llm import jobs
+from foldcraft.llm import batches, jobs
 from foldcraft.llm.__main__ import JOBS, main
 from foldcraft.llm.tables import read_documents
 from tests.support import assert_same_table, plan_of, raw
@@ -33,6 +33,24 @@ def test_row_by_row_jobs_read_two_columns_and_visit_python_once(spark, tiny_dir,
     assert len(re.findall(r"\d\) ArrowEvalPython", plan)) == 1
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.secret_findings,
+        jobs.bpe_round_trip,
+        jobs.word_piece_counts,
+        jobs.language_predictions,
+        jobs.mixture_draws,
+        jobs.packed_sequences,
+        jobs.near_duplicate_groups,
+    ],
+)
+def test_results_do_not_depend_on_how_batches_are_sliced(spark, data_dir, monkeypatch, job):
+    unsliced = job(spark, data_dir).toArrow()
+    monkeypatch.setattr(batches, "SLICE_BYTES", 30_000)
+    assert_same_table(job(spark, data_dir).toArrow(), unsliced)
+
+
 def test_the_command_writes_a_jobs_result(spark, tiny_dir, tmp_path):
     main(["shard_placement", "--data-dir", tiny_dir, "--output", str(tmp_path / "placed")])
     assert len(pd.read_parquet(tmp_path / "placed")) == len(raw(tiny_dir, "documents"))
