@@ -213,8 +213,9 @@ class _Run:
             rounds = rounds[:n_rounds]
             if not stopped_early:
                 log.warning("Boosting reached its cap of %d rounds before patience ran out.", settings.max_rounds)
+        finished = partial(nodes.with_real_thresholds, edges=self._edges)
         return {
-            fit.left_out: BoostedModel(fit.base_log_odds, list(map(self._with_real_thresholds, trees)), choice)
+            fit.left_out: BoostedModel(fit.base_log_odds, list(map(finished, trees)), choice)
             for fit, trees in zip(self._fits, zip(*rounds, strict=True), strict=True)
         }
 
@@ -259,11 +260,6 @@ class _Run:
         values = -settings.rate * gradients / (curvatures + penalty)
         return nodes.with_splits(tree, first_open + chosen, columns[places], bins, values)
 
-    def _with_real_thresholds(self, tree: np.ndarray) -> np.ndarray:
-        tree, inner = tree.copy(), np.isfinite(tree["threshold"])
-        tree["threshold"][inner] = self._edges[tree["feature"][inner], tree["threshold"][inner].astype(int)]
-        return tree
-
 
 class _Rows:
     """A block of binned rows with their log odds under every fit."""

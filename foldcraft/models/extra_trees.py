@@ -3,9 +3,6 @@
 Trees grow level by level, and every tree sees every row. A level takes two passes: one for the range of each open
 node's candidate features, from which thresholds are drawn, and one for the class counts left of those thresholds. Rows
 stay where they are; only these per-node figures travel.
-
-A forest is never held in one place. Trees are grown and applied in batches of bounded size and lie in Parquet between.
-Each has its own random numbers, so the batches do not change it.
 """
 
 from __future__ import annotations
@@ -17,60 +14,16 @@ from types import SimpleNamespace
 from typing import ClassVar
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from foldcraft.functions.arrays import map_vectors
 from foldcraft.models import nodes
+from foldcraft.models.averaged_trees import ForestModel, Sapling, best_splits, most_nodes
 from foldcraft.models.base import Learner, Model
-from foldcraft.models.examples import FEATURES, Examples, LeftOut, outside
-from foldcraft.runtime import checkpointed, computed_in_tasks, new_run_folder, small_frame
+from foldcraft.models.examples import Examples, LeftOut, outside
 from foldcraft.sources import files
 
-# A single tree has to fit into a task, and takes about 100 MB at this size.
-MAX_TREE_NODES = 1 << 22
-
-# The most pairs of a node and a candidate feature in trees that grow together, and the size of those applied at once.
+# The most pairs of a node and a candidate feature in trees that grow together.
 CANDIDATES_PER_BATCH = 1 << 23
-BYTES_PER_SCORING_BATCH = 48 << 20
-
-_TREE_SCHEMA = "tree bigint, nodes binary"
-
-
-@dataclass(frozen=True, eq=False)
-class ExtraTreesModel(Model):
-    """Averages the share of ones in the leaves that a row reaches. ``stored`` has one row per tree."""
-
-    stored: DataFrame
-    n_trees: int
-    largest_tree_bytes: int
-
-    def trees(self, first: int, end: int) -> list[np.ndarray]:
-        """The nodes of the trees in this range."""
-        rows = self.stored.where((F.col("tree") >= first) & (F.col("tree") < end)).toArrow().sort_by("tree")
-        return [np.frombuffer(content, nodes.NODE) for content in rows["nodes"].to_pylist()]
-
-    def score(self, df: DataFrame, output: str = "p") -> DataFrame:
-        """A forest of several batches is applied at once, with the running sums checkpointed after each."""
-        per_batch = max(BYTES_PER_SCORING_BATCH // self.largest_tree_bytes, 1)
-        for first in range(0, self.n_trees, per_batch):
-            add_up = partial(nodes.summed_values, self.trees(first, first + per_batch))
-            total = map_vectors(F.col(FEATURES), add_up, "double")
-            df = checkpointed(df).withColumn(output, F.col(output) + total) if first else df.withColumn(output, total)
-        return df.withColumn(output, F.col(output) / self.n_trees)
-
-    def save_state(self, spark: SparkSession, folder: str) -> dict:
-        self.stored.write.mode("overwrite").parquet(files.join(folder, "trees"))
-        return {}
-
-    @classmethod
-    def read(cls, spark: SparkSession, path: str, n_trees: int) -> ExtraTreesModel:
-        """The forest in a folder, which must hold all its trees."""
-        stored = spark.read.schema(_TREE_SCHEMA).parquet(path)
-        n_found, largest = stored.agg(F.count("*"), F.max(F.length("nodes"))).first()
-        if n_found != n_trees:
-            raise ValueError(f"{path}: found {n_found} trees where {n_trees} were grown.")
-        return cls(stored, n_trees, largest)
 
 
 @dataclass(frozen=True)
@@ -80,9 +33,9 @@ class ExtraTrees(Learner):
     Thresholds are drawn from the range of a node's values other than ``missing_marker``. A far-off fill value would
     otherwise stretch that range until nearly every cut only tells the gaps from the rest.
 
-    Deep trees with small leaves grow with the table, and settings under which one could exceed ``MAX_TREE_NODES`` are
-    refused before any work. ``max_fit_rows`` bounds them: each tree then grows within a task, on a repeatable random
-    sample of at most that many rows.
+    Deep trees with small leaves grow with the table, and settings under which one might not fit into a task are refused
+    before any work. ``max_fit_rows`` bounds them: each tree then grows within a task, on a repeatable random sample of
+    at most that many rows.
     """
 
     kind: ClassVar[str] = "extra_trees"
@@ -100,26 +53,20 @@ class ExtraTrees(Learner):
         if min(self.n_trees, self.n_candidates, self.min_leaf_rows) < 1:
             raise ValueError("Extra trees need at least one tree, one candidate and one row per leaf.")
 
-    def fit_without(self, examples: Examples, left_out: LeftOut) -> ExtraTreesModel:
+    def fit_without(self, examples: Examples, left_out: LeftOut) -> ForestModel:
         examples.require_binary()
-        spark, path, n_rows = examples.spark, new_run_folder(examples.spark), examples.size(left_out)
-        most_nodes = min(2 << self.max_depth, 2 * min(n_rows, self.max_fit_rows or n_rows) // self.min_leaf_rows + 1)
-        if most_nodes > MAX_TREE_NODES:
-            raise ValueError(f"A tree could outgrow {MAX_TREE_NODES} nodes. Set max_fit_rows or use larger leaves.")
+        n_nodes = most_nodes(self.for_tasks(), examples.size(left_out))
         if self.max_fit_rows:
-            grow = partial(_grow_on_sample, self.for_tasks(), *examples.sample(self.max_fit_rows, left_out)[:2])
-            computed_in_tasks(spark, self.n_trees, grow).toDF("tree", "nodes").write.parquet(path)
-        else:
-            per_batch = max(CANDIDATES_PER_BATCH // (most_nodes * min(self.n_candidates, examples.width)), 1)
-            for first in range(0, self.n_trees, per_batch):
-                grown = self._grow_on_table(examples, left_out, range(self.n_trees)[first : first + per_batch])
-                small_frame(spark, grown, _TREE_SCHEMA).coalesce(1).write.mode("append").parquet(path)
-        return ExtraTreesModel.read(spark, path, self.n_trees)
-
-    def restore(self, spark: SparkSession, folder: str, state: dict, parts: Mapping[str, Model]) -> ExtraTreesModel:
-        return ExtraTreesModel.read(spark, files.join(folder, "trees"), self.n_trees)
-
-    def _grow_on_table(self, examples: Examples, left_out: LeftOut, numbers: range) -> list[tuple[int, bytes]]:
+            grow_one = partial(_grow_on_sample, self.for_tasks(), *examples.sample(self.max_fit_rows, left_out)[:2])
+            return ForestModel.grown_in_tasks(examples.spark, self.n_trees, grow_one)
+        per_batch = max(CANDIDATES_PER_BATCH // (n_nodes * min(self.n_candidates, examples.width)), 1)
+        grow = partial(self._grow_on_table, examples, left_out)
+        return ForestModel.grown_in_batches(examples.spark, self.n_trees, per_batch, grow)
+
+    def restore(self, spark: SparkSession, folder: str, state: dict, parts: Mapping[str, Model]) -> ForestModel:
+        return ForestModel.read(spark, files.join(folder, "trees"), self.n_trees)
+
+    def _grow_on_table(self, examples: Examples, left_out: LeftOut, numbers: range) -> list[Sapling]:
         sizes = examples.class_sizes(left_out)
         saplings = [_Sapling(self.for_tasks(), number, examples.width, sizes.total(), sizes[1]) for number in numbers]
         while growing := [sapling for sapling in saplings if sapling.open_next_level()]:
@@ -129,7 +76,7 @@ class ExtraTrees(Learner):
             found = examples.summarise(partial(_for_each_tree, _Visitors.counts, growing, left_out))
             for sapling, counts in zip(growing, found, strict=True):
                 sapling.split(*counts)
-        return [(number, sapling.tree.tobytes()) for number, sapling in zip(numbers, saplings, strict=True)]
+        return saplings
 
 
 def _grow_on_sample(settings: SimpleNamespace, features: np.ndarray, targets: np.ndarray, number: int) -> bytes:
@@ -142,39 +89,19 @@ def _grow_on_sample(settings: SimpleNamespace, features: np.ndarray, targets: np
     return sapling.tree.tobytes()
 
 
-class _Sapling:
-    """One growing tree. ``parents`` are the nodes of its deepest level that may still split."""
+class _Sapling(Sapling):
+    """A growing tree with one random threshold for each candidate of each open node."""
 
-    def __init__(self, settings: SimpleNamespace, number: int, width: int, n_rows: int, n_ones: int):
-        self.settings, self.tree = settings, nodes.leaves([n_ones / n_rows])
-        self._random, self._width, self._depth = np.random.default_rng([settings.seed, number]), width, 0
-        self._rows, self._ones = np.array([n_rows]), np.array([n_ones])
-        self.parents = self.candidates = self.thresholds = np.empty(0, int)
-
-    def open_next_level(self) -> bool:
-        """Choose the nodes to split and their candidate features. False once there are none."""
-        is_mixed = (self._ones > 0) & (self._ones < self._rows) & (self._depth < self.settings.max_depth)
-        chosen = np.flatnonzero(is_mixed & (self._rows >= 2 * self.settings.min_leaf_rows))
-        self.parents = len(self.tree) - len(self._rows) + chosen
-        self._rows, self._ones = self._rows[chosen], self._ones[chosen]
-        shuffled = np.argsort(self._random.random((len(chosen), self._width)), axis=1)
-        self.candidates = shuffled[:, : self.settings.n_candidates].copy()
-        return len(chosen) > 0
+    thresholds: np.ndarray
 
     def draw_thresholds(self, lowest: np.ndarray, highest: np.ndarray) -> None:
         self.thresholds = lowest + self._random.random(lowest.shape) * (highest - lowest)
 
     def split(self, left_rows: np.ndarray, left_ones: np.ndarray) -> None:
         """Split each open node at its best candidate."""
-        right_rows, right_ones = self._rows[:, None] - left_rows, self._ones[:, None] - left_ones
-        disorder = _total_entropy(left_rows, left_ones) + _total_entropy(right_rows, right_ones)
-        disorder[np.minimum(left_rows, right_rows) < self.settings.min_leaf_rows] = np.inf
-        splittable = np.flatnonzero(np.isfinite(disorder.min(axis=1)))
-        best = splittable, disorder[splittable].argmin(axis=1)
-        self._rows = np.column_stack([left_rows[best], right_rows[best]]).ravel()
-        self._ones = np.column_stack([left_ones[best], right_ones[best]]).ravel()
-        splits = self.parents[splittable], self.candidates[best], self.thresholds[best]
-        self.tree, self._depth = nodes.with_splits(self.tree, *splits, self._ones / self._rows), self._depth + 1
+        splits = best_splits(self.rows, self.ones, left_rows, left_ones, self.settings.min_leaf_rows)
+        best = splits.places, splits.cuts
+        self.add_level(splits, self.candidates[best], self.thresholds[best])
 
 
 class _Visitors:
@@ -237,9 +164,3 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of ascending non-negative numbers, and where each begins."""
     starts = np.flatnonzero(np.diff(ordered, prepend=-1))
     return ordered[starts], starts
-
-
-def _total_entropy(rows: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """The entropy of a node's classes times its row count."""
-    whole, of_ones, of_zeros = (count * np.log(np.maximum(count, 1)) for count in (rows, ones, rows - ones))
-    return whole - of_ones - of_zeros

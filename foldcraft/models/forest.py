@@ -1,77 +1,192 @@
-"""Random forests on MLlib."""
+"""Random forests (Breiman, 2001) of any depth and any number of trees.
+
+MLlib's forest stops at 30 levels, is held whole in one process, and draws its samples by task. Here a batch of trees
+grows by one pass over the binned rows per level. Tasks count the classes by node, candidate feature and bin, a shuffle
+adds up the counts of each node, and only the best splits come back.
+
+No bootstrap sample is ever built. Each row counts a Poisson number of times in each tree (Oza and Russell, 2001).
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from typing import ClassVar
+from functools import partial
+from types import SimpleNamespace
+from typing import ClassVar, NamedTuple
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import SparkSession
 
+from foldcraft.models import nodes
+from foldcraft.models.averaged_trees import ForestModel, Sapling, Splits, best_splits, most_nodes
 from foldcraft.models.base import Learner, Model
-from foldcraft.models.examples import FEATURES, TARGET, Examples, LeftOut
+from foldcraft.models.examples import Examples, LeftOut, outside
+from foldcraft.operators.blocks import Blocks
 from foldcraft.sources import files
 
-MLLIB_MAX_DEPTH = 30
-
-
-@dataclass(frozen=True)
-class ForestModel(Model):
-    """Averages the share of ones in the leaves that a row reaches."""
-
-    fitted: RandomForestClassificationModel
-
-    def score(self, df: DataFrame, output: str = "p") -> DataFrame:
-        model = self.fitted
-        columns = {
-            model.featuresCol: "_vector",
-            model.probabilityCol: "_probabilities",
-            model.rawPredictionCol: "",
-            model.predictionCol: "",
-        }
-        scored = model.transform(df.withColumn("_vector", array_to_vector(FEATURES)), columns)
-        return scored.withColumn(output, vector_to_array("_probabilities")[1]).drop("_vector", "_probabilities")
+# The most nodes in trees that grow together.
+NODES_PER_BATCH = 1 << 20
 
-    def save_state(self, spark: SparkSession, folder: str) -> dict:
-        self.fitted.write().overwrite().save(files.join(folder, "trees"))
-        return {}
+# The most counts that a task holds in one pass, and the most under one shuffle key. A wider level takes more passes.
+COUNTS_PER_PASS = 1 << 25
+COUNTS_PER_PIECE = 1 << 20
 
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
     """Trees on bootstrap samples that split by entropy among ``n_candidates`` random features, or all if fewer.
 
-    MLlib draws the samples per task, so the same rows give the same forest on clusters with equally many cores.
+    A row that is drawn twice counts twice, also towards ``min_leaf_rows``. The same rows give the same forest on any
+    cluster. Thresholds cut the distinct values of ``quantile_rows`` rows into ``n_bins`` equal parts.
+
+    Deep trees with small leaves grow with the table, and settings under which one might not fit into a task are refused
+    before any work. ``max_fit_rows`` bounds them: each tree then grows within a task, and draws from a repeatable
+    random sample of at most that many rows.
     """
 
     kind: ClassVar[str] = "forest"
+    reads_rows: ClassVar[bool] = False
 
     n_trees: int = 3000
-    max_depth: int = MLLIB_MAX_DEPTH
+    max_depth: int = 80
     n_candidates: int = 50
     min_leaf_rows: int = 2
+    n_bins: int = 32
+    quantile_rows: int = 8192
+    max_fit_rows: int | None = None
     seed: int = 1
 
     def __post_init__(self) -> None:
-        if self.max_depth > MLLIB_MAX_DEPTH:
-            raise ValueError(f"A forest can be at most {MLLIB_MAX_DEPTH} levels deep, not {self.max_depth}.")
+        if not 2 <= self.n_bins <= 256 or min(self.n_trees, self.n_candidates, self.min_leaf_rows) < 1:
+            raise ValueError("A forest needs 2 to 256 bins, and at least one tree, one candidate and one row per leaf.")
 
     def fit_without(self, examples: Examples, left_out: LeftOut) -> ForestModel:
         examples.require_binary()
-        estimator = RandomForestClassifier(
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            featureSubsetStrategy=str(min(self.n_candidates, examples.width)),
-            minInstancesPerNode=self.min_leaf_rows,
-            impurity="entropy",
-            seed=self.seed,
-        )
-        label = F.col(TARGET).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        rows = examples.without(left_out).select(label, array_to_vector(FEATURES).alias("features"))
-        return ForestModel(estimator.fit(rows))
+        spark, settings, sizes = examples.spark, self.for_tasks(), examples.class_sizes(left_out)
+        per_batch = max(NODES_PER_BATCH // most_nodes(settings, sizes.total()), 1)
+        sample = examples.sample(self.max_fit_rows or self.quantile_rows, left_out)
+        edges = _bin_edges(sample[0][: self.quantile_rows], self.n_bins)
+        if self.max_fit_rows:
+            grow_one = partial(_grow_on_sample, settings, edges, _Rows(settings, edges, None, *sample))
+            return ForestModel.grown_in_tasks(spark, self.n_trees, grow_one)
+
+        def grow(numbers: range) -> list[Sapling]:
+            saplings = [Sapling(settings, number, examples.width, sizes.total(), sizes[1]) for number in numbers]
+            return _grown(saplings, edges, partial(_search_table, settings, blocks))
+
+        with examples.mapped(partial(_Rows, settings, edges, left_out)) as blocks:
+            return ForestModel.grown_in_batches(spark, self.n_trees, per_batch, grow)
 
     def restore(self, spark: SparkSession, folder: str, state: dict, parts: Mapping[str, Model]) -> ForestModel:
-        return ForestModel(RandomForestClassificationModel.load(files.join(folder, "trees")))
+        return ForestModel.read(spark, files.join(folder, "trees"), self.n_trees)
+
+
+class _Piece(NamedTuple):
+    """Some of the open nodes of one tree, from the place ``first`` on, with their candidate features."""
+
+    number: int
+    tree: np.ndarray
+    first: int
+    parents: np.ndarray
+    candidates: np.ndarray
+
+
+class _Rows:
+    """The binned rows of a block that lie outside a fold."""
+
+    def __init__(
+        self,
+        settings: SimpleNamespace,
+        edges: np.ndarray,
+        left_out: LeftOut,
+        features: np.ndarray,
+        targets: np.ndarray,
+        folds: np.ndarray,
+    ):
+        fitting = outside(folds, left_out)
+        bins = np.column_stack(list(map(np.searchsorted, edges, features[fitting].T)))
+        self._bins, self._n_bins = bins.astype(np.uint8, order="C"), settings.n_bins
+        self.is_one = targets[fitting] == 1
+        # The keys alone decide a block's rows and their order, so its content seeds the same draws in any task.
+        self._seed = [settings.seed, zlib.crc32(self._bins.tobytes() + self.is_one.tobytes())]
+
+    def times_drawn(self, number: int) -> np.ndarray:
+        """How often each row is in the sample of a tree."""
+        return np.random.default_rng([*self._seed, number]).poisson(size=len(self.is_one))
+
+    def counts(self, piece: _Piece) -> np.ndarray:
+        """The drawn rows by node, candidate, class and bin."""
+        weights = self.times_drawn(piece.number)
+        rows, place_of_node = np.flatnonzero(weights), np.full(len(piece.tree), -1)
+        place_of_node[piece.parents] = np.arange(len(piece.parents))
+        places = place_of_node[nodes.descend(piece.tree, self._bins, rows, np.zeros_like(rows))]
+        rows, places = rows[places >= 0, None], places[places >= 0]
+
+        n_lists = piece.candidates.size
+        lists = np.arange(n_lists).reshape(piece.candidates.shape)[places]
+        bins = self._bins.take(piece.candidates[places] + rows * self._bins.shape[1])
+        cells = (2 * lists + self.is_one[rows]) * self._n_bins + bins
+        counts = np.bincount(cells.ravel(), weights[rows].repeat(cells.shape[1]), 2 * n_lists * self._n_bins)
+        return _narrowed(counts).reshape(*piece.candidates.shape, 2, self._n_bins)
+
+
+def _bin_edges(features: np.ndarray, n_bins: int) -> np.ndarray:
+    """Each column's thresholds. A frequent value, such as the one that fills gaps, takes up no more than one bin."""
+    parts = np.arange(1, n_bins)
+    return np.array([values[(parts * len(values) - 1) // n_bins] for values in map(np.unique, features.T)])
+
+
+def _grown(
+    saplings: list[Sapling], edges: np.ndarray, search: Callable[[list[_Piece]], Iterable[Splits]]
+) -> list[Sapling]:
+    """Grow the trees to their end. ``search`` gives the best splits of each piece, in order."""
+    while growing := [sapling for sapling in saplings if sapling.open_next_level()]:
+        pieces = [list(_pieces(sapling)) for sapling in growing]
+        found = iter(search([piece for own in pieces for piece in own]))
+        for sapling, own in zip(growing, pieces, strict=True):
+            splits = Splits(*map(np.concatenate, zip(*(next(found) for _ in own), strict=True)))
+            candidates, bins = np.divmod(splits.cuts, edges.shape[1])
+            features = sapling.candidates[splits.places, candidates]
+            sapling.add_level(splits, features, bins)
+    for sapling in saplings:
+        sapling.tree = nodes.with_real_thresholds(sapling.tree, edges)
+    return saplings
+
+
+def _grow_on_sample(settings: SimpleNamespace, edges: np.ndarray, rows: _Rows, number: int) -> bytes:
+    sapling = Sapling(settings, number, len(edges), len(rows.is_one), int(rows.is_one.sum()))
+    _grown([sapling], edges, lambda pieces: (_splits(settings, piece, rows.counts(piece)) for piece in pieces))
+    return sapling.tree.tobytes()
+
+
+def _search_table(settings: SimpleNamespace, blocks: Blocks, pieces: list[_Piece]) -> Iterator[Splits]:
+    n_counts = np.cumsum([2 * settings.n_bins * piece.candidates.size for piece in pieces])
+    for places in np.split(np.arange(len(pieces)), np.flatnonzero(np.diff(n_counts // COUNTS_PER_PASS)) + 1):
+        together = [pieces[place] for place in places]
+        yield from blocks.summarise_each(together, _Rows.counts, _added, partial(_splits, settings))
+
+
+def _pieces(sapling: Sapling) -> Iterator[_Piece]:
+    step = max(COUNTS_PER_PIECE // (2 * sapling.settings.n_bins * sapling.candidates.shape[1]), 1)
+    for first in range(0, len(sapling.parents), step):
+        some = slice(first, first + step)
+        yield _Piece(sapling.number, sapling.tree, first, sapling.parents[some], sapling.candidates[some])
+
+
+def _splits(settings: SimpleNamespace, piece: _Piece, counts: np.ndarray) -> Splits:
+    running = counts.cumsum(axis=3, dtype=np.int64)
+    rows, ones = running.sum(axis=2), running[:, :, 1]
+    left = (part[..., :-1].reshape(len(counts), -1) for part in (rows, ones))
+    splits = best_splits(rows[:, 0, -1], ones[:, 0, -1], *left, settings.min_leaf_rows)
+    return splits._replace(places=piece.first + splits.places)
+
+
+def _added(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return _narrowed(np.add(left, right, dtype=np.uint64))
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    """Counts in the smallest type that holds them, which is one byte for most deep nodes."""
+    return counts.astype(np.min_scalar_type(int(counts.max())))

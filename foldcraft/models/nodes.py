@@ -30,6 +30,13 @@ def with_splits(
     return grown
 
 
+def with_real_thresholds(tree: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """A tree that was grown on bin numbers, with each replaced by the upper edge of that bin of its feature."""
+    tree, inner = tree.copy(), np.isfinite(tree["threshold"])
+    tree["threshold"][inner] = edges[tree["feature"][inner], tree["threshold"][inner].astype(int)]
+    return tree
+
+
 def descend(tree: np.ndarray, features: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The leaves that some rows of a contiguous matrix reach from the nodes ``at``."""
     left, feature, threshold = (np.ascontiguousarray(tree[name]) for name in ("left", "feature", "threshold"))

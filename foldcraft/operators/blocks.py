@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from foldcraft.functions.arrays import as_matrix
 
 S = TypeVar("S")
+Q = TypeVar("Q")
 
 BLOCK = "_block"
 ROWS_PER_BLOCK = 4096
@@ -94,6 +95,19 @@ class Blocks:
         """One pass: ``summarise`` each block, then ``merge``."""
         return _merged(self._blocks.map(summarise), merge)
 
+    def summarise_each(
+        self,
+        questions: Sequence[Q],
+        summarise: Callable[[Any, Q], S],
+        merge: Callable[[S, S], S],
+        answer: Callable[[Q, S], Any],
+    ) -> list:
+        """One pass for summaries too large to collect. Each question's are merged, in any order, by one task."""
+        parts = self._blocks.flatMap(lambda block: enumerate(summarise(block, question) for question in questions))
+        merged = parts.reduceByKey(merge, min(len(questions), self._blocks.context.defaultParallelism))
+        answers = merged.map(lambda part: (part[0], answer(questions[part[0]], part[1]))).collectAsMap()
+        return [answers[place] for place in range(len(questions))]
+
 
 class RowBlocks(Blocks):
     """Rows of doubles as matrices, for algorithms that pass over them many times.

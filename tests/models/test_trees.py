@@ -3,7 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from foldcraft.models import BoostedTrees, ExtraTrees, RandomForest, boosting, extra_trees
+from foldcraft.models import BoostedTrees, ExtraTrees, RandomForest, averaged_trees, boosting, extra_trees, forest, nodes
 from foldcraft.models.examples import Examples
 from foldcraft.models.patience import Patience
 from tests.support import examples_frame, logit, probabilities, roc_auc, sigmoid
@@ -54,11 +54,6 @@ def test_boosted_stumps_equal_a_search_over_all_thresholds(spark, slope):
     np.testing.assert_allclose(probabilities(model, df), sigmoid(log_odds))
 
 
-def test_a_depth_that_cannot_be_honoured_is_refused():
-    with pytest.raises(ValueError, match="at most 30 levels"):
-        RandomForest(max_depth=80)
-
-
 @pytest.mark.parametrize(("max_rounds", "stops_early"), [(2, False), (30, True)])
 def test_cross_fitted_trees_equal_plain_fits_of_the_chosen_length(spark, slope, max_rounds, stops_early):
     train, test = slope
@@ -114,7 +109,7 @@ def test_extra_trees_are_the_same_in_any_batches_and_within_tasks(ring, monkeypa
     (train, test), learner = ring, replace(EXTRA, n_trees=3, max_depth=3)
     expected = probabilities(learner.fit(train.df), test.df)
     monkeypatch.setattr(extra_trees, "CANDIDATES_PER_BATCH", 100)
-    monkeypatch.setattr(extra_trees, "BYTES_PER_SCORING_BATCH", 1)
+    monkeypatch.setattr(averaged_trees, "BYTES_PER_SCORING_BATCH", 1)
     for other in (learner, replace(learner, max_fit_rows=900)):
         np.testing.assert_allclose(probabilities(other.fit(train.df), test.df), expected)
 
@@ -128,13 +123,61 @@ def test_shallow_extra_trees_see_past_a_marked_fill_value(spark, slope):
     assert roc_auc(test.y, probabilities(blind, test.df)) < 0.7 < 0.8 < roc_auc(test.y, probabilities(aware, test.df))
 
 
-def test_extra_trees_on_constant_features_give_the_class_share(spark):
+@pytest.mark.parametrize("learner", [EXTRA, FOREST], ids=lambda learner: learner.kind)
+def test_trees_on_constant_features_give_the_class_share(spark, learner):
     df = examples_frame(spark, np.ones((10, 2)), np.arange(10) // 7)
-    np.testing.assert_allclose(probabilities(EXTRA.fit(df), df), 0.3)
+    np.testing.assert_allclose(probabilities(learner.fit(df), df), 0.3)
 
 
-def test_a_bound_on_the_rows_bounds_the_trees(ring, monkeypatch):
-    monkeypatch.setattr(extra_trees, "MAX_TREE_NODES", 50)
+@pytest.mark.parametrize("learner", [EXTRA, FOREST], ids=lambda learner: learner.kind)
+def test_a_bound_on_the_rows_bounds_the_trees(ring, monkeypatch, learner):
+    monkeypatch.setattr(averaged_trees, "MAX_TREE_NODES", 50)
     with pytest.raises(ValueError, match="could outgrow 50 nodes"):
-        EXTRA.fit(ring[0].df)
-    assert max(map(len, replace(EXTRA, max_fit_rows=49).fit(ring[0].df).trees(0, 12))) <= 50
+        learner.fit(ring[0].df)
+    assert 3 <= max(map(len, replace(learner, max_fit_rows=49).fit(ring[0].df).trees(0, 12))) <= 50
+
+
+def test_every_split_of_a_forest_equals_a_search_over_all_thresholds(spark, ring, monkeypatch):
+    monkeypatch.setattr(forest._Rows, "times_drawn", lambda rows, number: 1 + number * rows.is_one)
+    x, y = np.tile(ring[0].x.round(), (6, 1)), np.tile(ring[0].y, 6)
+    folds = np.arange(len(x)) % 7
+    with Examples(examples_frame(spark, x, y, fold=folds)) as examples:
+        model = RandomForest(n_trees=2, max_depth=3, min_leaf_rows=40).fit_without(examples, 2)
+
+    def disorder(weights, is_left):
+        sides = np.array([np.bincount(y, weights * side, 2) for side in (is_left, ~is_left)])
+        if sides.sum(axis=1).min() < 40:
+            return np.inf
+        return -(sides * np.log(np.maximum(sides, 1) / sides.sum(axis=1, keepdims=True))).sum()
+
+    def check(tree, number, weights):
+        node = tree[number]
+        if number:
+            assert node["value"] == pytest.approx(np.average(y, weights=weights))
+        if node["left"] != number:
+            is_left = x[:, node["feature"]] <= node["threshold"]
+            least = min(disorder(weights, column <= edge) for column in x.T for edge in np.unique(column))
+            assert disorder(weights, is_left) == pytest.approx(least)
+            check(tree, node["left"], weights * is_left)
+            check(tree, node["left"] + 1, weights * ~is_left)
+
+    for number, tree in enumerate(model.trees(0, 2)):
+        assert len(tree) >= 7
+        check(tree, 0, (1 + number * y) * (folds != 2))
+
+
+def test_a_forest_is_the_same_in_any_batches_pieces_and_passes(ring, monkeypatch):
+    learner = RandomForest(n_trees=3, max_depth=3)
+    expected = [tree.tobytes() for tree in learner.fit(ring[0].df).trees(0, 3)]
+    assert len(set(expected)) == 3
+    for name, limit in {"NODES_PER_BATCH": 32, "COUNTS_PER_PIECE": 1, "COUNTS_PER_PASS": 1000}.items():
+        monkeypatch.setattr(forest, name, limit)
+    assert [tree.tobytes() for tree in learner.fit(ring[0].df).trees(0, 3)] == expected
+
+
+def test_a_forest_grows_as_deep_as_it_is_told(spark):
+    # Each flag marks a few of the ones, so a tree can only peel them off one flag at a time.
+    x = np.repeat(np.eye(120, 60), 8, axis=0)
+    df = examples_frame(spark, x, x.sum(axis=1).astype(int))
+    (tree,) = RandomForest(n_trees=1, max_depth=45, n_candidates=60, max_fit_rows=len(x)).fit(df).trees(0, 1)
+    assert len(nodes.split_features(tree)) == 45

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from foldcraft.models import BoostedTrees, ExtraTrees, Logistic
+from foldcraft.models import BoostedTrees, ExtraTrees, Logistic, RandomForest
 from foldcraft.operators import lookup
 from foldcraft.operators.blocks import Blocks
 from foldcraft.plans import claims, scores, seasons
@@ -20,7 +20,12 @@ def lose_executor_storage(spark) -> None:
 
 @pytest.mark.parametrize(
     "learner",
-    [Logistic(), ExtraTrees(n_trees=4, max_depth=3), BoostedTrees(max_rounds=2, max_depth=2, patience=None)],
+    [
+        Logistic(),
+        ExtraTrees(n_trees=4, max_depth=3),
+        RandomForest(n_trees=4, max_depth=3),
+        BoostedTrees(max_rounds=2, max_depth=2, patience=None),
+    ],
     ids=lambda learner: learner.kind,
 )
 def test_a_fit_that_loses_its_rows_before_every_pass_gives_the_same_bits(spark, monkeypatch, learner):
