@@ -2,16 +2,19 @@
 
 A value is cut into words, dates, repeats, keyboard walks and brute-force spans so that the product of their guesses is
 least (Wheeler, "zxcvbn: Low-Budget Password Strength Estimation", 2016). Costs are decimal logarithms of guesses, so
-they add up, and one pass of dynamic programming finds the minimum in time linear in the value's length.
+they add up, and one pass of dynamic programming finds the minimum in time linear in the value's length. Matches
+are found as the pass reaches them, so pricing a value of many megabytes takes little more memory than the value.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 # Much-used passwords and stand-ins for one, the most obvious first.
@@ -42,7 +45,7 @@ _LOOKALIKES = str.maketrans("4@310$57", "aaeiosst")
 _DAY, _MONTH, _YEAR = r"(?:0[1-9]|[12]\d|3[01])", r"(?:0[1-9]|1[0-2])", r"(?:19|20)\d\d"
 _N_YEARS, _N_DAYS = 120, 366
 
-_MIN_MATCH, _MAX_WORD, _MAX_PERIOD = 3, 20, 16
+_MIN_MATCH, _MAX_PERIOD = 3, 16
 _BRUTE_FORCE_COST = 1.0
 _SEGMENT_COST = math.log10(5)
 
@@ -70,78 +73,93 @@ class Segment(NamedTuple):
 
 @dataclass(frozen=True)
 class GuessModel:
-    """The cost of each word that the attacker knows."""
+    """The cost of each word that the attacker knows, and the length of the longest one for any first three letters."""
 
     word_costs: dict[str, float]
+    longest_from: dict[str, int]
 
     @classmethod
     def of(cls, ranked_words: Iterable[str] = ()) -> GuessModel:
         """An attacker who tries the ``COMMON_PASSWORDS`` and then these words, in their order."""
         words = dict.fromkeys(word.lower() for word in chain(COMMON_PASSWORDS, ranked_words))
-        return cls({word: math.log10(rank) for rank, word in enumerate(words, 1)})
+        longest_from = {word[:_MIN_MATCH]: len(word) for word in sorted(words, key=len)}
+        return cls({word: math.log10(rank) for rank, word in enumerate(words, 1)}, longest_from)
 
     def cost(self, value: str) -> float:
         """The logarithm of the guesses for a value. Each segment also costs the choice of its kind."""
-        return sum(segment.cost + _SEGMENT_COST for segment in self.cheapest_segments(value))
-
-    def matches(self, value: str) -> Iterator[Segment]:
-        """Every part of the value that has a cheaper explanation than brute force may give."""
-        return chain(self._words(value), _dates(value), self._repeats(value), _keyboard_walks(value))
+        return next((least for least, last in self._cheapest_beginnings(value) if last.end == len(value)), 0.0)
 
     def cheapest_segments(self, value: str) -> list[Segment]:
         """The segmentation of least cost."""
-        ending_at: dict[int, list[Segment]] = {}
-        for match in self.matches(value):
-            ending_at.setdefault(match.end, []).append(match)
-        least, last, opened = [0.0], [None], 0
-        for end in range(1, len(value) + 1):
-            # Brute force costs the same for every character, so only its cheapest start so far need be kept.
-            if least[end - 1] < least[opened] + (end - 1 - opened) * _BRUTE_FORCE_COST:
-                opened = end - 1
-            offers = [Segment("brute_force", opened, end, (end - opened) * _BRUTE_FORCE_COST), *ending_at.get(end, ())]
-            best = min(offers, key=lambda offer: least[offer.start] + offer.cost)
-            least.append(least[best.start] + best.cost + _SEGMENT_COST)
-            last.append(best)
-        segments, end = [], len(value)
+        last_segments, segments, end = [last for _, last in self._cheapest_beginnings(value)], [], len(value)
         while end:
-            segments.append(last[end])
-            end = last[end].start
+            segments.append(last_segments[end - 1])
+            end = segments[-1].start
         return segments[::-1]
 
-    def _words(self, value: str) -> Iterator[Segment]:
+    def matches(self, value: str) -> Iterator[Segment]:
+        """Every part of the value that may have a cheaper explanation than brute force, ordered by start."""
         lowered = "".join(character.lower()[0] for character in value)
-        for reading in dict.fromkeys([lowered, lowered.translate(_LOOKALIKES)]):
-            for start in range(len(value)):
-                for end in range(start + _MIN_MATCH, min(start + _MAX_WORD, len(value)) + 1):
-                    if (cost := self.word_costs.get(reading[start:end])) is not None:
-                        swaps = sum(a != b for a, b in zip(lowered[start:end], reading[start:end], strict=True))
-                        capitals = _variant_cost([character.isupper() for character in value[start:end]])
-                        yield Segment("word", start, end, cost + swaps * math.log10(2) + capitals)
-
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        for period in range(1, min(_MAX_PERIOD, len(value) // 2) + 1):
-            for match in re.finditer(rf"(.{{{period}}})\1++", value, re.DOTALL):
-                unit, times = match[1], len(match[0]) // period
-                if unit not in (unit + unit)[1:-1]:
-                    yield Segment("repeat", *match.span(), self.cost(unit) - _SEGMENT_COST + math.log10(times))
-
-
-def _dates(value: str) -> Iterator[Segment]:
-    return (Segment("date", *match.span(1), cost) for shape, cost in _DATE_SHAPES for match in shape.finditer(value))
+        readings = dict.fromkeys([lowered, lowered.translate(_LOOKALIKES)])
+        return heapq.merge(
+            *(self._words(value, lowered, reading) for reading in readings),
+            *(_dates(value, shape, cost) for shape, cost in _DATE_SHAPES),
+            *(self._repeats(value, period) for period in range(1, min(_MAX_PERIOD, len(value) // 2) + 1)),
+            _keyboard_walks(value),
+            key=attrgetter("start"),
+        )
+
+    def _cheapest_beginnings(self, value: str) -> Iterator[tuple[float, Segment]]:
+        """For the first one, two and more characters: their least cost, and the last segment on the way to it."""
+        matches, offers_by_end = self.matches(value), {}
+        match, least, opened, least_when_opened = next(matches, None), 0.0, 0, 0.0
+        for start in range(len(value)):
+            while match and match.start == start:
+                offer = least + match.cost, match
+                offers_by_end[match.end] = min(offers_by_end.get(match.end, offer), offer)
+                match = next(matches, None)
+            # Brute force costs the same for every character, so only its cheapest start so far need be kept.
+            if least < least_when_opened + (start - opened) * _BRUTE_FORCE_COST:
+                opened, least_when_opened = start, least
+            forced = Segment("brute_force", opened, start + 1, (start + 1 - opened) * _BRUTE_FORCE_COST)
+            offer = least_when_opened + forced.cost, forced
+            total, last = min(offers_by_end.pop(start + 1, offer), offer)
+            least = total + _SEGMENT_COST
+            yield least, last
+
+    def _words(self, value: str, lowered: str, reading: str) -> Iterator[Segment]:
+        for start in range(len(value)):
+            longest = self.longest_from.get(reading[start : start + _MIN_MATCH], 0)
+            for end in range(start + _MIN_MATCH, min(start + longest, len(value)) + 1):
+                if (cost := self.word_costs.get(reading[start:end])) is not None:
+                    swaps = sum(a != b for a, b in zip(lowered[start:end], reading[start:end], strict=True))
+                    capitals = _variant_cost([character.isupper() for character in value[start:end]])
+                    yield Segment("word", start, end, cost + swaps * math.log10(2) + capitals)
+
+    def _repeats(self, value: str, period: int) -> Iterator[Segment]:
+        for match in re.finditer(rf"(.{{{period}}})\1++", value, re.DOTALL):
+            unit, times = match[1], len(match[0]) // period
+            if unit not in (unit + unit)[1:-1]:
+                unit_cost = _BRUTE_FORCE_COST if period == 1 else self.cost(unit) - _SEGMENT_COST
+                yield Segment("repeat", *match.span(), unit_cost + math.log10(times))
+
+
+def _dates(value: str, shape: re.Pattern, cost: float) -> Iterator[Segment]:
+    return (Segment("date", *match.span(1), cost) for match in shape.finditer(value))
 
 
 def _keyboard_walks(value: str) -> Iterator[Segment]:
     """Longest runs of neighbouring keys. The attacker picks the first key, the length, and each turn and its place."""
-    places = [_KEY_PLACES.get(character, math.nan) for character in value]
+    places = (_KEY_PLACES.get(character, math.nan) for character in value)
     start = 0
-    for is_walk, run in groupby((b - a for a, b in pairwise(places)), _KEY_STEPS.__contains__):
-        steps = list(run)
-        end = start + len(steps) + 1
+    for is_walk, steps in groupby((b - a for a, b in pairwise(places)), _KEY_STEPS.__contains__):
+        straights = [sum(1 for _ in straight) for _, straight in groupby(steps)]
+        n_steps, turns = sum(straights), len(straights) - 1
+        end = start + n_steps + 1
         if is_walk and end - start >= _MIN_MATCH:
-            turns = sum(a != b for a, b in pairwise(steps))
-            routes = (turns + 1) * math.log10(len(_KEY_STEPS)) + _log_choices(len(steps) - 1, turns)
+            routes = (turns + 1) * math.log10(len(_KEY_STEPS)) + _log_choices(n_steps - 1, turns)
             shifts = _variant_cost([character in _SHIFTED for character in value[start:end]])
-            yield Segment("keyboard_walk", start, end, math.log10(len(_SHIFTED) * len(steps)) + routes + shifts)
+            yield Segment("keyboard_walk", start, end, math.log10(len(_SHIFTED) * n_steps) + routes + shifts)
         start = end - 1
 
 
