@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from foldcraft.llm.columns import named, uniform, unused_name
 from foldcraft.operators.ordering import sum_of_earlier
-from foldcraft.runtime import shuffle_partitions
+from foldcraft.runtime import checkpointed, shuffle_partitions
 
 # Slots are numbered within ranges of hashes. The table of the ranges' offsets is broadcast, so their number is limited.
 MAX_SLOT_RANGES = 1 << 20
 _RANGES_PER_PARTITION = 16
 
+# A key is not worth splitting if it has no more rows than this.
+LEAST_CROWD_ROWS = 1000
+
 
 @dataclass(frozen=True)
 class Shard:
@@ -81,7 +84,8 @@ def with_placement(docs: DataFrame, tree: Branch, key: str = "doc_id") -> DataFr
 
     Only the key decides, so equal texts are spread like any others. Rows that share a key, null included, share a shard
     and get neighbouring slots in no fixed order. No task holds a whole shard: a first pass over the keys counts the
-    rows in ranges of hashes, and each range is then numbered on from the total before it.
+    rows in ranges of hashes, and each range is then numbered on from the total before it. A key that would fill a range
+    by itself comes last in its range and is numbered in parts.
 
     The added columns replace any of the same name, and an empty table stays empty.
     """
@@ -89,15 +93,38 @@ def with_placement(docs: DataFrame, tree: Branch, key: str = "doc_id") -> DataFr
     n_ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession), MAX_SLOT_RANGES) // n_shards + 1
     draw = uniform(named(key).cast("string"), F.lit("slot"))
     span, before = unused_name(docs, "_range"), unused_name(docs, "_before")
-    where = F.struct(shard_of(named(key), tree).alias("shard"), F.floor(draw * n_ranges).alias("range"))
-    placed = docs.withColumn(span, where)
+    where = F.struct(
+        shard_of(named(key), tree).alias("shard"),
+        F.floor(draw * n_ranges).alias("range"),
+        F.lit(0.0).alias("crowd"),
+        F.lit(0).cast("bigint").alias("part"),
+    )
+    placed = _with_crowds_split(docs.withColumn(span, where), span, draw, n_shards * n_ranges)
     counts = placed.groupBy(span).count().select(span, f"{span}.*", "count")
-    offsets = counts.select(span, sum_of_earlier("count", ["shard"], ["range"]).alias(before))
+    offsets = counts.select(span, sum_of_earlier("count", ["shard"], ["range", "crowd", "part"]).alias(before))
     slot = F.col(before) + F.row_number().over(Window.partitionBy(span).orderBy(draw, named(key))) - 1
     numbered = placed.join(F.broadcast(offsets), span, "left")
     return numbered.withColumns({"shard": F.col(span).shard, "slot": slot}).drop(span, before)
 
 
+def _with_crowds_split(placed: DataFrame, span: str, draw: Column, n_spans: int) -> DataFrame:
+    """Deal the rows of each key that outgrows the mean span into parts of that size, which are spans of their own.
+
+    There are fewer such keys than spans, so they can be broadcast, and their parts at most triple the spans.
+    """
+    most, crowd = max(placed.count() // n_spans, LEAST_CROWD_ROWS), unused_name(placed, "_crowd")
+    large = placed.groupBy(draw.alias("draw")).count().where(F.col("count") > most)
+    crowds = checkpointed(large.select(F.struct("draw", F.ceil(F.col("count") / most).alias("n_parts")).alias(crowd)))
+    if crowds.isEmpty():
+        return placed
+    crowds, is_member = F.broadcast(crowds), draw == F.col(crowd).draw
+    # Identical rows differ only in where they lie, which a retried task may change, so their parts are stored.
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(crowd).n_parts)
+    own_span = F.col(span).withField("crowd", draw).withField("part", part)
+    split = checkpointed(placed.join(crowds, is_member).withColumn(span, own_span).drop(crowd))
+    return placed.join(crowds, is_member, "anti").union(split)
+
+
 def _earliest(children: Column, key: Column, depth: int) -> Column:
     def arrival(child: Column) -> Column:
         wait = -F.log(uniform(key, F.lit(depth), child["name"])) / child.weight

@@ -55,6 +55,19 @@ def test_odd_rows_get_gapless_slots_whatever_the_partitions(spark, like_a_cluste
     assert with_placement(docs.limit(0), regular_tree(3)).collect() == []
 
 
+@pytest.mark.parametrize("busy_key", [None, 7])
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark, like_a_cluster, busy_key):
+    key = F.when(F.col("id") % 3 == 0, F.lit(busy_key)).otherwise(F.col("id") + 100)
+    docs = with_clashing(spark.range(90_000).select(key.alias("doc_id")), "_crowd", "draw", "part")
+    placed = with_placement(docs, regular_tree(3))
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    found = frame(placed.select("doc_id", "shard", "slot", F.spark_partition_id().alias("task")))
+    assert_gapless(found)
+    busy = found[~(found.doc_id >= 100)]
+    assert len(found) == 90_000 and busy.shard.nunique() == 1 and np.ptp(busy.slot) + 1 == len(busy) == 30_000
+    assert busy.task.value_counts().max() < len(busy) / 3
+
+
 @pytest.mark.parametrize("children", [(), (Shard(0), Shard(0)), (Shard(0), Branch("rack", (Shard(1),)))])
 def test_unusable_trees_are_refused(spark, children):
     with pytest.raises(ValueError):
