@@ -74,7 +74,8 @@ def nearest_neighbours(
     ``score`` is the inner product of the original vectors in double precision, and ties go to the smaller key. A query
     never finds its own key, and gets all candidates if there are fewer than ``k``. Only vectors of the query's length
     are candidates. Rows take no part if their key is null, or their vector is null, zero or holds a null or non-finite
-    number. Rows that share a key count once. Without vectors or without queries the result is empty.
+    number. Rows that share a key count once, with the least of their vectors. Without vectors or without queries the
+    result is empty.
     """
     vectors, queries = _usable(vectors, key, vector), _usable(queries, key, vector)
     n_shards = max(math.ceil(vectors.count() / search.shard_rows), 1)
@@ -92,7 +93,7 @@ def nearest_neighbours(
     found = (
         dealt_in_turn(tiles, F.col("shard").cast("bigint") * n_blocks + F.col("block"), n_shards * n_blocks)
         .withColumn("width", F.size("vector"))
-        .sortWithinPartitions("shard", "block", "width", "id", "vector")
+        .sortWithinPartitions("shard", "block", "width", "id")
         .mapInArrow(partial(_search_tiles, search, n_shards), "query_id bigint, vec_id bigint, score double")
     )
     # Spark cuts each query to its best k in every task before it shuffles for this window.
@@ -175,9 +176,11 @@ class SortedProjections:
 
 
 def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
+    """One vector per key. Repeats are merged before any shuffle, so a busy key cannot swell its shard or block."""
     rows = df.select(named(key).cast("bigint").alias("id"), named(vector).alias("vector")).dropna()
     is_finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
-    return rows.where(is_finite & F.exists("vector", lambda x: x != 0))
+    usable = rows.where(is_finite & F.exists("vector", lambda x: x != 0))
+    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _directions(width: int, search: CollisionSearch) -> np.ndarray:
@@ -193,8 +196,8 @@ def _search_tiles(search: CollisionSearch, n_shards: int, batches: Iterable[pa.R
         is_query = tile["is_query"].to_numpy(zero_copy_only=False)
         if is_query.all() or not is_query.any():
             continue
-        index = SortedProjections(*_distinct_rows(tile.filter(~is_query)), search, n_shards)
-        query_ids, queries = _distinct_rows(tile.filter(is_query))
+        index = SortedProjections(*_ids_and_matrix(tile.filter(~is_query)), search, n_shards)
+        query_ids, queries = _ids_and_matrix(tile.filter(is_query))
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             some = slice(first, first + _QUERIES_AT_ONCE)
             ids, scores = zip(*index.search(query_ids[some], queries[some]), strict=True)
@@ -202,6 +205,5 @@ def _search_tiles(search: CollisionSearch, n_shards: int, batches: Iterable[pa.R
             yield pa.record_batch({"query_id": askers, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
 
-def _distinct_rows(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    ids, first = np.unique(rows["id"].to_numpy(), return_index=True)
-    return ids, rows["vector"].flatten().to_numpy().reshape(len(rows), -1)[first].astype(np.float64)
+def _ids_and_matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return rows["id"].to_numpy(), rows["vector"].flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from foldcraft.llm import jobs
+from foldcraft.llm import jobs, neighbours
 from foldcraft.llm.neighbours import CollisionSearch, SortedProjections, nearest_neighbours
 from foldcraft.runtime import small_frame
 from tests.llm.corpus import with_clashing
@@ -55,6 +55,22 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert nearest_neighbours(table, table.limit(0)).collect() == []
 
 
+def test_a_key_with_a_third_of_the_rows_does_not_swell_its_tile(spark, monkeypatch):
+    unpack = neighbours._ids_and_matrix
+
+    def unpack_few(tile):
+        if len(tile) > 200:
+            raise MemoryError(f"A tile has {len(tile)} rows on one side.")
+        return unpack(tile)
+
+    monkeypatch.setattr(neighbours, "_ids_and_matrix", unpack_few)
+    distinct = spark.range(2000).selectExpr("id AS vec_id", "array(sin(id), cos(id), sin(id * id)) AS embedding")
+    table = distinct.union(spark.range(1000).selectExpr("0", "array(double(id % 2), 1, 0)"))
+    search = CollisionSearch(k=3, shard_rows=100, block_queries=100)
+    found, wanted = (nearest_neighbours(df, df.where("vec_id % 50 = 0"), search) for df in (table, distinct))
+    assert rows(found) == rows(wanted)
+
+
 def test_the_job_reaches_its_recall(spark, data_dir):
     vectors = np.stack(raw(data_dir, "embeddings").sort_values("vec_id").embedding).astype(np.float64)
     found = frame(jobs.embedding_neighbours(spark, data_dir))
