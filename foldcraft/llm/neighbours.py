@@ -40,13 +40,16 @@ class CollisionSearch:
 
     ``recall`` is the chance that a vector right at the final radius reaches the collision threshold; nearer ones have
     a better chance. More projections do not change it, but let fewer far vectors through to be scored.
+
+    A shard is shuffled and indexed once for every block of queries, and a block is shuffled once for every shard. For
+    the memory that a task needs, that is least if both are of one size. The blocks have no bearing on the result.
     """
 
     k: int = 20
     recall: float = 0.9
     n_projections: int = 128
     shard_rows: int = 8192
-    block_queries: int = 1024
+    block_queries: int = 8192
     seed: int = 0
 
     @property

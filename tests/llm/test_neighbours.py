@@ -30,6 +30,14 @@ def test_recall_holds_across_shards_for_vectors_of_unequal_length(spark):
     assert found.query_id.nunique() == 60 and recall_against_brute_force(found, vectors, 10) >= 0.95
 
 
+def test_the_blocks_of_queries_do_not_change_the_result(spark):
+    vectors = np.random.default_rng(1).standard_normal((1500, 16))
+    table = spark.createDataFrame(pa.table({"vec_id": range(1500), "embedding": vectors.tolist()}))
+    searches = (CollisionSearch(shard_rows=800, block_queries=size) for size in (7, 8192))
+    small, large = (rows(nearest_neighbours(table, table.where("vec_id % 20 = 0"), search)) for search in searches)
+    assert small == large and len(small) == 75 * 20
+
+
 def test_only_a_small_share_of_the_vectors_is_scored():
     vectors = np.random.default_rng(0).standard_normal((8000, 64))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
