@@ -2,7 +2,8 @@
 
 MLlib's boosting can be neither resumed nor cut short, so early stopping would fit most trees several times. Here the
 models of all folds and the final one grow together, a round at a time, until the mean validation loss stops falling.
-One pass per tree level sums the gradients and curvatures of all of them by node, column and bin.
+One pass per tree level sums the gradients and curvatures of all of them by node, column and bin. It does so only for
+the lighter of two siblings, since the other has what is left of their parent.
 """
 
 from __future__ import annotations
@@ -166,13 +167,29 @@ def _fit_of(examples: Examples, learner: BoostedTrees, left_out: LeftOut) -> _Fi
 
 
 class _Level(NamedTuple):
-    """What a pass needs: the latest finished rounds, this round's columns, and each fit's tree with its open nodes."""
+    """What a pass needs: the latest finished rounds, this round's columns, and each fit's tree and nodes to sum."""
 
     n_rounds_done: int
     latest_rounds: list[list[np.ndarray]]
     columns: np.ndarray
     trees: list[np.ndarray]
-    first_open: list[int]
+    summed: list[np.ndarray]
+
+
+class _Growth(NamedTuple):
+    """A tree in the making, the lighter of every two open siblings, and the histogram of their parents."""
+
+    tree: np.ndarray
+    summed: np.ndarray
+    parents: np.ndarray | None = None
+
+    def with_siblings(self, histogram: np.ndarray) -> np.ndarray:
+        """The histogram of all open nodes, from that of the summed ones."""
+        if self.parents is None:
+            return histogram
+        both = np.repeat(self.parents - histogram, 2, axis=2)
+        both[:, :, self.summed - len(self.tree)] = histogram
+        return both
 
 
 class _Run:
@@ -224,9 +241,10 @@ class _Run:
         settings, n_done, width = self.settings, len(self._rounds), len(self._edges)
         drawn = np.random.default_rng([settings.seed, n_done]).permutation(width)
         columns = np.sort(drawn[: math.ceil(settings.column_share * width)])
-        trees, first_open = [nodes.leaves([0.0]) for _ in self._fits], [0] * len(self._fits)
+        growing = [_Growth(nodes.leaves([0.0]), np.zeros(1, int)) for _ in self._fits]
         for depth in range(settings.max_depth):
-            histograms, measures = sums_of(_Level(n_done, self._rounds[-ROUNDS_PER_CACHE:], columns, trees, first_open))
+            trees, summed = [growth.tree for growth in growing], [growth.summed for growth in growing]
+            histograms, measures = sums_of(_Level(n_done, self._rounds[-ROUNDS_PER_CACHE:], columns, trees, summed))
             if depth == 0 and n_done:
                 if settings.patience:
                     self._losses.append([float(loss / weight) for loss, weight in measures if weight])
@@ -234,19 +252,19 @@ class _Run:
                 self._finished = self._patience.stopped or n_done == settings.max_rounds
                 if self._finished:
                     return
-            sizes = list(map(len, trees))
-            trees = [self._split(*fit, columns) for fit in zip(trees, first_open, histograms, strict=True)]
-            if (first_open := sizes) == list(map(len, trees)):
+            growing = [self._split(*fit, columns) for fit in zip(growing, histograms, strict=True)]
+            if not any(len(growth.summed) for growth in growing):
                 break
-        self._rounds.append(trees)
-
-    def _split(self, tree: np.ndarray, first_open: int, histogram: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """``histogram`` holds the gradients and then the curvatures, by column, open node and bin."""
-        settings, penalty = self.settings, self.settings.leaf_penalty
-        if first_open == len(tree):
-            return tree
-        running = histogram.cumsum(axis=3).transpose(0, 2, 1, 3)
-        whole, left = running[:, :, :1, -1], running[..., :-1].reshape(2, len(tree) - first_open, -1)
+        self._rounds.append([growth.tree for growth in growing])
+
+    def _split(self, growth: _Growth, histogram: np.ndarray, columns: np.ndarray) -> _Growth:
+        """``histogram`` holds the gradients and then the curvatures, by column, summed node and bin."""
+        settings, penalty, tree = self.settings, self.settings.leaf_penalty, growth.tree
+        if not len(growth.summed):
+            return growth
+        histogram = growth.with_siblings(histogram)
+        running, n_open = histogram.cumsum(axis=3).transpose(0, 2, 1, 3), histogram.shape[2]
+        whole, left = running[:, :, :1, -1], running[..., :-1].reshape(2, n_open, -1)
         right = whole - left
         gains = left[0] ** 2 / (left[1] + penalty) + right[0] ** 2 / (right[1] + penalty)
         gains -= whole[0] ** 2 / (whole[1] + penalty)
@@ -258,7 +276,9 @@ class _Run:
         gradients, curvatures = np.stack([left[:, chosen, best], right[:, chosen, best]], axis=2).reshape(2, -1)
         places, bins = np.divmod(best, settings.n_bins - 1)
         values = -settings.rate * gradients / (curvatures + penalty)
-        return nodes.with_splits(tree, first_open + chosen, columns[places], bins, values)
+        grown = nodes.with_splits(tree, len(tree) - n_open + chosen, columns[places], bins, values)
+        lighter = len(tree) + 2 * np.arange(len(chosen)) + (curvatures[1::2] < curvatures[::2])
+        return _Growth(grown, lighter, histogram[:, :, chosen])
 
 
 class _Rows:
@@ -286,11 +306,11 @@ class _Rows:
         self._catch_up(len(rounds), rounds)
 
     def sums(self, level: _Level) -> tuple[tuple, tuple]:
-        """For every fit: the histogram of its open nodes, and the summed loss and weight of its left-out rows."""
+        """For every fit: the histogram of its nodes to sum, and the total loss and weight of its left-out rows."""
         self._catch_up(level.n_rounds_done, level.latest_rounds)
         if self._sampled is None:
             self._start_round(level.columns)
-        return tuple(map(self._histogram, self._sampled, level.trees, level.first_open)), self._measures
+        return tuple(map(self._histogram, self._sampled, level.trees, level.summed)), self._measures
 
     def _catch_up(self, n_rounds: int, latest_rounds: list[list[np.ndarray]]) -> None:
         for trees in latest_rounds[len(latest_rounds) - (n_rounds - self._n_rounds) :]:
@@ -308,15 +328,16 @@ class _Rows:
             derivatives = weights[rows] * errors * [-self._signs[rows], 1 - errors]
             self._sampled.append((rows, np.zeros_like(rows), derivatives))
 
-    def _histogram(self, sampled: tuple, tree: np.ndarray, first_open: int) -> np.ndarray:
+    def _histogram(self, sampled: tuple, tree: np.ndarray, summed: np.ndarray) -> np.ndarray:
         rows, at, derivatives = sampled
         at[:] = nodes.descend(tree, self._bins, rows, at)
-        is_open = at >= first_open
-        rows, slots, derivatives = rows[is_open], (at[is_open] - first_open) * self._n_bins, derivatives[:, is_open]
-        gradients, curvatures = np.ascontiguousarray(derivatives)
-        histogram = np.empty((2, len(self._columns), (len(tree) - first_open) * self._n_bins))
+        first_slots = np.full(len(tree), -1)
+        first_slots[summed] = np.arange(len(summed)) * self._n_bins
+        wanted = np.flatnonzero(first_slots[at] >= 0)
+        rows, slots, (gradients, curvatures) = rows[wanted], first_slots[at[wanted]], derivatives.take(wanted, axis=1)
+        histogram = np.empty((2, len(self._columns), len(summed) * self._n_bins))
         for place, column in enumerate(self._columns):
             cells = slots + column.take(rows)
             histogram[0, place] = np.bincount(cells, gradients, histogram.shape[2])
             histogram[1, place] = np.bincount(cells, curvatures, histogram.shape[2])
-        return histogram.reshape(2, len(self._columns), len(tree) - first_open, self._n_bins)
+        return histogram.reshape(2, len(self._columns), len(summed), self._n_bins)
