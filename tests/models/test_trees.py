@@ -6,6 +6,7 @@ import pytest
 from foldcraft.models import BoostedTrees, ExtraTrees, RandomForest, averaged_trees, boosting, extra_trees, forest, nodes
 from foldcraft.models.examples import Examples
 from foldcraft.models.patience import Patience
+from foldcraft.plans.claims.settings import FULL
 from tests.support import examples_frame, logit, probabilities, roc_auc, sigmoid
 
 BOOSTED = BoostedTrees(max_rounds=12, rate=0.3, max_depth=3, column_share=1.0)
@@ -21,6 +22,13 @@ def test_trees_find_a_ring_and_do_not_depend_on_the_layout(ring, learner):
     np.testing.assert_allclose(probabilities(learner.fit(train.df.repartition(13)), test.df), p, atol=1e-12)
 
 
+@pytest.mark.parametrize("name", ["boosted", "extra_trees", "forest"])
+def test_the_full_size_learners_finish_and_find_a_ring(ring, caplog, name):
+    train, test = ring
+    model = replace(FULL[name], max_fit_rows=len(train.y)).fit(train.df)
+    assert roc_auc(test.y, probabilities(model, test.df)) > 0.93 and "reached its cap" not in caplog.text
+
+
 def test_patience_ignores_what_comes_after_the_stop():
     patience = Patience(stale_limit=2)
     assert [patience.see(loss) for loss in (5, 5, 4, float("nan"), 4, 1)] == [True, False, True, False, False, False]
