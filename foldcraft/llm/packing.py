@@ -1,8 +1,9 @@
 """Packing token ids into training sequences of one length, by best fit decreasing.
 
 Only a document that is longer than a sequence is cut, and none of its tokens is lost (Ding et al., "Fewer Truncations
-Improve Language Modeling", 2024). The pieces are dealt by hash into pools of bounded size, which is the only shuffle
-and also mixes the corpus. Each pool is packed on its own, so the result does not depend on the cluster or the files.
+Improve Language Modeling", 2024). The pieces are dealt by hash into pools of bounded size, which also mixes the corpus
+and, unless a key is very busy, is the only shuffle of content. Each pool is packed on its own, so the result does not
+depend on the cluster or the files.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from foldcraft.llm.batches import binary_rows, dealt_in_turn, flat_bytes, list_r
 from foldcraft.llm.bpe import encode
 from foldcraft.llm.byte_pairs import BytePairVocabulary
 from foldcraft.llm.columns import named
+from foldcraft.operators.lookup import Lookup
+from foldcraft.runtime import shuffle_partitions
 from foldcraft.sources import files
 
 SEQUENCE_SCHEMA = (
@@ -73,13 +76,14 @@ def pack(
     texts = docs.select(named(key).cast("bigint").alias("doc_id"), named(text).alias("text"))
     n_pools = math.ceil((texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 2)).first()[0] or 1) / pool_bytes)
     piece_bytes = layout.length * np.dtype(layout.dtype).itemsize
-    ended = encode(texts, vocabulary, packed=layout.dtype).select(
-        "doc_id", "n_tokens", F.concat("ids", F.lit(np.array(layout.end_id, layout.dtype).tobytes())).alias("ids")
+    ended = encode(_with_copy_numbers(texts, n_pools), vocabulary, packed=layout.dtype).withColumn(
+        "ids", F.concat("ids", F.lit(np.array(layout.end_id, layout.dtype).tobytes()))
     )
+    pool = F.pmod(F.xxhash64("doc_id", "piece", "ids", "copy"), F.lit(n_pools))
     pieces = (
         ended.withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor(ended.n_tokens / layout.length).cast("int"))))
-        .select("doc_id", "piece", F.substring("ids", F.col("piece") * piece_bytes + 1, piece_bytes).alias("ids"))
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(n_pools)))
+        .withColumn("ids", F.substring("ids", F.col("piece") * piece_bytes + 1, piece_bytes))
+        .select("doc_id", "piece", "ids", pool.alias("pool"))
     )
     pooled = dealt_in_turn(pieces, pieces.pool, n_pools).sortWithinPartitions("pool", "doc_id", "piece", "ids")
     return pooled.mapInArrow(partial(_pack_pools, layout, 2 * pool_bytes), SEQUENCE_SCHEMA)
@@ -142,6 +146,26 @@ class _BinsByRoom:
             self._most[node] = max(self._most[2 * node], self._most[2 * node + 1])
 
 
+def _with_copy_numbers(texts: DataFrame, n_pools: int) -> DataFrame:
+    """Add ``copy``, which tells identical rows apart if their key has more rows than a pool. Elsewhere it is null.
+
+    Such rows are counted and then written out again in runs of a pool's size, so no task meets them all.
+    """
+    most = max(texts.count() // n_pools, 1)
+    counts = texts.groupBy(F.col("doc_id").alias("busy")).count()
+    busy = Lookup.measure(counts.where(F.col("count") > most).select("busy"), ["busy"])
+    if busy.table.isEmpty():
+        return texts.withColumn("copy", F.lit(None).cast("bigint"))
+    is_busy, first, last = F.col("doc_id").eqNullSafe(F.col("busy")), F.col("first"), F.col("count") - 1
+    distinct = texts.join(busy.hinted(), is_busy, "semi").groupBy("doc_id", "text").count()
+    numbered = (
+        distinct.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(most))))
+        .repartition(shuffle_partitions(texts.sparkSession), "doc_id", "text", "first")
+        .select("doc_id", "text", F.explode(F.sequence(first, F.least(first + most - 1, last))).alias("copy"))
+    )
+    return texts.join(busy.hinted(), is_busy, "anti").unionByName(numbered, allowMissingColumns=True)
+
+
 def _pack_pools(layout: Layout, most_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pool in runs(batches, "pool"):
         n_sequences = 0

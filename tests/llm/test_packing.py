@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import pairwise
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,6 +60,26 @@ def test_odd_rows_are_packed_without_loss(spark, vocabulary, library_tokenizer):
     assert pack(docs.limit(0), vocabulary, layout).collect() == []
 
 
+@pytest.mark.parametrize("busy_key", [None, 7])
+def test_a_row_that_makes_up_a_third_of_the_table_is_spread_evenly(spark, vocabulary, library_tokenizer, busy_key):
+    texts, keys = [prose(seed, 10) for seed in range(2000)] + [prose(0, 10)] * 1001, [*range(2000), *[busy_key] * 1001]
+    docs, layout = documents(spark, texts, keys), Layout.of(vocabulary, 128)
+    one, other = (
+        pack(docs.repartition(n), vocabulary, layout, pool_bytes=20_000).toArrow().sort_by("pool") for n in (1, 3)
+    )
+    assert one == other and unpacked(one, layout) == cut_plainly(keys, texts, library_tokenizer, layout)
+    loads = one.group_by("pool").aggregate([("n_tokens", "sum")])["n_tokens_sum"].to_numpy()
+    assert len(loads) >= 8 and loads.max() < 1.3 * loads.mean()
+
+
+def test_a_pool_that_is_too_large_to_hold_is_packed_in_loads(spark, vocabulary):
+    texts, keys = ["a"] * 200 + [" a" * 150_000] * 30, [*range(200), *[-1] * 30]
+    layout = Layout.of(vocabulary, 1 << 18)
+    table = pack(documents(spark, texts, keys), vocabulary, layout, pool_bytes=2 << 20).toArrow()
+    assert table["n_tokens"].to_numpy().sum() == 200 * 2 + 30 * 150_001
+    assert len(table.group_by(["pool", "sequence"]).aggregate([])) == len(table)
+
+
 def test_the_layout_of_the_input_plays_no_part(spark, vocabulary):
     docs, layout = documents(spark, [prose(seed, 5 + seed % 20) for seed in range(300)]), Layout.of(vocabulary, 128)
     one, other = (rows(pack(docs.repartition(n), vocabulary, layout, pool_bytes=5000)) for n in (1, 3))
