@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,7 +119,10 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, counts by kind, and a digest of those with a fixed shape."""
+    """Each document's secrets as ``kind:start:end``, counts by kind, and a digest of those with a fixed shape.
+
+    The span of a fixed shape is its whole match, so that of an assignment runs from its key to the end of its value.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -128,7 +133,8 @@ def secret_findings(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     def counted(kind: str) -> Column:
         return F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}")
 
-    return secret_scan.with_secrets(read_documents(spark, data_dir), secret_scanner(tokenizer_dir)).select(
+    scanner = replace(secret_scanner(tokenizer_dir), whole_assignments=True)
+    return secret_scan.with_secrets(read_documents(spark, data_dir), scanner).select(
         "doc_id",
         *map(counted, secret_scan.FIXED_KINDS),
         F.sha2(listed(of_kind(*secret_scan.FIXED_KINDS)), 256).alias("base_sha256"),

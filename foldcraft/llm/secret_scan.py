@@ -54,18 +54,24 @@ Span = tuple[str, int, int, float | None]
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A guess model, and the decimal logarithm of the guesses from which a value counts as a real password."""
+    """A guess model, and the decimal logarithm of the guesses from which a value counts as a real password.
+
+    With ``whole_assignments`` an ``assign`` span begins at its key. Otherwise it is the value alone, as masking needs.
+    """
 
     model: GuessModel
     min_guess_cost: float = 6.0
+    whole_assignments: bool = False
 
     def spans(self, text: str) -> list[Span]:
         """The secrets of one text, by start and then by kind. Positions count code points from 0, the end excluded."""
         found, reported = [], bytearray(len(text))
         for kind, (pattern, least) in _SHAPES.items():
-            for start, end in _values(pattern, text):
+            for match in re.finditer(pattern, text, re.ASCII):
+                start, end = match.span(match.lastindex)
                 if end - start >= least:
-                    found.append((kind, start, end, self.model.cost(text[start:end]) if kind == "assign" else None))
+                    first = match.start() if self.whole_assignments else start
+                    found.append((kind, first, end, self.model.cost(text[start:end]) if kind == "assign" else None))
                     reported[start:end] = b"\1" * (end - start)
         for start, end in {place for pattern in _CONTEXTS for place in _values(pattern, text)}:
             if 0 in reported[start:end] and not re.fullmatch(_PLACEHOLDER, text[start:end]):
@@ -77,9 +83,9 @@ class SecretScanner:
 def with_secrets(docs: DataFrame, scanner: SecretScanner, text: str = "text") -> DataFrame:
     """Add ``secrets``, a list of ``SPAN_TYPE`` for the whole text, which is empty for null or empty text.
 
-    A span covers the secret itself and not its key. Spans of different kinds may overlap. ``guess_cost`` is given for
-    ``assign`` and ``password``. Repeated rows get equal lists, and an empty table stays empty. A column that is
-    already named ``secrets`` is replaced.
+    A span covers the secret, and its key too if the scanner reports ``whole_assignments``. Spans of different kinds may
+    overlap. ``guess_cost``, that of the value, is given for ``assign`` and ``password``. Repeated rows get equal lists,
+    and an empty table stays empty. A column that is already named ``secrets`` is replaced.
     """
 
     def kernel(texts: pa.Array) -> list:
