@@ -6,6 +6,7 @@ import pytest
 from foldcraft.models import BoostedTrees, ExtraTrees, RandomForest, averaged_trees, boosting, extra_trees, forest, nodes
 from foldcraft.models.examples import Examples
 from foldcraft.models.patience import Patience
+from foldcraft.operators import blocks
 from foldcraft.plans.claims.settings import FULL
 from tests.support import examples_frame, logit, probabilities, roc_auc, sigmoid
 
@@ -48,6 +49,26 @@ def test_boosting_stops_early_and_refits_with_the_best_count(slope, monkeypatch)
     np.testing.assert_allclose(probabilities(in_one_task, slope[1].df), probabilities(model, slope[1].df))
 
 
+def test_boosting_bins_every_row_once_however_many_rounds_it_takes(spark, slope, monkeypatch):
+    n_binned, binned = spark.sparkContext.accumulator(0), boosting._binned
+
+    def counting(seed, edges, features, targets, folds):
+        n_binned.add(len(features))
+        return binned(seed, edges, features, targets, folds)
+
+    monkeypatch.setattr(boosting, "_binned", counting)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CACHE", 1)
+    model = replace(BOOSTED, max_rounds=3, max_depth=1, patience=None).fit(slope[0].df)
+    assert len(model.trees) == 3 and n_binned.value == len(slope[0].y)
+
+
+def test_binned_blocks_are_joined_up_to_a_bound(slope, monkeypatch):
+    monkeypatch.setattr(blocks, "CELLS_PER_JOINED_BLOCK", 400 * 7)
+    with Examples(slope[0].df, block_rows=50) as examples, examples.binned(lambda x, y, folds: len(x)) as joined:
+        (sizes,) = joined.summarise(lambda size: ([size],))
+    assert sum(sizes) == 900 and len(sizes) == 3 and max(sizes) <= 400
+
+
 def test_boosted_stumps_equal_a_search_over_all_thresholds(spark, slope):
     x, y = np.tile(slope[0].x.clip(-1.4, 1.4).round(), (6, 1)), np.tile(slope[0].y, 6)
     df = examples_frame(spark, x, y)
