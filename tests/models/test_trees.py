@@ -143,6 +143,13 @@ def test_extra_trees_are_the_same_in_any_batches_and_within_tasks(ring, monkeypa
         np.testing.assert_allclose(probabilities(other.fit(train.df), test.df), expected)
 
 
+def test_extra_trees_are_the_same_however_few_values_are_read_at_once(ring, monkeypatch):
+    learner = replace(EXTRA, n_trees=2, max_fit_rows=900)
+    expected = [tree.tobytes() for tree in learner.fit(ring[0].df).trees(0, 2)]
+    monkeypatch.setattr(extra_trees, "VALUES_AT_ONCE", 1)
+    assert [tree.tobytes() for tree in learner.fit(ring[0].df).trees(0, 2)] == expected
+
+
 def test_shallow_extra_trees_see_past_a_marked_fill_value(spark, slope):
     train, test = slope
     gaps = np.random.default_rng(0).random(train.x.shape) < 0.05
