@@ -30,6 +30,18 @@ def test_the_full_size_learners_finish_and_find_a_ring(ring, caplog, name):
     assert roc_auc(test.y, probabilities(model, test.df)) > 0.93 and "reached its cap" not in caplog.text
 
 
+@pytest.mark.parametrize("order", ["C", "F"])
+@pytest.mark.parametrize("depth", [6, 90])
+def test_rows_reach_their_leaves_at_any_depth_and_in_either_layout(order, depth):
+    tree = nodes.leaves([0.0])
+    for level in range(depth):
+        tree = nodes.with_splits(tree, np.array([len(tree) - 1]), [1], [level], [level, level + 1])
+    x = np.array(np.random.default_rng(0).uniform(-1, 100, (500, 3)), order=order)
+    wanted = np.ceil(x[:, 1]).clip(0, depth)
+    np.testing.assert_array_equal(tree["value"][nodes.leaves_reached(tree, x)], wanted)
+    np.testing.assert_array_equal(nodes.summed_values([tree, tree], x), 2 * wanted)
+
+
 def test_patience_ignores_what_comes_after_the_stop():
     patience = Patience(stale_limit=2)
     assert [patience.see(loss) for loss in (5, 5, 4, float("nan"), 4, 1)] == [True, False, True, False, False, False]
