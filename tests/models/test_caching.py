@@ -2,7 +2,7 @@
 
 import pytest
 
-from foldcraft.models import Logistic, RandomForest, Stack, examples
+from foldcraft.models import Average, Logistic, RandomForest, Stack, examples
 from foldcraft.plans import claims
 from tests.support import probabilities, raw, roc_auc
 
@@ -20,3 +20,8 @@ def test_a_stack_caches_only_blocks(slope):
 def test_out_of_fold_predictions_cache_only_blocks(spark, tiny_dir):
     found = claims.out_of_fold_predictions(spark, tiny_dir, members={"forest": RandomForest(n_trees=2, max_depth=2)})
     assert found.where("p BETWEEN 0 AND 1").count() == len(raw(tiny_dir, "claims_train"))
+
+
+def test_an_average_caches_only_blocks(slope):
+    model = Average({"linear": Logistic()}).fit(slope[0].df)
+    assert roc_auc(slope[1].y, probabilities(model, slope[1].df)) > 0.8
