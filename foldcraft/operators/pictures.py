@@ -1,7 +1,7 @@
 """Checking, scaling, turning and resizing grey pictures.
 
 A picture is a row with ``height``, ``width`` and ``pixels``, its brightness values row by row from the top left.
-Arithmetic on pixels is done on Arrow batches, because Spark interprets the lambdas of its array functions.
+Most arithmetic on pixels is done on Arrow batches, because Spark interprets the lambdas of its array functions.
 """
 
 from __future__ import annotations
@@ -53,19 +53,20 @@ def with_unit_pixels(pictures: DataFrame, output: str) -> DataFrame:
 def with_centred_pixels(pictures: DataFrame) -> DataFrame:
     """Add readable pictures' ``image_mean`` and ``global_mean`` on the scale from 0 to 1, and the pixels less either.
 
-    The global mean is over all pixels, so larger pictures weigh more. Both come from exact integer sums.
+    The global mean is over all pixels, so larger pictures weigh more. Both come from exact integer sums. The result is
+    eight times the size of the pixels, so it is made of Spark's own functions, which hold one picture at a time.
     """
-    brightness = F.arrow_udf(lambda pixels: pa.array(_sums(*_flat(pixels))), "bigint")("pixels")
-    global_mean = pictures.agg(F.sum(brightness) / F.sum(F.size("pixels")) / MAX_BRIGHTNESS).first()[0]
-    added = StructType.fromDDL("image_mean double, global_mean double, by_global array<double>, by_image array<double>")
-
-    def centre(pixels):
-        values, lengths = _flat(pixels)
-        scaled, means = values / MAX_BRIGHTNESS, _sums(values, lengths) / lengths / MAX_BRIGHTNESS
-        centred = [as_lists(scaled - mean, lengths) for mean in (global_mean, means.repeat(lengths))]
-        return pa.StructArray.from_arrays([means, np.full_like(means, global_mean), *centred], added.names)
-
-    return pictures.withColumn("_added", F.arrow_udf(centre, added)("pixels")).select(*pictures.columns, "_added.*")
+    pixels, n_pixels = F.col("pixels"), F.size("pixels")
+    brightness = F.aggregate(pixels, F.lit(0).cast("bigint"), lambda total, value: total + value)
+    global_mean = F.lit(pictures.agg(F.sum(brightness) / F.sum(n_pixels) / MAX_BRIGHTNESS).first()[0]).cast("double")
+    means = {"image_mean": brightness / n_pixels / MAX_BRIGHTNESS, "global_mean": global_mean}
+    # Named inside the lambda, a picture's mean could be worked out again for each of its pixels.
+    own_means = F.array_repeat("image_mean", n_pixels)
+    centred = {
+        "by_global": F.transform(pixels, lambda value: value / MAX_BRIGHTNESS - global_mean),
+        "by_image": F.zip_with(pixels, own_means, lambda value, mean: value / MAX_BRIGHTNESS - mean),
+    }
+    return pictures.withColumns(means).withColumns(centred)
 
 
 def random_angle(key: Column, max_degrees: float, seed: int = 1) -> Column:

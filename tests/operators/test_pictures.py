@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldcraft.operators import pictures
-from tests.support import frame, turn_and_resize_pixel_by_pixel
+from tests.support import frame, plan_of, turn_and_resize_pixel_by_pixel
 
 SCHEMA = "id int, height int, width int, pixels array<smallint>, angle double"
 
@@ -47,3 +47,13 @@ def test_coarse_features_ignore_lighting(spark):
     df = spark.createDataFrame(records, "pixels array<float>")
     found = [row[0] for row in df.select(pictures.coarse_features(F.col("pixels"), (4, 4), 2)).collect()]
     np.testing.assert_allclose(found, [[-1, 1, 1, -1], [-1, 1, 1, -1], [0, 0, 0, 0]], atol=1e-6)
+
+
+def test_centring_holds_no_batches_of_pictures_in_python(spark):
+    df = spark.createDataFrame([(0, [0, 51, 255]), (1, [102])], "id int, pixels array<smallint>")
+    centred = pictures.with_centred_pixels(df)
+    assert "EvalPython" not in plan_of(centred) and "InArrow" not in plan_of(centred)
+    found = frame(centred, "id")
+    np.testing.assert_allclose(found[["image_mean", "global_mean"]], 0.4)
+    for name in ("by_global", "by_image"):
+        np.testing.assert_allclose(np.concatenate(found[name]), [-0.4, -0.2, 0.6, 0], atol=1e-15)
