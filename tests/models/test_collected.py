@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
-from foldcraft.models import BoostedTrees, examples
+from foldcraft.models import BoostedTrees, ExtraTrees, Stack, examples
 from tests.support import examples_frame, probabilities
 
 STUMPS = BoostedTrees(max_rounds=2, rate=0.5, max_depth=1, column_share=1.0)
@@ -36,3 +36,9 @@ def test_boosting_collects_one_histogram_per_pass(several_blocks, slope, n_colle
     assert n_collected == [1, 1, 1]
     in_one_task = replace(STUMPS, max_fit_rows=9000).fit(several_blocks)
     np.testing.assert_allclose(probabilities(model, slope[1].df), probabilities(in_one_task, slope[1].df))
+
+
+def test_a_stack_under_extra_trees_collects_one_summary_per_pass(several_blocks, n_collected):
+    trees = ExtraTrees(n_trees=2, max_depth=1)
+    Stack({"extra": trees}, trees, n_folds=2).fit(several_blocks)
+    assert set(n_collected) == {1}
