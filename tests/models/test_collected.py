@@ -42,3 +42,8 @@ def test_a_stack_under_extra_trees_collects_one_summary_per_pass(several_blocks,
     trees = ExtraTrees(n_trees=2, max_depth=1)
     Stack({"extra": trees}, trees, n_folds=2).fit(several_blocks)
     assert set(n_collected) == {1}
+
+
+def test_a_stack_under_boosted_trees_collects_one_summary_per_pass(several_blocks, n_collected):
+    Stack({"boosted": STUMPS}, STUMPS, n_folds=2).fit(several_blocks)
+    assert set(n_collected) == {1}
