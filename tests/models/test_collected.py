@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
-from foldcraft.models import BoostedTrees, ExtraTrees, Stack, examples
+from foldcraft.models import BoostedTrees, ExtraTrees, Logistic, Stack, examples
 from tests.support import examples_frame, probabilities
 
 STUMPS = BoostedTrees(max_rounds=2, rate=0.5, max_depth=1, column_share=1.0)
@@ -47,3 +47,8 @@ def test_a_stack_under_extra_trees_collects_one_summary_per_pass(several_blocks,
 def test_a_stack_under_boosted_trees_collects_one_summary_per_pass(several_blocks, n_collected):
     Stack({"boosted": STUMPS}, STUMPS, n_folds=2).fit(several_blocks)
     assert set(n_collected) == {1}
+
+
+def test_a_stack_under_a_logistic_model_collects_one_summary_per_pass(several_blocks, n_collected):
+    Stack({"linear": Logistic()}, Logistic(), n_folds=2).fit(several_blocks)
+    assert set(n_collected) == {1}
