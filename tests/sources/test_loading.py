@@ -62,6 +62,17 @@ def test_content_decides_the_format_and_other_files_are_quarantined(spark, pictu
     assert rows(spark.read.parquet(project.path("quarantine", "image_files"))) == [("test/broken.png",)]
 
 
+def test_many_small_pictures_share_tasks_and_stored_files(spark, tmp_path):
+    cores, folder = spark.sparkContext.defaultParallelism, tmp_path / "pictures"
+    folder.mkdir()
+    for number in range(100 * cores):
+        (folder / f"{number}.png").write_bytes(png(np.full((2, 2), number % 256)))
+    project, before = Project.at(spark, str(tmp_path / "project")), spark.conf.getAll
+    assert load_pictures(project, str(folder)).where("decoded").count() == 100 * cores
+    assert len(read_table(spark, project.tables_dir, "image_files").inputFiles()) <= cores + 1
+    assert spark.conf.getAll == before
+
+
 def test_a_stray_quote_never_swallows_good_rows(spark, tmp_path):
     # The stray quote is made up for the test.
     records = ['2,"B,2.0' if number == 2 else f"{number},A,1.0" for number in range(1, 1001)]
