@@ -12,7 +12,7 @@ from foldcraft.operators import pictures
 from foldcraft.operators.lookup import Lookup
 from foldcraft.operators.ordering import with_position
 from foldcraft.plans.images.lists import in_folder, read_images
-from foldcraft.runtime import checkpointed, run_together
+from foldcraft.runtime import SMALL_BATCHES, checkpointed, run_together, with_defaults
 from foldcraft.sources.project import Project
 from foldcraft.sources.tables import read_table, read_table_for_heavy_work
 
@@ -35,7 +35,8 @@ def image_array_store(spark: SparkSession, data_dir: str, project_dir: str | Non
     scaled = {"scaled_pictures": pictures.with_unit_pixels(pictures.readable(files), "scaled")}
     unreadable = files.withColumn("status", pictures.file_status()).where(F.col("status") != "ok")
     writes = [partial(project.store_complete, scaled), partial(project.quarantine, "files", unreadable)]
-    return run_together(spark, writes)[0][0]
+    with with_defaults(spark, SMALL_BATCHES):
+        return run_together(spark, writes)[0][0]
 
 
 def image_centring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +61,13 @@ def build_sets(project: Project, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
     ordered = index.table.orderBy("i")
     lists = {f"{folder}_index": ordered.where(in_folder(folder)).select("i", "path") for folder in ("train", "test")}
-    (training, testing), *_ = run_together(
-        spark,
-        [
-            partial(project.store_complete, sets, ignore=index.table.columns),
-            partial(project.write_lists, lists),
-            partial(project.quarantine, "images", audited.where(F.col("status") != "ok")),
-        ],
-    )
+    writes = [
+        partial(project.store_complete, sets, ignore=index.table.columns),
+        partial(project.write_lists, lists),
+        partial(project.quarantine, "images", audited.where(F.col("status") != "ok")),
+    ]
+    with with_defaults(spark, SMALL_BATCHES):
+        (training, testing), *_ = run_together(spark, writes)
     return training, testing
 
 

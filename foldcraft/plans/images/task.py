@@ -15,7 +15,7 @@ from foldcraft.operators.splits import assign_group_folds
 from foldcraft.plans.images.arrays import SIZE, TESTING_IMAGES, TRAINING_IMAGES, build_sets
 from foldcraft.plans.images.lists import CLASSES, N_FOLDS, class_code
 from foldcraft.plans.stages import STAGES, Task
-from foldcraft.runtime import cached
+from foldcraft.runtime import SMALL_BATCHES, cached, with_defaults
 from foldcraft.sources import files
 from foldcraft.sources.project import Project
 
@@ -62,7 +62,8 @@ def cross_validate(project: Project, name: str, recipe: Recipe) -> DataFrame:
     """Train and save a recipe's models, report on the folds, and return each image's out-of-fold ``probs``."""
     known = project.load(TRAINING_IMAGES).withColumn("label", class_code()).dropna(subset=["subject", "label"])
     dealt = assign_group_folds(known, "subject", recipe.n_folds)
-    with cached(_with_features(dealt).select("img", "subject", "label", "fold", "features")) as rows:
+    described = _with_features(dealt).select("img", "subject", "label", "fold", "features")
+    with with_defaults(project.spark, SMALL_BATCHES), cached(described) as rows:
         labelled = rows.withColumnsRenamed({"img": "id", "label": "target"})
         with Examples(labelled, cache_rows=False, block_rows=recipe.learner.block_rows) as examples:
             models = recipe.learner.fit_folds(examples)
@@ -86,7 +87,8 @@ def submit(project: Project, name: str) -> DataFrame:
     models = [FoldModel.from_dict(stored) for stored in document["refitted"] or document["fold_models"]]
     scored = _with_features(project.load(TESTING_IMAGES)).withColumn("probs", mean_probabilities(models))
     by_class = [F.col("probs")[code].alias(class_name) for code, class_name in enumerate(CLASSES)]
-    predictions = project.store(f"{name}_test_predictions", scored.select(*by_class, "img"))
+    with with_defaults(project.spark, SMALL_BATCHES):
+        predictions = project.store(f"{name}_test_predictions", scored.select(*by_class, "img"))
     project.write_submission(name, predictions, time_stamped=True)
     return predictions
 
