@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from foldcraft.models import SupportVectors, newton
+from foldcraft.models.examples import Examples
 from foldcraft.models.kernel import KernelMap
 from tests.support import examples_frame, probabilities, roc_auc
 
@@ -43,6 +44,22 @@ def test_a_fit_that_runs_out_of_passes_is_saved_as_unfinished(spark, slope, monk
     assert "did not reach their optimum" in caplog.text
 
 
+def test_drafts_save_passes_over_the_table_and_leave_the_optimum_alone(ring, monkeypatch):
+    learner, passes, summarise = SupportVectors(cost=0.1, n_landmarks=12, rounding=1 / 16), [], Examples.summarise
+    monkeypatch.setattr(Examples, "summarise", lambda *arguments: passes.append(1) or summarise(*arguments))
+    expected, n_plain_passes = learner.fit(ring[0].df).log_odds(ring[1].x), len(passes)
+
+    monkeypatch.setattr("foldcraft.models.kernel.DRAFT_ROWS", 200)
+    drafted = learner.fit(ring[0].df)
+    assert drafted.converged and len(passes) - n_plain_passes < 0.75 * n_plain_passes
+    np.testing.assert_allclose(drafted.log_odds(ring[1].x), expected, atol=1e-6)
+
+    monkeypatch.setattr("foldcraft.models.kernel.PASSES_FROM_A_DRAFT", 1)
+    started_over = learner.fit(ring[0].df)
+    assert started_over.converged
+    np.testing.assert_allclose(started_over.log_odds(ring[1].x), expected, atol=1e-6)
+
+
 def test_whitened_similarities_reproduce_the_kernel_on_the_landmarks():
     x = np.random.default_rng(0).normal(size=(20, 3))
     kernel_map = KernelMap("radial", 0.5, None, np.zeros(3), np.ones(3), x)
