@@ -66,3 +66,11 @@ def test_whitened_similarities_reproduce_the_kernel_on_the_landmarks():
     coordinates = kernel_map.similarities(x) @ kernel_map.whitening()
     exact = np.exp(-0.5 * np.square(x[:, None] - x).sum(axis=2))
     np.testing.assert_allclose(coordinates @ coordinates.T, exact, atol=1e-7)
+
+
+def test_rows_far_from_the_corner_count_in_loss_and_gradient_but_not_in_the_hessian():
+    hinge = newton.MarginLoss(lambda x: x, None, kink=1.0, width=1 / 64)
+    loss, gradient, hessian = hinge.derivatives(np.array([1.0, -2.0, 3.0]), np.eye(3), np.ones(3))
+    assert loss == pytest.approx(np.log(2) / 64 + 3)
+    np.testing.assert_allclose(gradient, [-0.5, -1, 0], atol=1e-15)
+    np.testing.assert_array_equal(hessian, np.diag([16.0, 0, 0]))
