@@ -1,11 +1,27 @@
 """Fitting and scoring bring back little more than the model itself."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark import RDD, cloudpickle
 
-from foldcraft.models import ExtraTrees, nodes
-from tests.support import probabilities
+from foldcraft.models import BoostedTrees, ExtraTrees, examples, nodes
+from foldcraft.operators import blocks
+from tests.support import examples_frame, probabilities
+from tests.test_executor_loss import lose_executor_storage
+
+BOOSTED = BoostedTrees(max_rounds=2, rate=0.5, max_depth=3, column_share=1.0)
+
+
+@pytest.fixture
+def wide(spark, monkeypatch):
+    """Made-up rows of 40 features that count as a large table."""
+    monkeypatch.setattr(examples, "FEW_ROWS", 1000)
+    monkeypatch.setattr(examples, "_BINNED_ROWS_PER_TASK", 1000)
+    random = np.random.default_rng(0)
+    x = random.normal(size=(9000, 40))
+    return examples_frame(spark, x, (x[:, 0] - x[:, 1] > random.normal(size=len(x))).astype(int))
 
 
 @pytest.fixture
@@ -32,3 +48,27 @@ def test_scoring_fetches_a_deep_forest_in_a_fraction_of_its_size(slope, collecte
     model.score(test.df)
     assert 0 < sum(collected_bytes) < sum(tree.nbytes for tree in trees) / 3
     np.testing.assert_array_equal(probabilities(model, test.df), nodes.summed_values(trees, test.x) / 20)
+
+
+def test_boosting_fetches_trees_but_no_histograms(wide, collected_bytes, monkeypatch):
+    model = BOOSTED.fit(wide)
+    n_passes, root_histogram_bytes = BOOSTED.max_rounds * BOOSTED.max_depth + 1, 2 * 40 * BOOSTED.n_bins * 8
+    assert sum(collected_bytes[-n_passes:]) < root_histogram_bytes
+
+    monkeypatch.setattr(examples, "FEW_ROWS", 9000)
+    from_histograms = BOOSTED.fit(wide)
+    assert [tree.tobytes() for tree in model.trees] == [tree.tobytes() for tree in from_histograms.trees]
+    assert model.choice == from_histograms.choice and list(map(len, model.trees)) == [15, 15]
+
+
+def test_boosting_rebuilds_the_lost_histograms_of_earlier_levels(spark, wide, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN_IN", 2)
+    learner, summarise = replace(BOOSTED, max_rounds=1, patience=None), blocks.Blocks.summarise
+    (undisturbed,) = learner.fit(wide).trees
+
+    def summarise_after_a_loss(*arguments):
+        lose_executor_storage(spark)
+        return summarise(*arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "summarise", summarise_after_a_loss)
+    assert learner.fit(wide).trees[0].tobytes() == undisturbed.tobytes()
