@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark import RDD, cloudpickle
 
-from foldcraft.models import BoostedTrees, ExtraTrees, examples, nodes
+from foldcraft.models import BoostedTrees, ExtraTrees, RandomForest, examples, nodes
 from foldcraft.operators import blocks
 from tests.support import examples_frame, probabilities
 from tests.test_executor_loss import lose_executor_storage
@@ -72,3 +72,30 @@ def test_boosting_rebuilds_the_lost_histograms_of_earlier_levels(spark, wide, mo
 
     monkeypatch.setattr(blocks.Blocks, "summarise", summarise_after_a_loss)
     assert learner.fit(wide).trees[0].tobytes() == undisturbed.tobytes()
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [replace(BOOSTED, max_rounds=1, max_depth=1, patience=None), RandomForest(n_trees=1, max_depth=1)],
+    ids=lambda learner: learner.kind,
+)
+def test_bin_edges_are_found_without_fetching_their_sample(wide, collected_bytes, learner):
+    learner.fit(wide)
+    assert sum(collected_bytes) < learner.quantile_rows * 40 * 8 / 50
+
+
+@pytest.mark.parametrize("max_rows", [100, 5000])
+def test_a_sample_has_the_same_rows_within_a_task(spark, slope, max_rows):
+    df = examples_frame(spark, slope[0].x, slope[0].y, fold=np.arange(900) % 3)
+    with examples.Examples(df, cache_rows=False) as rows:
+        in_task = rows.summarise_sample(np.ndarray.tolist, max_rows, 1)
+        assert sorted(in_task) == sorted(rows.sample(max_rows, 1)[0].tolist()) and len(in_task) == min(max_rows, 600)
+
+
+def test_extra_trees_fetch_thresholds_and_splits_but_no_ranges_or_counts(wide, collected_bytes, monkeypatch):
+    learner, threshold_bytes = ExtraTrees(n_trees=8, max_depth=4), 8 * 15 * 40 * 8
+    model = learner.fit(wide)
+    assert sum(collected_bytes) < 2 * threshold_bytes
+
+    monkeypatch.setattr(examples, "FEW_ROWS", 9000)
+    assert [tree.tobytes() for tree in model.trees(0, 8)] == [tree.tobytes() for tree in learner.fit(wide).trees(0, 8)]
